@@ -1,0 +1,96 @@
+"""Iterative estimates that let a store's trails, and the stores that share a trail, inform each other.
+
+The large table is salted and shuffled once. Each iteration joins only the small, changing side to
+that same shuffle, and combines partial sums.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailshelf.functions.text import TEXT_KEY
+from trailshelf.functions.vectors import index_near_max, weighted_mean
+from trailshelf.operators.classifier import Classifier
+from trailshelf.operators.features import merge_equal_texts
+from trailshelf.operators.joins import Salting
+from trailshelf.operators.stores import STORE
+from trailshelf.operators.trails import TRAIL, kept_trails, sums, usable_rows
+from trailshelf.sources.scratch import materialize
+
+
+def reestimate_mixes(rows: DataFrame, classifier: Classifier, iterations: int = 10) -> DataFrame:
+    """Each store's plain ``probability`` per class and its ``adjusted_probability``.
+
+    The model reads every trail as if it came from the average store. This corrects that with
+    expectation-maximisation (Saerens, Latinne and Decaestecker, 2002): a trail's probabilities are
+    multiplied by the store's mix over the overall mix, and their weighted mean is the next mix.
+    """
+    width = classifier.model.class_count
+    listings = kept_trails(rows, classifier, STORE).select("store_id", "no_items", "probabilities")
+    listings = materialize(listings, "listings")
+    mean = weighted_mean("probabilities", width, "no_items").alias("mix")
+    overall = listings.select(mean).first().mix
+    lifts = ", ".join(f"mix[{index}] / {share!r}d" if share else "0d" for index, share in enumerate(overall))
+    evidence = " + ".join(f"get(probabilities, {index}) * get(lifts, {index})" for index in range(width))
+    posterior = ", ".join(
+        f"sum(scale * get(probabilities, {index}) * get(lifts, {index})) / sum(no_items)" for index in range(width)
+    )
+
+    salting = Salting(listings, STORE)
+    spread = salting.spread(listings)
+    plain = mixes = listings.groupBy("store_id").agg(mean)
+    for _ in range(iterations - 1):
+        priors = salting.replicate(mixes.selectExpr("store_id", f"array({lifts}) AS lifts"))
+        mixes = (
+            spread.join(priors.hint("shuffle_hash"), salting.join_keys)
+            .selectExpr("*", f"no_items / ({evidence}) AS scale")
+            .groupBy("store_id")
+            .agg(F.expr(f"array({posterior}) AS mix"))
+        )
+    return (
+        plain.join(mixes.toDF("store_id", "adjusted").hint("merge"), "store_id")
+        .selectExpr("store_id", "adjusted", "posexplode(mix) AS (class_idx, probability)")
+        .withColumn("adjusted_probability", F.expr("adjusted[class_idx]"))
+        .select("store_id", classifier.model.category_id(), "probability", "adjusted_probability")
+    )
+
+
+def propagate_to_unknown_trails(rows: DataFrame, classifier: Classifier, iterations: int = 5) -> DataFrame:
+    """A category for each featureless trail, inferred from the stores that carry it.
+
+    In turn, a trail takes the item-weighted mean mix of its stores, and a store adds its unknown
+    trails' items to what it is known to sell. ``first_round`` counts the steps it took for a mix to
+    reach the trail; the results are null if none did.
+    """
+    width = classifier.model.class_count
+    listings = kept_trails(rows, classifier, STORE, featureless="keep")
+    # Known trails lose their identity here, so they collapse to one row per store.
+    summary = listings.groupBy("store_id", *(F.expr(f"if(density = 0, {key}, NULL) AS {key}") for key in TEXT_KEY))
+    summary = summary.agg(*sums("no_items"), weighted_mean("probabilities", width, "no_items").alias("mix"))
+    summary = materialize(summary, "links")
+    links = summary.where(f"{TEXT_KEY[0]} IS NOT NULL").drop("mix")
+    known = summary.where(f"{TEXT_KEY[0]} IS NULL").selectExpr("store_id", "no_items", "mix", "0 AS steps")
+
+    by_store, by_trail = Salting(links, STORE), Salting(links, TEXT_KEY)
+    store_links, trail_links = by_store.spread(links), by_trail.spread(links)
+    mean = weighted_mean("mix", width, "no_items").alias("mix")
+
+    def to_trails(stores: DataFrame) -> DataFrame:
+        reached = store_links.join(by_store.replicate(stores).hint("shuffle_hash"), by_store.join_keys)
+        return reached.groupBy(*TEXT_KEY).agg(mean, F.expr("min(steps) + 1 AS steps"))
+
+    def to_stores(trails: DataFrame) -> DataFrame:
+        reached = trail_links.join(by_trail.replicate(trails).hint("shuffle_hash"), by_trail.join_keys)
+        return known.union(reached.select(known.columns)).groupBy("store_id").agg(mean, F.expr("min(steps) AS steps"))
+
+    trails = to_trails(known.drop("no_items"))
+    for _ in range(iterations - 1):
+        trails = to_trails(to_stores(trails))
+
+    texts = merge_equal_texts(usable_rows(rows), TRAIL).join(links.select(*TEXT_KEY).distinct(), list(TEXT_KEY), "semi")
+    return (
+        texts.join(trails.withColumn("class_idx", index_near_max("mix")).hint("merge"), list(TEXT_KEY), "left")
+        .select(TRAIL, classifier.model.category_id(), F.expr("mix[class_idx] AS probability"), "steps")
+        .withColumnRenamed("steps", "first_round")
+    )
