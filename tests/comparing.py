@@ -11,7 +11,7 @@ from trailshelf.plans.warehouse import TABLE_SCHEMAS
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a warehouse's tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))

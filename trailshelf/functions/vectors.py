@@ -6,6 +6,8 @@ lets aggregates combine it in a single hash-table entry and shuffles move one ke
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from pyspark.sql import functions as F
 TIE_TOLERANCE = 1e-9
 
 
+def vector_literal(values: Iterable[float]) -> Column:
+    """A constant vector."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}d' for value in values)})")
+
+
 def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the element-wise sum of ``vector``, each row multiplied by ``weight``."""
     factor = f"({weight}) * " if weight else ""

@@ -17,6 +17,8 @@ from trailshelf.sources.scratch import materialize
 
 # Guessed labels are noisy, so fitting them to the last digit would buy nothing.
 _FIT_TOLERANCE = 1.0
+# A strongly penalised student is less confident than its teacher, and soon has nothing to teach.
+_LOSS_WEIGHT = 10
 
 
 def self_train(
@@ -56,7 +58,7 @@ def self_train(
     reports = [_report(0, teacher.model, teacher.model, guesses, marks)]
     for generation in range(1, generations + 1):
         lessons = training.select(TRAIL, "label").union(guesses.where("label IS NOT NULL").select(TRAIL, "label"))
-        trained = train_models(lessons, teacher.lexicon, tolerance=_FIT_TOLERANCE)
+        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], tolerance=_FIT_TOLERANCE)
         if not trained:
             break
         model = write_model(trained[0], f"{folder}/generation-{generation}")

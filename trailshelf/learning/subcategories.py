@@ -35,7 +35,7 @@ class DiscoverySettings:
     min_trails: int = 3
     min_home_share: float = 0.5
     # A stem in more than this share of a category's trails names the category, not a part of it.
-    max_category_share: float = 0.5
+    max_category_share: float = 0.2
 
 
 def discover_subcategories(

@@ -19,6 +19,9 @@ from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.operators.joins import lookup_table
 from trailshelf.operators.lexicon import Lexicon
 
+# A text with more pairs than this is shared among several tasks.
+_PAIRS_PER_STRIPE = 50_000
+
 
 def merge_equal_texts(
     rows: DataFrame, text: str, by: Sequence[str] = (), totals: Sequence[Column] = ()
@@ -56,19 +59,30 @@ def spell_features(bags: DataFrame, keys: Sequence[str], with_stems: bool = Fals
     """``keys, feature, occurrences`` for every pair in each bag and, if asked, every single stem.
 
     A pair is spelled ``smaller_larger``. Stems can contain ``_``; features spelled alike add up.
+    A long text is cut into stripes by the first part of the spelling, so that alike spellings meet
+    in one task. Only bags are shuffled, into a fixed number of partitions, because their size
+    says little about how many pairs they hold.
     """
     second_positions = f"sequence(first_at - {int(with_stems)}, size(stems) - 1)"
+    partitions = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        bags.selectExpr("*", "posexplode(stems) AS (first_at, stem)")
+        bags.selectExpr("*", f"ceil(pow(size(stems), 2) / {2 * _PAIRS_PER_STRIPE}) AS stripes")
+        .where("stripes > 0")
+        .selectExpr("*", "explode(sequence(0, stripes - 1)) AS stripe")
+        .repartition(partitions, *keys, "stripe")
+        .selectExpr("*", "posexplode(stems) AS (first_at, stem)")
+        .where("pmod(hash(substring_index(stem, '_', 1)), stripes) = stripe")
         .selectExpr("*", f"explode({second_positions}) AS second_at")
         .select(
             *keys,
+            "stripe",
             F.expr("if(second_at < first_at, stem, concat(stem, '_', stems[second_at])) AS feature"),
             F.expr(f"if(second_at < first_at, counts[first_at], {_pair_count('first_at', 'second_at')}) AS times"),
         )
         .where("times > 0")
-        .groupBy(*keys, "feature")
+        .groupBy(*keys, "stripe", "feature")
         .agg(F.expr("sum(times) AS occurrences"))
+        .drop("stripe")
     )
 
 
@@ -147,7 +161,7 @@ def index_features(vocabulary: DataFrame) -> DataFrame:
         .groupBy("feature_idx", "spelling")
         .agg(F.expr("min(struct(degree, stem_hash AS stem, partner)) AS rarer"))
     )
-    return lookup_table(filed.select("rarer.stem", "rarer.partner", "feature_idx"), "features")
+    return lookup_table(filed.select("rarer.stem", "rarer.partner", "feature_idx").sortWithinPartitions("stem"), "features")
 
 
 def count_features(stems: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool = False) -> DataFrame:
@@ -158,10 +172,14 @@ def count_features(stems: DataFrame, keys: Sequence[str], feature_index: DataFra
     """
     hashed = stems.withColumn("stem", F.expr("nvl2(stem, xxhash64(stem), NULL)"))
     probes = "concat(stems, array(NULL))" if keep_all else "stems"
-    is_present = "partner IS NULL OR if(partner = stem, counts[stem_at] > 1, array_contains(stems, partner))"
+    # One bit per stem rules out most absent partners without searching the bag.
+    stem_bits = "aggregate(stems, 0L, (bits, stem) -> bits | shiftleft(1L, int(stem & 63))) AS stem_bits"
+    in_bag = "getbit(stem_bits, int(partner & 63)) = 1 AND array_contains(stems, partner)"
+    is_present = f"partner IS NULL OR {in_bag} AND (partner != stem OR counts[stem_at] > 1)"
     times = f"if(partner IS NULL, get(counts, stem_at), {_pair_count('stem_at', 'partner_at')})"
     return (
         stem_bags(hashed, keys)
+        .selectExpr("*", stem_bits)
         .selectExpr("*", f"posexplode_outer({probes}) AS (stem_at, stem)")
         .join(feature_index, "stem", "left" if keep_all else "inner")
         .where(f"stem IS NULL OR feature_idx IS NOT NULL AND ({is_present})")

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StringType, VariantType
 
+from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SALTING_MIN_BYTES
 from trailshelf.sources.scratch import materialize_measuring
 
-BROADCAST_LIMIT_SETTING = "spark.trailshelf.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-
-ROWS_PER_SALT_SETTING = "spark.trailshelf.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 20_000
 MAX_SALTS = 10_000
 # A key that is not among this many most frequent ones holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -23,11 +19,6 @@ MAX_HOT_KEYS = 10_000
 _ROW_BYTES = 64
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest lookup table, in bytes, that this session broadcasts."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a table that many joins will probe, measuring it on the way.
 
@@ -36,7 +27,7 @@ def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     widths = [f"coalesce(octet_length({field.name}), 0)" for field in rows.schema if field.dataType == StringType()]
     widths += [f"8L * size({field.name})" for field in rows.schema if isinstance(field.dataType, ArrayType)]
     stored, size_bytes = materialize_measuring(rows, purpose, f"sum({' + '.join([f'{_ROW_BYTES}L', *widths])})")
-    return stored.hint("broadcast" if (size_bytes or 0) <= broadcast_limit(rows.sparkSession) else "merge")
+    return stored.hint("broadcast" if (size_bytes or 0) <= BROADCAST_LIMIT.value(rows.sparkSession) else "merge")
 
 
 class Salting:
@@ -49,14 +40,14 @@ class Salting:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         self._keys = list(keys)
         self.salt = f"{keys[0]}_salt"
         self.join_keys = [*keys, self.salt]
+        salt_count = f"int(least(ceil(count(*) / {ROWS_PER_SALT.value(facts.sparkSession)}), {MAX_SALTS}))"
         self._hot_keys = F.broadcast(
             facts.dropna(subset=self._keys)
             .groupBy(*keys)
-            .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS})) AS salt_count"))
+            .agg(F.expr(f"{salt_count} AS salt_count"))
             .where("salt_count > 1")
             .orderBy(F.desc("salt_count"), *keys)
             .limit(MAX_HOT_KEYS)
@@ -79,7 +70,13 @@ class Salting:
         return lookup.join(self._hot_keys, self._keys, "left").withColumn(self.salt, salts).drop("salt_count")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``facts`` can overload a task."""
+    if _estimated_bytes(facts) < SALTING_MIN_BYTES.value(facts.sparkSession):
+        return facts.join(lookup, list(keys), how)
     salting = Salting(facts, keys)
     return salting.spread(facts).join(salting.replicate(lookup), salting.join_keys, how).drop(salting.salt)

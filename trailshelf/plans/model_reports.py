@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailshelf.operators import diagnostics, inference, menus, model_changes
+from trailshelf.operators import diagnostics, menus, model_changes, propagation
 from trailshelf.operators.classifier import Classifier
 from trailshelf.plans.warehouse import Warehouse, table_and_classifier
 from trailshelf.sources.scratch import scratch_folder
@@ -29,7 +29,7 @@ def misfiled_trails(spark: SparkSession, folder: str) -> DataFrame:
 
 def propagate_unknown_trails(spark: SparkSession, folder: str) -> DataFrame:
     """Infer categories for unreadable trails, such as brand names, from the stores that carry them."""
-    return inference.propagate_to_unknown_trails(*table_and_classifier(spark, folder))
+    return propagation.propagate_to_unknown_trails(*table_and_classifier(spark, folder))
 
 
 def unknown_words(spark: SparkSession, folder: str) -> DataFrame:

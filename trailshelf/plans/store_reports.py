@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailshelf.operators import families, inference, menus, neighbours, sampling, segments, stores
+from trailshelf.operators import families, menus, neighbours, reestimation, sampling, segments, stores
 from trailshelf.plans.warehouse import Warehouse, table_and_classifier
 
 
@@ -26,7 +26,7 @@ def sampled_store_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_mix_reestimation(spark: SparkSession, folder: str) -> DataFrame:
     """Sharpen each store's shares by rereading its trails in the light of those shares."""
-    return inference.reestimate_mixes(*table_and_classifier(spark, folder))
+    return reestimation.reestimate_mixes(*table_and_classifier(spark, folder))
 
 
 def store_category_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailshelf.concurrency import in_parallel
 from trailshelf.operators.classifier import Classifier
-from trailshelf.operators.joins import broadcast_limit
 from trailshelf.operators.lexicon import Lexicon
+from trailshelf.settings import BROADCAST_LIMIT
 from trailshelf.sources.filesystem import file_versions
 from trailshelf.sources.model_files import load_model
 from trailshelf.sources.scratch import is_still_stored
@@ -68,7 +68,7 @@ class Warehouse:
 
     def _once(self, what: str, tables: tuple[str, ...], prepare: Callable[[], Prepared]) -> Prepared:
         files = [file_versions(self._spark, self._path(name)) for name in tables]
-        origin = (self._spark, broadcast_limit(self._spark), files)
+        origin = (self._spark, BROADCAST_LIMIT.value(self._spark), files)
         known_origin, prepared = _prepared.get((self._folder, what), (None, None))
         if known_origin != origin or not all(map(is_still_stored, prepared.stored_tables)):
             prepared = prepare()

@@ -51,7 +51,7 @@ class StoredTable:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
         log = self._scan(self._current_commits())
         if matching is not None:
-            log = log.join(matching.distinct(), matching.columns, "left_semi")
+            log = log.join(matching, matching.columns, "left_semi")
         if self._key:
             age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY commit_no DESC, is_live DESC)"
             log = log.selectExpr("*", f"{age} AS age").where("age = 1 AND is_live")
