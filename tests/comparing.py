@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 from trailshelf.plans.warehouse import TABLE_SCHEMAS
 
@@ -38,3 +42,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[field.name].null_count == expected[field.name].null_count, field.name
         else:
             assert actual[field.name].to_pylist() == expected[field.name].to_pylist(), field.name
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """A small DataFrame's rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = map(tuple, (table.select(*columns) if columns else table).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def close_to(rows: Iterable[tuple]) -> list:
+    """Expected rows whose numbers are given to six decimals."""
+    return [pytest.approx(row, abs=1e-6) for row in rows]

@@ -27,12 +27,12 @@ class DailyCategoryItems(MaintainedTable):
     )
     key = ("crawl_day", "category_id")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         is_late = is_more_than(LATE_AFTER, later="received_at", earlier="crawled_at")
         dated = rows.where("crawled_at IS NOT NULL").withColumns({"crawl_day": utc_day("crawled_at"), "late": is_late})
         return (
-            kept_trails(dated, self.classifier, ["batch", "crawl_day", "late"])
-            .groupBy("batch", "crawl_day", self.model.category_id())
+            kept_trails(dated, self.classifier, [*apart, "crawl_day", "late"])
+            .groupBy(*apart, "crawl_day", self.model.category_id())
             .agg(
                 F.expr("sum(if(late, 0, row_count)) AS row_count"),
                 F.expr("sum(if(late, 0, no_items)) AS no_items"),
@@ -64,12 +64,12 @@ class CrawlSessions(MaintainedTable):
     )
     key = ("store_id", "session_start")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         kept_class = F.expr(f"if({IS_COMPLETE} AND no_items > 0 AND density > 0, class_idx, NULL)")
         return (
             self.classifier.score_rows(rows.where("store_id IS NOT NULL AND crawled_at IS NOT NULL"), TRAIL)
             .withColumn("kept_class", kept_class)
-            .groupBy("batch", "store_id", time_slot("crawled_at", SESSION_GAP).alias("slot"))
+            .groupBy(*apart, "store_id", time_slot("crawled_at", SESSION_GAP).alias("slot"))
             .agg(
                 F.expr("min(crawled_at) AS session_start"),
                 F.expr("max(crawled_at) AS session_end"),

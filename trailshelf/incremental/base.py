@@ -34,8 +34,8 @@ class MaintainedTable(ABC):
         self.table = StoredTable(self.model.spark, f"{self.folder}/table", self.schema, self.key)
 
     @abstractmethod
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """Score and reduce new rows, apart for each value of their ``batch`` column."""
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
+        """Score and reduce new rows, keeping them apart by the columns that tell batches."""
 
     @abstractmethod
     def merge(self, batch: str, summary: DataFrame) -> None:
@@ -48,8 +48,7 @@ class MaintainedTable(ABC):
     def load(self, batch: str, rows: DataFrame) -> None:
         """Absorb ``rows``, unless a batch of this name was loaded before."""
         if batch not in self.table.batches():
-            summary = self.summarize(rows.withColumn("batch", F.lit(0))).drop("batch")
-            self.merge(batch, materialize(summary, "summary"))
+            self.merge(batch, materialize(self.summarize(rows, apart=()), "summary"))
 
     def load_months(self, rows: DataFrame) -> None:
         """Absorb one batch per UTC month of ``received_at``, oldest first, skipping loaded months.
@@ -63,6 +62,6 @@ class MaintainedTable(ABC):
         if not pending:
             return
         fresh = dated.where(f"received_at >= TIMESTAMP '{pending[0]}T00:00:00Z'").where(F.col("batch").isin(pending))
-        summaries = materialize(self.summarize(fresh), "summaries", partition_by="batch")
+        summaries = materialize(self.summarize(fresh, apart=("batch",)), "summaries", partition_by="batch")
         for month in pending:
             self.merge(str(month), summaries.where(f"batch = DATE '{month}'").drop("batch"))

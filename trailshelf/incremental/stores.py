@@ -14,6 +14,7 @@ from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.stores import NAMED_STORE, STORE, store_categories, store_distribution, store_totals
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, kept_rows, kept_trails, sums
+from trailshelf.sources.scratch import materialize
 from trailshelf.sources.stored_table import StoredTable
 
 _GROUP = (*NAMED_STORE, "class_idx")
@@ -36,9 +37,9 @@ class StoreDistributions(MaintainedTable):
     schema = "store_id bigint, no_items bigint, expected_items array<double>"
     key = STORE
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        by = ["batch", "store_id"]
-        return store_totals(kept_trails(rows, self.classifier, by), self.model, by).select("batch", *self.table.columns)
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
+        by = [*apart, "store_id"]
+        return store_totals(kept_trails(rows, self.classifier, by), self.model, by).select(*apart, *self.table.columns)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         parts = self.table.read(summary.select("store_id")).unionByName(summary)
@@ -63,9 +64,9 @@ class ConfidentCategories(MaintainedTable):
         super().__init__(path, classifier)
         self._totals = StoredTable(self.model.spark, f"{self.folder}/totals", _GROUP_SCHEMA, _GROUP)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        kept = kept_trails(rows, self.classifier, ["batch", *NAMED_STORE])
-        return store_totals(kept, self.model, ["batch", *_GROUP]).select("batch", *self._totals.columns)
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
+        kept = kept_trails(rows, self.classifier, [*apart, *NAMED_STORE])
+        return store_totals(kept, self.model, [*apart, *_GROUP]).select(*apart, *self._totals.columns)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         parts = self._totals.read(summary.select(*_GROUP)).unionByName(summary)
@@ -79,8 +80,8 @@ class LatestCrawlCategories(MaintainedTable):
     """The categories that each store confidently sells according to its latest crawl alone.
 
     That crawl is the store's rows within ``CRAWL_LENGTH`` of its greatest ``crawled_at``, on any
-    row. A late row can move that window a little, so a second table keeps totals per crawl time.
-    Rows without a group there only record how far a store's crawls reach.
+    row. A late row can move that window a little, so a second table keeps the latest crawl's totals
+    per crawl time. Its rows without a class only record where a crawl ends.
     """
 
     schema = _CATEGORIES_SCHEMA
@@ -88,23 +89,25 @@ class LatestCrawlCategories(MaintainedTable):
 
     def __init__(self, path: str, classifier: Classifier):
         super().__init__(path, classifier)
-        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", f"{_GROUP_SCHEMA}, crawled_at timestamp")
+        schema = f"{_GROUP_SCHEMA}, crawled_at timestamp"
+        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, (*_GROUP, "crawled_at"))
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         dated = rows.where("store_id IS NOT NULL AND crawled_at IS NOT NULL")
-        ends = dated.groupBy("batch", "store_id").agg(F.expr("max(crawled_at) AS crawled_at"))
-        totals = store_totals(kept_rows(dated, self.classifier), self.model, ["batch", *_GROUP, "crawled_at"])
-        return totals.select("batch", *self._crawls.columns).unionByName(ends, allowMissingColumns=True)
+        ends = dated.groupBy(*apart, "store_id").agg(F.expr("max(crawled_at) AS crawled_at"))
+        totals = store_totals(kept_rows(dated, self.classifier), self.model, [*apart, *_GROUP, "crawled_at"])
+        return totals.select(*apart, *self._crawls.columns).unionByName(ends, allowMissingColumns=True)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
-        self._crawls.commit(batch, summary)
         touched = summary.where("class_idx IS NULL").select("store_id")
-        ends = self._crawls.read(touched).where("class_idx IS NULL")
-        ends = ends.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
-        latest = salted_join(self._crawls.read().where("class_idx IS NOT NULL"), ends, STORE)
-        latest = latest.where(~is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at"))
-        categories = store_categories(latest.groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS)), self.model)
-        self.table.commit(batch, categories, deletes=self.table.read(touched))
+        pooled = materialize(self._crawls.read(touched).unionByName(summary), "crawls")
+        ends = pooled.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
+        superseded = is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at")
+        latest = salted_join(pooled, ends, STORE).where(~superseded)
+        self._crawls.commit(batch, latest.groupBy(*_GROUP, "crawled_at").agg(*sums(*_GROUP_SUMS)), deletes=pooled)
+
+        totals = self._crawls.written_by(batch).where("class_idx IS NOT NULL").groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
+        self.table.commit(batch, store_categories(totals, self.model), deletes=self.table.read(touched))
 
 
 class FirstSightings(MaintainedTable):
@@ -121,13 +124,13 @@ class FirstSightings(MaintainedTable):
         earliest = sightings.groupBy(*by).agg(F.expr("min(struct(first_seen, bread_crumbs)) AS earliest"))
         return earliest.select(*by, "earliest.*")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         sightings = (
             kept_rows(rows.where("crawled_at IS NOT NULL"), self.classifier)
             .where(f"confidence > {CONFIDENT_ABOVE}d")
-            .select("batch", "store_id", self.model.category_id(), F.expr("crawled_at AS first_seen"), TRAIL)
+            .select(*apart, "store_id", self.model.category_id(), F.expr("crawled_at AS first_seen"), TRAIL)
         )
-        return self._earliest(sightings, ("batch", *self.key))
+        return self._earliest(sightings, (*apart, *self.key))
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         # An earlier sighting of one category can change added_later for all of the store's others.

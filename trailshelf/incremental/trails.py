@@ -21,12 +21,17 @@ class TrailScores(MaintainedTable):
 
     schema = "bread_crumbs string, first_month date, category_id bigint, probability double, density double"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        first_seen = [F.expr("min(batch) AS batch"), F.min(utc_month("received_at")).alias("first_month")]
-        unseen = drop_empty_text(rows).groupBy(TRAIL).agg(*first_seen).join(self.table.read(), TRAIL, "left_anti")
-        scores = self.classifier.score_distinct(materialize(unseen, "unseen-trails"), TRAIL, ["batch", "first_month"])
-        probability = F.expr("confidence AS probability")
-        return scores.select("batch", TRAIL, "first_month", self.model.category_id(), probability, "density")
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
+        origin = [*apart, "first_month"]
+        unseen = (
+            drop_empty_text(rows)
+            .withColumn("first_month", utc_month("received_at"))
+            .groupBy(TRAIL)
+            .agg(*(F.min(name).alias(name) for name in origin))
+            .join(self.table.read().select(TRAIL), TRAIL, "left_anti")
+        )
+        scores = self.classifier.score_distinct(materialize(unseen, "unseen-trails"), TRAIL, origin)
+        return scores.select(TRAIL, *origin, self.model.category_id(), F.expr("confidence AS probability"), "density")
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         self.table.commit(batch, summary)
@@ -50,11 +55,11 @@ class LiveTrails(MaintainedTable):
         newest_first = [F.desc(name) for name in ("crawled_at", "received_at", "no_items", "store_name")]
         return top_per_group(observations, by, newest_first, 1, "age").drop("age")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         complete = drop_empty_text(rows.where(f"{IS_COMPLETE} AND crawled_at IS NOT NULL AND received_at IS NOT NULL"))
         scored = self.classifier.score_rows(complete, TRAIL).select("*", self.model.category_id())
         verdicts = {name: F.expr(f"if(density > 0, {name}, NULL)") for name in ("category_id", "confidence")}
-        return self._latest(scored.withColumns(verdicts).select("batch", *self.table.columns), ("batch", *self.key))
+        return self._latest(scored.withColumns(verdicts).select(*apart, *self.table.columns), (*apart, *self.key))
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         rivals = self.table.read(summary.select(*self.key)).unionByName(summary)
@@ -76,9 +81,10 @@ class Observations(MaintainedTable):
     )
     _identity = (*NAMED_STORE, TRAIL, "no_items", "crawled_at")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         kept = kept_rows(rows.where("crawled_at IS NOT NULL"), self.classifier)
-        return kept.select("batch", *self._identity, self.model.category_id(), "confidence").distinct()
+        return kept.select(*apart, *self._identity, self.model.category_id(), "confidence").distinct()
 
     def merge(self, batch: str, summary: DataFrame) -> None:
-        self.table.commit(batch, summary.join(self.table.read(), list(self._identity), "left_anti"))
+        redelivered = self.table.read(summary.select(*self._identity))
+        self.table.commit(batch, summary.join(redelivered, list(self._identity), "left_anti"))

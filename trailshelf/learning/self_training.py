@@ -15,8 +15,9 @@ from trailshelf.operators.trails import TRAIL, drop_empty_text, sums
 from trailshelf.sources.model_files import Model, write_model
 from trailshelf.sources.scratch import materialize
 
-# Guessed labels are noisy, so fitting them to the last digit would buy nothing.
-_FIT_TOLERANCE = 1.0
+# Guessed labels are weak evidence: a feature needs more of them, and a close fit buys nothing.
+_MIN_ROWS = 5
+_FIT_TOLERANCE = 0.1
 # A strongly penalised student is less confident than its teacher, and soon has nothing to teach.
 _LOSS_WEIGHT = 10
 
@@ -58,10 +59,11 @@ def self_train(
     reports = [_report(0, teacher.model, teacher.model, guesses, marks)]
     for generation in range(1, generations + 1):
         lessons = training.select(TRAIL, "label").union(guesses.where("label IS NOT NULL").select(TRAIL, "label"))
-        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], tolerance=_FIT_TOLERANCE)
+        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], _MIN_ROWS, _FIT_TOLERANCE)
         if not trained:
             break
-        model = write_model(trained[0], f"{folder}/generation-{generation}")
+        model = trained[0]
+        write_model(model, f"{folder}/generation-{generation}")
         guesses, marks = examine(Classifier(model, teacher.lexicon))
         reports.append(_report(generation, model, teacher.model, guesses, marks))
     return reduce(DataFrame.union, reports)

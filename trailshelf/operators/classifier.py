@@ -58,10 +58,13 @@ class Classifier:
         )
 
     @classmethod
-    def from_files(cls, spark: SparkSession, model_path: str, dictionary_folder: str) -> Classifier:
-        """Load a model file and an English dictionary folder."""
-        lexicon = Lexicon.build(read_dictionary(spark, dictionary_folder), english_suffix_rules(spark))
-        return cls(read_model(spark, model_path), lexicon)
+    def from_files(
+        cls, spark: SparkSession, model_path: str, dictionary_folder: str, suffix_rules: DataFrame | None = None
+    ) -> Classifier:
+        """Load a model file and a dictionary folder. The suffix rules default to the English ones."""
+        rules = english_suffix_rules(spark) if suffix_rules is None else suffix_rules
+        lines = read_dictionary(spark, dictionary_folder)
+        return cls(*in_parallel(spark, lambda: read_model(spark, model_path), lambda: Lexicon.build(lines, rules)))
 
     @property
     def fingerprint(self) -> str:

@@ -11,7 +11,7 @@ from trailshelf.functions.text import TEXT_KEY
 from trailshelf.operators.classifier import Classifier, Featureless
 from trailshelf.operators.stores import NAMED_STORE, category_scores, category_totals
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, row_totals, sums, usable_rows
-from trailshelf.sources.model_files import Model, write_model
+from trailshelf.sources.model_files import Model, read_model, write_model
 
 
 def _moves(rows: DataFrame, before: Classifier, after: Classifier, featureless: Featureless) -> DataFrame:
@@ -55,7 +55,8 @@ def store_category_changes(rows: DataFrame, current: Classifier, candidate: Clas
 def prune_model(model: Model, folder: str, min_weight: float = 0.5) -> Model:
     """Write the model without weights of a magnitude below ``min_weight``, and load that file."""
     strong = model.coefficients.where(f"abs(weight) >= {min_weight}d")
-    return write_model(dataclasses.replace(model, coefficients=strong), folder)
+    write_model(dataclasses.replace(model, coefficients=strong), folder)
+    return read_model(model.spark, folder)
 
 
 def pruning_report(rows: DataFrame, original: Classifier, pruned: Classifier) -> DataFrame:

@@ -8,15 +8,20 @@ from trailshelf.operators import lexicon
 from trailshelf.operators.trails import IS_COMPLETE
 from trailshelf.plans.warehouse import Warehouse
 from trailshelf.sources import exports, model_files
-from trailshelf.sources.archive import restore_files
+from trailshelf.sources.archive import read_restored_files, restore_files
 from trailshelf.sources.results import publish
 from trailshelf.sources.scratch import scratch_folder
 
 
+def _restored_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    files = f"{scratch_folder(spark, 'restored')}/files"
+    restore_files(Warehouse(spark, folder).table(table), files)
+    return read_restored_files(spark, files)
+
+
 def read_breadcrumbs(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Read the archived JSON-lines exports into the typed trail table."""
-    archived = Warehouse(spark, folder).table("breadcrumb_lines")
-    lines = restore_files(archived, f"{scratch_folder(spark, 'exports')}/files")
+    lines = _restored_lines(spark, folder, "breadcrumb_lines")
     return exports.valid_trails(exports.parse_lines(lines), strict)
 
 
@@ -53,6 +58,6 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_forms(spark: SparkSession, folder: str) -> DataFrame:
-    """List every word form that the dictionary explains, with its base forms."""
-    warehouse = Warehouse(spark, folder)
-    return lexicon.lexicon_forms(warehouse.table("dictionary_lines"), warehouse.table("suffix_rules"))
+    """List every word form that the archived dictionary files explain, with its base forms."""
+    lines = _restored_lines(spark, folder, "dictionary_lines")
+    return lexicon.lexicon_forms(lines, Warehouse(spark, folder).table("suffix_rules"))

@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailshelf.analysis import analyze
+from trailshelf.concurrency import in_parallel
 from trailshelf.operators import stores, trails
-from trailshelf.plans.warehouse import table_and_classifier
-from trailshelf.sources.archive import restore_files
+from trailshelf.operators.classifier import Classifier
+from trailshelf.plans.warehouse import DEFAULT_MODEL, Warehouse, table_and_classifier
+from trailshelf.sources.archive import restore_files, restore_model
 from trailshelf.sources.results import publish, read_predictions
 from trailshelf.sources.scratch import scratch_folder
 
 
 def analyze_breadcrumbs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the main job on the archived exports, and return its three outputs as one table."""
-    lines, classifier = table_and_classifier(spark, folder, "breadcrumb_lines")
-    exports, output = f"{scratch_folder(spark, 'exports')}/files", output or scratch_folder(spark, "analysis")
-    restore_files(lines, exports)
+    """Run the main job on the archived files, and return its three outputs as one table."""
+    warehouse, restored = Warehouse(spark, folder), scratch_folder(spark, "restored")
+    exports, dictionary, model_path = (f"{restored}/{name}" for name in ("exports", "dictionary", "model"))
+    in_parallel(
+        spark,
+        lambda: restore_files(warehouse.table("breadcrumb_lines"), exports),
+        lambda: restore_files(warehouse.table("dictionary_lines"), dictionary),
+        lambda: restore_model(warehouse.table("model_files"), DEFAULT_MODEL, model_path),
+    )
+    classifier = Classifier.from_files(spark, model_path, dictionary, warehouse.table("suffix_rules"))
+    output = output or scratch_folder(spark, "analysis")
     written = analyze(exports, f"{output}/probabilities", f"{output}/categories", f"{output}/predictions", classifier)
 
     ids = [category.category_id for category in classifier.model.classes]

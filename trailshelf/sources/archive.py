@@ -1,18 +1,31 @@
-"""Restoring files that are archived as tables of ``file_name, raw_line``."""
+"""Restoring files that are archived in tables, one row per line or one row per model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailshelf.sources.filesystem import list_names
+from trailshelf.sources.scratch import empty_table
 
-def restore_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each archived file as text under ``folder`` and return a scan of the restored lines.
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write the rows of ``file_name, raw_line`` as text files under ``folder``.
 
     A file becomes a ``file_name=...`` folder with one part per task that held lines of it, so
     nothing is shuffled and a very large file does not fall to a single task.
     """
     lines.select("file_name", "raw_line").write.partitionBy("file_name").text(folder)
-    if lines.isEmpty():
-        return lines.select("file_name", "raw_line")
-    restored = lines.sparkSession.read.schema("value STRING, file_name STRING").text(folder)
+
+
+def read_restored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that ``restore_files`` wrote, as ``file_name, raw_line``, under their original names."""
+    if not list_names(spark, folder):
+        return empty_table(spark, "file_name string, raw_line string")
+    restored = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
     return restored.selectExpr("coalesce(file_name, '') AS file_name", "value AS raw_line")
+
+
+def restore_model(files: DataFrame, name: str, folder: str) -> None:
+    """Write the archived model file called ``name`` as the only file in ``folder``."""
+    files.where(F.col("model_name") == name).select("model_json").write.text(folder)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailshelf.functions.strict_json import is_json_object, parse_standard_json
@@ -240,8 +240,8 @@ def read_model(spark: SparkSession, path: str) -> Model:
     return load_model(document.select(F.lit(path).alias("model_name"), F.col("value").alias("model_json")), path)
 
 
-def write_model(model: Model, folder: str) -> Model:
-    """Write a model as the only file in ``folder``, replacing an earlier one, and load it again.
+def write_model(model: Model, folder: str) -> None:
+    """Write a model as the only file in ``folder``, replacing an earlier one.
 
     The format is a single JSON value, so the last step gathers the model, though never the data
     it came from, in one task.
@@ -265,4 +265,3 @@ def write_model(model: Model, folder: str) -> Model:
         F.map_from_arrays(F.expr(indices), F.expr(sized)).alias("coefficients"),
     )
     gathered.select(F.to_json(document)).write.mode("overwrite").text(folder)
-    return read_model(model.spark, folder)
