@@ -67,7 +67,8 @@ def test_probabilities_merge_names_and_follow_class_order(written):
 
 
 def test_categories_split_by_name_and_are_sorted_by_store(written):
-    assert list(written["categories"][0]) == ["storeId", "storeName", "categoryId", "category", "probability", "sparsity"]
+    fields = ["storeId", "storeName", "categoryId", "category", "probability", "sparsity"]
+    assert list(written["categories"][0]) == fields
     assert [tuple(record.values()) for record in written["categories"]] == close_to(
         [
             (1, "alpha", BOOKS, "Books", 0.799394, 0.4),
@@ -93,7 +94,8 @@ def test_a_rerun_replaces_half_written_output_and_can_keep_unknown_trails(classi
         [(6, 0.6), (9, 0.9)]
     )
     assert result.predictions.count() == 9
-    assert rows_of(result.probabilities.where("store_id = 4")) == close_to([(4, "delta", 6, 0.379308, 0.379308, 0.241384)])
+    only_unknown = result.probabilities.where("store_id = 4")
+    assert rows_of(only_unknown) == close_to([(4, "delta", 6, 0.379308, 0.379308, 0.241384)])
     assert rows_of(result.categories, "store_id", "category_id") == [(1, KITCHEN), (2, BOOKS), (2, BOOKS)]
 
 

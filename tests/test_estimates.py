@@ -130,8 +130,9 @@ def test_segments_settle_and_beat_grouping_by_main_category(spark, stores):
     assert own.sum() <= to_means(np.where(np.isin(main, common), main, -1))[0].sum() + 1e-9
 
 
-def test_reach_and_quantiles_are_close_to_the_exact_figures(spark, larger_warehouse):
-    rows, classifier = table_and_classifier(spark, larger_warehouse)
+@pytest.mark.parametrize("warehouse", ["awkward_warehouse", "larger_warehouse"])
+def test_reach_and_quantiles_are_close_to_the_exact_figures(spark, request, warehouse):
+    rows, classifier = table_and_classifier(spark, request.getfixturevalue(warehouse))
     kept = kept_rows(rows, classifier).select("*", classifier.model.category_id()).drop("margins", "probabilities")
     exact = kept.toArrow().to_pandas()
     months = exact.assign(period=exact.crawled_at.dt.tz_convert("UTC").dt.strftime("%Y-%m"))
@@ -173,11 +174,13 @@ def test_planted_subcategories_are_found_and_named(spark, tmp_path):
         for (top, group), members in planted.items()
         for one, other in itertools.combinations(members, 2)
     ]
-    rows = [(store, "shop", trail, 2, None, moment()) for trail in [*trails, "Books", "Acme", None] for store in (1, 1, 2)]
+    trails += ["Books", "Acme", None]
+    rows = [(store, "shop", trail, 2, None, moment()) for trail in trails for store in (1, 1, 2)]
     lemmas = {"index.adj": ["sale", *(word for (_, group), members in planted.items() for word in (group, *members))]}
     folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
 
-    found = discover_subcategories(*table_and_classifier(spark, folder), DiscoverySettings(max_category_share=0.5)).collect()
+    settings = DiscoverySettings(max_category_share=0.5)
+    found = discover_subcategories(*table_and_classifier(spark, folder), settings).collect()
     assert sorted((row.category.split()[-1], row.name.split(", ")[0]) for row in found) == sorted(planted)
     for row in found:
         assert (row.trails, row.stores, row.no_items) == (6, 2, 36)

@@ -44,7 +44,8 @@ def test_families_match_a_comparison_of_all_pairs(spark, configure, salted):
     rows += [(None, f"copy {n}") for n in range(15)]
 
     counted = {store: menu for store, menu in menus.items() if len(menu) >= 10}
-    links = [(a, b) for a, b in itertools.combinations(counted, 2) if 2 * len(menus[a] & menus[b]) >= len(menus[a] | menus[b])]
+    pairs = itertools.combinations(counted, 2)
+    links = [(a, b) for a, b in pairs if 2 * len(menus[a] & menus[b]) >= len(menus[a] | menus[b])]
     family = smallest_connected(counted, links)
     sizes = Counter(family.values())
     assert rows_of(store_families(frame(spark, rows, "store_id bigint, bread_crumbs string"))) == [

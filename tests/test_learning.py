@@ -95,7 +95,8 @@ def test_nothing_is_trained_on_a_single_class(spark, tmp_path):
 
 
 def test_without_frequent_features_a_model_learns_the_class_shares(spark, classifier):
-    labelled = frame(spark, [("books", "a"), ("home", "a"), ("", "a"), ("acme", "b")], "bread_crumbs string, label string")
+    rows = [("books", "a"), ("home", "a"), ("", "a"), ("acme", "b")]
+    labelled = frame(spark, rows, "bread_crumbs string, label string")
     (model,) = train_models(labelled, classifier.lexicon)
     assert [category.intercept for category in model.classes] == pytest.approx([np.log(3), -np.log(3)])
 
@@ -114,7 +115,8 @@ def test_the_calibrating_exponent_minimises_the_loss(spark, warehouse):
         return -np.mean(np.log(powered[np.arange(len(truth)), truth] / powered.sum(axis=1)))
 
     (found,) = JOBS["calibrate_probabilities"](spark, warehouse).collect()
-    assert (found.row_count, found.loss_before, found.loss_after) == pytest.approx((len(rows), loss(1), loss(found.exponent)))
+    assert found.row_count == len(rows)
+    assert (found.loss_before, found.loss_after) == pytest.approx((loss(1), loss(found.exponent)))
     assert found.loss_after <= min(map(loss, np.geomspace(0.1, 10, 2000))) + 1e-5
 
 
@@ -130,10 +132,11 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
     labelled = [(5 * number + 1, None, *row) for number, row in enumerate(training)]
     labelled += [(5 * number, None, word, label) for number, (word, (label, _)) in enumerate(new_words.items())]
     trails = [f"{known} > {word} {number}" for word, (_, known) in new_words.items() for number in range(20)]
+    trails += [*trails, "Novels", "novel", "", None]
     folder = write_warehouse(
         tmp_path,
         labelled_trails=labelled,
-        breadcrumbs=[(1, "shop", trail, 1, None, moment()) for trail in [*trails, *trails, "Novels", "novel", "", None]],
+        breadcrumbs=[(1, "shop", trail, 1, None, moment()) for trail in trails],
         dictionary_lines=dictionary_rows(DICTIONARY | {"index.noun": [*DICTIONARY["index.noun"], *new_words]}),
     )
     first, *_, last = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())

@@ -47,7 +47,8 @@ def test_scoring_shuffles_once_and_stays_in_the_jvm(spark, awkward_warehouse, pl
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_warehouse, plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    (scan,) = re.findall(r"FileScan.*breadcrumbs\.parquet.*", plan_of(JOBS["store_distribution"](spark, awkward_warehouse)))
+    plan = plan_of(JOBS["store_distribution"](spark, awkward_warehouse))
+    (scan,) = re.findall(r"FileScan.*breadcrumbs\.parquet.*", plan)
     assert "GreaterThan(no_items,0)" in scan
     assert "crawled_at" not in scan
 
@@ -65,7 +66,8 @@ def test_a_model_beyond_the_limit_is_not_broadcast(spark, awkward_warehouse, pla
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
-    facts = spark.range(200).selectExpr("CASE WHEN id < 90 THEN 0 WHEN id < 190 THEN id % 7 END AS key", "id % 50 AS value")
+    key = "CASE WHEN id < 90 THEN 0 WHEN id < 190 THEN id % 7 END AS key"
+    facts = spark.range(200).selectExpr(key, "id % 50 AS value")
     lookup = frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, tag string")
     assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
@@ -88,6 +90,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
 
 
 def test_positions_run_on_across_partitions(spark, as_if_large):
-    numbered = with_position(spark.range(1000).selectExpr("id * 37 % 1000 AS value"), [F.desc("value")], "place", start=1)
+    shuffled = spark.range(1000).selectExpr("id * 37 % 1000 AS value")
+    numbered = with_position(shuffled, [F.desc("value")], "place", start=1)
     assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered) == [(value, 1000 - value) for value in range(1000)]

@@ -27,6 +27,8 @@ REASONS = {
     f" \t{GOOD}\t ": None,
     '{"extra": {"noItems": [1e999]}, "noItems": -0, "breadCrumbs": "", "storeName": "", "store\\u0049d": 1}': None,
     export_line((-(2**63), "shop", "Books", 2**63 - 1)): None,
+    export_line((1, "true", '["4K"]', 3)): None,
+    export_line((1, "-7", "{}", 3)): None,
     "": "blank",
     " \t": "blank",
     " ": "malformed",
@@ -53,7 +55,8 @@ REASONS = {
     export_line(("1", "shop", None, 3)): "missing_field",
     f'{{"row": {GOOD}}}': "missing_field",
     export_line((2**63, "shop", "Books", 3)): "wrong_type",
-    export_line((1, 7, "Books", 3)): "wrong_type",
+    **{export_line((1, name, "Books", 3)): "wrong_type" for name in (7, -0.5, True, False, {})},
+    GOOD.replace('"shop"', "1e999"): "wrong_type",
     export_line((1, "shop", ["Books"], 3)): "wrong_type",
     **{GOOD.replace("3", count): "wrong_type" for count in ("2.5", "3.0", "3e0", '"3"', "true")},
 }

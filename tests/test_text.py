@@ -53,8 +53,9 @@ def test_tokens(spark):
 
 
 def test_stems_keep_order_and_every_row(spark, classifier):
-    punctuated = "Books > Performing Arts > History & Criticism > All About _____*: Home, Art, Knives"
-    stems = lemmatize(texts(spark, "home kitchen", "show-case", punctuated, "zzz", None), "text", ["id"], classifier.lexicon)
+    punctuated = "Books > Fine Arts > Essays & Letters > Notes on _____*: Home, Art, Knives"
+    rows = texts(spark, "home kitchen", "show-case", punctuated, "zzz", None)
+    stems = lemmatize(rows, "text", ["id"], classifier.lexicon)
     assert [listed for _, listed in rows_of(stems)] == [
         ["home", "kitchen"],
         ["show", "case"],
@@ -66,7 +67,8 @@ def test_stems_keep_order_and_every_row(spark, classifier):
 
 def test_an_exception_blocks_suffix_rules_only_in_its_word_class(spark):
     files = TANGLED | {"notes.txt": ["ignored"], "index.adj": [" ignored", ""]}
-    forms = rows_of(lexicon_forms(frame(spark, dictionary_rows(files), "dictionary_lines"), english_suffix_rules(spark)))
+    lines = frame(spark, dictionary_rows(files), "dictionary_lines")
+    forms = rows_of(lexicon_forms(lines, english_suffix_rules(spark)))
     assert [lemma for form, lemma in forms if form == "axes"] == ["axe", "axis"]
     assert ("boxes", "box") in forms
     assert forms == [(form, lemma) for form in sorted(dict(forms)) for lemma in brute_force.base_forms(form, files)]
@@ -131,10 +133,8 @@ def tangled(spark):
     """A model that knows two in three of the features of ``TANGLED``, and its classifier."""
     spellings = sorted(brute_force.features(" ".join(TANGLED_WORDS * 2), TANGLED))
     known = sorted({name for position, name in enumerate(spellings) if position % 3} | {"aa_bb", "aa_bb_cc"})
-    blocks = {
-        str(number): {"size": 0, "class_coefficients": {index: index * (number + 2) % 7 - 3 for index in range(len(known))}}
-        for number in range(3)
-    }
+    weights = {step: {index: index * step % 7 - 3 for index in range(len(known))} for step in (2, 3, 4)}
+    blocks = {step: {"size": 0, "class_coefficients": listed} for step, listed in weights.items()}
     model = {**MODEL, "vocabulary": {name: index for index, name in enumerate(known)}, "coefficients": blocks}
     lexicon = Lexicon.build(frame(spark, dictionary_rows(TANGLED), "dictionary_lines"), english_suffix_rules(spark))
     return json.loads(json.dumps(model)), classifier_for(spark, model, lexicon)
@@ -146,7 +146,9 @@ def test_pairs_and_scores_match_brute_force(spark, tangled, samples):
     model, scorer = tangled
     rows = texts(spark, *samples)
     assert rows_of(pair_features(rows, "text", ["id"], scorer.lexicon)) == [
-        (number, *pair) for number, text in enumerate(samples) for pair in sorted(brute_force.pairs(text, TANGLED).items())
+        (number, *pair)
+        for number, text in enumerate(samples)
+        for pair in sorted(brute_force.pairs(text, TANGLED).items())
     ]
     scores = scorer.score_by_key(rows, "text", ["id"]).collect()
     assert len(scores) == len(samples)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ def parse_standard_json(text: Column | str, schema: str, **options: str) -> Colu
     return F.from_json(text, schema, STANDARD_JSON | options)
 
 
-def is_json_object(text: str) -> Column:
-    """Whether a column holds exactly one JSON object, with nothing but white space around it.
+def parse_json_object(text: str, fields: Sequence[str]) -> Column:
+    """A struct of ``fields``, or null unless the column holds one JSON object and nothing else.
 
     Spark stops reading at the end of the first value and ignores the rest. The text is therefore
     parsed as the first element of an array that ends in a seal. The seal is the text's own hash,
@@ -22,9 +24,14 @@ def is_json_object(text: str) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]"))
-    elements = parse_standard_json(sealed, "array<struct<__seal: bigint>>")
+    elements = parse_standard_json(sealed, f"array<struct<{', '.join([*fields, '__seal bigint'])}>>")
+
+    def first_if_sealed(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["__seal"] == seal, F.get(parsed, 0))
 
-    def is_intact(parsed: Column) -> Column:
-        return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["__seal"].eqNullSafe(seal)
+    return F.transform(F.array(elements), first_if_sealed)[0]
 
-    return F.exists(F.array(elements), is_intact)
+
+def is_json_object(text: str) -> Column:
+    """Whether a column holds exactly one JSON object, with nothing but white space around it."""
+    return parse_json_object(text, fields=()).isNotNull()

@@ -58,7 +58,8 @@ class MaintainedTable(ABC):
         """
         dated = rows.withColumn("batch", utc_month("received_at"))
         loaded = self.table.batches()
-        pending = sorted(row.batch for row in dated.select("batch").distinct().collect() if str(row.batch) not in loaded)
+        months = [row.batch for row in dated.select("batch").distinct().collect()]
+        pending = sorted(month for month in months if str(month) not in loaded)
         if not pending:
             return
         fresh = dated.where(f"received_at >= TIMESTAMP '{pending[0]}T00:00:00Z'").where(F.col("batch").isin(pending))

@@ -89,24 +89,28 @@ class LatestCrawlCategories(MaintainedTable):
 
     def __init__(self, path: str, classifier: Classifier):
         super().__init__(path, classifier)
-        schema = f"{_GROUP_SCHEMA}, crawled_at timestamp"
-        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, (*_GROUP, "crawled_at"))
+        schema = f"{_GROUP_SCHEMA}, crawled_at timestamp, loaded_by string"
+        key = (*_GROUP, "crawled_at", "loaded_by")
+        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, key)
 
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         dated = rows.where("store_id IS NOT NULL AND crawled_at IS NOT NULL")
         ends = dated.groupBy(*apart, "store_id").agg(F.expr("max(crawled_at) AS crawled_at"))
-        totals = store_totals(kept_rows(dated, self.classifier), self.model, [*apart, *_GROUP, "crawled_at"])
-        return totals.select(*apart, *self._crawls.columns).unionByName(ends, allowMissingColumns=True)
+        by = [*apart, *_GROUP, "crawled_at"]
+        totals = store_totals(kept_rows(dated, self.classifier), self.model, by).select(*by, *_GROUP_SUMS)
+        return totals.unionByName(ends, allowMissingColumns=True)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         touched = summary.where("class_idx IS NULL").select("store_id")
-        pooled = materialize(self._crawls.read(touched).unionByName(summary), "crawls")
+        earlier = self._crawls.read(touched).where(F.col("loaded_by") != batch)
+        pooled = materialize(earlier.unionByName(summary.withColumn("loaded_by", F.lit(batch))), "crawls")
         ends = pooled.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
         superseded = is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at")
-        latest = salted_join(pooled, ends, STORE).where(~superseded)
-        self._crawls.commit(batch, latest.groupBy(*_GROUP, "crawled_at").agg(*sums(*_GROUP_SUMS)), deletes=pooled)
+        pooled = salted_join(pooled, ends, STORE)
+        latest = pooled.where(~superseded)
+        self._crawls.commit(batch, latest.where(F.col("loaded_by") == batch), deletes=pooled.where(superseded))
 
-        totals = self._crawls.written_by(batch).where("class_idx IS NOT NULL").groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
+        totals = latest.where("class_idx IS NOT NULL").groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
         self.table.commit(batch, store_categories(totals, self.model), deletes=self.table.read(touched))
 
 

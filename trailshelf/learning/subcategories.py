@@ -7,6 +7,7 @@ refined by spherical k-means (Dhillon and Modha, 2001), for all categories in th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -113,7 +114,7 @@ def _terms(stems: DataFrame, categories: DataFrame, settings: DiscoverySettings)
     return lookup_table(terms, "terms")
 
 
-def _unit_length(entries: DataFrame, vector: list[str] | tuple[str, ...]) -> DataFrame:
+def _unit_length(entries: DataFrame, vector: Sequence[str]) -> DataFrame:
     length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(vector)}))"
     return entries.withColumn("weight", F.expr(f"weight / {length}"))
 
@@ -131,7 +132,8 @@ def _seeds(vectors: DataFrame, terms: DataFrame, settings: DiscoverySettings) ->
         .count()
         .where(f"2 * count >= broadest.trails AND count >= {settings.min_trails}")
     )
-    seeds = top_per_group(independent, ["class_idx"], [F.desc("count"), "broadest"], settings.groups_per_category, "seed")
+    largest_first = [F.desc("count"), "broadest"]
+    seeds = top_per_group(independent, ["class_idx"], largest_first, settings.groups_per_category, "seed")
     return lookup_table(seeds.selectExpr(*_GROUP, "broadest.stem", "1d AS weight"), "seeds")
 
 

@@ -102,7 +102,9 @@ def feature_usage(rows: DataFrame, classifier: Classifier) -> DataFrame:
     return classifier.model.vocabulary.join(usage, "feature_idx", "left").fillna(0)
 
 
-def frequent_missing_pairs(rows: DataFrame, classifier: Classifier, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_missing_pairs(
+    rows: DataFrame, classifier: Classifier, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """The stem pairs outside the vocabulary that at least ``min_share`` of the kept rows have.
 
     Rare stems are ruled out before any pair is formed, which makes exact counts affordable.

@@ -92,7 +92,9 @@ def pair_features(texts: DataFrame, text: str, keys: Sequence[str], lexicon: Lex
     return spell_features(bags, keys).withColumnRenamed("feature", "pair")
 
 
-def frequent_features(texts: DataFrame, text: str, lexicon: Lexicon, min_rows: int, with_stems: bool = True) -> DataFrame:
+def frequent_features(
+    texts: DataFrame, text: str, lexicon: Lexicon, min_rows: int, with_stems: bool = True
+) -> DataFrame:
     """``feature, row_count`` for the pairs, and stems if asked, that at least ``min_rows`` rows have.
 
     ``texts`` holds distinct texts with their ``TEXT_KEY`` and ``row_count``. No feature is in more
@@ -160,11 +162,14 @@ def index_features(vocabulary: DataFrame) -> DataFrame:
         )
         .groupBy("feature_idx", "spelling")
         .agg(F.expr("min(struct(degree, stem_hash AS stem, partner)) AS rarer"))
+        .select("rarer.stem", "rarer.partner", "feature_idx")
     )
-    return lookup_table(filed.select("rarer.stem", "rarer.partner", "feature_idx").sortWithinPartitions("stem"), "features")
+    return lookup_table(filed.sortWithinPartitions("stem"), "features")
 
 
-def count_features(stems: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool = False) -> DataFrame:
+def count_features(
+    stems: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool = False
+) -> DataFrame:
     """``keys, feature_idx, occurrences`` for each vocabulary feature that a text's stems spell.
 
     Only pairs that the vocabulary knows are tried, so a long text is not quadratic work. With

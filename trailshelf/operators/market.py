@@ -113,11 +113,11 @@ def category_reach(kept: DataFrame, model: Model) -> DataFrame:
 
 def confidence_quantiles(kept: DataFrame, model: Model, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Estimated quantiles of the kept rows' confidence within each best class."""
-    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("confidence", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         kept.groupBy("class_idx")
-        .agg(F.expr("count(*) AS row_count"), F.percentile_approx("confidence", fractions, _QUANTILE_ACCURACY).alias("at"))
-        .selectExpr("*", "posexplode(at) AS (position, confidence)")
+        .agg(F.expr("count(*) AS row_count"), quantiles.alias("quantiles"))
+        .selectExpr("*", "posexplode(quantiles) AS (position, confidence)")
         .withColumn("quantile_percent", F.get(F.lit(list(percents)), "position"))
         .select(model.category_id(), "quantile_percent", "row_count", "confidence")
     )

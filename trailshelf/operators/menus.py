@@ -75,7 +75,8 @@ def misfiled_trails(rows: DataFrame, classifier: Classifier) -> DataFrame:
         .select("*", classifier.model.category_id())
         .groupBy(*TEXT_KEY)
         .agg(*verdicts)
-        .where(f"path_category_id != leaf_category_id AND least(path_probability, leaf_probability) > {CONFIDENT_ABOVE}d")
+        .where("path_category_id != leaf_category_id")
+        .where(f"least(path_probability, leaf_probability) > {CONFIDENT_ABOVE}d")
     )
     return trails.join(conflicts.hint("merge"), list(TEXT_KEY)).select(
         TRAIL, "path_category_id", "path_probability", "leaf_category_id", "leaf_probability", "no_items", "stores"

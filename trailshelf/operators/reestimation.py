@@ -55,7 +55,7 @@ def reestimate_mixes(
     return (
         stores.join(adjusted, "store_id")
         .select("store_id", as_shares("plain").alias("probability"), as_shares("mix").alias("adjusted_probability"))
-        .selectExpr("store_id", "posexplode_outer(arrays_zip(probability, adjusted_probability)) AS (class_idx, shares)")
+        .selectExpr("*", "posexplode_outer(arrays_zip(probability, adjusted_probability)) AS (class_idx, shares)")
         .select("store_id", classifier.model.category_id(), "shares.*")
     )
 

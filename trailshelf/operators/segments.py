@@ -11,6 +11,8 @@ from trailshelf.sources.scratch import materialize
 # Means are cut to this many decimals, so that the order of summation cannot move a store.
 _MEAN_DECIMALS = 12
 
+Means = dict[int, list[float]]
+
 
 def segment_stores(
     mixes: DataFrame, class_count: int, segments: int = 8, unsettled_share: float = 0.01, max_iterations: int = 200
@@ -39,7 +41,7 @@ def segment_stores(
     )
 
 
-def _regroup(stores: DataFrame, before: Column, after: Column, class_count: int) -> tuple[dict[int, list[float]], float]:
+def _regroup(stores: DataFrame, before: Column, after: Column, class_count: int) -> tuple[Means, float]:
     """The mean of each segment under the assignment ``after``, and the share of stores it moves."""
     groups = (
         stores.select("mix", before.alias("previous"), after.alias("segment"))
@@ -55,11 +57,9 @@ def _regroup(stores: DataFrame, before: Column, after: Column, class_count: int)
     return means, sum(group.moved for group in groups) / max(sum(group.stores for group in groups), 1)
 
 
-def _distances(means: dict[int, list[float]]) -> Column:
+def _distances(means: Means) -> Column:
     """An array of ``distance, segment``: the squared distance from a ``mix`` to every mean."""
     listed = ", ".join(f"({segment}, array({', '.join(f'{x!r}d' for x in mean)}))" for segment, mean in means.items())
-    return F.expr(
-        f"""transform(cast(array({listed}) AS array<struct<segment: int, mean: array<double>>>), centre -> struct(
-                aggregate(zip_with(mix, centre.mean, (a, b) -> a - b), 0d, (total, gap) -> total + gap * gap) AS distance,
-                centre.segment AS segment))"""
-    )
+    centres = f"cast(array({listed}) AS array<struct<segment: int, mean: array<double>>>)"
+    distance = "aggregate(zip_with(mix, centre.mean, (a, b) -> a - b), 0d, (total, gap) -> total + gap * gap)"
+    return F.expr(f"transform({centres}, centre -> struct({distance} AS distance, centre.segment AS segment))")

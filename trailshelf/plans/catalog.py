@@ -20,11 +20,11 @@ from trailshelf.plans import (
     streams,
 )
 
-_MODULES = (outputs, inputs, products, store_reports, category_reports, model_reports, modelling, loads, streams, stages)
+_REPORTS = (store_reports, category_reports, model_reports)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job
-    for module in _MODULES
+    for module in (outputs, inputs, products, *_REPORTS, modelling, loads, streams, stages)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailshelf.functions.strict_json import is_json_object, parse_standard_json
+from trailshelf.functions.strict_json import is_json_object, parse_json_object
 from trailshelf.sources.scratch import materialize
 
 # The fields of an export line: name in the file, name in the trail table, and type.
@@ -17,7 +17,10 @@ EXPORT_FIELDS = (
 )
 TRAIL_COLUMNS = tuple(column for _, column, _ in EXPORT_FIELDS)
 
-INVALID_LINE_MESSAGE = "concat('Invalid line (', reason, ') in ', file_name, ': ', raw_line)"
+_INVALID_LINE_MESSAGE = "concat('Invalid line (', reason, ') in ', file_name, ': ', raw_line)"
+
+# Spark reads any JSON value into a string field, as its text. Only text like this can hide one.
+_MAYBE_NOT_A_STRING = r'^([\[{"0-9-]|true$|false$)'
 
 
 class InvalidLineError(ValueError):
@@ -35,32 +38,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _reason() -> Column:
-    missing = " OR ".join(f"{name} IS NULL OR is_variant_null({name})" for name, _, _ in EXPORT_FIELDS)
-    mistyped = " OR ".join(f"schema_of_variant({name}) != '{kind}'" for name, _, kind in EXPORT_FIELDS)
-    return F.expr(
-        rf"""CASE WHEN btrim(raw_line, ' \t') = '' THEN 'blank'
-                  WHEN NOT is_object THEN 'malformed'
-                  WHEN {missing} THEN 'missing_field'
-                  WHEN {mistyped} THEN 'wrong_type' END"""
+    """Why ``raw_line`` is invalid, or null. Reading the fields as variants shows their JSON types."""
+    missing = " OR ".join(f"line.{name} IS NULL OR is_variant_null(line.{name})" for name, _, _ in EXPORT_FIELDS)
+    mistyped = " OR ".join(f"schema_of_variant(line.{name}) != '{kind}'" for name, _, kind in EXPORT_FIELDS)
+    variants = f"from_json(raw_line, '{', '.join(f'{name} VARIANT' for name, _, _ in EXPORT_FIELDS)}')"
+    field_fault = f"CASE WHEN {missing} THEN 'missing_field' WHEN {mistyped} THEN 'wrong_type' END"
+    return (
+        F.when(F.expr(r"btrim(raw_line, ' \t') = ''"), "blank")
+        .when(~is_json_object("raw_line"), "malformed")
+        .otherwise(F.expr(f"transform(array({variants}), line -> {field_fault})[0]"))
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the four trail columns to each line, and the ``reason`` why it is invalid, if it is.
 
-    Fields are read as variants first, because a plain string field would accept a number or a
-    list. Unpacking them through a generator makes Spark parse a line once, not once per filter.
+    One parse settles nearly every line; only doubtful ones are examined further. Its result passes
+    through a generator, because Spark would otherwise repeat it for each later filter.
     """
-    schema = ", ".join(f"{name} VARIANT" for name, _, _ in EXPORT_FIELDS)
-    parsed = F.struct(
-        is_json_object("raw_line").alias("is_object"),
-        parse_standard_json("raw_line", schema).alias("fields"),
+    fields = parse_json_object("raw_line", [f"{name} {kind}" for name, _, kind in EXPORT_FIELDS])
+    surely_valid = " AND ".join(
+        f"{column} NOT RLIKE r'{_MAYBE_NOT_A_STRING}'" if kind == "STRING" else f"{column} IS NOT NULL"
+        for _, column, kind in EXPORT_FIELDS
     )
-    typed = [F.expr(f"try_cast({name} AS {kind}) AS {column}") for name, column, kind in EXPORT_FIELDS]
+    reason = F.when(F.expr(surely_valid), None).otherwise(_reason())
     return (
-        lines.select("*", F.inline(F.array(parsed)))
-        .select(*lines.columns, "is_object", "fields.*")
-        .select(*lines.columns, _reason().alias("reason"), *typed)
+        lines.withColumn("fields", F.explode_outer(F.array(fields)))
+        .selectExpr("*", *(f"fields.{name} AS {column}" for name, column, _ in EXPORT_FIELDS))
+        .select(*lines.columns, reason.alias("reason"), *TRAIL_COLUMNS)
     )
 
 
@@ -72,7 +77,7 @@ def parse_once(lines: DataFrame) -> DataFrame:
 
 def valid_trails(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The trails on valid lines. With ``strict``, an invalid line that isn't blank fails the read."""
-    if_invalid = f"if(reason = 'blank', false, raise_error({INVALID_LINE_MESSAGE}))" if strict else "false"
+    if_invalid = f"if(reason = 'blank', false, raise_error({_INVALID_LINE_MESSAGE}))" if strict else "false"
     return parsed.where(f"if(reason IS NULL, true, {if_invalid})").select("file_name", *TRAIL_COLUMNS)
 
 
@@ -84,7 +89,7 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 def require_valid_lines(parsed: DataFrame) -> None:
     """Raise ``InvalidLineError`` now if any line is neither valid nor blank."""
-    offender = parsed.where("reason != 'blank'").selectExpr(INVALID_LINE_MESSAGE).first()
+    offender = parsed.where("reason != 'blank'").selectExpr(_INVALID_LINE_MESSAGE).first()
     if offender:
         raise InvalidLineError(offender[0])
 
