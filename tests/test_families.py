@@ -28,7 +28,7 @@ def tricky_menus() -> dict[int, set[str]]:
     menus = [{f"pool {n}" for n in chance.sample(range(34), chance.randint(8, 18))} for _ in range(70)]
     menus += [{f"chain {n}" for n in range(start, start + 12)} for start in range(0, 40, 4)]
     menus += [{f"copy {n}" for n in range(15)} for _ in range(30)]
-    menus += [{f"near {n}" for n in chance.sample(range(20), 17)} | {"Home", f"own {k}"} for k in range(30)]
+    menus += [{f"near {n}" for n in chance.sample(range(20), 17)} | {"Home", f"own {k}"} for k in range(150)]
     menus += [{f"half {n}" for n in range(size)} for size in (9, 10, 20, 41)]
     chance.shuffle(menus)
     return dict(enumerate(menus, -10))

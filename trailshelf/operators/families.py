@@ -6,13 +6,15 @@ family is a connected component of links. The result is exact, but few pairs are
 1. Stores with identical menus are represented by one of them.
 2. Only a store's rarest trails can introduce it to another (the prefix and position filters of
    Xiao et al., 2008), so a trail that nearly every store has introduces nobody.
-3. Stores that meet at a trail are first compared with one hub each. That unites a crowd of near
-   copies with a linear number of comparisons.
+3. Where many stores still meet at a trail, each is compared with one random hub there. That unites
+   a crowd of near copies with a linear number of comparisons, and is repeated while it pays.
 4. The remaining candidates are compared only if their stores are still in different families.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -23,10 +25,15 @@ from trailshelf.operators.components import connected_components
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, drop_empty_text
-from trailshelf.sources.scratch import materialize, materialize_measuring
+from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring
 
 _HIGH, _LOW = TEXT_KEY
 
+# Hubs are tried while some trail introduces more pairs than this, and until a pass leaves more
+# than this share of the pairs at such trails.
+_IS_CROWDED = "pairs > 2000"
+_STALLED_SHARE = 0.9
+
 
 def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
     """``store_id, trails, family_id, family_size`` for every store with at least ``min_trails``."""
@@ -34,13 +41,7 @@ def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fracti
     entries = materialize(entries.select("store_id", *TEXT_KEY).distinct(), "menu-entries")
     stores = _stores(entries, min_trails)
     shared = _shared_entries(entries, stores)
-    prefixes = _prefixes(shared, min_similarity)
-
-    families = connected_components(_links(_hub_meetings(prefixes), shared, min_similarity))
-    late_links = _links(_meetings_across(prefixes, families), shared, min_similarity)
-    late_links, late_count = materialize_measuring(late_links, "late-links")
-    if late_count:
-        families = connected_components(families.union(late_links))
+    families = _link_originals(shared, min_similarity)
 
     members = salted_join(stores, families.toDF("original", "parent"), ["original"], "left")
     members = members.selectExpr("store_id", "trails", "coalesce(parent, original) AS family_id")
@@ -72,8 +73,23 @@ def _shared_entries(entries: DataFrame, stores: DataFrame) -> DataFrame:
     return materialize(salted_join(salted_join(entries, originals, STORE), levels, TEXT_KEY), "shared-entries")
 
 
+def _link_originals(shared: DataFrame, similarity: Fraction) -> DataFrame:
+    """``node, parent``: every linked original with the smallest store of its family."""
+    families = empty_table(shared.sparkSession, "node bigint, parent bigint")
+    members, crowded_before = _prefixes(shared, similarity), math.inf
+    for attempt in itertools.count():
+        venues, crowded = materialize_measuring(_venues(members), "venues", f"sum(if({_IS_CROWDED}, pairs, 0))")
+        if not crowded or crowded > _STALLED_SHARE * crowded_before:
+            break
+        links = _links(_hub_meetings(members, venues, attempt), shared, similarity)
+        families, crowded_before = connected_components(families.union(links)), crowded
+        members = salted_join(members, families.toDF("family", "parent"), ["family"], "left")
+        members = materialize(members.selectExpr(*TEXT_KEY, "store", "coalesce(parent, family) AS family"), "members")
+    return connected_components(families.union(_links(_meetings_across(members, venues), shared, similarity)))
+
+
 def _prefixes(shared: DataFrame, similarity: Fraction) -> DataFrame:
-    """``TEXT_KEY, store``: each store at the trails that could be its rarest in common with a relative.
+    """Each ``store``, as its own ``family``, at the trails that could be its rarest in common with a relative.
 
     ``store.reach`` counts its trails from that level up, which is the most it can then share.
     """
@@ -84,26 +100,40 @@ def _prefixes(shared: DataFrame, similarity: Fraction) -> DataFrame:
         .where(f"reach * {similarity.denominator} >= trails * {similarity.numerator}")
         .select("store_id", "level", "reach")
     )
-    prefixes = shared.join(reach, ["store_id", "level"])
-    return materialize(prefixes.selectExpr(*TEXT_KEY, "struct(store_id, trails, reach, parity) AS store"), "prefixes")
+    prefixes = shared.join(reach, ["store_id", "level"]).selectExpr(
+        *TEXT_KEY, "struct(store_id, trails, reach, parity) AS store", "store_id AS family"
+    )
+    return materialize(prefixes, "prefixes")
+
+
+def _venues(members: DataFrame) -> DataFrame:
+    """The trails where families meet, with the ``largest`` one and the ``pairs`` across families."""
+    return (
+        members.groupBy(*TEXT_KEY, "family")
+        .agg(F.expr("count(*) AS stores"))
+        .groupBy(*TEXT_KEY)
+        .agg(
+            F.expr("max(struct(stores, family)).family AS largest"),
+            F.expr("(pow(sum(stores), 2) - sum(pow(stores, 2))) / 2 AS pairs"),
+        )
+        .where("pairs > 0")
+    )
 
 
-def _hub_meetings(prefixes: DataFrame) -> DataFrame:
-    """Every store with the hub of each of its prefix trails, the store with the smallest id there."""
-    return salted_join(prefixes, prefixes.groupBy(*TEXT_KEY).agg(F.expr("min(store) AS other")), TEXT_KEY)
+def _hub_meetings(members: DataFrame, venues: DataFrame, seed: int) -> DataFrame:
+    """Every store at a crowded trail with one ``other`` store there, the same for all."""
+    crowds = salted_join(members, venues.where(_IS_CROWDED), TEXT_KEY, "left_semi")
+    draw = f"xxhash64(store.store_id, {_HIGH}, {seed})"
+    hubs = crowds.groupBy(*TEXT_KEY).agg(F.expr(f"min(struct({draw}, store)).store AS other"))
+    return salted_join(members, hubs, TEXT_KEY)
 
 
-def _meetings_across(prefixes: DataFrame, families: DataFrame) -> DataFrame:
+def _meetings_across(members: DataFrame, venues: DataFrame) -> DataFrame:
     """Stores of different families that have a prefix trail in common.
 
     One of any two is outside the trail's largest family, so pairs within that one never arise.
     """
-    members = prefixes.withColumn("node", F.expr("store.store_id"))
-    members = salted_join(members, families, ["node"], "left")
-    members = materialize(members.selectExpr(*TEXT_KEY, "store", "coalesce(parent, node) AS family"), "members")
-    largest = members.groupBy(*TEXT_KEY, "family").count()
-    largest = largest.groupBy(*TEXT_KEY).agg(F.expr("max(struct(count, family)).family AS largest"))
-    outsiders = salted_join(members, largest, TEXT_KEY).where("family != largest")
+    outsiders = salted_join(members, venues, TEXT_KEY).where("family != largest")
     outsiders = outsiders.selectExpr(*TEXT_KEY, "largest", "store AS other", "family AS other_family")
     return salted_join(members, outsiders, TEXT_KEY).where("family = largest OR family < other_family")
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailshelf.operators import features, lexicon, menus, texts
 from trailshelf.operators.stores import store_profiles
-from trailshelf.plans.warehouse import Warehouse, table_and_classifier
+from trailshelf.plans.warehouse import DEFAULT_MODEL, Warehouse, table_and_classifier
 
 _TABLE, _TEXT, _KEYS = "product_texts", "product_text", ("text_id",)
 
@@ -42,16 +41,16 @@ def class_margins(spark: SparkSession, folder: str) -> DataFrame:
     return texts.class_margins(products, _TEXT, _KEYS, classifier)
 
 
-def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
+def predict_proba(spark: SparkSession, folder: str, text: str = _TEXT, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Give each product text its probability distribution over the categories."""
-    products, classifier = table_and_classifier(spark, folder, _TABLE)
-    return texts.predict_proba(products, _TEXT, _KEYS, classifier)
+    warehouse = Warehouse(spark, folder)
+    return texts.predict_proba(warehouse.table(_TABLE), text, _KEYS, warehouse.classifier(model_name))
 
 
-def categorize(spark: SparkSession, folder: str) -> DataFrame:
+def categorize(spark: SparkSession, folder: str, text: str = _TEXT, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Give each product text its best category."""
-    products, classifier = table_and_classifier(spark, folder, _TABLE)
-    return texts.categorize(products, _TEXT, _KEYS, classifier)
+    warehouse = Warehouse(spark, folder)
+    return texts.categorize(warehouse.table(_TABLE), text, _KEYS, warehouse.classifier(model_name))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +63,7 @@ def off_profile_products(spark: SparkSession, folder: str) -> DataFrame:
     """Find products that confidently belong to a category their store isn't known to sell."""
     warehouse = Warehouse(spark, folder)
     classifier = warehouse.classifier()
-    listed = warehouse.table(_TABLE).where(F.col("store_id").isNotNull())
+    listed = warehouse.table(_TABLE).where("store_id IS NOT NULL")
     products = texts.categorize(listed, _TEXT, [*_KEYS, "store_id"], classifier)
     profiles = store_profiles(warehouse.table("breadcrumbs"), classifier)
     return menus.off_profile_products(products, profiles).drop("category", "density")
