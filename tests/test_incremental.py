@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tests.awkward import CANDIDATE, DAMAGED_LINES, trail_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.examples import EXPORTED_TRAILS, KITCHEN, arrow_table, export_line, frame, moment, write_files
+from tests.examples import BOOKS, EXPORTED_TRAILS, KITCHEN, arrow_table, export_line, frame, moment, write_files
 from trailshelf import Classifier
 from trailshelf.cli import main
 from trailshelf.incremental.activity import CrawlSessions, DailyCategoryItems
@@ -47,9 +47,10 @@ def crash_before_marking(patch: pytest.MonkeyPatch, batch: str) -> None:
     patch.setattr(stored_table, "create_marker", create_or_crash)
 
 
-def test_a_table_upserts_deletes_compacts_and_ignores_replays_and_failures(spark, tmp_path):
+def test_a_table_upserts_deletes_compacts_and_ignores_replays_and_failures(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
     schema = "key bigint, value string"
-    table = StoredTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table = StoredTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().isEmpty()
     table.commit("a", frame(spark, [(1, "old"), (2, "old"), (3, "old"), (None, "old")], schema))
     table.commit("b", frame(spark, [(1, "new"), (4, "new")], schema), deletes=frame(spark, [(1, ""), (2, "")], schema))
@@ -102,6 +103,15 @@ def test_a_category_is_withdrawn_and_returns_with_its_history(spark, classifier,
     assert published == [[(KITCHEN, 0.3)], [], [(KITCHEN, pytest.approx(0.21))]]
 
 
+def test_a_late_row_moves_the_latest_crawl_even_after_compaction(spark, classifier, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 1)
+    table, published = LatestCrawlCategories(str(tmp_path), classifier), []
+    for hours, text in [(0, "Books"), (24, "Home"), (25, None)]:
+        table.load(f"hour-{hours}", frame(spark, [(1, "shop", text, 1, moment(hours=hours))], "breadcrumbs"))
+        published.append([category_id for (category_id,) in rows_of(table.read(), "category_id")])
+    assert published == [[BOOKS], [BOOKS, KITCHEN], [KITCHEN]]
+
+
 def test_the_score_cache_adds_only_new_trails_and_never_serves_another_model(spark, classifier, tmp_path):
     def delivery(days, *texts):
         return frame(spark, [(None, None, text, None, None, moment(days=days)) for text in texts], "breadcrumbs")

@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import rows_of
-from tests.examples import DICTIONARY, MODEL, dictionary_rows, frame, moment, write_warehouse
+from tests.examples import BOOKS, DICTIONARY, KITCHEN, MODEL, dictionary_rows, frame, moment, write_warehouse
 from trailshelf import read_model
 from trailshelf.learning import logistic
 from trailshelf.learning.training import train_models
@@ -141,5 +141,7 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
     )
     first, *_, last = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())
     assert (first.new_features, first.unlabelled_trails, first.readable_trails, first.accuracy) == (0, 41, 40, 0)
-    assert (last.generation, last.new_features, last.readable_trails, last.accuracy) == (2, 4, 41, 1)
-    assert ("novel",) in rows_of(read_model(spark, str(tmp_path / "models" / "generation-2")).vocabulary, "feature")
+    assert (last.generation, last.new_features, last.readable_trails, last.accuracy) == (2, len(new_words), 41, 1)
+    successor = read_model(spark, str(tmp_path / "models" / "generation-2"))
+    assert dict(rows_of(successor.vocabulary)) == MODEL["vocabulary"] | {"novel": 10, "skillet": 11}
+    assert [category.category_id for category in successor.classes] == [BOOKS, KITCHEN]

@@ -14,7 +14,6 @@ from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.stores import NAMED_STORE, STORE, store_categories, store_distribution, store_totals
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, kept_rows, kept_trails, sums
-from trailshelf.sources.scratch import materialize
 from trailshelf.sources.stored_table import StoredTable
 
 _GROUP = (*NAMED_STORE, "class_idx")
@@ -80,8 +79,8 @@ class LatestCrawlCategories(MaintainedTable):
     """The categories that each store confidently sells according to its latest crawl alone.
 
     That crawl is the store's rows within ``CRAWL_LENGTH`` of its greatest ``crawled_at``, on any
-    row. A late row can move that window a little, so a second table keeps the latest crawl's totals
-    per crawl time. Its rows without a class only record where a crawl ends.
+    row. A late row can move that window a little, so a second table collects totals per crawl time,
+    and sheds older crawls when it compacts. Its rows without a class record where a crawl ends.
     """
 
     schema = _CATEGORIES_SCHEMA
@@ -89,9 +88,14 @@ class LatestCrawlCategories(MaintainedTable):
 
     def __init__(self, path: str, classifier: Classifier):
         super().__init__(path, classifier)
-        schema = f"{_GROUP_SCHEMA}, crawled_at timestamp, loaded_by string"
-        key = (*_GROUP, "crawled_at", "loaded_by")
-        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, key)
+        schema = f"{_GROUP_SCHEMA}, crawled_at timestamp"
+        self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, retain=self._latest)
+
+    def _latest(self, crawls: DataFrame, stores: DataFrame | None = None) -> DataFrame:
+        ends = self._crawls.read(stores).where("class_idx IS NULL")
+        ends = ends.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
+        superseded = is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at")
+        return salted_join(crawls, ends, STORE).where(~superseded)
 
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         dated = rows.where("store_id IS NOT NULL AND crawled_at IS NOT NULL")
@@ -101,16 +105,10 @@ class LatestCrawlCategories(MaintainedTable):
         return totals.unionByName(ends, allowMissingColumns=True)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
+        self._crawls.commit(batch, summary)
         touched = summary.where("class_idx IS NULL").select("store_id")
-        earlier = self._crawls.read(touched).where(F.col("loaded_by") != batch)
-        pooled = materialize(earlier.unionByName(summary.withColumn("loaded_by", F.lit(batch))), "crawls")
-        ends = pooled.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
-        superseded = is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at")
-        pooled = salted_join(pooled, ends, STORE)
-        latest = pooled.where(~superseded)
-        self._crawls.commit(batch, latest.where(F.col("loaded_by") == batch), deletes=pooled.where(superseded))
-
-        totals = latest.where("class_idx IS NOT NULL").groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
+        latest = self._latest(self._crawls.read().where("class_idx IS NOT NULL"), touched)
+        totals = latest.groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
         self.table.commit(batch, store_categories(totals, self.model), deletes=self.table.read(touched))
 
 

@@ -15,8 +15,7 @@ from trailshelf.operators.trails import TRAIL, drop_empty_text, sums
 from trailshelf.sources.model_files import Model, write_model
 from trailshelf.sources.scratch import materialize
 
-# Guessed labels are weak evidence: a feature needs more of them, and a close fit buys nothing.
-_MIN_ROWS = 5
+# Guessed labels are weak evidence, so a close fit would buy nothing.
 _FIT_TOLERANCE = 0.1
 # A strongly penalised student is less confident than its teacher, and soon has nothing to teach.
 _LOSS_WEIGHT = 10
@@ -33,9 +32,10 @@ def self_train(
 ) -> DataFrame:
     """Retrain ``generations`` times, write each model to ``folder/generation-N`` and report on each.
 
-    Generation 0 is ``teacher``. Each later one learns its vocabulary and weights from the training
-    labels plus the distinct unlabelled trails of ``rows`` on which its predecessor is confident.
-    The text of a held-out trail is never given a guessed label.
+    Generation 0 is ``teacher``. Each later one learns from the training labels plus the distinct
+    unlabelled trails of ``rows`` on which its predecessor is confident. It adds their words to the
+    vocabulary, keeps the category ids and fits new weights. The text of a held-out trail is never
+    given a guessed label.
 
     The report has one row per generation: its ``features`` and how many are ``new_features``; the
     ``unlabelled_trails``, those it finds a feature in and those it is confident about; and its
@@ -57,9 +57,10 @@ def self_train(
 
     guesses, marks = examine(teacher)
     reports = [_report(0, teacher.model, teacher.model, guesses, marks)]
+    model = teacher.model
     for generation in range(1, generations + 1):
         lessons = training.select(TRAIL, "label").union(guesses.where("label IS NOT NULL").select(TRAIL, "label"))
-        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], _MIN_ROWS, _FIT_TOLERANCE)
+        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], _FIT_TOLERANCE, predecessor=model)
         if not trained:
             break
         model = trained[0]

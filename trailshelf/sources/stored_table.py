@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from trailshelf.sources.filesystem import create_marker, list_names
 from trailshelf.sources.scratch import empty_table
 
+COMPACT_AFTER = 24
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -32,14 +34,22 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table at ``path`` with one row per ``key``, or an append-only one if there is no key.
 
-    After ``compact_after`` batches the contents are written as a snapshot, where readers then start.
+    Every ``COMPACT_AFTER`` batches its contents are written as a snapshot, where readers then
+    start. ``retain`` can leave rows that are no longer needed out of that snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._path = path
         self._key = list(key)
-        self._compact_after = compact_after
+        self._retain = retain
         self._empty_log = empty_table(spark, f"{schema}, is_live boolean, commit_no int")
         self.columns = self._empty_log.columns[:-2]
 
@@ -72,8 +82,8 @@ class StoredTable:
         if deletes is not None:
             changes = changes.unionByName(deletes.selectExpr(*self._key, "false AS is_live"), allowMissingColumns=True)
         self._append(_CHANGES, batch, changes)
-        if len(self._current_commits()) > self._compact_after:
-            self._append(_SNAPSHOT, batch, self.read().selectExpr("*", "true AS is_live"))
+        if len(self._current_commits()) > COMPACT_AFTER:
+            self._append(_SNAPSHOT, batch, self._retain(self.read()).selectExpr(*self.columns, "true AS is_live"))
 
     def _append(self, kind: str, batch: str, rows: DataFrame) -> None:
         number = len(self._commits())
