@@ -66,12 +66,12 @@ def warehouse(tmp_path_factory):
 
 
 def test_the_trained_model_is_close_to_the_optimal_one(spark, warehouse, tmp_path):
-    found = rows_of(JOBS["train_category_model"](spark, warehouse, str(tmp_path)))
+    found = rows_of(JOBS["train_category_model"](spark, warehouse, str(tmp_path / "model")))
     assert [row[:2] for row in found] == [(number, label) for number, _, label in HELD_OUT]
     for (*_, predicted, probability), optimal in zip(found, optimal_probabilities(1)):
         assert probability == pytest.approx(optimal[CLASSES.index(predicted)], rel=0.05)
         assert optimal[CLASSES.index(predicted)] >= 0.95 * optimal.max()
-    assert [category.name for category in read_model(spark, str(tmp_path)).classes] == CLASSES
+    assert [category.name for category in read_model(spark, str(tmp_path / "model")).classes] == CLASSES
 
 
 def test_tuning_reports_the_optimal_losses_even_when_fitted_in_groups(spark, warehouse, monkeypatch):

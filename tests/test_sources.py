@@ -18,6 +18,7 @@ from trailshelf.plans.warehouse import Warehouse
 from trailshelf.sources import model_files
 from trailshelf.sources.exports import parse_lines
 from trailshelf.sources.filesystem import exists
+from trailshelf.sources.results import write_json_gzip
 from trailshelf.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 
 GOOD = export_line((1, "shop", "Books", 3))
@@ -128,6 +129,13 @@ def test_a_strict_read_fails_on_an_invalid_line(spark, tmp_path):
         read_breadcrumbs(spark, folder, strict=True).count()
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": [GOOD]})
+    with pytest.raises(FileExistsError, match="a.json"):
+        write_json_gzip(spark.range(1), folder)
+    assert (tmp_path / "a.json").exists()
+
+
 def test_each_model_gets_the_first_verdict_that_applies(spark):
     verdicts = model_files.validate_models(frame(spark, [(text, text) for text in VERDICTS], "model_files"))
     assert dict(rows_of(verdicts, "model_name", "verdict")) == VERDICTS
@@ -143,12 +151,12 @@ def test_blocks_match_classes_by_position_and_survive_writing(spark, tmp_path):
     assert [category.category_id for category in model.classes] == [BOOKS, KITCHEN, -7]
     assert rows_of(model.coefficients) == [(0, 0, 3.0), (0, 3, 0.0), (2, 1, 5.5), (2, 2, 6.0)]
 
-    write_model(model, str(tmp_path))
-    reread = read_model(spark, str(tmp_path))
+    write_model(model, str(tmp_path / "model"))
+    reread = read_model(spark, str(tmp_path / "model"))
     assert reread.classes == model.classes
     assert rows_of(reread.vocabulary) == rows_of(model.vocabulary)
     assert rows_of(reread.coefficients) == rows_of(model.coefficients)
-    (file,) = tmp_path.glob("part-*")
+    (file,) = tmp_path.glob("model/part-*")
     assert json.loads(file.read_text())["coefficients"]["1"] == {"size": 0, "class_coefficients": {}}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from trailshelf.concurrency import in_parallel
 from trailshelf.operators.classifier import Classifier, attach_scores
 from trailshelf.operators.stores import NAMED_STORE, in_store_order, store_categories, store_probabilities, store_totals
-from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, trail_predictions, usable_rows
+from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, trail_predictions, usable_rows, with_row_count
 from trailshelf.sources.exports import invalid_lines, parse_once, read_lines, require_valid_lines, valid_trails
 from trailshelf.sources.results import publish, write_json_gzip
 from trailshelf.sources.scratch import materialize
@@ -51,7 +51,7 @@ def analyze(
         require_valid_lines(parsed)
     rows = usable_rows(valid_trails(parsed))
     scores = classifier.score_totals(rows, TRAIL, featureless="prior" if keep_unknown else "drop")
-    kept = attach_scores(rows, TRAIL, materialize(scores.drop("margins"), "scores"))
+    kept = with_row_count(attach_scores(rows, TRAIL, materialize(scores.drop("margins"), "scores")))
 
     if quarantine_path:
         write_json_gzip(invalid_lines(parsed), quarantine_path)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of letters, digits, combining marks and underscores. It is a token if it has
-# two or more characters, all of them ASCII letters or digits.
-WORD_PATTERN = r"[\p{L}\p{Nd}\p{Mn}_]+"
+# A word is a run of two or more letters, digits, combining marks and underscores. It is a token if
+# all of them are ASCII letters or digits.
+WORD_PATTERN = r"[\w\p{L}\p{Nd}\p{Mn}]{2,}"
 TOKEN_PATTERN = r"\A[a-z0-9]{2,}\z"
 
 TEXT_KEY = ("text_key_high", "text_key_low")

@@ -44,22 +44,25 @@ def divided(vector: str, divisor: str) -> Column:
     return F.expr(f"transform({vector}, element -> element / ({divisor}))")
 
 
-def element_total(vector: str) -> Column:
-    """The sum of a vector's elements."""
-    return F.expr(f"aggregate({vector}, 0d, (total, element) -> total + element)")
+def _given_total(vector: str, result: str, if_zero: str) -> Column:
+    """``result``, which may use the vector's ``total``, or ``if_zero`` when that is not positive."""
+    finish = f"total -> if(total > 0, {result}, {if_zero})"
+    return F.expr(f"aggregate({vector}, 0d, (total, element) -> total + element, {finish})")
 
 
 def as_shares(vector: str, if_zero: str = "NULL") -> Column:
     """The vector rescaled to add up to 1, or ``if_zero`` when it adds up to nothing."""
-    return F.expr(
-        f"""aggregate({vector}, 0d, (total, element) -> total + element,
-                      total -> if(total > 0, transform({vector}, part -> part / total), {if_zero}))"""
-    )
+    return _given_total(vector, f"transform({vector}, part -> part / total)", if_zero)
 
 
-def index_of_max(vector: str) -> Column:
-    """The lowest index, from 0, that holds the largest element."""
-    return F.expr(f"int(array_position({vector}, array_max({vector})) - 1)")
+def largest_share(vector: str, if_zero: str = "NULL") -> Column:
+    """The largest element of ``as_shares``, without computing the others."""
+    return _given_total(vector, f"array_max({vector}) / total", if_zero)
+
+
+def index_of_max(vector: str, if_zero: str = "NULL") -> Column:
+    """The lowest index, from 0, of the largest element, or ``if_zero`` when none is positive."""
+    return F.expr(f"if(array_max({vector}) > 0, int(array_position({vector}, array_max({vector})) - 1), {if_zero})")
 
 
 def index_near_max(vector: str) -> Column:

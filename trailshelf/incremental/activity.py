@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailshelf.functions.utc import is_more_than, time_slot, utc_day
 from trailshelf.functions.vectors import index_of_max, sum_by_index, vector_sum
 from trailshelf.incremental.base import MaintainedTable
-from trailshelf.operators.trails import IS_COMPLETE, TRAIL, kept_trails, sums
+from trailshelf.operators.trails import IS_COMPLETE, TRAIL, kept_rows, sums
 
 # A row is late if it is delivered more than this long after its crawl.
 LATE_AFTER = timedelta(hours=72)
@@ -31,7 +31,7 @@ class DailyCategoryItems(MaintainedTable):
         is_late = is_more_than(LATE_AFTER, later="received_at", earlier="crawled_at")
         dated = rows.where("crawled_at IS NOT NULL").withColumns({"crawl_day": utc_day("crawled_at"), "late": is_late})
         return (
-            kept_trails(dated, self.classifier, [*apart, "crawl_day", "late"])
+            kept_rows(dated, self.classifier)
             .groupBy(*apart, "crawl_day", self.model.category_id())
             .agg(
                 F.expr("sum(if(late, 0, row_count)) AS row_count"),
@@ -98,10 +98,9 @@ class CrawlSessions(MaintainedTable):
         self.table.commit(batch, sessions, deletes=known)
 
     def read(self) -> DataFrame:
-        leading = F.when(F.expr("kept_items > 0"), self.model.category_id(index_of_max("class_items")))
         return (
             self.table.read()
             .withColumn("kept_items", F.expr("aggregate(class_items, 0L, (total, items) -> total + items)"))
-            .withColumn("category_id", leading)
+            .withColumn("category_id", self.model.category_id(index_of_max("class_items")))
             .drop("class_items")
         )

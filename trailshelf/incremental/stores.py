@@ -37,8 +37,8 @@ class StoreDistributions(MaintainedTable):
     key = STORE
 
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
-        by = [*apart, "store_id"]
-        return store_totals(kept_trails(rows, self.classifier, by), self.model, by).select(*apart, *self.table.columns)
+        totals = store_totals(kept_rows(rows, self.classifier), self.model, [*apart, "store_id"])
+        return totals.select(*apart, *self.table.columns)
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         parts = self.table.read(summary.select("store_id")).unionByName(summary)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trailshelf.concurrency import in_parallel
 from trailshelf.functions.text import TEXT_KEY, with_text_key
-from trailshelf.functions.vectors import as_shares, index_of_max, sum_by_index
+from trailshelf.functions.vectors import as_shares, index_of_max, largest_share, sum_by_index
 from trailshelf.operators.features import count_features, index_features, l2_normalize, merge_equal_texts
 from trailshelf.operators.joins import lookup_table, salted_join
 from trailshelf.operators.lexicon import Lexicon
@@ -36,8 +36,6 @@ feature. ``drop`` leaves it out. The last two feed totals, so a text whose sigmo
 fails the job with them, while ``keep`` gives it null probabilities.
 """
 
-SCORE_COLUMNS = ("density", "margins", "probabilities", "class_idx", "confidence")
-
 _UNDERFLOW = "raise_error('Every class has probability 0 for some text; the model is unusable')"
 
 
@@ -99,13 +97,14 @@ class Classifier:
             raise ValueError(f"featureless must be 'keep', 'drop' or 'prior', not {featureless!r}")
         counts = self.term_frequencies(texts, text, keys, keep_all=featureless != "drop")
         found = "greatest(count(feature_idx), 1)" if featureless == "prior" else "count(feature_idx)"
+        if_zero = "NULL" if featureless == "keep" else _UNDERFLOW
+        verdicts = {"probabilities": as_shares, "class_idx": index_of_max, "confidence": largest_share}
         return (
             counts.join(self.feature_weights, "feature_idx", "left")
             .groupBy(*keys)
             .agg(F.expr(f"{found} / {self.model.feature_count}d AS density"), self._margins())
-            .withColumn("sigmoids", sigmoids("margins"))
-            .withColumn("probabilities", as_shares("sigmoids", "NULL" if featureless == "keep" else _UNDERFLOW))
-            .withColumns({"class_idx": index_of_max("probabilities"), "confidence": F.array_max("probabilities")})
+            .withColumn("sigmoids", F.expr("transform(margins, margin -> 1 / (1 + exp(-margin)))"))
+            .withColumns({name: verdict("sigmoids", if_zero) for name, verdict in verdicts.items()})
             .drop("sigmoids")
         )
 
@@ -149,11 +148,6 @@ class Classifier:
         return F.expr(f"array({', '.join(margins)}) AS margins")
 
 
-def sigmoids(margins: str) -> Column:
-    """Each class's own probability against the rest, before classes are compared."""
-    return F.expr(f"transform({margins}, margin -> 1 / (1 + exp(-margin)))")
-
-
 def attach_scores(rows: DataFrame, text: str, scores: DataFrame) -> DataFrame:
     """Join scores keyed by ``TEXT_KEY`` to the rows that hold those texts; other rows drop out."""
     return salted_join(with_text_key(rows, text), scores, TEXT_KEY).drop(*TEXT_KEY)

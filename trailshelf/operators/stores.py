@@ -35,13 +35,12 @@ NAMED_STORE = ("store_id", "store_name")
 
 
 def store_totals(kept: DataFrame, model: Model, by: Sequence[str] = STORE) -> DataFrame:
-    """Per group: ``no_items``, and the item-weighted sums of probabilities, confidence and density.
+    """Per group: ``row_count``, ``no_items``, and item-weighted sums of the scores.
 
     These are ``expected_items``, an array by class, ``weighted_confidence`` and ``weighted_density``.
     """
     return kept.groupBy(*by).agg(
-        F.expr(f"sum({'row_count' if 'row_count' in kept.columns else 1}) AS row_count"),
-        F.expr("sum(no_items) AS no_items"),
+        *sums("row_count", "no_items"),
         vector_sum("probabilities", model.class_count, weight="no_items").alias("expected_items"),
         F.expr("sum(no_items * confidence) AS weighted_confidence"),
         F.expr("sum(no_items * density) AS weighted_density"),

@@ -42,15 +42,23 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return drop_empty_text(rows.where(f"{IS_COMPLETE} AND no_items > 0"))
 
 
+def with_row_count(rows: DataFrame) -> DataFrame:
+    """Give single rows the ``row_count`` that merged ones have, so that rollups take either."""
+    return rows.selectExpr("*", "1L AS row_count")
+
+
 def kept_rows(rows: DataFrame, classifier: Classifier, featureless: Featureless = "drop") -> DataFrame:
-    """Every kept row with its scores."""
-    return classifier.score_rows(usable_rows(rows), TRAIL, featureless)
+    """Every kept row with its scores and a ``row_count`` of 1. Each trail is scored once overall."""
+    return with_row_count(classifier.score_rows(usable_rows(rows), TRAIL, featureless))
 
 
 def kept_trails(
     rows: DataFrame, classifier: Classifier, by: Sequence[str] = (), featureless: Featureless = "drop"
 ) -> DataFrame:
-    """The kept rows merged per group of ``by`` and trail: ``row_count, no_items`` and the scores."""
+    """The kept rows merged per group of ``by`` and trail: ``row_count, no_items`` and the scores.
+
+    This needs no join, but scores a trail once per group, so it suits groups that share few trails.
+    """
     return classifier.score_totals(usable_rows(rows), TRAIL, by, row_totals(), featureless)
 
 

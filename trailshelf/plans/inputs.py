@@ -10,11 +10,11 @@ from trailshelf.plans.warehouse import Warehouse
 from trailshelf.sources import exports, model_files
 from trailshelf.sources.archive import read_restored_files, restore_files
 from trailshelf.sources.results import publish
-from trailshelf.sources.scratch import scratch_folder
+from trailshelf.sources.scratch import scratch_folder, scratch_path
 
 
 def _restored_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    files = f"{scratch_folder(spark, 'restored')}/files"
+    files = scratch_path(spark, "restored")
     restore_files(Warehouse(spark, folder).table(table), files)
     return read_restored_files(spark, files)
 

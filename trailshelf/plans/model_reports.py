@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailshelf.operators import diagnostics, menus, model_changes, propagation
 from trailshelf.operators.classifier import Classifier
 from trailshelf.plans.warehouse import Warehouse, table_and_classifier
-from trailshelf.sources.scratch import scratch_folder
+from trailshelf.sources.scratch import scratch_path
 
 CANDIDATE_MODEL = "candidate"
 
@@ -62,5 +62,5 @@ def model_swap_store_changes(spark: SparkSession, folder: str) -> DataFrame:
 def prune_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the model without its weak weights, and measure how many predictions that changes."""
     rows, original = table_and_classifier(spark, folder)
-    pruned = model_changes.prune_model(original.model, output or scratch_folder(spark, "pruned-model"))
+    pruned = model_changes.prune_model(original.model, output or scratch_path(spark, "pruned-model"))
     return model_changes.pruning_report(rows, original, Classifier(pruned, original.lexicon))

@@ -241,7 +241,7 @@ def read_model(spark: SparkSession, path: str) -> Model:
 
 
 def write_model(model: Model, folder: str) -> None:
-    """Write a model as the only file in ``folder``, replacing an earlier one.
+    """Write a model as the only file in a new ``folder``. An earlier model is never overwritten.
 
     The format is a single JSON value, so the last step gathers the model, though never the data
     it came from, in one task.
@@ -264,4 +264,4 @@ def write_model(model: Model, folder: str) -> None:
         F.map_from_entries("features").alias("vocabulary"),
         F.map_from_arrays(F.expr(indices), F.expr(sized)).alias("coefficients"),
     )
-    gathered.select(F.to_json(document)).write.mode("overwrite").text(folder)
+    gathered.select(F.to_json(document)).write.text(folder)

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from trailshelf.sources.filesystem import list_names
+
 PREDICTIONS_SCHEMA = (
     "store_id BIGINT, bread_crumb STRING, category_id BIGINT, category STRING, "
     "no_items BIGINT, probability DOUBLE, sparsity DOUBLE"
@@ -19,7 +21,13 @@ def field_name(column: str) -> str:
 
 
 def write_json_gzip(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` in their order as gzip JSON lines, replacing earlier output."""
+    """Write ``rows`` in their order as gzip JSON lines, replacing earlier output.
+
+    A folder that holds anything but part files is not earlier output, and is left alone.
+    """
+    strangers = [name for name in list_names(rows.sparkSession, folder) if not name.startswith("part-")]
+    if strangers:
+        raise FileExistsError(f"Refusing to replace {folder}, which holds {strangers[0]}")
     renamed = rows.toDF(*map(field_name, rows.columns))
     renamed.write.json(folder, mode="overwrite", compression="gzip")
 

@@ -37,6 +37,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, _scope_folder.get() or shared_root(spark), f"trailshelf-{purpose}").location
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A place in a new scratch folder, for a writer that must create its own folder."""
+    return f"{scratch_folder(spark, purpose)}/data"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch data made inside the block at its end, as a long-running job must."""
@@ -56,7 +61,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     true size for join planning.
     """
     spark = rows.sparkSession
-    table = f"{scratch_folder(spark, purpose)}/rows"
+    table = scratch_path(spark, purpose)
     rows.write.parquet(table, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(table)
 

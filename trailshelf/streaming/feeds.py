@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from trailshelf.sources.exports import name_lines
-from trailshelf.sources.scratch import scratch_folder
+from trailshelf.sources.scratch import scratch_path
 
 TRAIL_ROWS_SCHEMA = (
     "store_id bigint, store_name string, bread_crumbs string, no_items bigint, "
@@ -36,7 +36,7 @@ def trail_rows(spark: SparkSession, folder: str, files_per_batch: int | None = N
 def _deliver(rows: DataFrame, file_format: str, batches: int) -> tuple[str, int]:
     """Write ``rows``, unshuffled, as enough files for ``batches``; return the folder and batch size."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'replay')}/deliveries"
+    folder = scratch_path(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder, file_format)
     files = spark.read.load(folder, file_format, rows.schema).inputFiles()
     return folder, math.ceil(len(files) / batches)
