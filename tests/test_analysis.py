@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import close_to, rows_of
 from tests.examples import BOOKS, EXPORTED_TRAILS, KITCHEN, MODEL, export_line, write_files
-from trailshelf import InvalidLineError, InvalidModelError, analyze
+from trailshelf import InvalidLineError, analyze
 from trailshelf.cli import main
 
 LINES = [export_line(trail) for trail in EXPORTED_TRAILS]
@@ -106,10 +106,16 @@ def test_strict_mode_fails_before_any_write(classifier, outputs, tmp_path):
     assert not any(Path(output).exists() for output in outputs)
 
 
+@pytest.mark.parametrize("paths", [("in", "a", "a/", "c"), ("in", "a", "a/b", "c"), ("a/*.json", "a", "b", "c")])
+def test_overlapping_folders_are_refused(classifier, tmp_path, paths):
+    with pytest.raises(ValueError, match="overlaps"):
+        analyze(*(f"{tmp_path}/{path}" for path in paths), classifier)
+
+
 def test_an_invalid_model_fails_the_job(spark, assets, outputs, tmp_path):
     folder = write_files(tmp_path, {"model.json": [json.dumps({**MODEL, "intercept": [0]})], "a.json": LINES})
     options = ["--model", f"{folder}/model.json", "--dictionary", assets[1]]
-    with pytest.raises(InvalidModelError, match="class_mismatch"):
+    with pytest.raises(SystemExit, match="not valid: class_mismatch"):
         main(["--log-level", "ERROR", "analyze", f"{folder}/a.json", *outputs, *options])
 
 

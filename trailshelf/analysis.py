@@ -11,7 +11,7 @@ from trailshelf.operators.classifier import Classifier, attach_scores
 from trailshelf.operators.stores import NAMED_STORE, in_store_order, store_categories, store_probabilities, store_totals
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, trail_predictions, usable_rows, with_row_count
 from trailshelf.sources.exports import invalid_lines, parse_once, read_lines, require_valid_lines, valid_trails
-from trailshelf.sources.results import publish, write_json_gzip
+from trailshelf.sources.results import publish, require_separate, write_json_gzip
 from trailshelf.sources.scratch import materialize
 
 
@@ -45,6 +45,8 @@ def analyze(
     Invalid lines are set aside, in ``quarantine_path`` if given; with ``strict`` they fail the job.
     With ``keep_unknown``, trails without a known feature count with the model's prior.
     """
+    outputs = (probabilities_path, categories_path, predictions_path, quarantine_path)
+    require_separate(input_path, *filter(None, outputs))
     model = classifier.model
     parsed = parse_once(read_lines(model.spark, input_path))
     if strict:

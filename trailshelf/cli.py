@@ -72,7 +72,7 @@ def _maintain(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes nothing but its result, so it takes no --output")
+        raise ValueError(f"{options.job} writes nothing but its result, so it takes no --output")
     extra = {"output": options.output} if options.output else {}
     job(_session(options), options.warehouse, **extra).write.parquet(options.result)
 
@@ -133,4 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, or on the command line."""
     options = _parser().parse_args(arguments)
-    options.handler(options)
+    try:
+        options.handler(options)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"trailshelf: {refusal}") from refusal

@@ -90,7 +90,7 @@ def score_breadcrumbs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_no_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the scored rows that remain without those lacking items or a known feature."""
+    """Show the scored rows that have both items and a known feature."""
     return trails.drop_no_signal(score_breadcrumbs(spark, folder))
 
 

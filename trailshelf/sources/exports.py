@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailshelf.functions.strict_json import is_json_object, parse_json_object
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize_measuring
+
+_LOG = logging.getLogger(__name__)
 
 # The fields of an export line: name in the file, name in the trail table, and type.
 EXPORT_FIELDS = (
@@ -70,9 +74,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_once(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` stored for several readers. Only invalid lines keep their ``raw_line``."""
+    """``parse_lines`` stored for several readers. Only invalid lines keep their text."""
     parsed = parse_lines(lines).withColumn("raw_line", F.expr("nvl2(reason, raw_line, NULL)"))
-    return materialize(parsed, "parsed-lines")
+    stored, invalid = materialize_measuring(parsed, "parsed-lines", "count_if(reason != 'blank')")
+    if invalid:
+        _LOG.warning("%d input lines are invalid and will not be scored", invalid)
+    return stored
 
 
 def valid_trails(parsed: DataFrame, strict: bool = False) -> DataFrame:

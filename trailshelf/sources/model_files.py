@@ -220,7 +220,7 @@ def load_model(files: DataFrame, name: str) -> Model:
     file = files.where(F.col("model_name") == name)
     summaries = _inspect(file).collect()
     if len(summaries) != 1:
-        raise InvalidModelError(f"Expected one model file for {name!r}, found {len(summaries)}")
+        raise InvalidModelError(f"Expected one model document for {name!r}, found {len(summaries)}")
     summary = summaries[0]
     if summary.verdict != "valid":
         raise InvalidModelError(f"Model {name!r} is not valid: {summary.verdict}")

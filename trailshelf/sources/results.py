@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -20,6 +22,13 @@ def field_name(column: str) -> str:
     return re.sub(r"_([a-z])", lambda match: match[1].upper(), column)
 
 
+def require_separate(*paths: str) -> None:
+    """Raise ``ValueError`` if one of the paths is, or lies inside, another."""
+    for inner, outer in itertools.permutations(paths, 2):
+        if PurePosixPath(inner).is_relative_to(outer):
+            raise ValueError(f"Input and outputs need folders of their own, but {inner} overlaps {outer}")
+
+
 def write_json_gzip(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` in their order as gzip JSON lines, replacing earlier output.
 
