@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder, which is much cheaper to learn than their names."""
+    file_system, path = _resolve(spark, folder)
+    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists. Having no content, it is never half-written."""
     file_system, path = _resolve(spark, location)

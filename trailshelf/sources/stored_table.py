@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailshelf.sources.filesystem import create_marker, list_names
+from trailshelf.sources.filesystem import count_entries, create_marker, list_names
 from trailshelf.sources.scratch import empty_table
 
 COMPACT_AFTER = 24
@@ -50,6 +50,7 @@ class StoredTable:
         self._path = path
         self._key = list(key)
         self._retain = retain
+        self._known_commits: list[_Commit] = []
         self._empty_log = empty_table(spark, f"{schema}, is_live boolean, commit_no int")
         self.columns = self._empty_log.columns[:-2]
 
@@ -90,9 +91,13 @@ class StoredTable:
         commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, batch)
         rows.withColumn("commit_no", F.lit(number)).to(self._empty_log.schema).write.parquet(self._folder(commit))
         create_marker(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
+        self._known_commits.append(commit)
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in list_names(self._spark, f"{self._path}/commits")]
+        markers = f"{self._path}/commits"
+        if count_entries(self._spark, markers) != len(self._known_commits):
+            self._known_commits = [_Commit(*name.split(".")) for name in list_names(self._spark, markers)]
+        return self._known_commits
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()
