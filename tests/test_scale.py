@@ -45,6 +45,12 @@ def test_scoring_shuffles_once_and_stays_in_the_jvm(spark, awkward_warehouse, pl
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["store_menu_tree", "misfiled_trails", "explain_predictions", "model_transitions"])
+def test_branches_of_a_plan_share_one_scan(spark, awkward_warehouse, plan_of, configure, name):
+    configure("spark.sql.adaptive.enabled", False)
+    assert len(re.findall(r"FileScan.*bread_crumbs", plan_of(JOBS[name](spark, awkward_warehouse)))) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_warehouse, plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(JOBS["store_distribution"](spark, awkward_warehouse))

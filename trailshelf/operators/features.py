@@ -30,8 +30,13 @@ def merge_equal_texts(
 
     Copies collapse before the shuffle and the text is part of the key, so neither a very common
     text nor a very large group lands on one task.
+
+    The values pass through a generator, which Spark does not prune. Branches of a plan that use
+    different ones thus stay identical up to here, and share one scan and one shuffle.
     """
-    return with_text_key(rows, text).groupBy(*TEXT_KEY, *by).agg(*totals, F.first(text).alias(text))
+    keys = [*TEXT_KEY, *by]
+    values = F.struct(*totals, F.first(text).alias(text)).alias("merged")
+    return with_text_key(rows, text).groupBy(*keys).agg(values).select(*keys, F.expr("inline(array(merged))"))
 
 
 def stem_bags(stems: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,13 +103,15 @@ def frequent_features(
     """``feature, row_count`` for the pairs, and stems if asked, that at least ``min_rows`` rows have.
 
     ``texts`` holds distinct texts with their ``TEXT_KEY`` and ``row_count``. No feature is in more
-    rows than any of its ``_``-separated parts, so stems with a rare part are dropped before pairing.
+    rows than any of its ``_``-separated parts has occurrences, so stems with a rare part are dropped
+    before pairing.
     """
     keys = [*TEXT_KEY, "row_count"]
     common_parts = (
         lexicon.stems(texts, text, keys)
-        .select(*keys, F.expr("explode(split(stem, '_')) AS part"))
-        .distinct()
+        .groupBy("stem")
+        .agg(F.expr("sum(row_count) AS row_count"))
+        .selectExpr("row_count", "explode(split(stem, '_')) AS part")
         .groupBy("part")
         .agg(F.expr(f"sum(row_count) >= {min_rows} AS is_common"))
     )
