@@ -58,12 +58,15 @@ def classifier(spark: SparkSession, assets: tuple[str, str]) -> Classifier:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for one test."""
-    changed = []
+    earlier = {}
 
     def set_option(key: str, value: object) -> None:
-        changed.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield set_option
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -125,7 +125,9 @@ def test_run_writes_a_jobs_result_and_keeps_its_output(spark, awkward_warehouse,
     assert spark.read.parquet(result).count() == len(records(output)) > 0
 
 
-def test_jobs_lists_every_job_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed["store_focus"] == "Tell specialist stores from general ones."
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in documented] == []

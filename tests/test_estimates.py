@@ -176,7 +176,9 @@ def test_planted_subcategories_are_found_and_named(spark, tmp_path):
     ]
     trails += ["Books", "Acme", None]
     rows = [(store, "shop", trail, 2, None, moment()) for trail in trails for store in (1, 1, 2)]
-    lemmas = {"index.adj": ["sale", *(word for (_, group), members in planted.items() for word in (group, *members))]}
+    rows += [(3, "shop", f"Books > Housebrand {number}", 1, None, moment()) for number in range(4)]
+    words = [word for (_, group), members in planted.items() for word in (group, *members)]
+    lemmas = {"index.adj": ["sale", "housebrand", *words]}
     folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
 
     settings = DiscoverySettings(max_category_share=0.5)

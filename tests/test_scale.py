@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.examples import frame
+from trailshelf import Classifier, categorize
 from trailshelf.operators.features import index_features
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.ranking import top_per_group, with_position
@@ -70,6 +71,16 @@ def test_a_model_beyond_the_limit_is_not_broadcast(spark, awkward_warehouse, pla
     assert "Broadcast" not in plan_of(JOBS["categorize"](spark, awkward_warehouse))
 
 
+def test_without_broadcasts_the_partition_of_a_common_word_is_split(spark, assets, plan_of, as_if_large, configure):
+    configure(BROADCAST_LIMIT.key, 0)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    texts = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "'home' AS text")
+    found = categorize(texts, "text", ["id"], Classifier.from_files(spark, *assets)).groupBy("category").count()
+    assert rows_of(found) == [("Home & Kitchen", 20_000)]
+    assert len(re.findall(r"SortMergeJoin\(skew=true\)", plan_of(found))) == 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     key = "CASE WHEN id < 90 THEN 0 WHEN id < 190 THEN id % 7 END AS key"

@@ -1,8 +1,9 @@
 """Discovering named product groups inside each category, by clustering its trails.
 
-A trail is a unit vector over the *terms* of its category: the stems that are at home there, but
-not in most of its trails. Groups start from the category's broadest independent terms and are
-refined by spherical k-means (Dhillon and Modha, 2001), for all categories in the same joins.
+A trail is a unit vector over the *terms* of its category: the stems that are at home there and used
+by more than one store, but do not name the whole category. Groups start from its broadest
+independent terms and are refined by spherical k-means (Dhillon and Modha, 2001), for all categories
+in the same joins.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.operators.classifier import Classifier
+from trailshelf.operators.features import distinct_stems
 from trailshelf.operators.joins import lookup_table, salted_join
 from trailshelf.operators.ranking import top_per_group
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, sums, usable_rows
 from trailshelf.sources.scratch import materialize
 
 _TRAIL = (*TEXT_KEY, "class_idx")
+_STORE_RANGE = ("first_store", "last_store")
 _TERM = ["class_idx", "stem"]
 _GROUP = ["class_idx", "seed"]
 
@@ -49,28 +52,16 @@ def discover_subcategories(
     with any group belongs to none, so a category's ``item_share`` can add up to less than 1.
     """
     usable = usable_rows(rows)
-    trails = classifier.score_distinct(usable, TRAIL, totals=sums("no_items"), featureless="drop")
-    trails = trails.where(f"confidence > {CONFIDENT_ABOVE}d").select(*_TRAIL, TRAIL, "no_items")
+    totals = [*sums("no_items"), F.expr("min(store_id) AS first_store"), F.expr("max(store_id) AS last_store")]
+    trails = classifier.score_distinct(usable, TRAIL, totals=totals, featureless="drop")
+    trails = trails.where(f"confidence > {CONFIDENT_ABOVE}d").select(*_TRAIL, *_STORE_RANGE, TRAIL, "no_items")
     trails = materialize(trails, "confident-trails")
     categories = trails.groupBy("class_idx").agg(
         F.expr("count(*) AS category_trails"), F.expr("sum(no_items) AS category_items")
     )
-    stems = classifier.lexicon.stems(trails, TRAIL, _TRAIL).where("stem IS NOT NULL").drop("word_idx").distinct()
-    stems = materialize(stems, "trail-stems")
-    terms = _terms(stems, categories, settings)
-    vectors = _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
-    vectors = materialize(vectors, "trail-vectors")
-
-    centres = _seeds(vectors, terms, settings)
-    for _ in range(settings.refinements):
-        members = vectors.join(_assign(vectors, centres), list(_TRAIL))
-        centres = lookup_table(_unit_length(members.groupBy(*_GROUP, "stem").agg(*sums("weight")), _GROUP), "centres")
-    assigned = materialize(_assign(vectors, centres), "assigned")
+    stems = materialize(distinct_stems(trails, TRAIL, [*_TRAIL, *_STORE_RANGE], classifier.lexicon), "trail-stems")
+    assigned, centres = _cluster(stems, _terms(stems, categories, settings), settings)
 
-    leading = top_per_group(centres, _GROUP, [F.expr("-round(weight, 9)"), "stem"], settings.name_length, "place")
-    names = leading.groupBy(*_GROUP).agg(
-        F.expr("array_join(sort_array(collect_list(struct(place, stem))).stem, ', ') AS name")
-    )
     sellers = salted_join(with_text_key(usable, TRAIL), assigned, TEXT_KEY)
     sellers = sellers.groupBy(*_GROUP).agg(F.expr("count(DISTINCT store_id) AS stores"))
     return (
@@ -82,7 +73,7 @@ def discover_subcategories(
             F.expr("avg(similarity) AS cohesion"),
             F.expr("min(struct(-similarity, length(bread_crumbs), bread_crumbs)).bread_crumbs AS example_trail"),
         )
-        .join(names, _GROUP)
+        .join(_names(centres, settings.name_length), _GROUP)
         .join(sellers, _GROUP)
         .join(categories, "class_idx")
         .select(
@@ -100,14 +91,33 @@ def discover_subcategories(
     )
 
 
+def _cluster(stems: DataFrame, terms: DataFrame, settings: DiscoverySettings) -> tuple[DataFrame, DataFrame]:
+    """Each trail's group, and the groups' centres as unit vectors over terms."""
+    vectors = _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
+    vectors = materialize(vectors, "trail-vectors")
+    centres = _seeds(vectors, terms, settings)
+    # Partitioned by trail once, a pass needs no further shuffle to choose and join the groups.
+    by_trail = vectors.repartition(*_TRAIL)
+    for _ in range(settings.refinements):
+        members = by_trail.join(_assign(by_trail, centres).hint("merge"), list(_TRAIL))
+        centres = lookup_table(_unit_length(members.groupBy(*_GROUP, "stem").agg(*sums("weight")), _GROUP), "centres")
+    return materialize(_assign(by_trail, centres), "assigned"), centres
+
+
+def _names(centres: DataFrame, length: int) -> DataFrame:
+    leading = top_per_group(centres, _GROUP, [F.expr("-rint(weight * 1e9)"), "stem"], length, "place")
+    name = "array_join(sort_array(collect_list(struct(place, stem))).stem, ', ') AS name"
+    return leading.groupBy(*_GROUP).agg(F.expr(name))
+
+
 def _terms(stems: DataFrame, categories: DataFrame, settings: DiscoverySettings) -> DataFrame:
     """``class_idx, stem, trails, weight``, the weight being the inverse document frequency."""
     terms = (
         stems.groupBy(*_TERM)
-        .agg(F.expr("count(*) AS trails"))
+        .agg(F.expr("count(*) AS trails"), F.expr("min(first_store) < max(last_store) AS is_shared"))
         .selectExpr("*", "trails / sum(trails) OVER (PARTITION BY stem) AS home_share")
         .join(categories, "class_idx")
-        .where(f"trails >= {settings.min_trails} AND home_share >= {settings.min_home_share}d")
+        .where(f"is_shared AND trails >= {settings.min_trails} AND home_share >= {settings.min_home_share}d")
         .where(f"trails <= {settings.max_category_share}d * category_trails")
         .selectExpr(*_TERM, "trails", "ln(1 + category_trails / trails) AS weight")
     )

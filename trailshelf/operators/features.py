@@ -55,6 +55,11 @@ def stem_bags(stems: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def distinct_stems(texts: DataFrame, text: str, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
+    """``keys, stem``, once for each stem that a text has."""
+    return stem_bags(lexicon.stems(texts, text, keys), keys).select(*keys, F.expr("explode(stems) AS stem"))
+
+
 def _pair_count(first: str, second: str) -> str:
     """SQL for how often the stems at two positions of a bag form a pair."""
     return f"if({first} = {second}, counts[{first}] * (counts[{first}] - 1) div 2, counts[{first}] * counts[{second}])"

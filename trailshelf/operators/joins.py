@@ -23,6 +23,7 @@ def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a table that many joins will probe, measuring it on the way.
 
     It comes back marked for a broadcast join if it fits the limit, and for a shuffle join if not.
+    In that case adaptive execution splits the partitions of very common keys.
     """
     widths = [f"coalesce(octet_length({field.name}), 0)" for field in rows.schema if field.dataType == StringType()]
     widths += [f"8L * size({field.name})" for field in rows.schema if isinstance(field.dataType, ArrayType)]
