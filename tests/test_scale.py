@@ -89,9 +89,10 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large):
+def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     copies = spark.range(0, 6400, numPartitions=64).selectExpr("least(id, 0L) AS key")
-    joined = salted_join(copies, spark.range(1).toDF("key"), ["key"])
+    joined = salted_join(copies, spark.range(100_000).toDF("key"), ["key"])
     loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 6400 and max(loads) < 6400 / 3
 

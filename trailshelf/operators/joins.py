@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StringType, VariantType
 
 from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SALTING_MIN_BYTES
-from trailshelf.sources.scratch import materialize_measuring
+from trailshelf.sources.scratch import materialize, materialize_measuring
 
 MAX_SALTS = 10_000
 # A key that is not among this many most frequent ones holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
+# Keys are counted in a sample that has about this many rows for each salt.
+_SAMPLED_PER_SALT = 200
 
 # What a row of a few fixed-width columns takes in a hash table, before any text or array.
 _ROW_BYTES = 64
@@ -36,23 +38,28 @@ class Salting:
 
     Each hot key gets a number of salts in proportion to its rows. ``spread`` gives every fact one
     of its key's salts, ``replicate`` gives a lookup row all of them, and a join on ``join_keys``
-    then finds exactly the matches of a join on the plain keys. Counting reads ``facts`` once more,
-    so pass a scan or a materialized table.
+    then finds exactly the matches of a join on the plain keys.
+
+    Creating it reads ``facts`` once, to estimate the counts from a sample. The estimates are stored,
+    so both sides always agree on them; they affect the balance, never the result.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self.salt = f"{keys[0]}_salt"
         self.join_keys = [*keys, self.salt]
-        salt_count = f"int(least(ceil(count(*) / {ROWS_PER_SALT.value(facts.sparkSession)}), {MAX_SALTS}))"
-        self._hot_keys = F.broadcast(
-            facts.dropna(subset=self._keys)
+        rows_per_salt = ROWS_PER_SALT.value(facts.sparkSession)
+        sampled_per_salt = min(_SAMPLED_PER_SALT, rows_per_salt)
+        hot_keys = (
+            facts.sample(sampled_per_salt / rows_per_salt, seed=0)
+            .dropna(subset=self._keys)
             .groupBy(*keys)
-            .agg(F.expr(f"{salt_count} AS salt_count"))
+            .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {MAX_SALTS})) AS salt_count"))
             .where("salt_count > 1")
-            .orderBy(F.desc("salt_count"), *keys)
+            .orderBy(F.desc("salt_count"))
             .limit(MAX_HOT_KEYS)
         )
+        self._hot_keys = F.broadcast(materialize(hot_keys, "hot-keys"))
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Add a salt that a retried task assigns alike, and that also splits identical rows."""
@@ -80,4 +87,6 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if _estimated_bytes(facts) < SALTING_MIN_BYTES.value(facts.sparkSession):
         return facts.join(lookup, list(keys), how)
     salting = Salting(facts, keys)
-    return salting.spread(facts).join(salting.replicate(lookup), salting.join_keys, how).drop(salting.salt)
+    # Judging by compressed sizes, Spark might otherwise broadcast the facts and undo the spreading.
+    replicas = salting.replicate(lookup).hint("merge")
+    return salting.spread(facts).join(replicas, salting.join_keys, how).drop(salting.salt)
