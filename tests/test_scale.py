@@ -15,7 +15,7 @@ from trailshelf.operators.joins import salted_join
 from trailshelf.operators.ranking import top_per_group, with_position
 from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.statements import sql_statement
-from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SALTING_MIN_BYTES
+from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT
 
 
 @pytest.fixture
@@ -32,7 +32,6 @@ def as_if_large(configure):
     """Makes small tables take the paths of large ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure(SALTING_MIN_BYTES.key, 0)
     configure(ROWS_PER_SALT.key, 5)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailshelf.operators.joins import salted_join
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     edges = materialize(edges.distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        before, halfway = edges, materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(halfway), "edges")
+        release(before, halfway)
     return edges
 
 

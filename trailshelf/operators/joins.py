@@ -2,35 +2,73 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StringType, VariantType
 
-from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SALTING_MIN_BYTES
-from trailshelf.sources.scratch import materialize, materialize_measuring
+from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SHUFFLE_TASKS
+from trailshelf.sources.scratch import materialize_measuring
 
-MAX_SALTS = 10_000
-# A key that is not among this many most frequent ones holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
 # Keys are counted in a sample that has about this many rows for each salt.
 _SAMPLED_PER_SALT = 200
+# No key is split into parts much smaller than a task's even share divided by this.
+_PARTS_PER_TASK = 4
 
 # What a row of a few fixed-width columns takes in a hash table, before any text or array.
 _ROW_BYTES = 64
 
 
+def _store_and_weigh(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
+    """The rows as a stored table, and whether it is small enough to broadcast."""
+    widths = [f"coalesce(octet_length({field.name}), 0)" for field in rows.schema if field.dataType == StringType()]
+    widths += [f"8L * size({field.name})" for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    fixed_width = max(_ROW_BYTES, 8 * len(rows.columns))
+    stored, size_bytes = materialize_measuring(rows, purpose, f"sum({' + '.join([f'{fixed_width}L', *widths])})")
+    return stored, (size_bytes or 0) <= BROADCAST_LIMIT.value(rows.sparkSession)
+
+
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a table that many joins will probe, measuring it on the way.
 
     It comes back marked for a broadcast join if it fits the limit, and for a shuffle join if not.
     In that case adaptive execution splits the partitions of very common keys.
     """
-    widths = [f"coalesce(octet_length({field.name}), 0)" for field in rows.schema if field.dataType == StringType()]
-    widths += [f"8L * size({field.name})" for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    stored, size_bytes = materialize_measuring(rows, purpose, f"sum({' + '.join([f'{_ROW_BYTES}L', *widths])})")
-    return stored.hint("broadcast" if (size_bytes or 0) <= BROADCAST_LIMIT.value(rows.sparkSession) else "merge")
+    stored, is_small = _store_and_weigh(rows, purpose)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a table that is usually small: by broadcast if it measures so, and else with salts."""
+    stored, is_small = _store_and_weigh(lookup, "lookup")
+    return facts.join(F.broadcast(stored), list(keys), how) if is_small else salted_join(facts, stored, keys, how)
+
+
+def _salt_counts(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression for the number of salts of a row's key, estimated from a sample of ``facts``.
+
+    Only the hashes of ``_PARTS_PER_TASK`` keys per shuffle task are collected. That misses nothing:
+    a key with so many larger ones ahead of it is itself a small part of one task's share.
+    """
+    spark = facts.sparkSession
+    parts = _PARTS_PER_TASK * SHUFFLE_TASKS.value(spark)
+    rows_per_salt = ROWS_PER_SALT.value(spark)
+    sampled_per_salt = min(_SAMPLED_PER_SALT, rows_per_salt)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sample = facts.select(*keys).sample(sampled_per_salt / rows_per_salt, seed=0).dropna()
+    frequent = sample.groupBy(F.expr(key_hash)).count().where(f"count > {sampled_per_salt}")
+
+    hashes_by_salts = defaultdict(list)
+    for hot_hash, count in frequent.orderBy(F.desc("count")).limit(parts).collect():
+        salts = 2 ** math.ceil(math.log2(min(count / sampled_per_salt, parts)))
+        hashes_by_salts[salts].append(f"{hot_hash}L")
+    salt_count = F.lit(1)
+    for salts, hashes in hashes_by_salts.items():
+        salt_count = F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), salts).otherwise(salt_count)
+    return salt_count
 
 
 class Salting:
@@ -40,26 +78,14 @@ class Salting:
     of its key's salts, ``replicate`` gives a lookup row all of them, and a join on ``join_keys``
     then finds exactly the matches of a join on the plain keys.
 
-    Creating it reads ``facts`` once, to estimate the counts from a sample. The estimates are stored,
-    so both sides always agree on them; they affect the balance, never the result.
+    Creating it reads the keys of ``facts`` once. The estimates are then fixed, so both sides always
+    agree on them; they affect the balance, never the result.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
         self.salt = f"{keys[0]}_salt"
         self.join_keys = [*keys, self.salt]
-        rows_per_salt = ROWS_PER_SALT.value(facts.sparkSession)
-        sampled_per_salt = min(_SAMPLED_PER_SALT, rows_per_salt)
-        hot_keys = (
-            facts.sample(sampled_per_salt / rows_per_salt, seed=0)
-            .dropna(subset=self._keys)
-            .groupBy(*keys)
-            .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {MAX_SALTS})) AS salt_count"))
-            .where("salt_count > 1")
-            .orderBy(F.desc("salt_count"))
-            .limit(MAX_HOT_KEYS)
-        )
-        self._hot_keys = F.broadcast(materialize(hot_keys, "hot-keys"))
+        self._salt_count = _salt_counts(facts, keys)
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Add a salt that a retried task assigns alike, and that also splits identical rows."""
@@ -68,24 +94,15 @@ class Salting:
             for position, field in enumerate(facts.schema)
             if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
         ]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), "salt_count")
-        salted = facts.join(self._hot_keys, self._keys, "left")
-        return salted.withColumn(self.salt, F.coalesce(salt, F.lit(0))).drop("salt_count")
+        return facts.withColumn(self.salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salt_count))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each lookup row once for every salt of its key."""
-        salts = F.expr("explode(sequence(0, coalesce(salt_count, 1) - 1))")
-        return lookup.join(self._hot_keys, self._keys, "left").withColumn(self.salt, salts).drop("salt_count")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``facts`` can overload a task."""
-    if _estimated_bytes(facts) < SALTING_MIN_BYTES.value(facts.sparkSession):
-        return facts.join(lookup, list(keys), how)
     salting = Salting(facts, keys)
     # Judging by compressed sizes, Spark might otherwise broadcast the facts and undo the spreading.
     replicas = salting.replicate(lookup).hint("merge")

@@ -22,5 +22,5 @@ class Setting(NamedTuple):
 BROADCAST_LIMIT = Setting("spark.trailshelf.broadcastLimitBytes", 256 * 1024 * 1024)
 # A join key gets one salt for each so many of its rows.
 ROWS_PER_SALT = Setting("spark.trailshelf.rowsPerSalt", 20_000)
-# Tables below this size are little work for one task, and are joined without looking for hot keys.
-SALTING_MIN_BYTES = Setting("spark.trailshelf.saltingMinBytes", 8 * 1024 * 1024)
+# Spark's own number of tasks after a shuffle.
+SHUFFLE_TASKS = Setting("spark.sql.shuffle.partitions", 200)

@@ -7,8 +7,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from trailshelf.sources.filesystem import TemporaryFolder, exists
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,13 +31,16 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trailshelf-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _scope_folder.get() or shared_root(spark), f"trailshelf-{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application or the scope."""
-    return TemporaryFolder(spark, _scope_folder.get() or shared_root(spark), f"trailshelf-{purpose}").location
+    return _new_folder(spark, purpose).location
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -61,9 +67,18 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     true size for join planning.
     """
     spark = rows.sparkSession
-    table = scratch_path(spark, purpose)
-    rows.write.parquet(table, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(table)
+    folder = _new_folder(spark, purpose)
+    rows.write.parquet(f"{folder.location}/data", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/data")
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Any other is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.discard()
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
