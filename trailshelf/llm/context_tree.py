@@ -57,6 +57,7 @@ class ContextTree:
     """
 
     def __init__(self, order: int, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray):
+        self.node_count = len(grams)
         self._levels: list[_Level] = []
         for length in range(order + 1):
             members = np.flatnonzero(orders == length)

@@ -26,7 +26,7 @@ from trailshelf.sources.scratch import materialize, materialize_measuring
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-_BITMAP_BITS = 1 << 27
+BITMAP_BITS = 1 << 27
 _WINNOWED = "n_words bigint, anchors array<struct<fingerprint: bigint, width: int, start: int, passage: string>>"
 
 
@@ -71,10 +71,10 @@ def _benchmark_anchors(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """``_BITMAP_BITS`` bits, in 64-bit cells, with the bit that each fingerprint ends in set."""
-    cell = F.expr(f"shiftright(fingerprint & {_BITMAP_BITS - 1}, 6) AS cell")
+    """``BITMAP_BITS`` bits, in 64-bit cells, with the bit that each fingerprint ends in set."""
+    cell = F.expr(f"shiftright(fingerprint & {BITMAP_BITS - 1}, 6) AS cell")
     filled = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(_BITMAP_BITS // 64, np.int64)
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap
 
@@ -86,7 +86,7 @@ def _scan(docs: DataFrame, widths: list[int], bitmap: np.ndarray) -> DataFrame:
     def choose(words: WordSequences) -> Iterator[Anchors]:
         for width in widths:
             anchors = words.winnow(width)
-            cells = copy.get()[(anchors.fingerprint & (_BITMAP_BITS - 1)) >> 6]
+            cells = copy.get()[(anchors.fingerprint & (BITMAP_BITS - 1)) >> 6]
             yield anchors.select(np.flatnonzero((cells >> (anchors.fingerprint & 63)) & 1))
 
     winnowed = docs.select("doc_id", _winnowed(choose)).select("doc_id", "winnowed.*")

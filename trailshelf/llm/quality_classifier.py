@@ -29,7 +29,7 @@ MAX_TRAINING_DOCUMENTS = 20_000
 # Runs of punctuation count as words, and case is kept: both are what gives junk away.
 _WORD_CLASSES = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"\S")
 _BIAS, _ECHO = 0, 1
-_SHARD_BYTES = 6 * 1024 * 1024
+SHARD_BYTES = 6 * 1024 * 1024
 _CHANGES = "feature bigint, pull double, squares double"
 
 
@@ -109,7 +109,7 @@ def train_quality_model(
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, max_documents)
     sample, size_bytes = materialize_measuring(sample, "quality-examples", "sum(octet_length(text))")
-    shard_count = max(1, math.ceil((size_bytes or 0) / _SHARD_BYTES))
+    shard_count = max(1, math.ceil((size_bytes or 0) / SHARD_BYTES))
     sample = sample.withColumn("shard", F.pmod("example", F.lit(shard_count)))
     shards = sample.repartition(SHUFFLE_TASKS.value(spark), "shard").groupBy("shard")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from trailshelf.llm.arrays import bounds_of, owners
 from trailshelf.llm.string_kernel import Landmarks
 
-_ALTERNATIONS = 4
+_ALTERNATIONS = 3
 _NEWTON_STEPS = 200
 # The clean words that come closest to the margin join the problem, so many in each alternation.
 _CLEAN_WORDS_ADDED = 1500

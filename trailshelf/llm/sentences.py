@@ -31,11 +31,12 @@ class Sentences(NamedTuple):
         block = TextBlock.of(pc.utf8_lower(texts))
         starts, ends, run_bounds = block.runs(_IS_LETTER)
         gaps = np.bitwise_or.reduceat(_GAP_BITS[block.data], starts)
-        is_single = ends - starts == 1 + (block.data[starts] >= 0xC0)
-        gaps[:-1][is_single[:-1] & is_single[1:]] = 0
         gaps[run_bounds[run_bounds > 0] - 1] = _STOP | _BLANK
+        ends_word = gaps >= _BLANK
+        stands_alone = (ends - starts == 1 + (block.data[starts] >= 0xC0)) & ends_word & np.roll(ends_word, 1)
+        ends_word &= ~(stands_alone & np.roll(stands_alone, -1) & (gaps == _BLANK))
 
-        word_runs = np.concatenate([[0], np.flatnonzero(gaps & _BLANK) + 1])
+        word_runs = np.concatenate([[0], np.flatnonzero(ends_word) + 1])
         sentence_runs = np.concatenate([[0], np.flatnonzero(gaps == _STOP | _BLANK) + 1])
         words = TextBlock(block.data[_IS_LETTER[block.data].view(bool)], bounds_of(ends - starts)[word_runs])
         return cls(words.to_arrow(), word_runs.searchsorted(sentence_runs), sentence_runs.searchsorted(run_bounds))
