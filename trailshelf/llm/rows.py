@@ -34,12 +34,13 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def keep_rows_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """All columns of one row for each ``row_key`` in the one-column table ``keys``.
 
-    Repeats are removed before the only shuffle of the texts as well as after it.
+    Repeats are removed before the only shuffle of the texts as well as after it. If they differ in
+    other columns, a hash of the whole row decides.
     """
-    key, copy = _unused_name(docs, "row_key"), _unused_name(docs, "copy_no")
-    others = [docs[position] for position, name in enumerate(docs.columns) if name.lower() != "text"]
-    distinct = top_per_group(docs.withColumn(key, row_key()), [key], [F.struct(*others).cast("string")], 1, copy)
-    return distinct.join(keys.toDF(key), key, "left_semi").drop(key, copy)
+    key, lot, place = (_unused_name(docs, name) for name in ("row_key", "lot", "copy_no"))
+    marked = docs.withColumns({key: row_key(), lot: F.xxhash64(F.struct("*").cast("string"))})
+    distinct = top_per_group(marked, [key], [lot], 1, place)
+    return distinct.join(keys.toDF(key), key, "left_semi").drop(key, lot, place)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
