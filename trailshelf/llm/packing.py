@@ -20,6 +20,7 @@ from trailshelf.llm.arrays import bounds_of, ranges
 from trailshelf.llm.bin_evolution import Island
 from trailshelf.llm.tokenizing import Encoder
 from trailshelf.llm.workers import LARGE_BLOCK, WorkerCopy, lists, per_text, records
+from trailshelf.operators.joins import Salting
 from trailshelf.settings import SHUFFLE_TASKS
 from trailshelf.sources.scratch import materialize_measuring
 
@@ -68,6 +69,14 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
+def _deal(rows: DataFrame, shard_pieces: int) -> DataFrame:
+    """The rows with their hash, ``lot``, and a ``shard`` drawn by it. A crowd of identical rows is salted first."""
+    rows = rows.withColumns({"lot": F.xxhash64(F.to_json("carried")), "row_no": F.monotonically_increasing_id()})
+    rows, count = materialize_measuring(rows, "pieces")
+    salting, shards = Salting(rows, ["lot"]), max(1, math.ceil(count / shard_pieces))
+    return salting.spread(rows).withColumn("shard", F.pmod(F.xxhash64(*salting.join_keys), F.lit(shards)))
+
+
 def _breed(residents: pa.Table, capacity: int, search: Search, epoch: int) -> pa.Table:
     """An island's population after breeding, and a copy of its best packing addressed to the next island."""
     shard, home = residents["shard"][0].as_py(), residents["island"][0].as_py()
@@ -115,15 +124,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, search: Search = Se
     Only ``length`` is read, and a value that is null or not from 1 to ``capacity`` is refused. All
     other columns are carried along, nulls included, except that the two new ones replace their
     namesakes. Repeated rows are each placed, ties are settled by a hash of the row, and no rows
-    give no rows. The result depends on the rows and the seed, not on partitioning or retries.
+    give no rows. Retries never change the result, and partitioning does only for crowds of repeats.
     """
     if min(search.shard_pieces, search.islands, search.population, search.epochs) < 1:
         raise ValueError(f"The sizes of a search must be positive: {search}")
     length = f"if(length BETWEEN 1 AND {capacity}, int(length), raise_error('A length is not from 1 to {capacity}.'))"
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("carried"), F.expr(f"{length} AS length"))
-    rows, count = materialize_measuring(rows.withColumn("lot", F.xxhash64(F.to_json("carried"))), "pieces")
-    rows = rows.withColumn("shard", F.pmod("lot", F.lit(max(1, math.ceil(count / search.shard_pieces)))))
-
+    rows = _deal(rows, search.shard_pieces)
     population = (
         rows.where(f"length < {capacity}")
         .groupBy("shard")

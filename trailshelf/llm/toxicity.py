@@ -85,11 +85,14 @@ def label_sentences(examples: DataFrame) -> DataFrame:
         .agg(F.expr(f"(sum(label) + {2 * toxic_share}d) / (count(*) + 2) AS suspicion"))
         .where(f"suspicion > {(1 + toxic_share) / 2}d")
     )
-    sentences = documents.selectExpr("example", "label", "explode(sentences) AS words")
-    accused = join_lookup(sentences.where("label = 1").withColumn("word", F.explode("words")), suspects, ["word"])
-    accused = accused.groupBy("example", "word", "suspicion").agg(F.min("words").alias("words"))
-    toxic = top_per_group(accused, ["example"], [F.desc("suspicion"), "word"], _BLAMED_PER_DOCUMENT, "place")
-    return toxic.selectExpr("words", "1 AS label").unionByName(sentences.where("label = 0").select("words", "label"))
+    toxic, clean = documents.where("label = 1"), documents.where("label = 0")
+    mentions = toxic.selectExpr("example", "posexplode(sentences) AS (sentence, words)")
+    mentions = mentions.selectExpr("example", "sentence", "explode(words) AS word")
+    accused = join_lookup(mentions, suspects, ["word"]).groupBy("example", "word", "suspicion")
+    accused = accused.agg(F.expr("min(sentence) AS sentence"))
+    blamed = top_per_group(accused, ["example"], [F.desc("suspicion"), "word"], _BLAMED_PER_DOCUMENT, "place")
+    toxic_sentences = toxic.join(blamed, "example").selectExpr("sentences[sentence] AS words", "label")
+    return toxic_sentences.union(clean.selectExpr("explode(sentences) AS words", "label"))
 
 
 def train_sentence_svm(sentences: DataFrame, bounds: SampleBounds = SampleBounds()) -> SentenceSvm:
