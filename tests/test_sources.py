@@ -19,7 +19,7 @@ from trailshelf.sources import model_files
 from trailshelf.sources.exports import parse_lines
 from trailshelf.sources.filesystem import exists
 from trailshelf.sources.results import write_json_gzip
-from trailshelf.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from trailshelf.sources.scratch import materialize, release, scratch_folder, scratch_scope, shared_root
 
 GOOD = export_line((1, "shop", "Books", 3))
 
@@ -89,6 +89,8 @@ VERDICTS = {
     model_with(class_names={"10164": None}): "bad_shape",
     model_with(intercept=[0, None, 0]): "bad_shape",
     model_with(intercept=[0, "NaN", 0]): "bad_shape",
+    model_with(intercept=[0, 12345, 0]).replace("12345", "1e999"): "bad_shape",
+    with_block({"size": 1, "class_coefficients": {"0": 12345}}).replace("12345", "-1e999"): "bad_shape",
     model_with(vocabulary={"home": 0.0}): "bad_shape",
     with_block(None): "bad_shape",
     with_block({"class_coefficients": {}}): "bad_shape",
@@ -98,11 +100,13 @@ VERDICTS = {
     model_with(classes={"0": KITCHEN, "1": BOOKS, "x": 10300}): "class_mismatch",
     model_with(classes={"0": KITCHEN, "1": BOOKS, "2": BOOKS}): "class_mismatch",
     model_with(classes={"0": KITCHEN, "1": BOOKS, "2": 1}): "class_mismatch",
+    model_with(classes={"0": KITCHEN, "01": BOOKS, "2": 10300}): "class_mismatch",
     model_with(intercept=[0]): "class_mismatch",
     model_with(coefficients={"0": BLOCK}, vocabulary={}): "class_mismatch",
     model_with(vocabulary={}): "bad_index",
     model_with(vocabulary=MODEL["vocabulary"] | {"home": 1}): "bad_index",
     **{with_block({"size": 1, "class_coefficients": {key: 1}}): "bad_index" for key in ("10", "-1", "1.5", "home")},
+    **{with_block({"size": 2, "class_coefficients": {"1": 2, key: 3}}): "bad_index" for key in ("01", "+1", " 1")},
 }
 
 
@@ -177,6 +181,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert exists(spark, outside) and not exists(spark, file)
 
 
+def test_releasing_frees_a_scratch_table_and_nothing_else(spark):
+    table = materialize(spark.range(3), "numbers")
+    file = table.inputFiles()[0]
+    release(table.where("id > 0"), spark.read.parquet(file))
+    assert exists(spark, file)
+    release(table)
+    assert not exists(spark, file)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -39,23 +39,25 @@ _BAD_SHAPE = """
     OR classes IS NULL OR class_names IS NULL OR intercept IS NULL
     OR vocabulary IS NULL OR coefficients IS NULL
     OR exists(concat(map_values(classes), map_values(vocabulary)), number -> number IS NULL)
-    OR exists(intercept, number -> number IS NULL)
+    OR exists(intercept, number -> number IS NULL OR abs(number) = double('inf'))
     OR exists(map_values(class_names), name -> NOT schema_of_variant(name) <=> 'STRING')
     OR exists(map_values(coefficients), block ->
         block.size IS NULL OR block.class_coefficients IS NULL
-        OR exists(map_values(block.class_coefficients), weight -> weight IS NULL))
+        OR exists(map_values(block.class_coefficients), weight -> weight IS NULL OR abs(weight) = double('inf')))
 """
-_CLASS_MISMATCH = """
+# An index has one spelling, so that "1", "01" and "+1" cannot be three entries for the same thing.
+_KEY_AS_INDEX = "if(string(try_cast(key AS int)) = key, try_cast(key AS int), NULL)"
+_CLASS_MISMATCH = f"""
     size(classes) = 0 OR size(intercept) != size(classes) OR size(coefficients) != size(classes)
-    OR sort_array(transform(map_keys(classes), key -> try_cast(key AS int))) != sequence(0, size(classes) - 1)
+    OR sort_array(transform(map_keys(classes), key -> {_KEY_AS_INDEX})) != sequence(0, size(classes) - 1)
     OR size(array_distinct(map_values(classes))) != size(classes)
     OR exists(map_values(classes), id -> NOT map_contains_key(class_names, string(id)))
 """
-_BAD_INDEX = """
+_BAD_INDEX = f"""
     size(vocabulary) = 0
     OR sort_array(map_values(vocabulary)) != sequence(0L, size(vocabulary) - 1L)
     OR exists(map_values(coefficients), block -> exists(map_keys(block.class_coefficients), key ->
-        NOT coalesce(try_cast(key AS int) BETWEEN 0 AND size(vocabulary) - 1, false)))
+        NOT coalesce({_KEY_AS_INDEX} BETWEEN 0 AND size(vocabulary) - 1, false)))
 """
 _VERDICT = f"""
     CASE WHEN NOT is_object THEN 'malformed'
