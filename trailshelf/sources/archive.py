@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trailshelf.sources.filesystem import list_names
 from trailshelf.sources.scratch import empty_table
@@ -18,12 +19,17 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     lines.select("file_name", "raw_line").write.partitionBy("file_name").text(folder)
 
 
+def name_restored_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A batch or streaming scan of ``file_name=...`` folders, as ``file_name, raw_line``."""
+    restored = reader.schema("value string, file_name string").text(folder, lineSep="\n")
+    return restored.selectExpr("coalesce(file_name, '') AS file_name", "value AS raw_line")
+
+
 def read_restored_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that ``restore_files`` wrote, as ``file_name, raw_line``, under their original names."""
     if not list_names(spark, folder):
         return empty_table(spark, "file_name string, raw_line string")
-    restored = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
-    return restored.selectExpr("coalesce(file_name, '') AS file_name", "value AS raw_line")
+    return name_restored_lines(spark.read, folder)
 
 
 def restore_model(files: DataFrame, name: str, folder: str) -> None:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from trailshelf.sources.archive import name_restored_lines
 from trailshelf.sources.exports import name_lines
 from trailshelf.sources.scratch import scratch_path
 
@@ -33,11 +34,11 @@ def trail_rows(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return _reader(spark, files_per_batch).schema(TRAIL_ROWS_SCHEMA).parquet(folder)
 
 
-def _deliver(rows: DataFrame, file_format: str, batches: int) -> tuple[str, int]:
+def _deliver(rows: DataFrame, file_format: str, batches: int, partition_by: str | None = None) -> tuple[str, int]:
     """Write ``rows``, unshuffled, as enough files for ``batches``; return the folder and batch size."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder, file_format)
+    rows.write.save(folder, file_format, partitionBy=partition_by, maxRecordsPerFile=math.ceil(rows.count() / batches))
     files = spark.read.load(folder, file_format, rows.schema).inputFiles()
     return folder, math.ceil(len(files) / batches)
 
@@ -48,5 +49,6 @@ def replay_trail_rows(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFra
 
 
 def replay_export_lines(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table of archived export lines as a stream of arriving files."""
-    return export_lines(lines.sparkSession, *_deliver(lines.select("raw_line"), "text", batches))
+    """A table of archived export lines as a stream of arriving files, under their original names."""
+    folder, files_per_batch = _deliver(lines.select("raw_line", "file_name"), "text", batches, "file_name")
+    return name_restored_lines(_reader(lines.sparkSession, files_per_batch), folder)

@@ -11,6 +11,7 @@ Both jobs drain the files that are there and then end, or keep running if given
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -53,13 +54,20 @@ def classify_exports(
 ) -> StreamingQuery:
     """Append the predictions for a stream of export lines, and quarantine the invalid lines.
 
-    Each batch has its own subfolder of gzip JSON lines in both places, which a retry replaces.
+    Each batch has its own subfolder of gzip JSON lines in both places, which only a retry of that
+    batch replaces. It is named after the checkpoint's identity too, so a stream with a new
+    checkpoint adds to what earlier ones published, from its own first file on.
     """
 
+    @cache
+    def stream_id() -> str:
+        return lines.sparkSession.read.json(f"{checkpoint}/metadata", "id string").first().id
+
     def classify(batch_lines: DataFrame, batch_id: int) -> None:
+        batch = f"{stream_id()}-{batch_id:010d}"
         parsed = parse_once(batch_lines)
         predictions = trail_predictions(kept_rows(valid_trails(parsed), classifier), classifier.model)
-        write_json_gzip(invalid_lines(parsed), f"{quarantine_folder}/batch-{batch_id:010d}")
-        write_json_gzip(predictions, f"{predictions_folder}/batch-{batch_id:010d}")
+        write_json_gzip(invalid_lines(parsed), f"{quarantine_folder}/{batch}")
+        write_json_gzip(predictions, f"{predictions_folder}/{batch}")
 
     return _start(lines, classify, checkpoint, interval)
