@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tests.awkward import CANDIDATE, DAMAGED_LINES, trail_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.examples import BOOKS, EXPORTED_TRAILS, KITCHEN, arrow_table, export_line, frame, moment, write_files
+from tests.examples import (
+    BOOKS,
+    EXPORTED_TRAILS,
+    KITCHEN,
+    arrow_table,
+    export_line,
+    frame,
+    moment,
+    write_files,
+    write_warehouse,
+)
 from trailshelf import Classifier
 from trailshelf.cli import main
+from trailshelf.concurrency import in_parallel
 from trailshelf.incremental.activity import CrawlSessions, DailyCategoryItems
+from trailshelf.incremental.history import CategoryHistory
 from trailshelf.incremental.stores import ConfidentCategories, FirstSightings, LatestCrawlCategories, StoreDistributions
 from trailshelf.incremental.trails import LiveTrails, Observations, TrailScores
+from trailshelf.plans import loads
+from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.statements import sql_statement
 from trailshelf.sources import stored_table
 from trailshelf.sources.model_files import load_model
@@ -27,6 +43,7 @@ STATEMENTS = {
     StoreDistributions: "stream_store_distribution",
     ConfidentCategories: "stream_store_categories",
     LatestCrawlCategories: "refresh_recrawled_stores",
+    CategoryHistory: "store_category_history",
     FirstSightings: "stream_new_store_categories",
     LiveTrails: "upsert_latest_trails",
     Observations: "stream_predictions_without_redeliveries",
@@ -47,6 +64,14 @@ def crash_before_marking(patch: pytest.MonkeyPatch, batch: str) -> None:
     patch.setattr(stored_table, "create_marker", create_or_crash)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows Parquet handed to Spark while the table was collected."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def test_a_table_upserts_deletes_compacts_and_ignores_replays_and_failures(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
     schema = "key bigint, value string"
@@ -87,14 +112,57 @@ def test_newest_rows_first_with_a_crash_and_a_replay(spark, classifier, awkward_
 def test_monthly_loads_resume_where_they_stopped(spark, classifier, awkward_warehouse, tmp_path):
     rows, table = frame(spark, trail_rows(), "breadcrumbs"), StoreDistributions(str(tmp_path), classifier)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        crash_before_marking(patch, "2025-02-01")
-        table.load_months(rows)
-    assert table.table.batches() == {"2025-01-01"}
+        crash_before_marking(patch, "2025-02-run000000")
+        table.load_months(rows.where(rows.received_at < moment(days=36)))
+    assert table.table.batches() == {"2025-01-run000000"}
+    for changed in (rows.where(rows.received_at != moment(days=34)), rows.union(rows.orderBy("received_at").limit(1))):
+        with pytest.raises(ValueError, match="differ from those recorded"):
+            table.load_months(changed)
     table.load_months(rows)
     table.load_months(rows)
     assert_same_table(table.read().toArrow(), run_sql(sql_statement("merge_store_totals"), awkward_warehouse))
 
 
+def test_monthly_loads_take_in_the_rest_of_an_open_month_and_earlier_months(spark, awkward_warehouse, tmp_path):
+    early_february = [row for row in trail_rows() if moment(days=31) <= row[5] < moment(days=36)]
+    cut = write_warehouse(tmp_path, breadcrumbs=early_february)
+
+    def load_twice(name):
+        JOBS[name](spark, cut, str(tmp_path / name))
+        loaded = JOBS[name](spark, awkward_warehouse, str(tmp_path / name))
+        assert_same_table(loaded.toArrow(), run_sql(sql_statement(name), awkward_warehouse))
+
+    in_parallel(spark, *(partial(load_twice, name) for name, job in JOBS.items() if job.__module__ == loads.__name__))
+
+
+def test_after_many_batches_a_lookup_reads_little_and_nothing_was_rewritten_whole(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = StoredTable(spark, str(tmp_path), "store_id bigint, id bigint")
+    for batch in range(30):
+        table.commit(f"batch-{batch}", spark.range(1000).selectExpr(f"{10 * batch} + id % 10 AS store_id", "id"))
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 1 + 3 + 5
+    assert spark.read.parquet(*table.superseded_folders()).count() == 24_000
+
+    configure("spark.sql.adaptive.enabled", False)
+    found = table.read(frame(spark, [(3,), (155,)], "store_id bigint"))
+    assert len(found.collect()) == 200
+    assert rows_scanned(found) < 30_000 / 10
+
+
+def test_late_rows_split_join_and_close_periods(spark, classifier, tmp_path):
+    history = CategoryHistory(str(tmp_path), classifier)
+
+    def periods_after(batch, *crawled):
+        history.load(batch, frame(spark, [(1, "shop", text, 1, moment(days=day)) for day, text in crawled], "breadcrumbs"))
+        in_days = (f"timestampdiff(DAY, TIMESTAMP '2025-01-01T00:00:00Z', {name})" for name in ("valid_from", "valid_to"))
+        return rows_of(history.read().selectExpr("category_id", *in_days, "crawls"))
+
+    assert periods_after("first", (0, "Books"), (4, "Books"), (8, "Home")) == [(BOOKS, 0, 8, 2), (KITCHEN, 8, None, 1)]
+    assert periods_after("split", (2, None)) == [(BOOKS, 0, 2, 1), (BOOKS, 4, 8, 1), (KITCHEN, 8, None, 1)]
+    assert [history.as_of(moment(days=day)).count() for day in (-1, 0, 2, 8, 99)] == [0, 1, 0, 1, 1]
+    assert periods_after("joined", (3, "Acme")) == [(BOOKS, 0, 8, 2), (KITCHEN, 8, None, 1)]
+
+
 def test_a_category_is_withdrawn_and_returns_with_its_history(spark, classifier, tmp_path):
     table, published = ConfidentCategories(str(tmp_path), classifier), []
     for number, (text, items) in enumerate([("home kitchen", 1), ("Tools", 9), ("home kitchen", 10)]):
@@ -167,3 +235,13 @@ def test_a_batch_that_crashes_after_writing_is_not_appended_twice(spark, classif
     main(["--log-level", "ERROR", "stream", exports, predictions, quarantine, checkpoint, *options])
     assert rows_of(read_predictions(spark, predictions), "no_items") == [(1,), (2,), (4,), (5,), (5,), (10,), (30,)]
     assert rows_of(read_json_gzip(spark, quarantine, "raw_line string")) == [(line,) for line in sorted(DAMAGED_LINES)]
+
+
+def test_a_second_checkpoint_adds_to_the_output_and_quarantine_names_the_real_files(spark, classifier, tmp_path):
+    predictions, quarantine = str(tmp_path / "predictions"), str(tmp_path / "quarantine")
+    for number, name in enumerate(["export-1.json", "a b/c=d%20.json"], 1):
+        lines = [(0, name, 1, export_line((1, "shop", "Books", number))), (1, name, 2, "[]")]
+        stream = feeds.replay_export_lines(frame(spark, lines, "breadcrumb_lines"))
+        jobs.classify_exports(stream, classifier, predictions, quarantine, f"{tmp_path}/{number}").awaitTermination()
+    assert rows_of(read_predictions(spark, predictions), "no_items") == [(1,), (2,)]
+    assert rows_of(read_json_gzip(spark, quarantine, "file_name string")) == [("a b/c=d%20.json",), ("export-1.json",)]

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from trailshelf.analysis import analyze
 from trailshelf.incremental.activity import CrawlSessions, DailyCategoryItems
+from trailshelf.incremental.history import CategoryHistory
 from trailshelf.incremental.stores import ConfidentCategories, FirstSightings, LatestCrawlCategories, StoreDistributions
 from trailshelf.incremental.trails import LiveTrails, Observations, TrailScores
 from trailshelf.operators.classifier import Classifier
@@ -23,6 +24,7 @@ MAINTAINED_TABLES = {
     "store-distributions": StoreDistributions,
     "confident-categories": ConfidentCategories,
     "latest-crawl-categories": LatestCrawlCategories,
+    "category-history": CategoryHistory,
     "first-sightings": FirstSightings,
     "trail-scores": TrailScores,
     "live-trails": LiveTrails,

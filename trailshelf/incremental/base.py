@@ -5,14 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from trailshelf.functions.utc import utc_month
+from trailshelf.incremental.deliveries import DeliveryLedger
 from trailshelf.operators.classifier import Classifier
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize, release
 from trailshelf.sources.stored_table import StoredTable
 
+# Part of a table's folder name, so that files in an older layout are never misread.
+LAYOUT = 2
+
 
 class MaintainedTable(ABC):
     """A result that absorbs batches of trail rows without rescoring earlier ones.
@@ -30,8 +32,12 @@ class MaintainedTable(ABC):
     def __init__(self, path: str, classifier: Classifier):
         self.classifier = classifier
         self.model = classifier.model
-        self.folder = f"{path}/{classifier.fingerprint}"
-        self.table = StoredTable(self.model.spark, f"{self.folder}/table", self.schema, self.key)
+        self.folder = f"{path}/{classifier.fingerprint}-{LAYOUT}"
+        self.table = StoredTable(self.model.spark, f"{self.folder}/table", self.schema, self.key, self.cluster_by())
+
+    def cluster_by(self) -> list[Column]:
+        """What the rows that one batch touches tend to share, if that is not just the first column."""
+        return []
 
     @abstractmethod
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
@@ -51,18 +57,16 @@ class MaintainedTable(ABC):
             self.merge(batch, materialize(self.summarize(rows, apart=()), "summary"))
 
     def load_months(self, rows: DataFrame) -> None:
-        """Absorb one batch per UTC month of ``received_at``, oldest first, skipping loaded months.
+        """Absorb the deliveries that are not loaded yet, as one batch per UTC month, oldest first.
 
-        Pass only months that are complete. Those pending are scored together, so catching up does
-        not rescan the input for each, and are then committed one by one.
+        A month may still be open: its further deliveries form another batch in a later run. Pending
+        batches are scored together, so catching up does not rescan the input for each.
         """
-        dated = rows.withColumn("batch", utc_month("received_at"))
-        loaded = self.table.batches()
-        months = [row.batch for row in dated.select("batch").distinct().collect()]
-        pending = sorted(month for month in months if str(month) not in loaded)
-        if not pending:
+        ledger = DeliveryLedger(self.model.spark, f"{self.folder}/deliveries")
+        batches, fresh = ledger.pending(rows, self.table.batches())
+        if not batches:
             return
-        fresh = dated.where(f"received_at >= TIMESTAMP '{pending[0]}T00:00:00Z'").where(F.col("batch").isin(pending))
         summaries = materialize(self.summarize(fresh, apart=("batch",)), "summaries", partition_by="batch")
-        for month in pending:
-            self.merge(str(month), summaries.where(f"batch = DATE '{month}'").drop("batch"))
+        for batch in batches:
+            self.merge(batch, summaries.where(f"batch = '{batch}'").drop("batch"))
+        release(summaries)

@@ -91,9 +91,9 @@ class LatestCrawlCategories(MaintainedTable):
         schema = f"{_GROUP_SCHEMA}, crawled_at timestamp"
         self._crawls = StoredTable(self.model.spark, f"{self.folder}/crawls", schema, retain=self._latest)
 
-    def _latest(self, crawls: DataFrame, stores: DataFrame | None = None) -> DataFrame:
-        ends = self._crawls.read(stores).where("class_idx IS NULL")
-        ends = ends.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
+    @staticmethod
+    def _latest(crawls: DataFrame) -> DataFrame:
+        ends = crawls.groupBy("store_id").agg(F.expr("max(crawled_at) AS crawl_end"))
         superseded = is_more_than(CRAWL_LENGTH, later="crawl_end", earlier="crawled_at")
         return salted_join(crawls, ends, STORE).where(~superseded)
 
@@ -107,7 +107,7 @@ class LatestCrawlCategories(MaintainedTable):
     def merge(self, batch: str, summary: DataFrame) -> None:
         self._crawls.commit(batch, summary)
         touched = summary.where("class_idx IS NULL").select("store_id")
-        latest = self._latest(self._crawls.read().where("class_idx IS NOT NULL"), touched)
+        latest = self._latest(self._crawls.read(touched)).where("class_idx IS NOT NULL")
         totals = latest.groupBy(*_GROUP).agg(*sums(*_GROUP_SUMS))
         self.table.commit(batch, store_categories(totals, self.model), deletes=self.table.read(touched))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailshelf.functions.utc import utc_month
+from trailshelf.functions.utc import utc_day, utc_month
 from trailshelf.incremental.base import MaintainedTable
 from trailshelf.operators.ranking import top_per_group
 from trailshelf.operators.stores import NAMED_STORE
@@ -16,22 +16,22 @@ from trailshelf.sources.scratch import materialize
 class TrailScores(MaintainedTable):
     """The best category of every distinct non-empty trail. A trail is scored only when it is new.
 
-    ``first_month`` is the earliest month of the batch that brought it, so load batches in order.
+    ``first_month`` is the earliest month that delivered it, in whatever order batches come.
     """
 
     schema = "bread_crumbs string, first_month date, category_id bigint, probability double, density double"
+    key = (TRAIL,)
 
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         origin = [*apart, "first_month"]
-        unseen = (
-            drop_empty_text(rows)
-            .withColumn("first_month", utc_month("received_at"))
-            .groupBy(TRAIL)
-            .agg(*(F.min(name).alias(name) for name in origin))
-            .join(self.table.read().select(TRAIL), TRAIL, "left_anti")
+        dated = drop_empty_text(rows).withColumn("first_month", utc_month("received_at"))
+        trails = materialize(dated.groupBy(TRAIL).agg(*(F.min(name).alias(name) for name in origin)), "trails")
+        known = self.table.read(trails.select(TRAIL)).withColumnRenamed("first_month", "known_since")
+        unseen = materialize(trails.join(known, TRAIL, "left_anti"), "unseen-trails")
+        scored = self.classifier.score_distinct(unseen, TRAIL, origin).select(
+            TRAIL, *origin, self.model.category_id(), F.expr("confidence AS probability"), "density"
         )
-        scores = self.classifier.score_distinct(materialize(unseen, "unseen-trails"), TRAIL, origin)
-        return scores.select(TRAIL, *origin, self.model.category_id(), F.expr("confidence AS probability"), "density")
+        return scored.unionByName(trails.join(known, TRAIL).where("first_month < known_since").drop("known_since"))
 
     def merge(self, batch: str, summary: DataFrame) -> None:
         self.table.commit(batch, summary)
@@ -81,6 +81,9 @@ class Observations(MaintainedTable):
     )
     _identity = (*NAMED_STORE, TRAIL, "no_items", "crawled_at")
 
+    def cluster_by(self) -> list[Column]:
+        return [F.col("store_id"), utc_day("crawled_at")]
+
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         kept = kept_rows(rows.where("crawled_at IS NOT NULL"), self.classifier)
         return kept.select(*apart, *self._identity, self.model.category_id(), "confidence").distinct()

@@ -1,6 +1,6 @@
 """Jobs that bring a stored table up to date, one batch per month of deliveries.
 
-Give ``output`` to keep the table between runs; a later run then loads only the months it lacks.
+Give ``output`` to keep the table between runs; a later run then loads only the deliveries it lacks.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailshelf.incremental.base import MaintainedTable
+from trailshelf.incremental.history import CategoryHistory
 from trailshelf.incremental.stores import LatestCrawlCategories, StoreDistributions
 from trailshelf.incremental.trails import LiveTrails, TrailScores
 from trailshelf.plans.warehouse import table_and_classifier
@@ -39,3 +40,8 @@ def refresh_recrawled_stores(spark: SparkSession, folder: str, output: str | Non
 def trail_score_cache(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a table of scored trails, so that a delivery pays only for trails never seen before."""
     return _load(TrailScores, spark, folder, output)
+
+
+def store_category_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep the periods in which each store confidently sold each category, to look up any past date."""
+    return _load(CategoryHistory, spark, folder, output)

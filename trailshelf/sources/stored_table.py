@@ -4,6 +4,10 @@ Each batch writes just its changes, to a new folder, and then creates an empty m
 name records the commit. Readers see only marked folders and take each key's latest row, so a run
 that stops at any point leaves the previous contents readable. Nothing is ever rewritten in place
 or removed. A table must have one writer at a time.
+
+A batch costs what it touches. Rows are clustered by a *slot*, a hash of the columns that they are
+looked up by, and a lookup pushes its slots into the scan so that Parquet skips other row groups.
+Folders are merged only with others of their own tier, so a row is rewritten once per tier.
 """
 
 from __future__ import annotations
@@ -13,29 +17,39 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailshelf.sources.filesystem import count_entries, create_marker, list_names
 from trailshelf.sources.scratch import empty_table
 
-COMPACT_AFTER = 24
-
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# More than this many folders of one tier are merged into one of the next.
+COMPACT_AFTER = 7
+SLOTS = 65_536
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class _Commit(NamedTuple):
-    sequence: str
-    kind: str
+    sequence: int
+    # A batch's own changes are tier 0. A merge takes the place of all live folders of lower tiers.
+    tier: int
     folder: str
     batch: str
 
+    @classmethod
+    def parse(cls, marker: str) -> _Commit:
+        sequence, tier, folder, batch = marker.split(".")
+        return cls(int(sequence), int(tier), folder, batch)
+
+    def marker(self) -> str:
+        return f"{self.sequence:010d}.{self.tier}.{self.folder}.{self.batch}"
+
 
 class StoredTable:
     """A table at ``path`` with one row per ``key``, or an append-only one if there is no key.
 
-    Every ``COMPACT_AFTER`` batches its contents are written as a snapshot, where readers then
-    start. ``retain`` can leave rows that are no longer needed out of that snapshot.
+    Lookups must give what ``cluster_by`` is computed from, by default the first column. ``retain``
+    can leave rows that are no longer needed out of a merge.
     """
 
     def __init__(
@@ -44,6 +58,7 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
+        cluster_by: Sequence[Column] = (),
         retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
@@ -51,28 +66,32 @@ class StoredTable:
         self._key = list(key)
         self._retain = retain
         self._known_commits: list[_Commit] = []
-        self._empty_log = empty_table(spark, f"{schema}, is_live boolean, commit_no int")
-        self.columns = self._empty_log.columns[:-2]
+        self._empty_log = empty_table(spark, f"{schema}, is_live boolean, commit_no int, slot int")
+        self.columns = self._empty_log.columns[:-3]
+        self._slot = F.pmod(F.hash(*(cluster_by or self.columns[:1])), F.lit(SLOTS))
 
     def batches(self) -> set[str]:
         """The names of all committed batches."""
         return {commit.batch for commit in self._commits()}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
-        log = self._scan(self._current_commits())
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
-        if self._key:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY commit_no DESC, is_live DESC)"
-            log = log.selectExpr("*", f"{age} AS age").where("age = 1 AND is_live")
-        return log.select(self.columns)
+        """The current rows, or only those that agree with a row of ``matching`` in its columns."""
+        log = self._scan(self._live_commits())
+        if matching is not None and self._known_commits:
+            slots = [str(slot) for (slot,) in matching.select(self._slot).distinct().collect()]
+            log = log.where(f"slot IN ({', '.join(slots) or 'NULL'})").join(matching, matching.columns, "left_semi")
+        return self._latest(log).where("is_live").select(self.columns)
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that a committed batch inserted or updated."""
-        commits = [commit for commit in self._commits() if (commit.kind, commit.batch) == (_CHANGES, batch)]
+        commits = [commit for commit in self._commits() if (commit.tier, commit.batch) == (0, batch)]
         return self._scan(commits).where("is_live").select(self.columns)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a resumed batch needs, for a retention policy to remove."""
+        commits, live = self._commits(), self._live_commits()
+        return [self._folder(commit) for commit in commits if commit not in live and commit.batch != commits[-1].batch]
+
     def commit(self, batch: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the keys in ``deletes`` and then write ``upserts``, unless ``batch`` is committed."""
         if not re.fullmatch(r"[\w-]+", batch):
@@ -82,27 +101,42 @@ class StoredTable:
         changes = upserts.selectExpr(*self.columns, "true AS is_live")
         if deletes is not None:
             changes = changes.unionByName(deletes.selectExpr(*self._key, "false AS is_live"), allowMissingColumns=True)
-        self._append(_CHANGES, batch, changes)
-        if len(self._current_commits()) > COMPACT_AFTER:
-            self._append(_SNAPSHOT, batch, self._retain(self.read()).selectExpr(*self.columns, "true AS is_live"))
-
-    def _append(self, kind: str, batch: str, rows: DataFrame) -> None:
-        number = len(self._commits())
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, batch)
-        rows.withColumn("commit_no", F.lit(number)).to(self._empty_log.schema).write.parquet(self._folder(commit))
-        create_marker(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
+        self._append(0, batch, changes)
+        tier = 0
+        while len(peers := self._below(tier + 1, self._live_commits())) > COMPACT_AFTER:
+            tier += 1
+            self._append(tier, batch, self._retain(self._latest(self._scan(peers))))
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        if not self._key:
+            return log
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY commit_no DESC, is_live DESC)"
+        return log.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+
+    def _append(self, tier: int, batch: str, rows: DataFrame) -> None:
+        commit = _Commit(len(self._commits()), tier, uuid.uuid4().hex, batch)
+        rows = rows.withColumns({"commit_no": F.lit(commit.sequence), "slot": F.lit(0)}).to(self._empty_log.schema)
+        clustered = rows.withColumn("slot", self._slot).hint("rebalance", "slot").sortWithinPartitions("slot")
+        clustered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._folder(commit))
+        create_marker(self._spark, f"{self._path}/commits/{commit.marker()}")
         self._known_commits.append(commit)
 
     def _commits(self) -> list[_Commit]:
         markers = f"{self._path}/commits"
         if count_entries(self._spark, markers) != len(self._known_commits):
-            self._known_commits = [_Commit(*name.split(".")) for name in list_names(self._spark, markers)]
+            self._known_commits = list(map(_Commit.parse, list_names(self._spark, markers)))
         return self._known_commits
 
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _below(self, tier: int, commits: Sequence[_Commit]) -> list[_Commit]:
+        """What a merge into ``tier`` replaces. An append-only table's first batch, often all history, stays put."""
+        return [commit for commit in commits if commit.tier < tier and (self._key or commit.sequence)]
+
+    def _live_commits(self) -> list[_Commit]:
+        live: list[_Commit] = []
+        for commit in self._commits():
+            replaced = self._below(commit.tier, live)
+            live = [earlier for earlier in live if earlier not in replaced] + [commit]
+        return live
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/data/{commit.folder}"
