@@ -11,8 +11,9 @@ import pytest
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.examples import BOOKS, DICTIONARY, KITCHEN, MODEL, dictionary_rows, frame, moment, write_warehouse
-from trailshelf import read_model
+from trailshelf import Classifier, read_model
 from trailshelf.learning import logistic
+from trailshelf.learning.lbfgs import Evaluation, minimize_together
 from trailshelf.learning.training import train_models
 from trailshelf.plans.catalog import JOBS
 
@@ -76,6 +77,7 @@ def test_the_trained_model_is_close_to_the_optimal_one(spark, warehouse, tmp_pat
 
 def test_tuning_reports_the_optimal_losses_even_when_fitted_in_groups(spark, warehouse, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_WEIGHTS_AT_ONCE", 500)
+    monkeypatch.setattr(logistic, "VALUES_PER_TASK", 400)
     judged = [(position, CLASSES.index(label)) for position, (*_, label) in enumerate(HELD_OUT) if label in CLASSES]
     results = sorted(JOBS["tune_regularization"](spark, warehouse).collect())
     assert [result.loss_weight for result in results] == [1, 10, 100]
@@ -101,6 +103,24 @@ def test_without_frequent_features_a_model_learns_the_class_shares(spark, classi
     assert [category.intercept for category in model.classes] == pytest.approx([np.log(3), -np.log(3)])
 
 
+def test_a_bounded_sample_stands_for_all_rows_even_when_classes_are_fitted_singly(spark, classifier, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_WEIGHTS_AT_ONCE", 1)
+    text = "concat(if(id % 10 < 3, 'books ', 'home '), id) AS bread_crumbs"
+    labelled = spark.range(20_000).selectExpr(text, "if(id % 10 < 2 OR id % 10 = 9, 'a', 'b') AS label")
+    (model,) = train_models(labelled, classifier.lexicon, max_examples=5_000)
+    texts = frame(spark, [("books",), ("home",)], "text string")
+    scores = Classifier(model, classifier.lexicon).score_rows(texts, "text")
+    assert [shares[0] for _, shares in rows_of(scores, "text", "probabilities")] == pytest.approx([2 / 3, 1 / 7], abs=0.03)
+
+
+def test_a_fit_that_does_not_converge_is_refused():
+    def endless_slope(trials):
+        return [Evaluation(1e6 + point.sum(), np.ones(2), np.ones(2)) for point in trials.values()]
+
+    with pytest.raises(RuntimeError, match="did not converge"):
+        minimize_together(endless_slope, [np.zeros(2)], tolerance=1e-9, max_passes=5)
+
+
 def test_the_calibrating_exponent_minimises_the_loss(spark, warehouse):
     names = list(MODEL["class_names"].values())
     rows = [
@@ -139,9 +159,13 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
         breadcrumbs=[(1, "shop", trail, 1, None, moment()) for trail in trails],
         dictionary_lines=dictionary_rows(DICTIONARY | {"index.noun": [*DICTIONARY["index.noun"], *new_words]}),
     )
-    first, *_, last = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())
+    first, alone, last = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())
     assert (first.new_features, first.unlabelled_trails, first.readable_trails, first.accuracy) == (0, 41, 40, 0)
-    assert (last.generation, last.new_features, last.readable_trails, last.accuracy) == (2, len(new_words), 41, 1)
+    assert (alone.learned_from, alone.new_features, alone.accuracy) == ("labels", 0, 0)
+    assert (last.generation, last.new_features, last.readable_trails, last.accuracy) == (2, 4, 41, 1)
+    assert last.chosen and not alone.chosen and last.validation_accuracy >= alone.validation_accuracy
     successor = read_model(spark, str(tmp_path / "models" / "generation-2"))
-    assert dict(rows_of(successor.vocabulary)) == MODEL["vocabulary"] | {"novel": 10, "skillet": 11}
+    assert [feature for feature, _ in rows_of(successor.vocabulary)] == [
+        *["book", "book_novel", "kitchen", "kitchen_skillet", "novel", "skillet"]
+    ]
     assert [category.category_id for category in successor.classes] == [BOOKS, KITCHEN]

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
+from tests.awkward import TEXTS
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.examples import frame
-from trailshelf import Classifier, categorize
+from tests.examples import DICTIONARY, EXPORTED_TRAILS, MODEL, export_line, frame, write_files
+from trailshelf import Classifier, analysis, categorize
 from trailshelf.operators.features import index_features
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.ranking import top_per_group, with_position
 from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.statements import sql_statement
 from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT
+from trailshelf.sources.model_files import load_model
 
 
 @pytest.fixture
@@ -70,6 +75,45 @@ def test_a_model_beyond_the_limit_is_not_broadcast(spark, awkward_warehouse, pla
     assert "Broadcast" not in plan_of(JOBS["categorize"](spark, awkward_warehouse))
 
 
+def test_without_broadcasts_no_bag_is_shuffled_by_stem(spark, awkward_warehouse, configure, capsys):
+    configure(BROADCAST_LIMIT.key, 0)
+    JOBS["categorize"](spark, awkward_warehouse).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("stem#" in columns for columns in shuffled)
+    assert not any(re.search("stems#|counts#", columns) for columns in shuffled)
+
+
+def test_many_classes_are_scored_in_blocks_by_a_plan_of_fixed_width(spark, classifier, plan_of):
+    chance, classes = random.Random(1), range(1000)
+    blocks = ({str(chance.randrange(9)): chance.uniform(-3, 3)} if index % 37 == 5 else {} for index in classes)
+    document = MODEL | {
+        "classes": {index: index for index in classes},
+        "class_names": {index: f"class {index}" for index in classes},
+        "intercept": [chance.uniform(-3, 0) for _ in classes],
+        "coefficients": {index: {"size": 0, "class_coefficients": block} for index, block in enumerate(blocks)},
+    }
+    wide = Classifier(load_model(frame(spark, [("m", json.dumps(document))], "model_files"), "m"), classifier.lexicon)
+    scored = wide.score_by_key(frame(spark, enumerate(TEXTS), "id bigint, text string"), "text", ["id"])
+    assert plan_of(scored).count("partial_sum") < 50
+    for row in scored.collect():
+        assert row.probabilities == pytest.approx(brute_force.probabilities(TEXTS[row.id], DICTIONARY, document))
+        assert row.density == len(brute_force.unit_vector(TEXTS[row.id], DICTIONARY, MODEL["vocabulary"])) / 10
+
+
+def test_the_main_job_joins_rows_to_scores_once(classifier, plan_of, tmp_path, monkeypatch):
+    plans = []
+    for name in ("materialize", "publish"):
+
+        def record_and_write(rows, place, write=getattr(analysis, name)):
+            plans.append(rows)
+            return write(rows, place)
+
+        monkeypatch.setattr(analysis, name, record_and_write)
+    exports = write_files(tmp_path / "exports", {"a.json": map(export_line, EXPORTED_TRAILS)})
+    analysis.analyze(exports, *(str(tmp_path / name) for name in "abc"), classifier)
+    assert sum("Join" in plan_of(rows) for rows in plans) == 1
+
+
 def test_without_broadcasts_the_partition_of_a_common_word_is_split(spark, assets, plan_of, as_if_large, configure):
     configure(BROADCAST_LIMIT.key, 0)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -98,7 +142,7 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, configure
 
 def test_a_stem_that_pairs_with_all_others_lists_none_of_them(spark):
     vocabulary = spark.range(500).selectExpr("concat('home_w', id) AS feature", "int(id) AS feature_idx")
-    assert index_features(vocabulary).groupBy("stem").count().agg(F.max("count")).first()[0] == 1
+    assert index_features(vocabulary).rows.groupBy("stem").count().agg(F.max("count")).first()[0] == 1
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):

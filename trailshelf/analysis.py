@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trailshelf.concurrency import in_parallel
-from trailshelf.operators.classifier import Classifier, attach_scores
+from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.stores import NAMED_STORE, in_store_order, store_categories, store_probabilities, store_totals
-from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, trail_predictions, usable_rows, with_row_count
+from trailshelf.operators.trails import CONFIDENT_ABOVE, kept_rows, trail_predictions
 from trailshelf.sources.exports import invalid_lines, parse_once, read_lines, require_valid_lines, valid_trails
 from trailshelf.sources.results import publish, require_separate, write_json_gzip
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize, release
 
 
 class Analysis(NamedTuple):
@@ -51,9 +51,8 @@ def analyze(
     parsed = parse_once(read_lines(model.spark, input_path))
     if strict:
         require_valid_lines(parsed)
-    rows = usable_rows(valid_trails(parsed))
-    scores = classifier.score_totals(rows, TRAIL, featureless="prior" if keep_unknown else "drop")
-    kept = with_row_count(attach_scores(rows, TRAIL, materialize(scores.drop("margins"), "scores")))
+    kept = kept_rows(valid_trails(parsed).drop("file_name"), classifier, "prior" if keep_unknown else "drop")
+    kept = materialize(kept.drop("margins"), "kept-rows")
 
     if quarantine_path:
         write_json_gzip(invalid_lines(parsed), quarantine_path)
@@ -67,4 +66,5 @@ def analyze(
         lambda: publish(store_probabilities(totals, model), probabilities_path),
         lambda: publish(in_store_order(store_categories(totals, model, threshold)), categories_path),
     )
+    release(parsed, kept, totals)
     return Analysis(probabilities, categories, predictions)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailshelf.sources.model_files import Model
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import empty_table, materialize
 
 _MAX_STEPS = 60
 
@@ -34,16 +34,20 @@ def fit_exponent(
 
     exponent = 1.0
     before = current = _loss(examples, exponent)
-    for _ in range(_MAX_STEPS if before.row_count else 0):
+    if not before.row_count:
+        return empty_table(model.spark, "row_count bigint, loss_before double, exponent double, loss_after double")
+    for _ in range(_MAX_STEPS):
         lowest, highest = (lowest, exponent) if current.slope > 0 else (exponent, highest)
         if abs(current.slope) * (highest - lowest) <= tolerance:
             break
         newton = exponent - current.slope / current.curvature if current.curvature > 0 else exponent
         exponent = newton if lowest < newton < highest else (lowest + highest) / 2
         current = _loss(examples, exponent)
+    else:
+        raise RuntimeError(f"The exponent did not converge in {_MAX_STEPS} steps")
 
     figures = {"loss_before": before.loss, "exponent": exponent, "loss_after": current.loss}
-    return model.spark.range(1 if before.row_count else 0, numPartitions=1).select(
+    return model.spark.range(1, numPartitions=1).select(
         F.lit(before.row_count).cast("bigint").alias("row_count"),
         *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
     )

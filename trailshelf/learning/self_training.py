@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,38 @@ from trailshelf.concurrency import in_parallel
 from trailshelf.learning.labels import score_labelled
 from trailshelf.learning.training import train_models
 from trailshelf.operators.classifier import Classifier
-from trailshelf.operators.trails import TRAIL, drop_empty_text, sums
-from trailshelf.sources.model_files import Model, write_model
-from trailshelf.sources.scratch import materialize
+from trailshelf.operators.joins import join_lookup
+from trailshelf.operators.trails import TRAIL, drop_empty_text
+from trailshelf.sources.model_files import write_model
+from trailshelf.sources.scratch import materialize, materialize_measuring, release
 
-# Guessed labels are weak evidence, so a close fit would buy nothing.
-_FIT_TOLERANCE = 0.1
 # A strongly penalised student is less confident than its teacher, and soon has nothing to teach.
 _LOSS_WEIGHT = 10
+_VALIDATES = "pmod(xxhash64(label_id), 5) = 0"
+
+_REPORT_SCHEMA = (
+    "generation int, learned_from string, features bigint, new_features bigint, unlabelled_trails bigint, "
+    "readable_trails bigint, confident_trails bigint, validation_rows bigint, validation_accuracy double, "
+    "held_out_rows bigint, accuracy double"
+)
+
+
+class _Report(NamedTuple):
+    generation: int
+    learned_from: str
+    features: int
+    new_features: int
+    unlabelled_trails: int
+    readable_trails: int
+    confident_trails: int
+    validation_rows: int
+    validation_accuracy: float | None
+    held_out_rows: int
+    accuracy: float | None
+
+    @property
+    def merit(self) -> float:
+        return self.validation_accuracy or 0.0
 
 
 def self_train(
@@ -27,64 +52,74 @@ def self_train(
     rows: DataFrame,
     teacher: Classifier,
     folder: str,
-    generations: int = 2,
-    min_confidence: float = 0.8,
+    min_confidence: float = 0.7,
+    min_gain: float = 0.005,
 ) -> DataFrame:
-    """Retrain ``generations`` times, write each model to ``folder/generation-N`` and report on each.
+    """Train generations of models, write each to ``folder/generation-N``, and report on each.
 
-    Generation 0 is ``teacher``. Each later one learns from the training labels plus the distinct
-    unlabelled trails of ``rows`` on which its predecessor is confident. It adds their words to the
-    vocabulary, keeps the category ids and fits new weights. The text of a held-out trail is never
-    given a guessed label.
+    Generation 0 is ``teacher``, and generation 1 learns from the labels alone, as the bar to beat.
+    Each later one also learns from the distinct unlabelled trails of ``rows`` on which the teacher
+    or the previous generation is confident, unless they disagree. In each class those guesses
+    together weigh as much as its labels. Stems and pairs are learned anew; category ids stay.
 
-    The report has one row per generation: its ``features`` and how many are ``new_features``; the
-    ``unlabelled_trails``, those it finds a feature in and those it is confident about; and its
-    ``accuracy`` on the ``held_out_rows``, which shows when a generation drifts.
+    A fifth of ``training`` is set aside for validation. Self-training stops when a generation gains
+    no more than ``min_gain`` there, and the best, or of equals the latest, is ``chosen``.
+    ``held_out`` influences nothing, so the ``accuracy`` on it is unbiased.
     """
     spark = rows.sparkSession
     labelled_texts = training.select(TRAIL).union(held_out.select(TRAIL)).distinct()
     unlabelled = drop_empty_text(rows).select(TRAIL).distinct().join(labelled_texts, TRAIL, "left_anti")
     unlabelled = materialize(unlabelled, "unlabelled")
+    labels = training.where(f"NOT {_VALIDATES}").selectExpr(TRAIL, "label", "1d AS weight")
+    reports: list[_Report] = []
 
-    def examine(classifier: Classifier) -> list[DataFrame]:
-        confident = F.expr(f"density > 0 AND confidence >= {min_confidence}d")
-        guesses = classifier.score_distinct(unlabelled, TRAIL)
-        guesses = guesses.select(TRAIL, "density", F.when(confident, classifier.model.category()).alias("label"))
-        marks = score_labelled(held_out, classifier).selectExpr(
-            "sum(row_count) AS held_out_rows", "sum(if(predicted = label, row_count, 0)) AS correct"
+    def examine(classifier: Classifier, learned_from: str) -> DataFrame:
+        model = classifier.model
+        (guesses, tallies), new_features, validation, test = in_parallel(
+            spark,
+            lambda: _guess(unlabelled, classifier, min_confidence),
+            lambda: model.vocabulary.join(teacher.model.vocabulary, "feature", "left_anti").count(),
+            lambda: _accuracy(training.where(_VALIDATES), classifier),
+            lambda: _accuracy(held_out, classifier),
         )
-        return in_parallel(spark, lambda: materialize(guesses, "guesses"), lambda: materialize(marks, "marks"))
-
-    guesses, marks = examine(teacher)
-    reports = [_report(0, teacher.model, teacher.model, guesses, marks)]
-    model = teacher.model
-    for generation in range(1, generations + 1):
-        lessons = training.select(TRAIL, "label").union(guesses.where("label IS NOT NULL").select(TRAIL, "label"))
-        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], _FIT_TOLERANCE, predecessor=model)
+        figures = (model.feature_count, new_features, *tallies, *validation, *test)
+        reports.append(_Report(len(reports), learned_from, *figures))
+        return guesses
+
+    teacher_guesses, lessons = examine(teacher, "teacher"), labels
+    for generation in itertools.count(1):
+        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], known_classes=teacher.model.classes)
         if not trained:
             break
-        model = trained[0]
-        write_model(model, f"{folder}/generation-{generation}")
-        guesses, marks = examine(Classifier(model, teacher.lexicon))
-        reports.append(_report(generation, model, teacher.model, guesses, marks))
-    return reduce(DataFrame.union, reports)
-
-
-def _report(generation: int, model: Model, original: Model, guesses: DataFrame, marks: DataFrame) -> DataFrame:
-    features = model.vocabulary.select("feature").join(original.vocabulary, "feature", "left")
-    parts = [
-        features.selectExpr("1L AS features", "bigint(feature_idx IS NULL) AS new_features"),
-        guesses.selectExpr(
-            "1L AS unlabelled_trails",
-            "bigint(density > 0) AS readable_trails",
-            "bigint(label IS NOT NULL) AS confident_trails",
-        ),
-        marks,
-    ]
-    tallies = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    return (
-        tallies.select(*sums(*tallies.columns))
-        .fillna(0)
-        .selectExpr(f"{generation} AS generation", "*", "try_divide(correct, held_out_rows) AS accuracy")
-        .drop("correct")
+        write_model(trained[0], f"{folder}/generation-{generation}")
+        guesses = examine(Classifier(trained[0], teacher.lexicon), "labels and guesses" if generation > 1 else "labels")
+        if generation > 1 and reports[-1].merit <= reports[-2].merit + min_gain:
+            break
+        release(lessons)
+        lessons = materialize(labels.unionByName(_balanced(teacher_guesses.union(guesses), labels)), "lessons")
+        release(guesses)
+
+    best = max(reports, key=lambda report: (report.merit, report.generation))
+    return spark.createDataFrame(list(map(tuple, reports)), _REPORT_SCHEMA).selectExpr(
+        "*", f"generation = {best.generation} AS chosen"
     )
+
+
+def _accuracy(labelled: DataFrame, classifier: Classifier) -> tuple[int, float | None]:
+    share = "sum(if(predicted = label, row_count, 0)) / sum(row_count)"
+    return score_labelled(labelled, classifier).selectExpr("coalesce(sum(row_count), 0)", share).first()
+
+
+def _guess(unlabelled: DataFrame, classifier: Classifier, min_confidence: float) -> tuple[DataFrame, tuple[int, ...]]:
+    """Each trail's ``label`` if the classifier is confident, and how many there are, are readable and have one."""
+    label = F.when(F.expr(f"density > 0 AND confidence >= {min_confidence}d"), classifier.model.category())
+    guesses = classifier.score_distinct(unlabelled, TRAIL).select(TRAIL, "density", label.alias("label"))
+    return materialize_measuring(guesses, "guesses", "struct(count(*), count_if(density > 0), count(label))")
+
+
+def _balanced(guesses: DataFrame, labels: DataFrame) -> DataFrame:
+    """The undisputed guesses, weighted so that they neither drown the labels nor shift the classes' shares."""
+    agreed = guesses.groupBy(TRAIL).agg(F.expr("min(label) AS label"), F.expr("max(label) AS rival"))
+    agreed = agreed.where("label = rival").drop("rival")
+    counts = agreed.groupBy("label").agg(F.expr("count(*) AS guessed")).join(labels.groupBy("label").count(), "label")
+    return join_lookup(agreed, counts.selectExpr("label", "least(1d, count / guessed) AS weight"), ["label"])

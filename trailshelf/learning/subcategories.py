@@ -1,9 +1,9 @@
 """Discovering named product groups inside each category, by clustering its trails.
 
 A trail is a unit vector over the *terms* of its category: the stems that are at home there and used
-by more than one store, but do not name the whole category. Groups start from its broadest
-independent terms and are refined by spherical k-means (Dhillon and Modha, 2001), for all categories
-in the same joins.
+by more than one store, but are not mostly menu headings, which name the whole category. A group
+starts from each broad, independent term, so the data decide how many there are. They are refined by
+spherical k-means (Dhillon and Modha, 2001) until they settle, for all categories in the same joins.
 """
 
 from __future__ import annotations
@@ -16,30 +16,38 @@ from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.operators.classifier import Classifier
-from trailshelf.operators.features import distinct_stems
-from trailshelf.operators.joins import lookup_table, salted_join
+from trailshelf.operators.joins import join_lookup, lookup_table, measure_lookup, salted_join
+from trailshelf.operators.lexicon import Lexicon
 from trailshelf.operators.ranking import top_per_group
 from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, sums, usable_rows
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize, release
+
+REMAINDER_NAME = "(other)"
 
 _TRAIL = (*TEXT_KEY, "class_idx")
 _STORE_RANGE = ("first_store", "last_store")
 _TERM = ["class_idx", "stem"]
 _GROUP = ["class_idx", "seed"]
+_REMAINDER = 0
+_LEVEL_SEPARATORS = "[>/|»]"
 
 
 @dataclass(frozen=True)
 class DiscoverySettings:
-    """How fine the groups are, and what counts as a term."""
+    """What counts as a term and as a group."""
 
-    groups_per_category: int = 12
-    refinements: int = 2
-    name_length: int = 3
     # A term needs this many trails, and this share of its stem's trails over all categories.
     min_trails: int = 3
     min_home_share: float = 0.5
-    # A stem in more than this share of a category's trails names the category, not a part of it.
-    max_category_share: float = 0.2
+    # A stem names the whole category if it heads more than this share of its own trails, or is in more than this
+    # share of the category's.
+    max_heading_share: float = 0.4
+    max_category_share: float = 0.5
+    # A term starts a group if it is the broadest one in this share of its category's trails.
+    min_seed_share: float = 0.02
+    # The groups have settled when a pass raises their total cohesion by no more than this share.
+    settled_gain: float = 0.001
+    name_length: int = 3
 
 
 def discover_subcategories(
@@ -48,8 +56,9 @@ def discover_subcategories(
     """One row per group of confidently classified trails, ranked by items within its category.
 
     ``name`` lists the group's leading terms and ``example_trail`` is its most typical trail.
-    ``cohesion`` is the mean cosine between its trails and its centre. A trail that shares no term
-    with any group belongs to none, so a category's ``item_share`` can add up to less than 1.
+    ``cohesion`` is the mean cosine between its trails and its centre. Trails that share no term
+    with any group, such as bare headings, form a last row named ``REMAINDER_NAME`` and without a
+    cohesion. So each category's ``item_share`` adds up to 1.
     """
     usable = usable_rows(rows)
     totals = [*sums("no_items"), F.expr("min(store_id) AS first_store"), F.expr("max(store_id) AS last_store")]
@@ -59,28 +68,29 @@ def discover_subcategories(
     categories = trails.groupBy("class_idx").agg(
         F.expr("count(*) AS category_trails"), F.expr("sum(no_items) AS category_items")
     )
-    stems = materialize(distinct_stems(trails, TRAIL, [*_TRAIL, *_STORE_RANGE], classifier.lexicon), "trail-stems")
+    stems = materialize(_stems_by_level(trails, classifier.lexicon), "trail-stems")
     assigned, centres = _cluster(stems, _terms(stems, categories, settings), settings)
+    members = materialize(trails.join(assigned, list(_TRAIL), "left").fillna({"seed": _REMAINDER}), "members")
 
-    sellers = salted_join(with_text_key(usable, TRAIL), assigned, TEXT_KEY)
+    sellers = salted_join(with_text_key(usable, TRAIL).select("store_id", *TEXT_KEY), members, TEXT_KEY)
     sellers = sellers.groupBy(*_GROUP).agg(F.expr("count(DISTINCT store_id) AS stores"))
+    largest_first = f"PARTITION BY class_idx ORDER BY seed = {_REMAINDER}, no_items DESC, seed"
     return (
-        assigned.join(trails, list(_TRAIL))
-        .groupBy(*_GROUP)
+        members.groupBy(*_GROUP)
         .agg(
             F.expr("count(*) AS trails"),
             *sums("no_items"),
             F.expr("avg(similarity) AS cohesion"),
             F.expr("min(struct(-similarity, length(bread_crumbs), bread_crumbs)).bread_crumbs AS example_trail"),
         )
-        .join(_names(centres, settings.name_length), _GROUP)
+        .join(_names(centres, settings.name_length), _GROUP, "left")
         .join(sellers, _GROUP)
         .join(categories, "class_idx")
         .select(
             classifier.model.category_id(),
             classifier.model.category(),
-            F.expr("row_number() OVER (PARTITION BY class_idx ORDER BY no_items DESC, seed) AS subcategory_rank"),
-            "name",
+            F.expr(f"row_number() OVER ({largest_first}) AS subcategory_rank"),
+            F.coalesce("name", F.lit(REMAINDER_NAME)).alias("name"),
             "trails",
             "stores",
             "no_items",
@@ -91,60 +101,92 @@ def discover_subcategories(
     )
 
 
-def _cluster(stems: DataFrame, terms: DataFrame, settings: DiscoverySettings) -> tuple[DataFrame, DataFrame]:
-    """Each trail's group, and the groups' centres as unit vectors over terms."""
-    vectors = _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
-    vectors = materialize(vectors, "trail-vectors")
-    centres = _seeds(vectors, terms, settings)
-    # Partitioned by trail once, a pass needs no further shuffle to choose and join the groups.
-    by_trail = vectors.repartition(*_TRAIL)
-    for _ in range(settings.refinements):
-        members = by_trail.join(_assign(by_trail, centres).hint("merge"), list(_TRAIL))
-        centres = lookup_table(_unit_length(members.groupBy(*_GROUP, "stem").agg(*sums("weight")), _GROUP), "centres")
-    return materialize(_assign(by_trail, centres), "assigned"), centres
-
+def _stems_by_level(trails: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each trail's distinct stems with the first menu ``level`` that has them.
 
-def _names(centres: DataFrame, length: int) -> DataFrame:
-    leading = top_per_group(centres, _GROUP, [F.expr("-rint(weight * 1e9)"), "stem"], length, "place")
-    name = "array_join(sort_array(collect_list(struct(place, stem))).stem, ', ') AS name"
-    return leading.groupBy(*_GROUP).agg(F.expr(name))
+    A word counts by its shortest base form alone, so ``dishes`` is the one term ``dish``.
+    """
+    shortest = lexicon.forms.groupBy("form").agg(F.expr("min(struct(length(lemma), lemma)).lemma AS lemma"))
+    keys = [*_TRAIL, *_STORE_RANGE]
+    levels = trails.select(*keys, F.posexplode(F.split(TRAIL, _LEVEL_SEPARATORS)).alias("level", "label"))
+    stems = Lexicon(lookup_table(shortest, "shortest-forms")).stems(levels, "label", [*keys, "level"])
+    return stems.where("stem IS NOT NULL").groupBy(*keys, "stem").agg(F.expr("min(level) AS level"))
 
 
 def _terms(stems: DataFrame, categories: DataFrame, settings: DiscoverySettings) -> DataFrame:
-    """``class_idx, stem, trails, weight``, the weight being the inverse document frequency."""
-    terms = (
+    """``class_idx, stem, trails, category_trails, weight``, the weight being the inverse document frequency.
+
+    A trail's heading is its first level with a stem that is at home in the category, if more such follow.
+    """
+    at_home = (
         stems.groupBy(*_TERM)
         .agg(F.expr("count(*) AS trails"), F.expr("min(first_store) < max(last_store) AS is_shared"))
         .selectExpr("*", "trails / sum(trails) OVER (PARTITION BY stem) AS home_share")
-        .join(categories, "class_idx")
         .where(f"is_shared AND trails >= {settings.min_trails} AND home_share >= {settings.min_home_share}d")
+    )
+    first, last = (f"{extreme}(level) OVER (PARTITION BY {', '.join(TEXT_KEY)})" for extreme in ("min", "max"))
+    terms = (
+        join_lookup(stems, at_home.select(_TERM), _TERM)
+        .withColumn("is_heading", F.expr(f"if({first} < {last}, level = {first}, NULL)"))
+        .groupBy(*_TERM)
+        .agg(F.expr("count(*) AS trails"), F.expr("coalesce(avg(int(is_heading)), 0) AS heading_share"))
+        .where(f"heading_share <= {settings.max_heading_share}d")
+        .join(categories, "class_idx")
         .where(f"trails <= {settings.max_category_share}d * category_trails")
-        .selectExpr(*_TERM, "trails", "ln(1 + category_trails / trails) AS weight")
+        .selectExpr(*_TERM, "trails", "category_trails", "ln(1 + category_trails / trails) AS weight")
     )
     return lookup_table(terms, "terms")
 
 
+def _cluster(stems: DataFrame, terms: DataFrame, settings: DiscoverySettings) -> tuple[DataFrame, DataFrame]:
+    """Each trail's group, and the groups' centres as unit vectors over terms.
+
+    The total cohesion is the summed length of the centres before scaling. It is bounded and no pass
+    lowers it, so the passes end.
+    """
+    vectors = _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
+    vectors = materialize(vectors, "trail-vectors")
+    centres, cohesion = measure_lookup(_seeds(vectors, terms, settings), "seeds"), 0.0
+    # Partitioned by trail once, a pass needs no further shuffle to choose and join the groups.
+    by_trail = vectors.repartition(*_TRAIL)
+    while True:
+        members = by_trail.join(_assign(by_trail, centres.hinted()).hint("merge"), list(_TRAIL))
+        moved = measure_lookup(_unit_length(members.groupBy(*_GROUP, "stem").agg(*sums("weight")), _GROUP), "centres")
+        release(centres.rows)
+        centres, before = moved, cohesion
+        (cohesion,) = centres.rows.selectExpr("coalesce(sum(weight * weight * length), 0)").first()
+        if cohesion <= before * (1 + settings.settled_gain):
+            return _assign(by_trail, centres.hinted()), centres.rows
+
+
+def _names(centres: DataFrame, length: int) -> DataFrame:
+    leading = top_per_group(centres, _GROUP, [F.expr("-rint(weight * 1e9)"), "stem"], length, "place")
+    name = "array_join(sort_array(collect_list(struct(place, stem))).stem, ', ') AS name"
+    return leading.groupBy(*_GROUP).agg(F.expr(name))
+
+
 def _unit_length(entries: DataFrame, vector: Sequence[str]) -> DataFrame:
-    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(vector)}))"
-    return entries.withColumn("weight", F.expr(f"weight / {length}"))
+    """The entries with each ``weight`` divided by the ``length`` that its vector had."""
+    length = F.expr(f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(vector)}))")
+    return entries.withColumn("length", length).withColumn("weight", F.expr("weight / length"))
 
 
 def _seeds(vectors: DataFrame, terms: DataFrame, settings: DiscoverySettings) -> DataFrame:
-    """One-term centres: the terms that are the broadest one in at least half of their own trails.
+    """One-term centres: the terms that are the broadest one in many trails, and in at least half of their own.
 
     A term that mostly appears beside a broader one is part of that one's group, not a new group.
     """
-    independent = (
+    return (
         vectors.join(terms.drop("weight"), _TERM)
-        .groupBy(*_TRAIL)
+        .groupBy(*_TRAIL, "category_trails")
         .agg(F.expr("max(struct(trails, stem)) AS broadest"))
-        .groupBy("class_idx", "broadest")
+        .groupBy("class_idx", "category_trails", "broadest")
         .count()
         .where(f"2 * count >= broadest.trails AND count >= {settings.min_trails}")
+        .where(f"count >= {settings.min_seed_share}d * category_trails")
+        .withColumn("seed", F.expr("row_number() OVER (PARTITION BY class_idx ORDER BY count DESC, broadest)"))
+        .selectExpr(*_GROUP, "broadest.stem", "1d AS weight")
     )
-    largest_first = [F.desc("count"), "broadest"]
-    seeds = top_per_group(independent, ["class_idx"], largest_first, settings.groups_per_category, "seed")
-    return lookup_table(seeds.selectExpr(*_GROUP, "broadest.stem", "1d AS weight"), "seeds")
 
 
 def _assign(vectors: DataFrame, centres: DataFrame) -> DataFrame:

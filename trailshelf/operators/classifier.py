@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trailshelf.concurrency import in_parallel
 from trailshelf.functions.text import TEXT_KEY, with_text_key
-from trailshelf.functions.vectors import as_shares, index_of_max, largest_share, sum_by_index
+from trailshelf.functions.vectors import as_shares, index_of_max, largest_share, sum_by_index, vector_sum
 from trailshelf.operators.features import count_features, index_features, l2_normalize, merge_equal_texts
 from trailshelf.operators.joins import lookup_table, salted_join
 from trailshelf.operators.lexicon import Lexicon
@@ -38,6 +38,9 @@ fails the job with them, while ``keep`` gives it null probabilities.
 
 _UNDERFLOW = "raise_error('Every class has probability 0 for some text; the model is unusable')"
 
+# Weights are stored and summed in blocks of this many classes, and a feature's empty blocks are left out.
+CLASSES_PER_BLOCK = 32
+
 
 class Classifier:
     """A model and a lexicon, prepared once for any number of scoring jobs.
@@ -48,11 +51,9 @@ class Classifier:
     def __init__(self, model: Model, lexicon: Lexicon):
         self.model = model
         self.lexicon = lexicon
-        weights = sum_by_index("weight", "class_idx", model.class_count).alias("weights")
-        self.feature_index, self.feature_weights = in_parallel(
-            model.spark,
-            lambda: index_features(model.vocabulary),
-            lambda: lookup_table(model.coefficients.groupBy("feature_idx").agg(weights), "weights"),
+        self._block_width = min(model.class_count, CLASSES_PER_BLOCK)
+        self._feature_index, self._weight_blocks = in_parallel(
+            model.spark, lambda: index_features(model.vocabulary), self._store_weights
         )
 
     @classmethod
@@ -72,7 +73,7 @@ class Classifier:
     @property
     def stored_tables(self) -> list[DataFrame]:
         """The scratch tables that scoring reads."""
-        return [*self.lexicon.stored_tables, self.feature_index, self.feature_weights]
+        return [*self.lexicon.stored_tables, self._feature_index.rows, self._weight_blocks]
 
     @cached_property
     def feature_names(self) -> DataFrame:
@@ -81,7 +82,7 @@ class Classifier:
 
     def term_frequencies(self, texts: DataFrame, text: str, keys: Sequence[str], keep_all: bool = False) -> DataFrame:
         """``keys, feature_idx, occurrences`` for each vocabulary feature in each text."""
-        return count_features(self.lexicon.stems(texts, text, keys), keys, self.feature_index, keep_all)
+        return count_features(self.lexicon.stems(texts, text, keys), keys, self._feature_index, keep_all)
 
     def vectorize(self, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """``keys, feature_idx, feature, occurrences, unit_value``: each text's sparse unit vector."""
@@ -89,6 +90,12 @@ class Classifier:
         named = vectors.join(self.feature_names, "feature_idx")
         return named.select(*keys, "feature_idx", "feature", "occurrences", "unit_value")
 
+    def with_weight(self, features: DataFrame) -> DataFrame:
+        """Add to rows of ``feature_idx, class_idx`` their ``weight``. Some whose weight is 0 drop out."""
+        blocks = features.withColumn("block", F.expr(f"class_idx div {self._block_width}"))
+        weighted = blocks.join(self._weight_blocks, ["feature_idx", "block"])
+        return weighted.select(*features.columns, F.expr(f"weights[class_idx % {self._block_width}] AS weight"))
+
     def score_by_key(
         self, texts: DataFrame, text: str, keys: Sequence[str], featureless: Featureless = "keep"
     ) -> DataFrame:
@@ -96,13 +103,12 @@ class Classifier:
         if featureless not in ("keep", "drop", "prior"):
             raise ValueError(f"featureless must be 'keep', 'drop' or 'prior', not {featureless!r}")
         counts = self.term_frequencies(texts, text, keys, keep_all=featureless != "drop")
-        found = "greatest(count(feature_idx), 1)" if featureless == "prior" else "count(feature_idx)"
+        found = "greatest(found, 1)" if featureless == "prior" else "found"
         if_zero = "NULL" if featureless == "keep" else _UNDERFLOW
         verdicts = {"probabilities": as_shares, "class_idx": index_of_max, "confidence": largest_share}
         return (
-            counts.join(self.feature_weights, "feature_idx", "left")
-            .groupBy(*keys)
-            .agg(F.expr(f"{found} / {self.model.feature_count}d AS density"), self._margins())
+            self._margins(counts, keys)
+            .selectExpr(*keys, f"{found} / {self.model.feature_count}d AS density", "margins")
             .withColumn("sigmoids", F.expr("transform(margins, margin -> 1 / (1 + exp(-margin)))"))
             .withColumns({name: verdict("sigmoids", if_zero) for name, verdict in verdicts.items()})
             .drop("sigmoids")
@@ -137,17 +143,38 @@ class Classifier:
 
     def score_rows(self, rows: DataFrame, text: str, featureless: Featureless = "keep") -> DataFrame:
         """Every row, repeats included, with its scores. Equal texts are scored once."""
-        return attach_scores(rows, text, self.score_totals(rows, text, featureless=featureless))
-
-    def _margins(self) -> Column:
-        length = "sqrt(sum(double(occurrences) * occurrences))"
-        margins = (
-            f"double('{category.intercept!r}') + coalesce(sum(occurrences * get(weights, {index})) / {length}, 0d)"
-            for index, category in enumerate(self.model.classes)
+        scores = self.score_totals(rows, text, featureless=featureless)
+        return salted_join(with_text_key(rows, text), scores, TEXT_KEY).drop(*TEXT_KEY)
+
+    def _store_weights(self) -> DataFrame:
+        """``feature_idx, block, weights, is_first``, the last marking one block of each feature."""
+        width = self._block_width
+        blocks = self.model.coefficients.groupBy("feature_idx", F.expr(f"class_idx div {width} AS block"))
+        blocks = blocks.agg(sum_by_index("weight", f"class_idx % {width}", width).alias("weights"))
+        is_first = "true" if width == self.model.class_count else "block = min(block) OVER (PARTITION BY feature_idx)"
+        return lookup_table(blocks.withColumn("is_first", F.expr(is_first)), "weights")
+
+    def _margins(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``keys``, the number of features ``found``, and ``margins``. The work follows the blocks with a weight."""
+        width, classes = self._block_width, self.model.classes
+        weighted = counts.join(self._weight_blocks, "feature_idx", "left")
+        once = "FILTER (WHERE is_first IS NOT FALSE)"
+        totals = (
+            F.expr(f"count(feature_idx) {once} AS found"),
+            F.expr(f"sum(double(occurrences) * occurrences) {once} AS squares"),
+            vector_sum("weights", width, weight="occurrences").alias("products"),
         )
-        return F.expr(f"array({', '.join(margins)}) AS margins")
+        intercepts = [f"double('{category.intercept!r}')" for category in classes]
+        if width == len(classes):
+            margins = (f"{bias} + coalesce(products[{idx}] / sqrt(squares), 0d)" for idx, bias in enumerate(intercepts))
+            return weighted.groupBy(*keys).agg(*totals).withColumn("margins", F.expr(f"array({', '.join(margins)})"))
 
-
-def attach_scores(rows: DataFrame, text: str, scores: DataFrame) -> DataFrame:
-    """Join scores keyed by ``TEXT_KEY`` to the rows that hold those texts; other rows drop out."""
-    return salted_join(with_text_key(rows, text), scores, TEXT_KEY).drop(*TEXT_KEY)
+        blocks = "map_from_entries(collect_list(struct(coalesce(block, -1), products))) AS blocks"
+        margin = f"bias + coalesce(try_element_at(blocks, idx div {width})[idx % {width}] / sqrt(squares), 0d)"
+        return (
+            weighted.groupBy(*keys, "block")
+            .agg(*totals)
+            .groupBy(*keys)
+            .agg(F.expr("sum(found) AS found"), F.expr("sum(squares) AS squares"), F.expr(blocks))
+            .withColumn("margins", F.expr(f"transform(array({', '.join(intercepts)}), (bias, idx) -> {margin})"))
+        )

@@ -26,8 +26,8 @@ def explain_predictions(rows: DataFrame, classifier: Classifier, count: int = 3)
     contributions = (
         l2_normalize(classifier.term_frequencies(trails, TRAIL, TEXT_KEY), TEXT_KEY)
         .join(best.hint("merge"), list(TEXT_KEY))
-        .join(classifier.feature_weights, "feature_idx")
-        .selectExpr(*TEXT_KEY, "class_idx", "feature_idx", "unit_value * weights[class_idx] AS contribution")
+        .transform(classifier.with_weight)
+        .selectExpr(*TEXT_KEY, "class_idx", "feature_idx", "unit_value * weight AS contribution")
         .where("contribution > 0")
     )
     return (

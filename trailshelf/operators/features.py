@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY, with_text_key
-from trailshelf.operators.joins import lookup_table
+from trailshelf.operators.joins import Lookup, lookup_table, measure_lookup
 from trailshelf.operators.lexicon import Lexicon
 
 # A text with more pairs than this is shared among several tasks.
@@ -55,11 +55,6 @@ def stem_bags(stems: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_stems(texts: DataFrame, text: str, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
-    """``keys, stem``, once for each stem that a text has."""
-    return stem_bags(lexicon.stems(texts, text, keys), keys).select(*keys, F.expr("explode(stems) AS stem"))
-
-
 def _pair_count(first: str, second: str) -> str:
     """SQL for how often the stems at two positions of a bag form a pair."""
     return f"if({first} = {second}, counts[{first}] * (counts[{first}] - 1) div 2, counts[{first}] * counts[{second}])"
@@ -153,7 +148,7 @@ def _spellings(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def index_features(vocabulary: DataFrame) -> DataFrame:
+def index_features(vocabulary: DataFrame) -> Lookup:
     """Turn ``feature, feature_idx`` into the lookup table ``stem, partner, feature_idx``.
 
     A single stem has a null partner. A pair is filed under whichever of its stems has fewer
@@ -176,18 +171,41 @@ def index_features(vocabulary: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(degree, stem_hash AS stem, partner)) AS rarer"))
         .select("rarer.stem", "rarer.partner", "feature_idx")
     )
-    return lookup_table(filed.sortWithinPartitions("stem"), "features")
+    return measure_lookup(filed.sortWithinPartitions("stem"), "features")
 
 
-def count_features(
-    stems: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool = False
-) -> DataFrame:
+def count_features(stems: DataFrame, keys: Sequence[str], feature_index: Lookup, keep_all: bool = False) -> DataFrame:
     """``keys, feature_idx, occurrences`` for each vocabulary feature that a text's stems spell.
 
-    Only pairs that the vocabulary knows are tried, so a long text is not quadratic work. With
-    ``keep_all`` every text also gets a row without a feature, so featureless texts survive.
+    Only pairs that the vocabulary knows are tried. With ``keep_all`` every text also gets a row
+    without a feature, so featureless texts survive.
     """
-    hashed = stems.withColumn("stem", F.expr("nvl2(stem, xxhash64(stem), NULL)"))
+    bags = stem_bags(stems.withColumn("stem", F.expr("nvl2(stem, xxhash64(stem), NULL)")), keys)
+    match = _match_in_bags if feature_index.is_small else _match_by_joins
+    matches = match(bags, keys, feature_index.hinted(), keep_all)
+    return matches.groupBy(*keys, "feature_idx").agg(F.expr("sum(times) AS occurrences"))
+
+
+def _match_by_joins(bags: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool) -> DataFrame:
+    """For an index too large to broadcast: single stems go to it, and then look up their partners.
+
+    No bag is shuffled by stem, so the shuffles grow with a text's length and not with its square.
+    """
+    # Keys can be null, and unlike single columns, structs with null fields are equal in a join.
+    entries = bags.select(F.struct(*keys).alias("owner"), F.expr("inline(arrays_zip(stems, counts)) AS (stem, count)"))
+    partners = entries.toDF("owner", "partner", "partner_count").hint("merge")
+    times = "CASE WHEN partner IS NULL THEN count WHEN partner = stem THEN count * (count - 1) div 2 END"
+    matches = (
+        entries.join(feature_index, "stem")
+        .join(partners, ["owner", "partner"], "left")
+        .selectExpr("owner.*", "feature_idx", f"coalesce({times}, count * partner_count) AS times")
+        .where("times > 0")
+    )
+    return matches.unionByName(bags.select(*keys), allowMissingColumns=True) if keep_all else matches
+
+
+def _match_in_bags(bags: DataFrame, keys: Sequence[str], feature_index: DataFrame, keep_all: bool) -> DataFrame:
+    """For a broadcast index: each stem finds its partners in the bag beside it, and nothing is shuffled."""
     probes = "concat(stems, array(NULL))" if keep_all else "stems"
     # One bit per stem rules out most absent partners without searching the bag.
     stem_bits = "aggregate(stems, 0L, (bits, stem) -> bits | shiftleft(1L, int(stem & 63))) AS stem_bits"
@@ -195,12 +213,10 @@ def count_features(
     is_present = f"partner IS NULL OR {in_bag} AND (partner != stem OR counts[stem_at] > 1)"
     times = f"if(partner IS NULL, get(counts, stem_at), {_pair_count('stem_at', 'partner_at')})"
     return (
-        stem_bags(hashed, keys)
-        .selectExpr("*", stem_bits)
+        bags.selectExpr("*", stem_bits)
         .selectExpr("*", f"posexplode_outer({probes}) AS (stem_at, stem)")
         .join(feature_index, "stem", "left" if keep_all else "inner")
         .where(f"stem IS NULL OR feature_idx IS NOT NULL AND ({is_present})")
         .selectExpr("*", "int(array_position(stems, partner)) - 1 AS partner_at")
-        .groupBy(*keys, "feature_idx")
-        .agg(F.expr(f"sum({times}) AS occurrences"))
+        .selectExpr(*keys, "feature_idx", f"{times} AS times")
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StringType, VariantType
+from pyspark.sql.types import ArrayType, AtomicType, MapType, StringType, VariantType
 
 from trailshelf.settings import BROADCAST_LIMIT, ROWS_PER_SALT, SHUFFLE_TASKS
 from trailshelf.sources.scratch import materialize_measuring
@@ -22,28 +23,35 @@ _PARTS_PER_TASK = 4
 _ROW_BYTES = 64
 
 
-def _store_and_weigh(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
-    """The rows as a stored table, and whether it is small enough to broadcast."""
+class Lookup(NamedTuple):
+    """A stored table, and whether it was measured to fit the limit for broadcasts."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def hinted(self) -> DataFrame:
+        """The table marked for a broadcast join if it is small, and for a shuffle join if not."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+
+def measure_lookup(rows: DataFrame, purpose: str) -> Lookup:
+    """Store a table that joins will probe, measuring it on the way."""
     widths = [f"coalesce(octet_length({field.name}), 0)" for field in rows.schema if field.dataType == StringType()]
     widths += [f"8L * size({field.name})" for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    widths += [f"16L * size({field.name})" for field in rows.schema if isinstance(field.dataType, MapType)]
     fixed_width = max(_ROW_BYTES, 8 * len(rows.columns))
     stored, size_bytes = materialize_measuring(rows, purpose, f"sum({' + '.join([f'{fixed_width}L', *widths])})")
-    return stored, (size_bytes or 0) <= BROADCAST_LIMIT.value(rows.sparkSession)
+    return Lookup(stored, (size_bytes or 0) <= BROADCAST_LIMIT.value(rows.sparkSession))
 
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a table that many joins will probe, measuring it on the way.
-
-    It comes back marked for a broadcast join if it fits the limit, and for a shuffle join if not.
-    In that case adaptive execution splits the partitions of very common keys.
-    """
-    stored, is_small = _store_and_weigh(rows, purpose)
-    return stored.hint("broadcast" if is_small else "merge")
+    """A ``Lookup`` ready for many joins. If it is large, adaptive execution splits the partitions of common keys."""
+    return measure_lookup(rows, purpose).hinted()
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if it measures so, and else with salts."""
-    stored, is_small = _store_and_weigh(lookup, "lookup")
+    stored, is_small = measure_lookup(lookup, "lookup")
     return facts.join(F.broadcast(stored), list(keys), how) if is_small else salted_join(facts, stored, keys, how)
 
 

@@ -11,7 +11,7 @@ from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, kept_trails, sums, usable_rows
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import materialize, release
 
 
 def propagate_to_unknown_trails(rows: DataFrame, classifier: Classifier, iterations: int = 5) -> DataFrame:
@@ -53,7 +53,8 @@ def propagate_to_unknown_trails(rows: DataFrame, classifier: Classifier, iterati
 
     trails = to_trails(known)
     for _ in range(iterations - 1):
-        trails = to_trails(to_stores(trails))
+        before, trails = trails, to_trails(to_stores(trails))
+        release(before)
 
     return (
         with_text_key(usable_rows(rows).select(TRAIL).distinct(), TRAIL)

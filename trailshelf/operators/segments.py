@@ -36,6 +36,8 @@ def segment_stores(
         if moved_share <= unsettled_share:
             break
         segment, means = nearest, next_means
+    else:
+        raise RuntimeError(f"The segments did not settle in {max_iterations} iterations")
     return stores.select("store_id", segment.alias("segment"), _distances(means).alias("distances")).selectExpr(
         "store_id", "segment", "filter(distances, mean -> mean.segment = segment)[0].distance AS squared_distance"
     )

@@ -42,14 +42,9 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return drop_empty_text(rows.where(f"{IS_COMPLETE} AND no_items > 0"))
 
 
-def with_row_count(rows: DataFrame) -> DataFrame:
-    """Give single rows the ``row_count`` that merged ones have, so that rollups take either."""
-    return rows.selectExpr("*", "1L AS row_count")
-
-
 def kept_rows(rows: DataFrame, classifier: Classifier, featureless: Featureless = "drop") -> DataFrame:
     """Every kept row with its scores and a ``row_count`` of 1. Each trail is scored once overall."""
-    return with_row_count(classifier.score_rows(usable_rows(rows), TRAIL, featureless))
+    return classifier.score_rows(usable_rows(rows), TRAIL, featureless).selectExpr("*", "1L AS row_count")
 
 
 def kept_trails(

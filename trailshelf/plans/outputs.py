@@ -52,7 +52,9 @@ def breadcrumb_predictions(spark: SparkSession, folder: str, output: str | None
 def store_probabilities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish each store's probability for every category, one column per class."""
     rows, classifier = table_and_classifier(spark, folder)
-    probabilities = stores.store_probabilities(stores.category_totals(rows, classifier), classifier.model)
+    kept = trails.weight_by_items(trails.kept_trails(rows, classifier, stores.NAMED_STORE))
+    named_totals = kept.withColumnRenamed("weighted_probabilities", "expected_items")
+    probabilities = stores.store_probabilities(named_totals, classifier.model)
     return publish(probabilities, output or scratch_folder(spark, "probabilities"))
 
 
