@@ -6,10 +6,12 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.comparing import rows_of
 from tests.examples import frame
+from trailshelf.operators import families
 from trailshelf.operators.components import connected_components
 from trailshelf.operators.families import store_families
 from trailshelf.settings import ROWS_PER_SALT
@@ -52,6 +54,27 @@ def test_families_match_a_comparison_of_all_pairs(spark, configure, salted):
     ]
 
 
+def test_candidates_among_unrelated_stores_of_one_small_pool_do_not_grow_as_their_square(spark, monkeypatch):
+    links, candidates = families._links, []
+
+    def count_and_link(meetings, *others):
+        candidates[-1] += meetings.count()
+        return links(meetings, *others)
+
+    monkeypatch.setattr(families, "_links", count_and_link)
+    for stores in (3000, 6000):
+        carries = np.random.default_rng(stores).random((stores, 120)).argsort() < 10
+        carries[:100, :90] = carries[100:200, :90]
+        rows = [(store, f"pool {trail}") for store, trail in np.argwhere(carries).tolist()]
+        candidates.append(0)
+        found = rows_of(store_families(frame(spark, rows, "store_id bigint, bread_crumbs string")), "store_id", "family_id")
+
+        sizes, common = carries.sum(axis=1), carries.astype(np.float32) @ carries.T.astype(np.float32)
+        is_linked = (3 * common >= sizes + sizes[:, None]) & (np.minimum(sizes, sizes[:, None]) >= 10)
+        assert dict(found) == smallest_connected(np.flatnonzero(sizes >= 10), np.argwhere(np.triu(is_linked, 1)))
+    assert candidates[1] < 3 * candidates[0]
+
+
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800), (800, 801)]

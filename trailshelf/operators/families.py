@@ -8,7 +8,9 @@ family is a connected component of links. The result is exact, but few pairs are
    Xiao et al., 2008), so a trail that nearly every store has introduces nobody.
 3. Where many stores still meet at a trail, each is compared with one random hub there. That unites
    a crowd of near copies with a linear number of comparisons, and is repeated while it pays.
-4. The remaining candidates are compared only if their stores are still in different families.
+4. Where unrelated stores crowd a trail, they are split by the next trail that they have in common,
+   and again for as long as that pays, so the candidates follow the rows and not their square.
+5. The remaining candidates are compared only if their stores are still in different families.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from trailshelf.operators.components import connected_components
 from trailshelf.operators.joins import salted_join
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, drop_empty_text
-from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring
+from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring, release
 
 _HIGH, _LOW = TEXT_KEY
 
@@ -33,6 +35,8 @@ _HIGH, _LOW = TEXT_KEY
 # than this share of the pairs at such trails.
 _IS_CROWDED = "pairs > 2000"
 _STALLED_SHARE = 0.9
+# Stores meet only within a band of menu sizes, so that one huge menu cannot make a split too costly.
+_SIZE_BAND = "floor(log(16, {} / 4))"
 
 
 def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -76,50 +80,110 @@ def _shared_entries(entries: DataFrame, stores: DataFrame) -> DataFrame:
 def _link_originals(shared: DataFrame, similarity: Fraction) -> DataFrame:
     """``node, parent``: every linked original with the smallest store of its family."""
     families = empty_table(shared.sparkSession, "node bigint, parent bigint")
-    members, crowded_before = _prefixes(shared, similarity), math.inf
+    entries = _with_reach(shared)
+    members, crowded_before = _prefixes(entries, similarity), math.inf
     for attempt in itertools.count():
         venues, crowded = materialize_measuring(_venues(members), "venues", f"sum(if({_IS_CROWDED}, pairs, 0))")
         if not crowded or crowded > _STALLED_SHARE * crowded_before:
             break
         links = _links(_hub_meetings(members, venues, attempt), shared, similarity)
         families, crowded_before = connected_components(families.union(links)), crowded
-        members = salted_join(members, families.toDF("family", "parent"), ["family"], "left")
-        members = materialize(members.selectExpr(*TEXT_KEY, "store", "coalesce(parent, family) AS family"), "members")
-    return connected_components(families.union(_links(_meetings_across(members, venues), shared, similarity)))
+        united = salted_join(members, families.toDF("family", "parent"), ["family"], "left")
+        united = materialize(united.withColumn("family", F.coalesce("parent", "family")).drop("parent"), "members")
+        release(members, venues)
+        members = united
+    meetings = _remaining_meetings(members, venues, entries, similarity)
+    return connected_components(families.union(_links(meetings, shared, similarity)))
+
+
+def _with_reach(shared: DataFrame) -> DataFrame:
+    """Each entry's ``place`` in one order of all trails, and its ``reach``: the store's trails from that level up."""
+    reach = shared.groupBy("store_id", "level").count().selectExpr(
+        "store_id", "level", "sum(count) OVER (PARTITION BY store_id ORDER BY level DESC) AS reach"
+    )
+    entries = shared.join(reach, ["store_id", "level"])
+    return materialize(entries.withColumn("place", F.struct("level", *TEXT_KEY)).drop("level", *TEXT_KEY), "entries")
+
 
+def _can_link(most_shared: str, trails: str, similarity: Fraction) -> str:
+    return f"({most_shared}) * {similarity.denominator} >= {trails} * {similarity.numerator}"
 
-def _prefixes(shared: DataFrame, similarity: Fraction) -> DataFrame:
+
+def _prefixes(entries: DataFrame, similarity: Fraction) -> DataFrame:
     """Each ``store``, as its own ``family``, at the trails that could be its rarest in common with a relative.
 
-    ``store.reach`` counts its trails from that level up, which is the most it can then share.
+    ``TEXT_KEY`` names the *venue*: the trail within a band of sizes. ``store.reach`` is the most that
+    the store can share with one that it first meets there.
     """
-    reach = (
-        shared.groupBy("store_id", "trails", "level")
-        .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY store_id ORDER BY level DESC) AS reach")
-        .where(f"reach * {similarity.denominator} >= trails * {similarity.numerator}")
-        .select("store_id", "level", "reach")
-    )
-    prefixes = shared.join(reach, ["store_id", "level"]).selectExpr(
-        *TEXT_KEY, "struct(store_id, trails, reach, parity) AS store", "store_id AS family"
+    largest_relative = f"trails * {similarity.denominator} div {similarity.numerator}"
+    bands = f"sequence({_SIZE_BAND.format('trails')}, {_SIZE_BAND.format(largest_relative)})"
+    prefixes = (
+        entries.where(_can_link("reach", "trails", similarity))
+        .withColumn("band", F.expr(f"explode({bands})"))
+        .selectExpr(
+            *(f"xxhash64(place.{key}, band) AS {key}" for key in TEXT_KEY),
+            "place",
+            "struct(store_id, trails, reach, parity) AS store",
+            "store_id AS family",
+        )
     )
     return materialize(prefixes, "prefixes")
 
 
-def _venues(members: DataFrame) -> DataFrame:
-    """The trails where families meet, with the ``largest`` one and the ``pairs`` across families."""
+def _venues(members: DataFrame, *carried: str) -> DataFrame:
+    """Where families meet: the ``largest`` one, the ``pairs`` across families, and the sizes of the menus."""
     return (
-        members.groupBy(*TEXT_KEY, "family")
-        .agg(F.expr("count(*) AS stores"))
-        .groupBy(*TEXT_KEY)
+        members.groupBy(*TEXT_KEY, *carried, "family")
+        .agg(F.expr("count(*) AS stores"), F.expr("sum(store.trails) AS trails"), F.expr("min(store.trails) AS fewest"))
+        .groupBy(*TEXT_KEY, *carried)
         .agg(
             F.expr("max(struct(stores, family)).family AS largest"),
             F.expr("(pow(sum(stores), 2) - sum(pow(stores, 2))) / 2 AS pairs"),
+            F.expr("sum(trails) AS all_trails"),
+            F.expr("min(fewest) AS fewest_trails"),
         )
         .where("pairs > 0")
     )
 
 
+def _remaining_meetings(
+    members: DataFrame, venues: DataFrame, entries: DataFrame, similarity: Fraction, depth: int = 1
+) -> DataFrame:
+    """``store, other`` for all stores of different families that meet at venues of ``depth`` common trails.
+
+    A venue is tried for a split if its pairs outnumber the rows that this reads, and if ``depth``
+    trails alone link none of its stores. The split stands if it halves the pairs.
+    """
+    needs_more = f"NOT {_can_link(str(depth), 'fewest_trails', similarity)}"
+    crowded = venues.where(f"{_IS_CROWDED} AND pairs > all_trails AND {needs_more}")
+    if crowded.isEmpty():
+        return _meetings_across(members, venues)
+    finer = _split(salted_join(members, crowded, TEXT_KEY, "left_semi"), entries, similarity, depth)
+    finer_venues = materialize(_venues(finer, "origin"), "venues")
+    left_over = finer_venues.groupBy("origin").agg(F.expr("sum(pairs) AS pairs_left"))
+    split = crowded.withColumn("origin", F.struct(*TEXT_KEY)).join(left_over, "origin", "left")
+    split = materialize(split.where("2 * coalesce(pairs_left, 0) < pairs"), "split-venues")
+    deeper = _remaining_meetings(finer, finer_venues.join(split, "origin", "left_semi"), entries, similarity, depth + 1)
+    return _meetings_across(members, venues.join(split, list(TEXT_KEY), "left_anti")).union(deeper)
+
+
+def _split(members: DataFrame, entries: DataFrame, similarity: Fraction, depth: int) -> DataFrame:
+    """The members at a venue for each later trail that could be the next they share with a relative."""
+    onward = entries.selectExpr("store_id", "place AS next_place", f"{depth} + reach AS reach")
+    finer = (
+        salted_join(onward, members.withColumn("store_id", F.col("store.store_id")), STORE)
+        .where(f"next_place > place AND {_can_link('reach', 'store.trails', similarity)}")
+        .select(
+            *(F.expr(f"xxhash64({key}, next_place.{key}) AS {key}") for key in TEXT_KEY),
+            F.struct(*TEXT_KEY).alias("origin"),
+            F.expr("next_place AS place"),
+            F.col("store").withField("reach", F.col("reach")).alias("store"),
+            "family",
+        )
+    )
+    return materialize(finer, "members")
+
+
 def _hub_meetings(members: DataFrame, venues: DataFrame, seed: int) -> DataFrame:
     """Every store at a crowded trail with one ``other`` store there, the same for all."""
     crowds = salted_join(members, venues.where(_IS_CROWDED), TEXT_KEY, "left_semi")
@@ -129,13 +193,14 @@ def _hub_meetings(members: DataFrame, venues: DataFrame, seed: int) -> DataFrame
 
 
 def _meetings_across(members: DataFrame, venues: DataFrame) -> DataFrame:
-    """Stores of different families that have a prefix trail in common.
+    """Stores of different families that have a venue in common.
 
-    One of any two is outside the trail's largest family, so pairs within that one never arise.
+    One of any two is outside the venue's largest family, so pairs within that one never arise.
     """
     outsiders = salted_join(members, venues, TEXT_KEY).where("family != largest")
     outsiders = outsiders.selectExpr(*TEXT_KEY, "largest", "store AS other", "family AS other_family")
-    return salted_join(members, outsiders, TEXT_KEY).where("family = largest OR family < other_family")
+    meetings = salted_join(members, outsiders, TEXT_KEY).where("family = largest OR family < other_family")
+    return meetings.select("store", "other")
 
 
 def _links(meetings: DataFrame, shared: DataFrame, similarity: Fraction) -> DataFrame:
