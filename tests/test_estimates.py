@@ -13,8 +13,9 @@ from tests import brute_force
 from tests.awkward import trail_rows
 from tests.comparing import close_to, rows_of
 from tests.examples import BOOKS, DICTIONARY, KITCHEN, MODEL, TOOLS, dictionary_rows, frame, moment, write_warehouse
-from trailshelf.learning.subcategories import DiscoverySettings, discover_subcategories
+from trailshelf.learning.subcategories import REMAINDER_NAME, discover_subcategories
 from trailshelf.operators import neighbours
+from trailshelf.operators.alignment import align_menus
 from trailshelf.operators.market import category_reach, confidence_quantiles
 from trailshelf.operators.reestimation import reestimate_mixes
 from trailshelf.operators.sampling import sampled_distribution
@@ -22,7 +23,6 @@ from trailshelf.operators.segments import segment_stores
 from trailshelf.operators.trails import kept_rows
 from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.warehouse import table_and_classifier
-from trailshelf.settings import ROWS_PER_SALT
 
 CATEGORY_IDS = (KITCHEN, BOOKS, TOOLS)
 
@@ -88,12 +88,8 @@ def test_sampling_is_exact_for_small_stores_and_close_for_uneven_large_ones(spar
     assert rows_of(again) == close_to(sorted(map(tuple, found.values())))
 
 
-@pytest.mark.parametrize(
-    ("stores", "tolerance", "max_boxes"), [(1, 0.01, 100), (4, 0.01, 100), (603, 0.01, 100), (603, 0.0, 4)]
-)
-def test_neighbours_are_within_the_tolerance_at_every_rank(spark, configure, monkeypatch, stores, tolerance, max_boxes):
-    configure(ROWS_PER_SALT.key, 100)
-    monkeypatch.setattr(neighbours, "MAX_BOXES", max_boxes)
+@pytest.mark.parametrize(("stores", "tolerance"), [(1, 0.01), (4, 0.01), (603, 0.01), (603, 0.0)])
+def test_neighbours_are_within_the_tolerance_at_every_rank(spark, stores, tolerance):
     mixes = np.random.default_rng(1).dirichlet([0.3] * 8, stores)
     mixes[: stores // 3] = mixes[0]
     directions = mixes / np.linalg.norm(mixes, axis=1, keepdims=True)
@@ -101,7 +97,7 @@ def test_neighbours_are_within_the_tolerance_at_every_rank(spark, configure, mon
     np.fill_diagonal(cosines, -np.inf)
     best = -np.sort(-cosines)
 
-    found = rows_of(neighbours.similar_stores(mixes_table(spark, mixes), tolerance=tolerance, tile_size=40))
+    found = rows_of(neighbours.similar_stores(mixes_table(spark, mixes), tolerance=tolerance, recall=1, tile_size=40))
     ranks = range(1, min(5, stores - 1) + 1)
     assert [row[:2] for row in found] == list(itertools.product(range(stores), ranks))
     assert len({(store, neighbour) for store, _, neighbour, _ in found}) == len(found)
@@ -110,6 +106,57 @@ def test_neighbours_are_within_the_tolerance_at_every_rank(spark, configure, mon
         assert similarity >= best[store, rank - 1] - tolerance - 1e-9
 
 
+def test_comparisons_per_store_stay_level_as_the_stores_multiply(spark, monkeypatch):
+    tile_stores, passes = neighbours.tile_stores, defaultdict(int)
+
+    def count_and_tile(stores, store_count, *others):
+        passes[store_count] += 1
+        return tile_stores(stores, store_count, *others)
+
+    monkeypatch.setattr(neighbours, "tile_stores", count_and_tile)
+    for stores in (10_000, 160_000):
+        mixes = np.random.default_rng(3).dirichlet([0.3] * 20, stores)
+        found = rows_of(neighbours.similar_stores(mixes_table(spark, mixes)).where("store_id < 200"))
+        directions = mixes / np.linalg.norm(mixes, axis=1, keepdims=True)
+        best = np.sort(np.partition(directions[:200] @ directions.T, -6)[:, -6:])[:, -2::-1]
+        assert np.mean([row[-1] for row in found] >= best.ravel() - 0.01) >= 0.95
+    assert passes == {10_000: 1, 160_000: 1}
+
+
+def test_menus_are_aligned_within_the_tolerance_of_the_best_shelf(spark, classifier):
+    chance, words = random.Random(8), "home kitchen knives books arts art tools acme".split()
+    texts = [" > ".join(chance.choices(words, k=chance.randint(1, 7))) for _ in range(900)]
+    rows = [(7, "largest", text, 1) for text in texts[:500] if "tools" not in text]
+    rows += [(store, "shop", text, 2) for store in (1, 1, 2) for text in chance.sample(texts, 120)] + trail_rows()[:500]
+    vectors = {row[2]: brute_force.unit_vector(row[2], DICTIONARY, MODEL["vocabulary"]) for row in rows}
+    classes = {text: probabilities(text).argmax() for text in vectors}
+    items = defaultdict(int)
+    for store, name, text, count, *_ in rows:
+        if None not in (store, name, count) and count > 0 and vectors[text]:
+            items[store, text] += count
+    shelves = [text for store, text in items if store == 7]
+
+    found = align_menus(frame(spark, rows, "breadcrumbs"), classifier).collect()
+    assert sorted(row[:3] for row in found) == sorted((*key, count) for key, count in items.items() if key[0] != 7)
+    assert len({(row.bread_crumbs, row.matched_trail) for row in found}) == len({row.bread_crumbs for row in found})
+    assert any(row.matched_trail is None for row in found)
+    for _, text, _, category_id, matched, similarity in found:
+        rivals = (shelf for shelf in shelves if classes[shelf] == classes[text])
+        cosines = {shelf: sum(x * vectors[shelf].get(idx, 0) for idx, x in vectors[text].items()) for shelf in rivals}
+        best = max(cosines.values(), default=0)
+        assert category_id == CATEGORY_IDS[classes[text]]
+        if best > 0.5 + 1e-9:
+            assert similarity == pytest.approx(cosines[matched]) and similarity > max(0.5, best - 0.02 - 1e-9)
+        else:
+            assert (matched, similarity) == (None, None)
+
+
+def test_segments_that_do_not_settle_are_refused(spark):
+    mixes = mixes_table(spark, np.random.default_rng(2).dirichlet([0.2] * 12, 400))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_stores(mixes, 12, unsettled_share=0, max_iterations=1)
+
+
 @pytest.mark.parametrize("stores", [3, 400])
 def test_segments_settle_and_beat_grouping_by_main_category(spark, stores):
     mixes = np.random.default_rng(2).dirichlet([0.2] * 12, stores)
@@ -181,10 +228,32 @@ def test_planted_subcategories_are_found_and_named(spark, tmp_path):
     lemmas = {"index.adj": ["sale", "housebrand", *words]}
     folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
 
-    settings = DiscoverySettings(max_category_share=0.5)
-    found = discover_subcategories(*table_and_classifier(spark, folder), settings).collect()
+    *found, remainder = discover_subcategories(*table_and_classifier(spark, folder)).sort("name", ascending=False).collect()
+    assert (remainder.category, remainder.name, remainder.trails, remainder.no_items) == ("Books", REMAINDER_NAME, 5, 10)
     assert sorted((row.category.split()[-1], row.name.split(", ")[0]) for row in found) == sorted(planted)
     for row in found:
         assert (row.trails, row.stores, row.no_items) == (6, 2, 36)
         assert row.name.split(", ")[0] in row.example_trail
         assert 0.5 < row.cohesion <= 1
+
+
+def test_many_noisy_overlapping_subcategories_are_found_with_the_defaults(spark, tmp_path):
+    chance, kinds, rows = random.Random(9), [f"kind{number}" for number in range(15)], []
+    goods = [f"item{number}" for number in range(4 * len(kinds) + 2)]
+    for _ in range(3000):
+        (number,) = chance.choices(range(len(kinds)), weights=range(10, 25))
+        # Neighbouring kinds share two of their six goods, and a fifth of the goods are misfiled.
+        own = goods[4 * number : 4 * number + 6]
+        leaves = [chance.choice(own if chance.random() < 0.8 else goods) for _ in range(2)]
+        shelf = chance.choices([kinds[number], f"{kinds[number]}s", "sale"], [5, 3, 2])[0]
+        rows.append((chance.randrange(9), "shop", f"Kitchen | {shelf} | {' & '.join(leaves)}", 1, None, moment()))
+    rows.append((1, "shop", "Kitchen", 5, None, moment()))
+    lemmas = {"index.verb": [*kinds, *(f"{kind}s" for kind in kinds), *goods]}
+    folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
+
+    *groups, remainder = sorted(JOBS["discover_subcategories"](spark, folder).collect())
+    assert sorted(group.name.split(", ")[0] for group in groups) == sorted(kinds)
+    for kind, *leaves in (group.name.split(", ") for group in groups):
+        assert set(leaves) <= set(goods[4 * kinds.index(kind) :][:6])
+    assert (remainder.name, remainder.no_items, remainder.cohesion) == (REMAINDER_NAME, 5, None)
+    assert sum(row.item_share for row in [*groups, remainder]) == pytest.approx(1)

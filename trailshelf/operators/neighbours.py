@@ -1,119 +1,124 @@
-"""Each store's nearest neighbours by the cosine of their category mixes, within a proven tolerance.
+"""Each store's nearest neighbours by the cosine of their category mixes, with a measured error.
 
-Stores are sorted so that similar mixes lie close together, and cut into tiles of bounded size. A
-store first searches its own tile. It then visits only the tiles whose bounding box could hold a
-store that beats its last neighbour by more than the tolerance. Stores in a crowd, exact copies
-included, visit none, so the crowd costs no more than its size.
+Stores are put in several random orders in which similar mixes tend to lie close together. Each
+order is cut into tiles of a fixed size, and stores are compared only within their tiles. So a
+store costs the same however many others there are, even in a crowd of exact copies.
+
+A sample of stores is also searched exhaustively. Orders are added until enough of that sample's
+neighbours are right, which takes about eight for ten thousand stores and for ten times as many.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailshelf.functions.vectors import leading_indices
-from trailshelf.operators.joins import Salting
 from trailshelf.operators.ranking import top_per_group, with_position
 from trailshelf.operators.stores import STORE
-from trailshelf.sources.scratch import materialize
+from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring, release
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Beyond this many tiles, consecutive ones share a bounding box. This bounds what is broadcast.
-MAX_BOXES = 8_192
+PROBE_STORES = 1_000
+ORDERS_PER_PASS = 8
+MAX_PASSES = 50
 
+# An order sorts by the nearest of so many random stores, then by the nearest of as many others, and so on.
+_ANCHORS, _LEVELS = 8, 16
 _MATCH_SCHEMA = "store_id bigint, neighbour_id bigint, similarity double"
-_SEEKERS_AT_ONCE = 1_024
 
 
-def similar_stores(mixes: DataFrame, count: int = 5, tolerance: float = 0.01, tile_size: int = 1_024) -> DataFrame:
+def similar_stores(
+    mixes: DataFrame, count: int = 5, tolerance: float = 0.01, recall: float = 0.98, tile_size: int = 1_024
+) -> DataFrame:
     """``store_id, neighbour_rank, neighbour_id, similarity`` for ``count`` neighbours of each store.
 
-    Every similarity is the pair's true cosine, and at most ``tolerance`` below that of the store's
-    true neighbour of the same rank. A tolerance of 0 gives the exact neighbours.
+    Every similarity is the pair's true cosine. In at least the share ``recall`` of the rows, as
+    measured on ``PROBE_STORES`` stores, it is at most ``tolerance`` below that of the store's true
+    neighbour of the same rank.
     """
-    stores, tile_count = _tile(mixes, tile_size)
-    matches = stores.groupBy("tile").applyInPandas(lambda tile: _best_matches(tile, tile, count), _MATCH_SCHEMA)
-    if tile_count > 1:
-        matches = materialize(matches, "near-matches")
-        bars = matches.groupBy("store_id").agg(
-            F.expr(f"if(count(*) = {count}, min(similarity) + {tolerance}d, NULL) AS bar")
-        )
-        seekers = stores.join(bars, "store_id", "left").fillna(-1.0, "bar").where("bar < 1")
-        visits = seekers.select("store_id", "direction", _promising_tiles(stores, tile_count).alias("tile"))
-        visits = materialize(visits, "visits")
-        salting = Salting(visits, ["tile"])
-        hosts = salting.replicate(stores).groupBy(*salting.join_keys)
-        meetings = salting.spread(visits).groupBy(*salting.join_keys).cogroup(hosts)
-        matches = matches.union(
-            meetings.applyInPandas(lambda visitors, tile: _best_matches(visitors, tile, count), _MATCH_SCHEMA)
-        )
-    best = top_per_group(matches, STORE, [F.desc("similarity"), "neighbour_id"], count, "neighbour_rank")
-    return best.select("store_id", "neighbour_rank", "neighbour_id", "similarity")
-
-
-def _tile(mixes: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
-    """``store_id, direction, tile`` and the number of tiles; ``direction`` is the mix at length 1."""
+    if tile_size <= 2 * count:
+        raise ValueError(f"Tiles of {tile_size} stores are too small for {count} neighbours")
     direction = """aggregate(mix, 0d, (total, share) -> total + share * share,
                              total -> transform(mix, share -> share / sqrt(total)))"""
-    outline = "flatten(transform(leaders, idx -> array(idx, int(direction[idx] * 5))))"
-    stores = (
-        mixes.select("store_id", F.expr(f"{direction} AS direction"), leading_indices("mix", 4).alias("leaders"))
-        .selectExpr("store_id", "direction", f"{outline} AS outline", "array_max(direction) AS peak")
-        .transform(with_position, ["outline", "peak", "store_id"], "position")
-    )
-    tile_count = math.ceil(stores.count() / tile_size)
-    return stores.selectExpr("store_id", "direction", f"position div {tile_size} AS tile"), tile_count
-
-
-def _promising_tiles(stores: DataFrame, tile_count: int) -> Column:
-    """A generator of the other tiles in which a ``direction`` could find a similarity above its ``bar``."""
-    tiles_per_box = math.ceil(tile_count / MAX_BOXES)
-    sides = (
-        stores.selectExpr(f"tile div {tiles_per_box} AS box", "posexplode(direction) AS (axis, coordinate)")
-        .groupBy("box", "axis")
-        .agg(F.expr("min(coordinate) AS low"), F.expr("max(coordinate) AS high"))
-        .toPandas()
-        .pivot(index="box", columns="axis")
+    stores, store_count = materialize_measuring(mixes.selectExpr("store_id", f"{direction} AS direction"), "directions")
+    found = _ranked(empty_table(mixes.sparkSession, _MATCH_SCHEMA), count)
+    if store_count < 2:
+        return found
+
+    probes = stores.orderBy(F.xxhash64("store_id")).limit(PROBE_STORES).toArrow()
+    truth = materialize(_search_exhaustively(probes, stores, count), "true-neighbours")
+    random = np.random.default_rng(0)
+    for _ in range(MAX_PASSES):
+        anchors = random.choice(_directions(probes), (ORDERS_PER_PASS, _LEVELS, _ANCHORS))
+        tiles = tile_stores(stores, store_count, anchors, tile_size).groupBy("order", "tile")
+        matches = tiles.applyInArrow(lambda tile: _best_matches(tile, tile, count), _MATCH_SCHEMA)
+        earlier, found = found, materialize(_ranked(matches.union(found.drop("neighbour_rank")), count), "neighbours")
+        release(earlier)
+        if _recall(found, truth, tolerance) >= recall:
+            return found
+    raise RuntimeError(f"A recall of {recall} was not reached in {MAX_PASSES} passes; use larger tiles")
+
+
+def tile_stores(stores: DataFrame, store_count: int, anchors: np.ndarray, tile_size: int) -> DataFrame:
+    """Every store with its ``tile`` in each ``order``. Tiles are equally large, and no larger than ``tile_size``."""
+
+    def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions = _directions(batch)
+            for order, levels in enumerate(anchors):
+                keys = np.full(len(batch), order)
+                for level in levels:
+                    keys = keys * _ANCHORS + (directions @ level.T).round(12).argmax(axis=1)
+                yield batch.append_column("key", pa.array(keys))
+
+    keyed = stores.mapInArrow(sort_keys, "store_id bigint, direction array<double>, key bigint")
+    tile = f"cast(position % {store_count} AS decimal(20)) * {math.ceil(store_count / tile_size)} div {store_count}"
+    return with_position(keyed, ["key", F.xxhash64("key", "store_id")], "position").selectExpr(
+        "store_id", "direction", f"position div {store_count} AS order", f"{tile} AS tile"
     )
-    boxes = stores.sparkSession.sparkContext.broadcast((sides["low"].to_numpy(), sides["high"].to_numpy()))
-
-    def within_reach(direction: np.ndarray, bar: float, own_tile: int) -> np.ndarray:
-        gap = direction - np.clip(direction, *boxes.value)
-        # Between unit vectors, the cosine is 1 minus half the squared distance.
-        near = np.flatnonzero(1 - np.einsum("ij,ij->i", gap, gap) / 2 > bar)
-        tiles = (near[:, None] * tiles_per_box + np.arange(tiles_per_box)).ravel()
-        return tiles[(tiles != own_tile) & (tiles < tile_count)]
-
-    @F.pandas_udf("array<bigint>")
-    def tiles_within_reach(directions: pd.Series, bars: pd.Series, own_tiles: pd.Series) -> pd.Series:
-        return pd.Series(list(map(within_reach, directions, bars, own_tiles)), dtype=object)
-
-    return F.explode(tiles_within_reach("direction", "bar", "tile"))
-
-
-def _best_matches(seekers: pd.DataFrame, tile: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` stores of a tile that are most similar to each seeker, other than itself."""
-    tile_ids, directions = tile["store_id"].to_numpy(), np.stack(tile["direction"])
-    taken = min(count, len(tile))
-    matches = []
-    for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-        block = seekers.iloc[start : start + _SEEKERS_AT_ONCE]
-        seeker_ids = block["store_id"].to_numpy()
-        cosines = np.minimum(np.stack(block["direction"]) @ directions.T, 1.0)
-        cosines[seeker_ids[:, None] == tile_ids] = -np.inf
-        best = np.argpartition(cosines, -taken, axis=1)[:, -taken:]
-        found = {
-            "store_id": np.repeat(seeker_ids, taken),
-            "neighbour_id": tile_ids[best].ravel(),
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-        }
-        matches.append(pd.DataFrame(found)[found["store_id"] != found["neighbour_id"]])
-    return pd.concat(matches) if matches else pd.DataFrame()
+
+
+def _search_exhaustively(probes: pa.Table, stores: DataFrame, count: int) -> DataFrame:
+    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PROBE_STORES):
+                yield from _best_matches(probes, batch.slice(start, PROBE_STORES), count).to_batches()
+
+    matches = stores.mapInArrow(best_of_each, _MATCH_SCHEMA)
+    return top_per_group(matches, STORE, [F.desc("similarity")], count, "neighbour_rank")
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    distinct = matches.repartition("store_id").dropDuplicates(["store_id", "neighbour_id"])
+    best = top_per_group(distinct, STORE, [F.desc("similarity"), "neighbour_id"], count, "neighbour_rank")
+    return best.select("store_id", "neighbour_rank", "neighbour_id", "similarity")
+
+
+def _recall(found: DataFrame, truth: DataFrame, tolerance: float) -> float:
+    targets = F.broadcast(truth.selectExpr("store_id", "neighbour_rank", f"similarity - {tolerance}d - 1e-12 AS bar"))
+    return found.join(targets, ["store_id", "neighbour_rank"]).selectExpr("avg(int(similarity >= bar))").first()[0]
+
+
+def _directions(stores: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pa.table(stores)["direction"].combine_chunks().flatten().to_numpy().reshape(len(stores), -1)
+
+
+def _best_matches(seekers: pa.Table, others: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
+    """The ``count`` others that are most similar to each seeker, apart from itself."""
+    seeker_ids, other_ids = seekers["store_id"].to_numpy(), others["store_id"].to_numpy()
+    cosines = np.minimum(_directions(seekers) @ _directions(others).T, 1.0)
+    cosines[seeker_ids[:, None] == other_ids] = -np.inf
+    taken = min(count, len(others))
+    best = np.argpartition(cosines, -taken, axis=1)[:, -taken:]
+    similarities = np.take_along_axis(cosines, best, axis=1).ravel()
+    pairs = {"store_id": np.repeat(seeker_ids, taken), "neighbour_id": other_ids[best].ravel()}
+    return pa.table({**pairs, "similarity": similarities}).filter(np.isfinite(similarities))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailshelf.operators import families, menus, neighbours, reestimation, sampling, segments, stores
+from trailshelf.operators import alignment, families, menus, neighbours, reestimation, sampling, segments, stores
 from trailshelf.plans.warehouse import Warehouse, table_and_classifier
 
 
@@ -68,6 +68,11 @@ def store_menu_tree(spark: SparkSession, folder: str) -> DataFrame:
     return menus.menu_tree(*table_and_classifier(spark, folder))
 
 
+def align_store_menus(spark: SparkSession, folder: str) -> DataFrame:
+    """Map every store's trails onto the largest menu, so that assortments compare shelf by shelf."""
+    return alignment.align_menus(*table_and_classifier(spark, folder))
+
+
 def store_families(spark: SparkSession, folder: str) -> DataFrame:
     """Group stores that run largely the same menu, such as mirrors and rebranded shops."""
     return families.store_families(Warehouse(spark, folder).table("breadcrumbs"))
