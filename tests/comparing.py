@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,14 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from trailshelf.plans.warehouse import TABLE_SCHEMAS
-
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a warehouse's tables."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
