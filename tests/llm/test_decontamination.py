@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import defaultdict
@@ -31,7 +32,8 @@ def by_brute_force(texts: list, items: list) -> list[tuple]:
             owners[tuple(words[start : start + 13])].add(item_id)
     results = []
     for words in map(words_of, texts):
-        windows = [(start, tuple(words[start : start + width])) for start in range(len(words)) for width in range(1, 14)]
+        places = itertools.product(range(len(words)), range(1, 14))
+        windows = [(start, tuple(words[start : start + width])) for start, width in places]
         hits = [(start, window) for start, window in windows if window in owners]
         hit = sorted({start + step for start, window in hits for step in range(len(window))})
         item_ids = sorted({str(item_id) for _, window in hits for item_id in owners[window] if item_id is not None})
@@ -58,10 +60,12 @@ def test_results_match_brute_force(spark, configure, monkeypatch, as_if_huge):
         monkeypatch.setattr(decontamination, "BITMAP_BITS", 64)
     chance = random.Random(7)
     items = [(n, prose(n, chance.choice([2, 5, 12, 13, 14, 40]), "bb")) for n in range(30)]
-    items += [(30, items[0][1]), (30, "Ünique"), (31, "again " * 15), (None, prose(40, 20, "bb")), (32, None), (33, "?!")]
+    items += [(30, items[0][1]), (30, "Ünique"), (31, "again " * 15)]
+    items += [(None, prose(40, 20, "bb")), (32, None), (33, "?!")]
     texts = ["again " * 12, "Again, " * 40, "ünique", "ÜNIQUE_" + "x " * 19, "Ünique " + "x " * 20]
     for seed in range(150):
-        quoted = [(text or "").split()[chance.randrange(3) :][: chance.randint(10, 50)] for _, text in chance.sample(items, 2)]
+        sources = [(text or "").split() for _, text in chance.sample(items, 2)]
+        quoted = [words[chance.randrange(3) :][: chance.randint(10, 50)] for words in sources]
         texts.append(f"{prose(seed, seed % 7)} {'--'.join(quoted[0])} {prose(seed, 3 * seed)}\n{' '.join(quoted[1])}")
 
     found = sorted(find_contamination(documents(spark, texts), frame(spark, items, BENCHMARK)).collect())

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 import zlib
 
-import duckdb
-import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, run_sql
 from trailshelf.llm import corpus, jobs
+from trailshelf.llm.__main__ import main
 from trailshelf.llm.statements import sql_statement
 
 
 @pytest.mark.parametrize("job", [jobs.quality_rules, jobs.benchmark_overlap])
 def test_job_matches_its_sql(spark, larger_warehouse, job):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{larger_warehouse}/{name}.parquet'")
-        expected = pa.table(connection.sql(sql_statement(job.__name__)))
+    expected = run_sql(sql_statement(job.__name__), larger_warehouse)
     assert_same_table(job(spark, larger_warehouse).toArrow(), expected)
 
 
@@ -26,3 +22,9 @@ def test_training_labels_are_exactly_those_outside_the_fold(spark, sample_wareho
     labels = spark.read.parquet(f"{sample_warehouse}/labels.parquet").collect()
     training = corpus.training_labels(spark, sample_warehouse, "toxic", corpus.TOXICITY_HOLDOUT).collect()
     assert sorted(training) == sorted((row.doc_id, row.toxic) for row in labels if zlib.crc32(b"%d" % row.doc_id) % 5)
+
+
+def test_the_command_line_writes_a_jobs_result(spark, sample_warehouse, tmp_path):
+    main(["license_notices", sample_warehouse, str(tmp_path / "result")])
+    found = spark.read.parquet(str(tmp_path / "result")).join(corpus.documents(spark, sample_warehouse), "doc_id")
+    assert found.where("contains(text, 'under the MIT License') = contains(licenses, 'MIT')").count() == 200

@@ -62,7 +62,8 @@ def test_quotations_have_the_fewest_edits(template, text, max_edits):
     def edits(one, other):
         if not one or not other:
             return len(one + other)
-        return min(edits(one[1:], other) + 1, edits(one, other[1:]) + 1, edits(one[1:], other[1:]) + (one[0] != other[0]))
+        replaced = edits(one[1:], other[1:]) + (one[0] != other[0])
+        return min(edits(one[1:], other) + 1, edits(one, other[1:]) + 1, replaced)
 
     fewest = min(edits(template, text[start:end]) for end in range(len(text) + 1) for start in range(end + 1))
     found = [edits(template, text[start:end]) for start, end, _ in quotations(template, text, max_edits)]

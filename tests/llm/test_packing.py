@@ -17,6 +17,7 @@ from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
 from trailshelf.llm.bin_evolution import Island
 from trailshelf.llm.packing import Search, assemble_sequences, cut_pieces, pack_pieces, packing_plan
 from trailshelf.llm.tokenizing import Encoder, vocabulary_path
+from trailshelf.settings import ROWS_PER_SALT
 
 
 def sequence_count(pieces: list, capacity: int) -> int:
@@ -63,9 +64,9 @@ def test_islands_beat_best_fit_decreasing_however_the_rows_are_partitioned(spark
 def test_documents_come_back_whole_from_the_sequences_of_several_shards(spark):
     texts = [prose(seed, seed % 50) for seed in range(150)] + ["a " * 31, "a " * 32, "a " * 63]
     pieces = cut_pieces(documents(spark, texts), Encoder(vocabulary_path(WORDS)), capacity=32)
-    packed = pack_pieces(pieces, 32, Search(shard_pieces=100)).cache()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    restored, placed = defaultdict(list), sorted(packed.unpersist().collect())
+    packed = pack_pieces(pieces, 32, Search(shard_pieces=100))
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
+    restored, placed = defaultdict(list), sorted(packed.collect())
     for piece in placed:
         assert piece.start == len(restored[piece.doc_id]) == 32 * piece.piece
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
@@ -73,6 +74,13 @@ def test_documents_come_back_whole_from_the_sequences_of_several_shards(spark):
     assert sequence_count(placed, 32) <= 1.03 * sum(piece.length for piece in placed) / 32
 
 
+def test_a_crowd_of_identical_pieces_is_shared_among_the_shards(spark, configure):
+    configure(ROWS_PER_SALT.key, 100)
+    packed = pack_pieces(spark.range(8000).selectExpr("5 AS length"), 10, Search(shard_pieces=1000, epochs=1)).collect()
+    assert len(packed) == 8000 and sequence_count(packed, 10) <= 4000 + 8 / 2
+    assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 8000 / 3
+
+
 def test_odd_rows_and_no_rows(spark):
     encoder = Encoder(vocabulary_path(WORDS))
     plan = packing_plan(odd_documents(spark), encoder).collect()

@@ -74,5 +74,6 @@ def test_odd_rows_and_no_rows(spark):
 
 
 def test_measuring_stays_in_the_jvm_without_a_shuffle(spark, capsys):
-    measure_texts(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text", "'' AS lang", "'' AS source")).explain()
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text", "'' AS lang", "'' AS source")
+    measure_texts(docs).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

@@ -51,8 +51,9 @@ def test_a_vocabulary_whose_tokens_can_span_words_is_given_whole_texts(tmp_path)
 
 def test_only_distinct_misses_are_encoded_and_each_vocabulary_has_its_own_entries(spark, tmp_path):
     def count(name, texts):
-        counted = count_tokens(documents(spark, texts), Encoder(vocabulary_path(name)), str(tmp_path))
-        expected = [(len(text.encode()), len(ids)) for text, ids in zip(texts, library_ids(vocabulary_path(name), texts))]
+        path = vocabulary_path(name)
+        counted = count_tokens(documents(spark, texts), Encoder(path), str(tmp_path))
+        expected = [(len(text.encode()), len(ids)) for text, ids in zip(texts, library_ids(path, texts))]
         assert [row[1:] for row in rows_of(counted.counts)] == expected
         return counted.encoded_texts
 

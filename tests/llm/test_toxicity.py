@@ -22,6 +22,15 @@ from trailshelf.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks
 from trailshelf.llm.toxicity import score_toxicity, train_toxicity_model
 
 INSULTS = ["nitwit", "numbskull", "buffoon", "dimwit", "scoundrel"]
+DISGUISES = {
+    "plain": str,
+    "shouted": str.upper,
+    "spaced": " ".join,
+    "dotted": ".".join,
+    "inserted": lambda word: f"{word[:3]}x{word[3:]}",
+    "doubled": lambda word: word[:2] + word[1:],
+    "gapped": lambda word: word[:4] + word[5:],
+}
 
 
 def rude(seed: int, disguise=str) -> str:
@@ -63,18 +72,14 @@ def test_the_solver_reaches_the_optimum():
 
 
 def test_sentences_are_split_and_disguises_fall_away():
-    texts = ["", "12 !", "One, two. Three\nfour", "You N.I.T-W*I1T! A b c", "ä ö"]
+    texts = ["", "12 !", "One, two. Three\nfour", "You N.I.T-W*I1T! A b c", "ä ö", "語" * 30]
     assert Sentences.of(strings(texts)).to_arrow().to_pylist() == [
         *[[], [], [["one", "two"], ["three"], ["four"]]],
-        *[[["you", "nitwit"], ["abc"]], [["äö"]]],
+        *[[["you", "nitwit"], ["abc"]], [["äö"]], [["語" * 21, "語" * 9]]],
     ]
 
 
-@pytest.mark.parametrize(
-    "disguise",
-    [str, str.upper, " ".join, ".".join, lambda x: f"{x[:3]}x{x[3:]}", lambda x: x[:2] + x[1:], lambda x: x[:4] + x[5:]],
-    ids=["plain", "shouted", "spaced", "dotted", "inserted", "doubled", "gapped"],
-)
+@pytest.mark.parametrize("disguise", list(DISGUISES.values()), ids=list(DISGUISES))
 def test_unseen_texts_with_disguised_insults_are_toxic(model, disguise):
     assert np.mean(model.scores(strings(rude(seed, disguise) for seed in range(1000, 1100))).to_numpy() >= 0.5) >= 0.95
 

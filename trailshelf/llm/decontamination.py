@@ -43,7 +43,8 @@ def _winnowed(choose: Callable[[WordSequences], Iterable[Anchors]]) -> Column:
             start=(anchors.first - words.bounds[words.owners[anchors.first]]).astype(np.int32),
             passage=words.passages(anchors),
         )
-        return records(n_words=np.diff(words.bounds), anchors=lists(anchors.first.searchsorted(words.bounds), described))
+        by_text = lists(anchors.first.searchsorted(words.bounds), described)
+        return records(n_words=np.diff(words.bounds), anchors=by_text)
 
     return per_text(kernel, "text", _WINNOWED).alias("winnowed")
 

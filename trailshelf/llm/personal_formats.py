@@ -129,13 +129,17 @@ def _date_format(layout: str) -> Format:
     )
 
 
+# The first and last characters of the digits, and of the basic Latin, accented Latin, Greek and Cyrillic letters.
+_ALPHABET_RANGES = ("09", "az", "AZ", "ßö", "øÿ", "ÀÖ", "ØÞ", "αω", "ая", "АЯ")
+_ALPHABETS = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _ALPHABET_RANGES]
+
+
 def _name_format(kind: str, pattern: str, private_part: str) -> Format:
-    """A value in whose ``private_part`` digits stay digits, and letters stay letters of the same case."""
+    """A value in whose ``private_part`` each character stays within its alphabet. One without an alphabet stays."""
     head, private, tail = (f"regexp_extract(found, r'^(.*?)({private_part})(.*)$', {group})" for group in (1, 2, 3))
-    first = "CASE WHEN symbol RLIKE '[0-9]' THEN '0' WHEN symbol RLIKE '[a-z]' THEN 'a' ELSE 'A' END"
-    radix = "CASE WHEN symbol RLIKE '[0-9]' THEN 10 WHEN symbol RLIKE '[a-zA-Z]' THEN 26 ELSE 1 END"
-    as_digit = digit(f"pmod(ascii(symbol) - ascii({first}), {radix})", radix)
-    respelled = f"if({radix} = 1, symbol, chr(ascii({first}) + mixed[place]))"
+    alphabet = f"filter(array({', '.join(map(repr, _ALPHABETS))}, symbol), letters -> contains(letters, symbol))[0]"
+    as_digit = digit(f"instr({alphabet}, symbol) - 1", f"length({alphabet})")
+    respelled = f"substr({alphabet}, int(mixed[place]) + 1, 1)"
     return Format(
         kind,
         pattern,

@@ -46,19 +46,16 @@ def _rewritten(key: str, inverse: bool = False) -> Column:
     """A struct of the rewritten ``text`` and the ``kinds`` of the values replaced in it."""
     if not key:
         raise ValueError("Pseudonyms need a key that is not empty.")
+    woven = "array_join(zip_with(between, replaced, (plain, new) -> concat_ws('', plain, new.text)), '')"
     rewritten_line = let(
-        "named_struct('text', array_join(zip_with(between, replaced, (plain, new) -> concat_ws('', plain, new.text)), ''),"
-        "'kinds', array_compact(replaced.kind))",
+        f"named_struct('text', {woven}, 'kinds', array_compact(replaced.kind))",
         between=f"split(line, r'{_ANY_VALUE}')",
         replaced=f"transform(regexp_extract_all(line, r'{_ANY_VALUE}', 0), found -> {_replacement(key, inverse)})",
     )
     untouched_line = "named_struct('text', line, 'kinds', cast(array() AS array<string>))"
-    return F.expr(
-        let(
-            r"named_struct('text', array_join(lines.text, chr(10)), 'kinds', coalesce(flatten(lines.kinds), array()))",
-            lines=rf"transform(split(text, r'\n'), line -> if(line RLIKE '{TELLTALE}', {rewritten_line}, {untouched_line}))",
-        )
-    )
+    each_line = f"line -> if(line RLIKE '{TELLTALE}', {rewritten_line}, {untouched_line})"
+    whole = "named_struct('text', array_join(lines.text, chr(10)), 'kinds', coalesce(flatten(lines.kinds), array()))"
+    return F.expr(let(whole, lines=f"transform(split(text, chr(10)), {each_line})"))
 
 
 def pseudonymous_text(key: str) -> Column:

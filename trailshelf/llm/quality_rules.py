@@ -135,7 +135,7 @@ def adaptive_limits(sketches: DataFrame, reach: float = 3.0, min_documents: int
 
 
 def apply_limits(measures: DataFrame, limits: DataFrame) -> DataFrame:
-    """The measures with ``kept``, and with the comma-joined names of the signals out of bounds in ``outliers``."""
+    """The measures with ``kept``. If a text passes the base rules, ``outliers`` names its signals out of bounds."""
     # As JSON, a null language or source is a group like any other.
     peer_group = F.expr("to_json(array(lang, source)) AS peer_group")
     bounds, faults = [], []
@@ -143,7 +143,7 @@ def apply_limits(measures: DataFrame, limits: DataFrame) -> DataFrame:
         sides = [("low", "<")] * signal.rejects_low + [("high", ">")] * signal.rejects_high
         bounds += [f"max(if(signal = '{signal.name}', {side}, NULL)) AS {signal.name}_{side}" for side, _ in sides]
         is_outside = " OR ".join(f"{signal.formula} {beyond} {signal.name}_{side}" for side, beyond in sides)
-        faults.append(f"if({is_outside}, '{signal.name}', NULL)")
+        faults.append(f"if(NOT base_failed AND ({is_outside}), '{signal.name}', NULL)")
     group_limits = limits.groupBy(peer_group).agg(*map(F.expr, bounds))
     return (
         join_lookup(measures.select("*", peer_group), group_limits, ["peer_group"], "left")

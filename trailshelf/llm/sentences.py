@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailshelf.llm.arrays import bounds_of
+from trailshelf.llm.arrays import bounds_of, ranges
 from trailshelf.llm.text_blocks import TextBlock, byte_classes
 from trailshelf.llm.workers import lists
 
@@ -17,6 +17,19 @@ _IS_LETTER = byte_classes(rb"[a-z\x80-\xff]")
 _STOP, _BLANK = 1, 2
 _GAP_BITS = _STOP * byte_classes(rb"[.!?\n]") | _BLANK * byte_classes(rb"\s")
 
+_MAX_WORD_BYTES = 64
+
+
+def _in_pieces(words: TextBlock) -> TextBlock:
+    """The words with each overlong one cut, between characters, into several that are all judged."""
+    lengths = np.diff(words.bounds)
+    overlong = np.flatnonzero(lengths > _MAX_WORD_BYTES)
+    counts = (lengths[overlong] - 1) // _MAX_WORD_BYTES
+    cuts = np.repeat(words.bounds[overlong], counts) + _MAX_WORD_BYTES * ranges(np.ones_like(counts), counts)
+    while (inside_character := words.data[cuts] >> 6 == 0b10).any():
+        cuts -= inside_character
+    return words._replace(bounds=np.insert(words.bounds, words.bounds.searchsorted(cuts), cuts))
+
 
 class Sentences(NamedTuple):
     """The words of a block of texts, the bounds of each sentence among them, and of each text among those."""
@@ -36,10 +49,11 @@ class Sentences(NamedTuple):
         stands_alone = (ends - starts == 1 + (block.data[starts] >= 0xC0)) & ends_word & np.roll(ends_word, 1)
         ends_word &= ~(stands_alone & np.roll(stands_alone, -1) & (gaps == _BLANK))
 
-        word_runs = np.concatenate([[0], np.flatnonzero(ends_word) + 1])
-        sentence_runs = np.concatenate([[0], np.flatnonzero(gaps == _STOP | _BLANK) + 1])
-        words = TextBlock(block.data[_IS_LETTER[block.data].view(bool)], bounds_of(ends - starts)[word_runs])
-        return cls(words.to_arrow(), word_runs.searchsorted(sentence_runs), sentence_runs.searchsorted(run_bounds))
+        letters_before = bounds_of(ends - starts)
+        word_starts, sentence_starts = (letters_before[np.append(True, x)] for x in (ends_word, gaps == _STOP | _BLANK))
+        words = _in_pieces(TextBlock(block.data[_IS_LETTER[block.data].view(bool)], word_starts))
+        text_bounds = sentence_starts.searchsorted(letters_before[run_bounds])
+        return cls(words.to_arrow(), words.bounds.searchsorted(sentence_starts), text_bounds)
 
     def to_arrow(self) -> pa.ListArray:
         """For each text, a list of its sentences as lists of words."""

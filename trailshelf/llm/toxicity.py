@@ -100,7 +100,8 @@ def train_sentence_svm(sentences: DataFrame, bounds: SampleBounds = SampleBounds
     usable = sentences.where(f"octet_length(array_join(words, ' ')) BETWEEN 1 AND {bounds.sentence_bytes}")
     shuffled = usable.select("words", "label").distinct().orderBy(F.xxhash64("words"))
     limits = {1: bounds.toxic_sentences, 0: bounds.clean_sentences}
-    sample = pa.concat_tables(shuffled.where(f"label = {label}").limit(most).toArrow() for label, most in limits.items())
+    parts = (shuffled.where(f"label = {label}").limit(most) for label, most in limits.items())
+    sample = pa.concat_tables(part.toArrow() for part in parts)
     return fit_sentence_svm(sample["words"].combine_chunks(), sample["label"].to_numpy())
 
 

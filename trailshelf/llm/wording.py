@@ -9,7 +9,7 @@ import numpy as np
 
 
 class Quotation(NamedTuple):
-    """The words ``start:end`` of a text, and the fewest words dropped (-) and added (+) that make it of the template."""
+    """The words ``start:end`` of a text, and the fewest words that it drops (-) from the template and adds (+)."""
 
     start: int
     end: int
