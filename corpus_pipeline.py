@@ -1,10 +1,16 @@
-"""From raw documents to packed training sequences, in five stages."""
+"""From raw documents to packed training sequences, in five stages.
+
+Usage: python corpus_pipeline.py WAREHOUSE RESULT
+"""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailshelf.llm import corpus, stages
+from trailshelf.session import create_session
 from trailshelf.sources.scratch import materialize, release
 
 STAGES = [
@@ -27,3 +33,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(create_session("corpus pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
