@@ -228,8 +228,8 @@ def test_planted_subcategories_are_found_and_named(spark, tmp_path):
     lemmas = {"index.adj": ["sale", "housebrand", *words]}
     folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
 
-    *found, remainder = discover_subcategories(*table_and_classifier(spark, folder)).sort("name", ascending=False).collect()
-    assert (remainder.category, remainder.name, remainder.trails, remainder.no_items) == ("Books", REMAINDER_NAME, 5, 10)
+    remainder, *found = discover_subcategories(*table_and_classifier(spark, folder)).sort("name").collect()
+    assert (remainder.name, remainder.trails, remainder.no_items) == (REMAINDER_NAME, 5, 10)
     assert sorted((row.category.split()[-1], row.name.split(", ")[0]) for row in found) == sorted(planted)
     for row in found:
         assert (row.trails, row.stores, row.no_items) == (6, 2, 36)
@@ -238,18 +238,27 @@ def test_planted_subcategories_are_found_and_named(spark, tmp_path):
 
 
 def test_many_noisy_overlapping_subcategories_are_found_with_the_defaults(spark, tmp_path):
-    chance, kinds, rows = random.Random(9), [f"kind{number}" for number in range(15)], []
+    chance, kinds = random.Random(9), [f"kind{number}" for number in range(15)]
     goods = [f"item{number}" for number in range(4 * len(kinds) + 2)]
-    for _ in range(3000):
-        (number,) = chance.choices(range(len(kinds)), weights=range(10, 25))
+
+    def trail(number):
         # Neighbouring kinds share two of their six goods, and a fifth of the goods are misfiled.
-        own = goods[4 * number : 4 * number + 6]
-        leaves = [chance.choice(own if chance.random() < 0.8 else goods) for _ in range(2)]
-        shelf = chance.choices([kinds[number], f"{kinds[number]}s", "sale"], [5, 3, 2])[0]
-        rows.append((chance.randrange(9), "shop", f"Kitchen | {shelf} | {' & '.join(leaves)}", 1, None, moment()))
-    rows.append((1, "shop", "Kitchen", 5, None, moment()))
+        leaves = [chance.choice(goods[4 * number :][:6] if chance.random() < 0.8 else goods) for _ in range(2)]
+        (shelf,) = chance.choices([kinds[number], f"{kinds[number]}s", "sale"], [5, 3, 2])
+        return f"Kitchen | {shelf} | {' & '.join(leaves)}"
+
+    numbers = chance.choices(range(len(kinds)), weights=range(10, 25), k=3000)
+    rows = [(chance.randrange(9), "shop", trail(number), 1, None, moment()) for number in numbers]
     lemmas = {"index.verb": [*kinds, *(f"{kind}s" for kind in kinds), *goods]}
-    folder = write_warehouse(tmp_path, breadcrumbs=rows, dictionary_lines=dictionary_rows(DICTIONARY | lemmas))
+    folder = write_warehouse(
+        tmp_path,
+        breadcrumbs=[*rows, (1, "shop", "Kitchen", 5, None, moment())],
+        product_listings=[(n, n % 100 or None, None, trail(n % 100 % len(kinds))) for n in range(400)],
+        dictionary_lines=dictionary_rows(DICTIONARY | lemmas),
+    )
+
+    (check,) = JOBS["subcategory_agreement"](spark, folder).collect()
+    assert check.products == 99 and check.chance_agreement == pytest.approx(1 / 15, abs=0.01) and check.kappa > 0.75
 
     *groups, remainder = sorted(JOBS["discover_subcategories"](spark, folder).collect())
     assert sorted(group.name.split(", ")[0] for group in groups) == sorted(kinds)

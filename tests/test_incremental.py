@@ -153,8 +153,9 @@ def test_late_rows_split_join_and_close_periods(spark, classifier, tmp_path):
     history = CategoryHistory(str(tmp_path), classifier)
 
     def periods_after(batch, *crawled):
-        history.load(batch, frame(spark, [(1, "shop", text, 1, moment(days=day)) for day, text in crawled], "breadcrumbs"))
-        in_days = (f"timestampdiff(DAY, TIMESTAMP '2025-01-01T00:00:00Z', {name})" for name in ("valid_from", "valid_to"))
+        rows = [(1, "shop", text, 1, moment(days=day)) for day, text in crawled]
+        history.load(batch, frame(spark, rows, "breadcrumbs"))
+        in_days = (f"timestampdiff(DAY, TIMESTAMP '{moment()}', {name})" for name in ("valid_from", "valid_to"))
         return rows_of(history.read().selectExpr("category_id", *in_days, "crawls"))
 
     assert periods_after("first", (0, "Books"), (4, "Books"), (8, "Home")) == [(BOOKS, 0, 8, 2), (KITCHEN, 8, None, 1)]

@@ -110,7 +110,8 @@ def test_a_bounded_sample_stands_for_all_rows_even_when_classes_are_fitted_singl
     (model,) = train_models(labelled, classifier.lexicon, max_examples=5_000)
     texts = frame(spark, [("books",), ("home",)], "text string")
     scores = Classifier(model, classifier.lexicon).score_rows(texts, "text")
-    assert [shares[0] for _, shares in rows_of(scores, "text", "probabilities")] == pytest.approx([2 / 3, 1 / 7], abs=0.03)
+    chances_of_a = [shares[0] for _, shares in rows_of(scores, "text", "probabilities")]
+    assert chances_of_a == pytest.approx([2 / 3, 1 / 7], abs=0.03)
 
 
 def test_a_fit_that_does_not_converge_is_refused():
@@ -159,11 +160,12 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
         breadcrumbs=[(1, "shop", trail, 1, None, moment()) for trail in trails],
         dictionary_lines=dictionary_rows(DICTIONARY | {"index.noun": [*DICTIONARY["index.noun"], *new_words]}),
     )
-    first, alone, last = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())
+    first, alone, last, final = sorted(JOBS["self_train_model"](spark, folder, str(tmp_path / "models")).collect())
     assert (first.new_features, first.unlabelled_trails, first.readable_trails, first.accuracy) == (0, 41, 40, 0)
     assert (alone.learned_from, alone.new_features, alone.accuracy) == ("labels", 0, 0)
     assert (last.generation, last.new_features, last.readable_trails, last.accuracy) == (2, 4, 41, 1)
     assert last.chosen and not alone.chosen and last.validation_accuracy >= alone.validation_accuracy
+    assert (final.learned_from, final.validation_rows, final.accuracy) == ("all labels and guesses", 0, 1)
     successor = read_model(spark, str(tmp_path / "models" / "generation-2"))
     assert [feature for feature, _ in rows_of(successor.vocabulary)] == [
         *["book", "book_novel", "kitchen", "kitchen_skillet", "novel", "skillet"]

@@ -58,11 +58,11 @@ TRAILS = [
     (2, "z", "Tools", 10, None, JANUARY),
     (2, "y", "Knives", 16, JANUARY, JANUARY),
     (6, "f", "Home", 4, JANUARY, JANUARY),
-    *((*row, MARCH, MARCH) for row in [(1, "a", "Acme", 8), (1, None, "", 5), (1, "a", "", 0), (1, "a", "Acme acme", 0)]),
+    *((*row, MARCH, MARCH) for row in [(1, "a", "Acme", 8), (1, None, "", 5), (1, "a", "", 0)]),
     *((*row, MARCH, MARCH) for row in [(3, "c", "Acme", 1), (3, "c", "Bolt", 1), (4, "d", " ", 2)]),
-    *((*row, MARCH, MARCH) for row in [(5, "e", "Home", None), (None, "x", "Zenith", 1)]),
+    *((*row, MARCH, MARCH) for row in [(1, "a", "Acme acme", 0), (5, "e", "Home", None), (None, "x", "Zenith", 1)]),
 ]
-PRODUCTS = [(6, "Books"), (6, "Books"), (2, "Home"), (6, "Home"), (2, "Tools"), (None, "Books"), (3, "Books"), (2, None)]
+PRODUCTS = [(6, "Books")] * 2 + [(2, "Home"), (6, "Home"), (2, "Tools"), (None, "Books"), (3, "Books"), (2, None)]
 LABELS = [("Home", "A")] * 9 + [("Tools", "B")] * 3 + [("Books", "B")] * 2
 LABELS += [("Home", "B"), ("Books", "b"), ("Acme", "A"), (None, "A"), ("Home", None)]
 
@@ -196,7 +196,8 @@ def test_a_leaf_is_misfiled_only_if_both_parts_are_confident_and_differ(spark, w
 
 
 def test_trails_at_the_threshold_are_ambiguous_and_ranked_by_items_then_text(spark, warehouse):
-    rows = [(1, "a", "tools", 2), (2, "b", "tools", 2), (1, "a", "Tools", 4), (1, "a", "tool", 5), (1, "a", "Knives", 9)]
+    rows = [(1, "a", "tools", 2), (2, "b", "tools", 2), (1, "a", "Tools", 4)]
+    rows += [(1, "a", "tool", 5), (1, "a", "Knives", 9)]
     found = ambiguous_trails(frame(spark, rows, "breadcrumbs"), Warehouse(spark, warehouse).classifier())
     assert rows_of(found) == [
         ("Tools", 2, A, 0.5, B, 0.5, 4, 1),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -63,46 +62,55 @@ def self_train(
     together weigh as much as its labels. Stems and pairs are learned anew; category ids stay.
 
     A fifth of ``training`` is set aside for validation. Self-training stops when a generation gains
-    no more than ``min_gain`` there, and the best, or of equals the latest, is ``chosen``.
+    no more than ``min_gain`` there, and the best, or of equals the latest, is ``chosen``. Unless that
+    is the teacher, a last generation repeats it with the validation labels too: the model to deploy.
     ``held_out`` influences nothing, so the ``accuracy`` on it is unbiased.
     """
     spark = rows.sparkSession
     labelled_texts = training.select(TRAIL).union(held_out.select(TRAIL)).distinct()
     unlabelled = drop_empty_text(rows).select(TRAIL).distinct().join(labelled_texts, TRAIL, "left_anti")
     unlabelled = materialize(unlabelled, "unlabelled")
+    validation = training.where(_VALIDATES).selectExpr(TRAIL, "label", "1d AS weight")
     labels = training.where(f"NOT {_VALIDATES}").selectExpr(TRAIL, "label", "1d AS weight")
     reports: list[_Report] = []
+    lessons: dict[int, DataFrame] = {}
 
-    def examine(classifier: Classifier, learned_from: str) -> DataFrame:
+    def examine(classifier: Classifier, learned_from: str, unseen: DataFrame) -> DataFrame:
         model = classifier.model
-        (guesses, tallies), new_features, validation, test = in_parallel(
+        (guesses, tallies), new_features, validated, tested = in_parallel(
             spark,
             lambda: _guess(unlabelled, classifier, min_confidence),
             lambda: model.vocabulary.join(teacher.model.vocabulary, "feature", "left_anti").count(),
-            lambda: _accuracy(training.where(_VALIDATES), classifier),
+            lambda: _accuracy(unseen, classifier),
             lambda: _accuracy(held_out, classifier),
         )
-        figures = (model.feature_count, new_features, *tallies, *validation, *test)
+        figures = (model.feature_count, new_features, *tallies, *validated, *tested)
         reports.append(_Report(len(reports), learned_from, *figures))
         return guesses
 
-    teacher_guesses, lessons = examine(teacher, "teacher"), labels
-    for generation in itertools.count(1):
-        trained = train_models(lessons, teacher.lexicon, [_LOSS_WEIGHT], known_classes=teacher.model.classes)
+    def teach(examples: DataFrame, learned_from: str, unseen: DataFrame) -> DataFrame | None:
+        """Train, write and examine the next generation. Returns its guesses, or None if there is nothing to learn."""
+        trained = train_models(examples, teacher.lexicon, [_LOSS_WEIGHT], known_classes=teacher.model.classes)
         if not trained:
-            break
-        write_model(trained[0], f"{folder}/generation-{generation}")
-        guesses = examine(Classifier(trained[0], teacher.lexicon), "labels and guesses" if generation > 1 else "labels")
-        if generation > 1 and reports[-1].merit <= reports[-2].merit + min_gain:
-            break
-        release(lessons)
-        lessons = materialize(labels.unionByName(_balanced(teacher_guesses.union(guesses), labels)), "lessons")
+            return None
+        lessons[len(reports)] = examples
+        write_model(trained[0], f"{folder}/generation-{len(reports)}")
+        return examine(Classifier(trained[0], teacher.lexicon), learned_from, unseen)
+
+    teacher_guesses = examine(teacher, "teacher", validation)
+    guesses = teach(labels, "labels", validation)
+    while guesses is not None:
+        examples = materialize(labels.unionByName(_balanced(teacher_guesses.union(guesses), labels)), "lessons")
         release(guesses)
+        guesses = teach(examples, "labels and guesses", validation)
+        if reports[-1].merit <= reports[-2].merit + min_gain:
+            break
 
     best = max(reports, key=lambda report: (report.merit, report.generation))
-    return spark.createDataFrame(list(map(tuple, reports)), _REPORT_SCHEMA).selectExpr(
-        "*", f"generation = {best.generation} AS chosen"
-    )
+    if best.generation:
+        teach(lessons[best.generation].unionByName(validation), f"all {best.learned_from}", validation.limit(0))
+    table = spark.createDataFrame(list(map(tuple, reports)), _REPORT_SCHEMA)
+    return table.withColumn("chosen", F.col("generation") == best.generation)
 
 
 def _accuracy(labelled: DataFrame, classifier: Classifier) -> tuple[int, float | None]:

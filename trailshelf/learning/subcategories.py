@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.operators.classifier import Classifier
-from trailshelf.operators.joins import join_lookup, lookup_table, measure_lookup, salted_join
+from trailshelf.operators.joins import Lookup, join_lookup, lookup_table, measure_lookup, salted_join
 from trailshelf.operators.lexicon import Lexicon
 from trailshelf.operators.ranking import top_per_group
-from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, sums, usable_rows
+from trailshelf.operators.trails import CONFIDENT_ABOVE, TRAIL, drop_empty_text, sums, usable_rows
 from trailshelf.sources.scratch import materialize, release
 
 REMAINDER_NAME = "(other)"
@@ -50,6 +51,18 @@ class DiscoverySettings:
     name_length: int = 3
 
 
+class Groups(NamedTuple):
+    """What discovery learned: one stem per word, the categories' terms, and each group's centre over those."""
+
+    lexicon: Lexicon
+    terms: DataFrame
+    centres: Lookup
+
+    def assign(self, trails: DataFrame) -> DataFrame:
+        """The ``seed`` of the nearest group and their ``similarity``, for each trail that shares a term with one."""
+        return _assign(_vectors(_stems_by_level(trails, self.lexicon), self.terms), self.centres.hinted())
+
+
 def discover_subcategories(
     rows: DataFrame, classifier: Classifier, settings: DiscoverySettings = DiscoverySettings()
 ) -> DataFrame:
@@ -61,16 +74,10 @@ def discover_subcategories(
     cohesion. So each category's ``item_share`` adds up to 1.
     """
     usable = usable_rows(rows)
-    totals = [*sums("no_items"), F.expr("min(store_id) AS first_store"), F.expr("max(store_id) AS last_store")]
-    trails = classifier.score_distinct(usable, TRAIL, totals=totals, featureless="drop")
-    trails = trails.where(f"confidence > {CONFIDENT_ABOVE}d").select(*_TRAIL, *_STORE_RANGE, TRAIL, "no_items")
-    trails = materialize(trails, "confident-trails")
-    categories = trails.groupBy("class_idx").agg(
-        F.expr("count(*) AS category_trails"), F.expr("sum(no_items) AS category_items")
-    )
-    stems = materialize(_stems_by_level(trails, classifier.lexicon), "trail-stems")
-    assigned, centres = _cluster(stems, _terms(stems, categories, settings), settings)
-    members = materialize(trails.join(assigned, list(_TRAIL), "left").fillna({"seed": _REMAINDER}), "members")
+    trails = _confident_trails(usable, classifier)
+    groups = _learn_groups(trails, classifier.lexicon, settings)
+    members = trails.join(groups.assign(trails), list(_TRAIL), "left").fillna({"seed": _REMAINDER})
+    members = materialize(members, "members")
 
     sellers = salted_join(with_text_key(usable, TRAIL).select("store_id", *TEXT_KEY), members, TEXT_KEY)
     sellers = sellers.groupBy(*_GROUP).agg(F.expr("count(DISTINCT store_id) AS stores"))
@@ -83,9 +90,8 @@ def discover_subcategories(
             F.expr("avg(similarity) AS cohesion"),
             F.expr("min(struct(-similarity, length(bread_crumbs), bread_crumbs)).bread_crumbs AS example_trail"),
         )
-        .join(_names(centres, settings.name_length), _GROUP, "left")
+        .join(_names(groups.centres.rows, settings.name_length), _GROUP, "left")
         .join(sellers, _GROUP)
-        .join(categories, "class_idx")
         .select(
             classifier.model.category_id(),
             classifier.model.category(),
@@ -94,22 +100,70 @@ def discover_subcategories(
             "trails",
             "stores",
             "no_items",
-            F.expr("no_items / category_items AS item_share"),
+            F.expr("no_items / sum(no_items) OVER (PARTITION BY class_idx) AS item_share"),
             "cohesion",
             "example_trail",
         )
     )
 
 
-def _stems_by_level(trails: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each trail's distinct stems with the first menu ``level`` that has them.
+def subcategory_agreement(
+    rows: DataFrame, listings: DataFrame, classifier: Classifier, settings: DiscoverySettings = DiscoverySettings()
+) -> DataFrame:
+    """Per category: how well the groups discovered in ``rows`` keep one product's ``listings`` together.
 
-    A word counts by its shortest base form alone, so ``dishes`` is the one term ``dish``.
+    Discovery never sees products, so they are an independent check. ``products`` counts those with
+    at least two distinct trails in the category's named groups. ``agreement`` is the mean chance that
+    two of a product's trails are in the same group, and ``chance_agreement`` that for any two.
+    ``kappa`` is 0 for groups no better than chance, and 1 for perfect ones.
     """
-    shortest = lexicon.forms.groupBy("form").agg(F.expr("min(struct(length(lemma), lemma)).lemma AS lemma"))
+    groups = _learn_groups(_confident_trails(usable_rows(rows), classifier), classifier.lexicon, settings)
+    listed = drop_empty_text(listings.where("product_id IS NOT NULL")).withColumn("no_items", F.lit(1))
+    assigned = groups.assign(_confident_trails(listed, classifier))
+    filings = with_text_key(listed, TRAIL).select("product_id", *TEXT_KEY).distinct()
+    counts = salted_join(filings, assigned, TEXT_KEY).groupBy("product_id", *_GROUP).count()
+    counts = materialize(counts, "filings")
+
+    def chance_of_same_group(parts: DataFrame, *by: str) -> DataFrame:
+        same = "try_divide(sum(count * (count - 1d)), sum(count) * (sum(count) - 1d)) AS same"
+        return parts.groupBy(*by).agg(F.expr(same)).where("same IS NOT NULL")
+
+    return (
+        chance_of_same_group(counts, "class_idx", "product_id")
+        .groupBy("class_idx")
+        .agg(F.expr("count(*) AS products"), F.expr("avg(same) AS agreement"))
+        .join(chance_of_same_group(counts.groupBy(*_GROUP).agg(*sums("count")), "class_idx"), "class_idx")
+        .select(
+            classifier.model.category_id(),
+            classifier.model.category(),
+            "products",
+            "agreement",
+            F.expr("same AS chance_agreement"),
+            F.expr("try_divide(agreement - same, 1 - same) AS kappa"),
+        )
+    )
+
+
+def _confident_trails(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """The distinct, confidently classified trails with their items and the range of their stores."""
+    totals = [*sums("no_items"), F.expr("min(store_id) AS first_store"), F.expr("max(store_id) AS last_store")]
+    trails = classifier.score_distinct(rows, TRAIL, totals=totals, featureless="drop")
+    trails = trails.where(f"confidence > {CONFIDENT_ABOVE}d").select(*_TRAIL, *_STORE_RANGE, TRAIL, "no_items")
+    return materialize(trails, "confident-trails")
+
+
+def _one_stem_per_word(trails: DataFrame, lexicon: Lexicon) -> Lexicon:
+    """The lexicon with only each word's most used base form, so that ``dishes`` is the one term ``dish``."""
+    uses = lexicon.stems(trails, TRAIL, []).groupBy(F.expr("stem AS lemma")).count()
+    preferred = F.expr("min(struct(-count, length(lemma), lemma)).lemma AS lemma")
+    return Lexicon(lookup_table(lexicon.forms.join(uses, "lemma").groupBy("form").agg(preferred), "preferred-forms"))
+
+
+def _stems_by_level(trails: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each trail's distinct stems with the first menu ``level`` that has them."""
     keys = [*_TRAIL, *_STORE_RANGE]
     levels = trails.select(*keys, F.posexplode(F.split(TRAIL, _LEVEL_SEPARATORS)).alias("level", "label"))
-    stems = Lexicon(lookup_table(shortest, "shortest-forms")).stems(levels, "label", [*keys, "level"])
+    stems = lexicon.stems(levels, "label", [*keys, "level"])
     return stems.where("stem IS NOT NULL").groupBy(*keys, "stem").agg(F.expr("min(level) AS level"))
 
 
@@ -138,14 +192,20 @@ def _terms(stems: DataFrame, categories: DataFrame, settings: DiscoverySettings)
     return lookup_table(terms, "terms")
 
 
-def _cluster(stems: DataFrame, terms: DataFrame, settings: DiscoverySettings) -> tuple[DataFrame, DataFrame]:
-    """Each trail's group, and the groups' centres as unit vectors over terms.
+def _vectors(stems: DataFrame, terms: DataFrame) -> DataFrame:
+    return _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
+
+
+def _learn_groups(trails: DataFrame, lexicon: Lexicon, settings: DiscoverySettings) -> Groups:
+    """Move the centres until they settle.
 
     The total cohesion is the summed length of the centres before scaling. It is bounded and no pass
     lowers it, so the passes end.
     """
-    vectors = _unit_length(stems.join(terms, _TERM), TEXT_KEY).select(*_TRAIL, "stem", "weight")
-    vectors = materialize(vectors, "trail-vectors")
+    lexicon = _one_stem_per_word(trails, lexicon)
+    stems = materialize(_stems_by_level(trails, lexicon), "trail-stems")
+    terms = _terms(stems, trails.groupBy("class_idx").agg(F.expr("count(*) AS category_trails")), settings)
+    vectors = materialize(_vectors(stems, terms), "trail-vectors")
     centres, cohesion = measure_lookup(_seeds(vectors, terms, settings), "seeds"), 0.0
     # Partitioned by trail once, a pass needs no further shuffle to choose and join the groups.
     by_trail = vectors.repartition(*_TRAIL)
@@ -156,7 +216,8 @@ def _cluster(stems: DataFrame, terms: DataFrame, settings: DiscoverySettings) ->
         centres, before = moved, cohesion
         (cohesion,) = centres.rows.selectExpr("coalesce(sum(weight * weight * length), 0)").first()
         if cohesion <= before * (1 + settings.settled_gain):
-            return _assign(by_trail, centres.hinted()), centres.rows
+            release(stems, vectors)
+            return Groups(lexicon, terms, centres)
 
 
 def _names(centres: DataFrame, length: int) -> DataFrame:

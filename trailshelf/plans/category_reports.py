@@ -8,7 +8,7 @@ from trailshelf.learning import subcategories
 from trailshelf.operators import market
 from trailshelf.operators.stores import STORE, category_totals, store_profiles
 from trailshelf.operators.trails import kept_rows
-from trailshelf.plans.warehouse import table_and_classifier
+from trailshelf.plans.warehouse import Warehouse, table_and_classifier
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,9 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def discover_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     """Discover finer, named product groups inside each category."""
     return subcategories.discover_subcategories(*table_and_classifier(spark, folder))
+
+
+def subcategory_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the discovered groups by how often they keep the listings of one product together."""
+    rows, classifier = table_and_classifier(spark, folder)
+    return subcategories.subcategory_agreement(rows, Warehouse(spark, folder).table("product_listings"), classifier)

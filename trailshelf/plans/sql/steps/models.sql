@@ -3,7 +3,8 @@ model_objects AS MATERIALIZED (
     SELECT model_name, CASE WHEN json_valid(model_json) THEN model_json::JSON END AS doc FROM model_files
 ),
 class_entries AS MATERIALIZED (
-    SELECT model_name, try_cast(unnest(json_keys(doc, '$.classes')) AS INTEGER) AS class_idx,
+    SELECT model_name,
+           try_cast(regexp_extract(unnest(json_keys(doc, '$.classes')), '^(0|[1-9]\d*)$') AS INTEGER) AS class_idx,
            unnest(doc -> '$.classes.*') AS entry
     FROM model_objects
 ),
@@ -27,7 +28,8 @@ block_entries AS MATERIALIZED (
 ),
 weight_entries AS MATERIALIZED (
     SELECT model_name, class_idx,
-           try_cast(unnest(json_keys(entry, '$.class_coefficients')) AS INTEGER) AS feature_idx,
+           try_cast(regexp_extract(unnest(json_keys(entry, '$.class_coefficients')), '^(0|[1-9]\d*)$') AS INTEGER)
+               AS feature_idx,
            unnest(entry -> '$.class_coefficients.*') AS entry
     FROM block_entries
 ),
@@ -43,8 +45,10 @@ badly_shaped AS (
     UNION SELECT model_name FROM class_entries WHERE json_type(entry) NOT LIKE '%BIGINT'
     UNION SELECT model_name FROM feature_entries WHERE json_type(entry) NOT LIKE '%BIGINT'
     UNION SELECT model_name FROM name_entries WHERE json_type(entry) != 'VARCHAR'
-    UNION SELECT model_name FROM intercept_entries WHERE json_type(entry) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-    UNION SELECT model_name FROM weight_entries WHERE json_type(entry) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    UNION SELECT model_name FROM intercept_entries
+          WHERE json_type(entry) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR isinf(try_cast(entry::VARCHAR AS DOUBLE))
+    UNION SELECT model_name FROM weight_entries
+          WHERE json_type(entry) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR isinf(try_cast(entry::VARCHAR AS DOUBLE))
     UNION SELECT model_name FROM block_entries
           WHERE coalesce(json_type(entry, '$.size'), '') NOT LIKE '%BIGINT'
              OR json_type(entry, '$.class_coefficients') IS DISTINCT FROM 'OBJECT'

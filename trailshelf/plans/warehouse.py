@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "breadcrumbs": TRAIL_ROWS_SCHEMA,
     "breadcrumb_lines": "line_id bigint, file_name string, line_no bigint, raw_line string",
     "product_texts": "text_id bigint, store_id bigint, product_text string",
+    "product_listings": "listing_id bigint, product_id bigint, store_id bigint, bread_crumbs string",
     "labelled_trails": "label_id bigint, store_id bigint, bread_crumbs string, category string",
     "model_files": "model_name string, model_json string",
     "dictionary_lines": "file_name string, line_no bigint, raw_line string",
