@@ -67,11 +67,12 @@ def test_candidates_among_unrelated_stores_of_one_small_pool_do_not_grow_as_thei
         carries[:100, :90] = carries[100:200, :90]
         rows = [(store, f"pool {trail}") for store, trail in np.argwhere(carries).tolist()]
         candidates.append(0)
-        found = rows_of(store_families(frame(spark, rows, "store_id bigint, bread_crumbs string")), "store_id", "family_id")
+        found = store_families(frame(spark, rows, "store_id bigint, bread_crumbs string"))
 
         sizes, common = carries.sum(axis=1), carries.astype(np.float32) @ carries.T.astype(np.float32)
         is_linked = (3 * common >= sizes + sizes[:, None]) & (np.minimum(sizes, sizes[:, None]) >= 10)
-        assert dict(found) == smallest_connected(np.flatnonzero(sizes >= 10), np.argwhere(np.triu(is_linked, 1)))
+        expected = smallest_connected(np.flatnonzero(sizes >= 10), np.argwhere(np.triu(is_linked, 1)))
+        assert dict(rows_of(found, "store_id", "family_id")) == expected
     assert candidates[1] < 3 * candidates[0]
 
 

@@ -43,7 +43,7 @@ def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fracti
     """``store_id, trails, family_id, family_size`` for every store with at least ``min_trails``."""
     entries = with_text_key(drop_empty_text(rows.where("store_id IS NOT NULL")), TRAIL)
     entries = materialize(entries.select("store_id", *TEXT_KEY).distinct(), "menu-entries")
-    stores = _stores(entries, min_trails)
+    stores = _stores(entries, min_trails, min_similarity)
     shared = _shared_entries(entries, stores)
     families = _link_originals(shared, min_similarity)
 
@@ -53,10 +53,16 @@ def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fracti
     return salted_join(members, sizes, ["family_id"]).select("store_id", "trails", "family_id", "family_size")
 
 
-def _stores(entries: DataFrame, min_trails: int) -> DataFrame:
-    """Each counted store's menu size, parity bits, and the ``original`` among stores with its menu."""
+def _stores(entries: DataFrame, min_trails: int, similarity: Fraction) -> DataFrame:
+    """Each counted store's menu size, parity bits, and the ``original`` among stores with its menu.
+
+    ``need`` is how many trails it must share with even the smallest store that could be its relative.
+    """
+    part, whole = similarity.as_integer_ratio()
+    smallest_relative = f"greatest({min_trails}, ceil(count(*) * {part} / {whole}))"
     menus = entries.groupBy("store_id").agg(
         F.expr("count(*) AS trails"),
+        F.expr(f"ceil((count(*) + {smallest_relative}) * {part} / {part + whole}) AS need"),
         F.expr(f"bit_xor(shiftleft(1L, int({_LOW} & 63))) AS parity"),
         *(F.expr(f"bit_xor({key}) AS {key}") for key in TEXT_KEY),
     )
@@ -92,7 +98,7 @@ def _link_originals(shared: DataFrame, similarity: Fraction) -> DataFrame:
         united = materialize(united.withColumn("family", F.coalesce("parent", "family")).drop("parent"), "members")
         release(members, venues)
         members = united
-    meetings = _remaining_meetings(members, venues, entries, similarity)
+    meetings = _remaining_meetings(members, venues, entries)
     return connected_components(families.union(_links(meetings, shared, similarity)))
 
 
@@ -105,10 +111,6 @@ def _with_reach(shared: DataFrame) -> DataFrame:
     return materialize(entries.withColumn("place", F.struct("level", *TEXT_KEY)).drop("level", *TEXT_KEY), "entries")
 
 
-def _can_link(most_shared: str, trails: str, similarity: Fraction) -> str:
-    return f"({most_shared}) * {similarity.denominator} >= {trails} * {similarity.numerator}"
-
-
 def _prefixes(entries: DataFrame, similarity: Fraction) -> DataFrame:
     """Each ``store``, as its own ``family``, at the trails that could be its rarest in common with a relative.
 
@@ -118,12 +120,12 @@ def _prefixes(entries: DataFrame, similarity: Fraction) -> DataFrame:
     largest_relative = f"trails * {similarity.denominator} div {similarity.numerator}"
     bands = f"sequence({_SIZE_BAND.format('trails')}, {_SIZE_BAND.format(largest_relative)})"
     prefixes = (
-        entries.where(_can_link("reach", "trails", similarity))
+        entries.where("reach >= need")
         .withColumn("band", F.expr(f"explode({bands})"))
         .selectExpr(
             *(f"xxhash64(place.{key}, band) AS {key}" for key in TEXT_KEY),
             "place",
-            "struct(store_id, trails, reach, parity) AS store",
+            "struct(store_id, trails, need, reach, parity) AS store",
             "store_id AS family",
         )
     )
@@ -131,48 +133,45 @@ def _prefixes(entries: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _venues(members: DataFrame, *carried: str) -> DataFrame:
-    """Where families meet: the ``largest`` one, the ``pairs`` across families, and the sizes of the menus."""
+    """Where families meet: the ``largest`` one, the ``pairs`` across families, and what their menus hold and need."""
     return (
         members.groupBy(*TEXT_KEY, *carried, "family")
-        .agg(F.expr("count(*) AS stores"), F.expr("sum(store.trails) AS trails"), F.expr("min(store.trails) AS fewest"))
+        .agg(F.expr("count(*) AS stores"), F.expr("sum(store.trails) AS trails"), F.expr("min(store.need) AS need"))
         .groupBy(*TEXT_KEY, *carried)
         .agg(
             F.expr("max(struct(stores, family)).family AS largest"),
             F.expr("(pow(sum(stores), 2) - sum(pow(stores, 2))) / 2 AS pairs"),
             F.expr("sum(trails) AS all_trails"),
-            F.expr("min(fewest) AS fewest_trails"),
+            F.expr("min(need) AS least_need"),
         )
         .where("pairs > 0")
     )
 
 
-def _remaining_meetings(
-    members: DataFrame, venues: DataFrame, entries: DataFrame, similarity: Fraction, depth: int = 1
-) -> DataFrame:
+def _remaining_meetings(members: DataFrame, venues: DataFrame, entries: DataFrame, depth: int = 1) -> DataFrame:
     """``store, other`` for all stores of different families that meet at venues of ``depth`` common trails.
 
     A venue is tried for a split if its pairs outnumber the rows that this reads, and if ``depth``
     trails alone link none of its stores. The split stands if it halves the pairs.
     """
-    needs_more = f"NOT {_can_link(str(depth), 'fewest_trails', similarity)}"
-    crowded = venues.where(f"{_IS_CROWDED} AND pairs > all_trails AND {needs_more}")
+    crowded = venues.where(f"pairs > all_trails AND least_need > {depth}")
     if crowded.isEmpty():
         return _meetings_across(members, venues)
-    finer = _split(salted_join(members, crowded, TEXT_KEY, "left_semi"), entries, similarity, depth)
+    finer = _split(salted_join(members, crowded, TEXT_KEY, "left_semi"), entries, depth)
     finer_venues = materialize(_venues(finer, "origin"), "venues")
     left_over = finer_venues.groupBy("origin").agg(F.expr("sum(pairs) AS pairs_left"))
     split = crowded.withColumn("origin", F.struct(*TEXT_KEY)).join(left_over, "origin", "left")
     split = materialize(split.where("2 * coalesce(pairs_left, 0) < pairs"), "split-venues")
-    deeper = _remaining_meetings(finer, finer_venues.join(split, "origin", "left_semi"), entries, similarity, depth + 1)
+    deeper = _remaining_meetings(finer, finer_venues.join(split, "origin", "left_semi"), entries, depth + 1)
     return _meetings_across(members, venues.join(split, list(TEXT_KEY), "left_anti")).union(deeper)
 
 
-def _split(members: DataFrame, entries: DataFrame, similarity: Fraction, depth: int) -> DataFrame:
+def _split(members: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
     """The members at a venue for each later trail that could be the next they share with a relative."""
     onward = entries.selectExpr("store_id", "place AS next_place", f"{depth} + reach AS reach")
     finer = (
         salted_join(onward, members.withColumn("store_id", F.col("store.store_id")), STORE)
-        .where(f"next_place > place AND {_can_link('reach', 'store.trails', similarity)}")
+        .where("next_place > place AND reach >= store.need")
         .select(
             *(F.expr(f"xxhash64({key}, next_place.{key}) AS {key}") for key in TEXT_KEY),
             F.struct(*TEXT_KEY).alias("origin"),
