@@ -11,8 +11,8 @@ and therefore meet. The groups widen with the corpus, which keeps the work per f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import islice, repeat
+from collections.abc import Iterable, Iterator
+from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ SHARD_ROWS = 4096
 # A shard beyond this many times the usual size is split, as a crowd of near copies makes it.
 _CROWDED = 4
 _SHINGLES_AT_ONCE = 65_535
+_TILE_PAIRS_AT_ONCE = 32
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -83,15 +84,14 @@ def close_pairs(prints: np.ndarray, ones: np.ndarray, others: np.ndarray, radius
             yield np.stack([tile[rows], other_tile[columns]])
 
 
-def _leaders(size: int, pairs: np.ndarray) -> np.ndarray:
-    """For each index below ``size``, the smallest one that the pairs connect it to."""
+def _leaders(size: int, links: Iterable[np.ndarray]) -> np.ndarray:
+    """For each index below ``size``, the smallest one that it is connected to. Few links are held at a time."""
     leaders = np.arange(size)
-    while pairs.size:
-        np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(leaders, further := leaders[leaders]):
-            leaders = further
-        pairs = leaders[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
+    for pairs in map(np.hstack, batched(links, _TILE_PAIRS_AT_ONCE)):
+        while (pairs := leaders[pairs[:, leaders[pairs[0]] != leaders[pairs[1]]]]).size:
+            np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(leaders, further := leaders[leaders]):
+                leaders = further
     return leaders
 
 
@@ -101,8 +101,7 @@ def _compare(meeting: pa.Table, radius: int) -> pa.Table:
     order = np.lexsort((prints, np.bitwise_count(prints)))
     prints, parts = prints[order], meeting["part"].to_numpy()[order]
     ones, others = (np.flatnonzero(parts == meeting[side][0].as_py()) for side in ("low_part", "high_part"))
-    pairs = np.hstack([np.empty((2, 0), np.int64), *close_pairs(prints, ones, others, radius)])
-    leaders, signed = _leaders(len(prints), pairs), prints.view(np.int64)
+    leaders, signed = _leaders(len(prints), close_pairs(prints, ones, others, radius)), prints.view(np.int64)
     smallest = signed.copy()
     np.minimum.at(smallest, leaders, signed)
     linked = signed != smallest[leaders]

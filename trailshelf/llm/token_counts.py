@@ -1,12 +1,13 @@
 """Token counts through a cache, so that a text is encoded once however often and whenever it comes.
 
 The cache is a Parquet table of ``content_digest, n_tokens``, partitioned by ``tokenizer_digest``.
-It is only ever appended to. An entry is a fact that cannot change, so what a failed or concurrent
-run leaves behind is at worst redundant.
+Each run appends a ``run`` folder of its own. An entry is a fact that cannot change, so what a failed
+or concurrent run leaves behind is at worst redundant.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ class TokenCounts(NamedTuple):
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
     if not exists(spark, folder):
         return empty_table(spark, _ENTRY_SCHEMA)
-    return spark.read.schema(_ENTRY_SCHEMA).parquet(folder)
+    return spark.read.schema(_ENTRY_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
 def _encode(contents: DataFrame, misses: DataFrame, encoder: Encoder) -> DataFrame:
@@ -64,11 +65,15 @@ def count_tokens(docs: DataFrame, encoder: Encoder, cache: str) -> TokenCounts:
     digests = materialize(contents.drop("content"), "content-digests")
 
     distinct = digests.groupBy("content_digest").agg(F.min("copy").alias("copy"))
-    unknown = distinct.join(_entries(spark, folder), "content_digest", "left_anti")
-    misses, miss_count = materialize_measuring(unknown, "cache-misses")
+    looked_up = distinct.join(_entries(spark, folder), "content_digest", "left").dropDuplicates(["content_digest"])
+    looked_up, miss_count = materialize_measuring(looked_up, "cache-lookups", "count_if(n_tokens IS NULL)")
+    known = looked_up.where("n_tokens IS NOT NULL").drop("copy")
     if miss_count:
-        _encode(contents, misses, encoder).write.parquet(folder, mode="append")
+        addition = f"{folder}/run={uuid.uuid4().hex}"
+        # Stored apart, the misses have a true size, so that Spark shuffles no text if they are few.
+        misses = materialize(looked_up.where("n_tokens IS NULL").drop("n_tokens"), "cache-misses")
+        _encode(contents, misses, encoder).write.parquet(addition)
+        known = known.unionByName(_entries(spark, addition))
 
-    known = _entries(spark, folder).dropDuplicates(["content_digest"])
     counts = salted_join(digests.drop("copy"), known, ["content_digest"]).select("doc_id", "n_bytes", "n_tokens")
     return TokenCounts(counts, miss_count)
