@@ -2,8 +2,8 @@
 
 Follow-the-regularised-leader (McMahan et al., 2013) gives each feature its own step size, and
 leaves exactly zero the weights of those with little evidence. Training is distributed by
-parameter mixing: every shard of examples runs an epoch from the same state, and their changes
-are averaged.
+parameter mixing: every shard of examples runs an epoch from the same state, and the states
+that they reach are averaged.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ MAX_TRAINING_DOCUMENTS = 20_000
 _WORD_CLASSES = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"\S")
 _BIAS, _ECHO = 0, 1
 SHARD_BYTES = 6 * 1024 * 1024
-_CHANGES = "feature bigint, pull double, squares double"
+_STATE_RANGES = 64
+_STATE_SCHEMA = "range bigint, state binary"
 
 
 class Ftrl(NamedTuple):
@@ -80,8 +81,8 @@ def hashed_ngrams(texts: pa.Array) -> SparseRows:
 
 
 def _learn_shard(examples: pa.Table, state: WorkerCopy, ftrl: Ftrl) -> pa.Table:
-    """How one online pass over the examples changes the state, for the features that it touches."""
-    pull, squares = state.get().copy()
+    """The state after one online pass over the examples, cut into ranges."""
+    pull, squares = state.get().astype(np.float64)
     examples = examples.sort_by("example")
     labels = iter(examples["label"].to_pylist())
     for texts in in_blocks(examples["text"].combine_chunks(), SMALL_BLOCK):
@@ -93,9 +94,26 @@ def _learn_shard(examples: pa.Table, state: WorkerCopy, ftrl: Ftrl) -> pa.Table:
             gradient = (sigmoid(weights @ values) - label) * values
             squares[features] = grown = own_squares + gradient * gradient
             pull[features] = own_pull + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / ftrl.alpha * weights
-    pull_change, squares_change = pull - state.get()[0], squares - state.get()[1]
-    touched = np.flatnonzero(pull_change)
-    return pa.table({"feature": touched, "pull": pull_change[touched], "squares": squares_change[touched]})
+    by_range = np.stack([pull, squares]).astype(np.float32).reshape(_STATE_RANGES, -1)
+    return pa.table({"range": np.arange(_STATE_RANGES), "state": list(map(bytes, by_range))})
+
+
+def _as_rows(states: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(state, np.float32) for state in states["state"].to_pylist()])
+
+
+def _average(states: pa.Table) -> pa.Table:
+    mean = _as_rows(states).mean(axis=0, dtype=np.float64).astype(np.float32)
+    return pa.table({"range": states["range"][:1], "state": [bytes(mean)]})
+
+
+def _run_epoch(shards: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    """The mean of the states that the shards reach from ``state``. It is taken range by range, in tasks."""
+    start = WorkerCopy(shards.sparkSession, state)
+    reached = shards.groupBy("shard").applyInArrow(lambda examples: _learn_shard(examples, start, ftrl), _STATE_SCHEMA)
+    mixed = reached.groupBy("range").applyInArrow(_average, _STATE_SCHEMA).toArrow().sort_by("range")
+    start.discard()
+    return _as_rows(mixed).reshape(state.shape)
 
 
 def train_quality_model(
@@ -106,20 +124,18 @@ def train_quality_model(
     ``labels`` has ``doc_id`` and a ``label`` of 1 for good and 0 for bad; other rows are ignored.
     A null text is empty, and copies count once. Without any example, all weights are 0.
     """
-    spark = docs.sparkSession
     sample = labelled_sample(docs, labels, max_documents)
     sample, size_bytes = materialize_measuring(sample, "quality-examples", "sum(octet_length(text))")
     shard_count = max(1, math.ceil((size_bytes or 0) / SHARD_BYTES))
     sample = sample.withColumn("shard", F.pmod("example", F.lit(shard_count)))
-    shards = sample.repartition(SHUFFLE_TASKS.value(spark), "shard").groupBy("shard")
-
-    state = np.zeros((2, 1 << FEATURE_BITS))
-    for _ in range(ftrl.epochs):
-        start = WorkerCopy(spark, state)
-        changes = shards.applyInArrow(lambda examples: _learn_shard(examples, start, ftrl), _CHANGES)
-        features, *sums = changes.groupBy("feature").sum("pull", "squares").toArrow().columns
-        state[:, features.to_numpy()] += np.array(sums) / shard_count
-    return ftrl.weights(*state).astype(np.float32)
+    shards = sample.repartition(SHUFFLE_TASKS.value(docs.sparkSession), "shard").persist()
+    state = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    try:
+        for _ in range(0 if shards.isEmpty() else ftrl.epochs):
+            state = _run_epoch(shards, state, ftrl)
+    finally:
+        shards.unpersist()
+    return ftrl.weights(*state)
 
 
 def quality_score(spark: SparkSession, weights: np.ndarray, text: Column | str = "text") -> Column:

@@ -66,6 +66,10 @@ class WorkerCopy:
             parcel["model"] = cloudpickle.loads(parcel["packed"])
         return parcel["model"]
 
+    def discard(self) -> None:
+        """Free all copies. No query that uses this one may run afterwards."""
+        self._parcel.destroy()
+
 
 class WordMemo:
     """Computes a costly function once per distinct word, and remembers up to ``max_bytes`` of results.
