@@ -30,6 +30,7 @@ def tricky_texts() -> list[str]:
     chance = random.Random(5)
     parts = [" "] * 8 + ["word", "Éa", "ΟΣ", "İ", "'s", "'", "12", "!?", "😀", "日本", "é", "́", "\0", "à"]
     parts += ["\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　", "<|endoftext|>", "<|startoftext|>"]
+    parts += ["WORD", "'S", ",", ".", "J\u030c", "<|ENDOFTEXT|>"]
     return ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from importlib.metadata import version
 from operator import itemgetter
@@ -19,18 +20,22 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trailshelf.llm.arrays import bounds_of
-from trailshelf.llm.text_blocks import TextBlock, in_blocks
+from trailshelf.llm.text_blocks import TextBlock, byte_classes, in_blocks
 from trailshelf.llm.workers import WordMemo, lists, readable
 
 # The published pattern of word-level BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Steps of a tokenizers file. The first two never let a token run from a word into the next space.
+# Steps of a tokenizers file. The first two never let a token run from a word into a space or stop after it.
 _SPLITS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _SPLITS_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _MAPS_BYTES = {"type": "ByteLevel", "add_prefix_space": False}
 _MERGES_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_WORD_BY_WORD_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, _MERGES_BLANKS)
+_LOWERS_CASE = {"type": "Lowercase"}
+_WORD_BY_WORD_NORMALIZERS = ({"type": "NFC"}, _LOWERS_CASE, _MERGES_BLANKS)
+
+_STOPS = ",.!?"
+_IS_STOP, _IS_LETTER = (byte_classes(f"[{members}]".encode()).astype(bool) for members in (_STOPS, "A-Za-z"))
 
 _IDS = pa.list_(pa.uint32())
 # The libraries hold many objects for each token, so they are given little at a time.
@@ -61,7 +66,7 @@ def _treats_words_alone(spec: dict) -> bool:
         and _is_one_of(splitters[0], _SPLITS_BYTES, _SPLITS_WORDS)
         and all(_is_one_of(step, _MAPS_BYTES) for step in splitters[1:])
         and all(_is_one_of(step, *_WORD_BY_WORD_NORMALIZERS) for step in _steps(spec.get("normalizer"), "normalizers"))
-        and not any(" " in token["content"] or token["rstrip"] for token in spec.get("added_tokens", []))
+        and not any(re.search(f"[ {_STOPS}]", token["content"]) or token["rstrip"] for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
 
@@ -74,11 +79,12 @@ def _may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _words(block: TextBlock) -> TextBlock:
-    """The texts cut before each space that follows a word."""
-    spaces = np.flatnonzero(block.data == ord(" "))
-    is_cut = np.zeros(len(block.data) + 1, bool)
-    is_cut[spaces[_may_cut(block.data, spaces)]] = is_cut[block.bounds] = True
-    return TextBlock(block.data, np.flatnonzero(is_cut))
+    """The texts cut before each space that follows a word, and before each stop that follows a letter."""
+    data = block.data
+    spaces, stops = np.flatnonzero(data == ord(" ")), np.flatnonzero(_IS_STOP[data])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[_may_cut(data, spaces)]] = is_cut[stops[_IS_LETTER[data[stops - 1]]]] = is_cut[block.bounds] = True
+    return TextBlock(data, np.flatnonzero(is_cut))
 
 
 def _bit_by_bit(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
@@ -101,7 +107,10 @@ class Encoder:
         self._is_json = path.endswith(".json")
         spec = json.loads(self._content) if self._is_json else {}
         self._memo = WordMemo() if _treats_words_alone(spec) else None
-        self._merges_blanks = bool(self._memo) and _MERGES_BLANKS in _steps(spec.get("normalizer"), "normalizers")
+        self._normalizers = _steps(spec.get("normalizer"), "normalizers") if self._memo else []
+        # Case matters even to a lower-casing vocabulary in special tokens, and in composing accents.
+        specials = (re.escape(token["content"]) for token in spec.get("added_tokens", []))
+        self._needs_case = "|".join([r"\pM", *(f"(?i:{special})" for special in specials)])
         self._library: Any = None
 
     @property
@@ -112,7 +121,8 @@ class Encoder:
 
     def normalized(self, text: Column | str) -> Column:
         """The text without differences that this vocabulary cannot see, so that its ids stay the same."""
-        return F.regexp_replace(readable(text), r"[ \t\n\r]+", " ") if self._merges_blanks else readable(text)
+        text = readable(text)
+        return F.regexp_replace(text, r"[ \t\n\r]+", " ") if _MERGES_BLANKS in self._normalizers else text
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as unsigned 32-bit numbers."""
@@ -120,6 +130,8 @@ class Encoder:
             self._library = self._load()
         if self._memo is None:
             return _bit_by_bit(self._encode_each, texts)
+        if _LOWERS_CASE in self._normalizers:
+            texts = pc.if_else(pc.match_substring_regex(texts, self._needs_case), texts, pc.ascii_lower(texts))
         block = TextBlock.of(texts)
         words = _words(block)
         ids = self._memo.apply(self._encode_words, words.to_arrow())
