@@ -48,7 +48,7 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, folder: str, name: str, holdout: Holdout) -> DataFrame:
-    """``doc_id, label``: the reviewers' ``quality`` or ``toxic`` marks that a model may learn from."""
+    """``doc_id, label``: the hand-made ``quality`` or ``toxic`` marks that a model may learn from."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return labels.where(~holdout.column()).select("doc_id", F.col(name).alias("label"))
 

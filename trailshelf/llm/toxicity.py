@@ -1,6 +1,6 @@
 """Toxicity: a subsequence-kernel support vector machine judges sentences, and a text is scored from those.
 
-Reviewers label whole documents, most of whose sentences are harmless even if the document is
+Labels are for whole documents, most of whose sentences are harmless even if the document is
 not. So labelled sentences are derived first, the machine is fitted to them, and a small logistic
 model then turns the margins of a text's sentences into the probability of the document's label.
 """
