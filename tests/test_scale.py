@@ -128,7 +128,7 @@ def test_without_broadcasts_the_partition_of_a_common_word_is_split(spark, asset
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     key = "CASE WHEN id < 90 THEN 0 WHEN id < 190 THEN id % 7 END AS key"
     facts = spark.range(200).selectExpr(key, "id % 50 AS value")
-    lookup = frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, tag string")
+    lookup = frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key int, tag string")
     assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 

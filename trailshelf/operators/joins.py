@@ -65,7 +65,9 @@ def _salt_counts(facts: DataFrame, keys: Sequence[str]) -> Column:
     parts = _PARTS_PER_TASK * SHUFFLE_TASKS.value(spark)
     rows_per_salt = ROWS_PER_SALT.value(spark)
     sampled_per_salt = min(_SAMPLED_PER_SALT, rows_per_salt)
-    key_hash = f"xxhash64({', '.join(keys)})"
+    # Hashes depend on the type, and the other side of the join may have a wider or narrower one.
+    typed_keys = (f"try_cast({key} AS {kind})" for key, kind in facts.select(*keys).dtypes)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
     sample = facts.select(*keys).sample(sampled_per_salt / rows_per_salt, seed=0).dropna()
     frequent = sample.groupBy(F.expr(key_hash)).count().where(f"count > {sampled_per_salt}")
 
