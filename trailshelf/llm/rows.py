@@ -38,7 +38,9 @@ def keep_rows_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     other columns, a hash of the whole row decides.
     """
     key, lot, place = (_unused_name(docs, name) for name in ("row_key", "lot", "copy_no"))
-    marked = docs.withColumns({key: row_key(), lot: F.xxhash64(F.struct("*").cast("string"))})
+    # Stored keys have nullable fields. Casting to match them only at the join would cost a second shuffle.
+    own_key = row_key().cast(keys.schema[0].dataType)
+    marked = docs.withColumns({key: own_key, lot: F.xxhash64(F.struct("*").cast("string"))})
     distinct = top_per_group(marked, [key], [lot], 1, place)
     return distinct.join(keys.toDF(key), key, "left_semi").drop(key, lot, place)
 
