@@ -15,7 +15,7 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.examples import DICTIONARY, EXPORTED_TRAILS, MODEL, export_line, frame, write_files
 from trailshelf import Classifier, analysis, categorize
 from trailshelf.operators.features import index_features
-from trailshelf.operators.joins import salted_join
+from trailshelf.operators.joins import join_tallied, salted_join
 from trailshelf.operators.ranking import top_per_group, with_position
 from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.statements import sql_statement
@@ -140,6 +140,33 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, configure
     assert sum(loads) == 6400 and max(loads) < 6400 / 3
 
 
+def test_scoring_rows_reads_them_once_to_score_and_once_to_join(spark, classifier, plan_of, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    frame(spark, enumerate(TEXTS), "id bigint, title string").write.parquet(str(tmp_path / "titles"))
+    titles = spark.read.parquet(str(tmp_path / "titles"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    scored = classifier.score_rows(titles, "title")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not tracker.getJobIdsForGroup("planning")
+    assert len(re.findall(r"FileScan.*title", plan_of(scored))) == 2
+
+
+def test_scoring_rows_spreads_one_common_text(spark, classifier, as_if_large):
+    copies = spark.range(0, 6400, numPartitions=64).selectExpr("if(id < 0, '', 'home') AS text")
+    scored = classifier.score_rows(copies, "text")
+    loads = [count for _, count in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6400 and max(loads) < 6400 / 3
+
+
+def test_a_tallied_join_loses_nothing_with_more_hot_keys_than_it_broadcasts(spark, as_if_large):
+    facts = spark.range(3000).selectExpr("floor(sqrt(id)) AS key", "id % 2 AS value")
+    tallies = facts.groupBy("key").count()
+    lookup = tallies.where("key != 7").selectExpr("*", "-key AS tag")
+    joined = join_tallied(facts, lookup, tallies, ["key"], "count")
+    assert rows_of(joined) == rows_of(facts.join(lookup.drop("count"), "key"))
+
+
 def test_a_stem_that_pairs_with_all_others_lists_none_of_them(spark):
     vocabulary = spark.range(500).selectExpr("concat('home_w', id) AS feature", "int(id) AS feature_idx")
     assert index_features(vocabulary).rows.groupBy("stem").count().agg(F.max("count")).first()[0] == 1

@@ -23,7 +23,7 @@ from trailshelf.concurrency import in_parallel
 from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.functions.vectors import as_shares, index_of_max, largest_share, sum_by_index, vector_sum
 from trailshelf.operators.features import count_features, index_features, l2_normalize, merge_equal_texts
-from trailshelf.operators.joins import lookup_table, salted_join
+from trailshelf.operators.joins import join_tallied, lookup_table
 from trailshelf.operators.lexicon import Lexicon
 from trailshelf.sources.dictionary import english_suffix_rules, read_dictionary
 from trailshelf.sources.model_files import Model, read_model
@@ -37,6 +37,7 @@ fails the job with them, while ``keep`` gives it null probabilities.
 """
 
 _UNDERFLOW = "raise_error('Every class has probability 0 for some text; the model is unusable')"
+_COPIES = "text_key_copies"
 
 # Weights are stored and summed in blocks of this many classes, and a feature's empty blocks are left out.
 CLASSES_PER_BLOCK = 32
@@ -143,8 +144,9 @@ class Classifier:
 
     def score_rows(self, rows: DataFrame, text: str, featureless: Featureless = "keep") -> DataFrame:
         """Every row, repeats included, with its scores. Equal texts are scored once."""
-        scores = self.score_totals(rows, text, featureless=featureless)
-        return salted_join(with_text_key(rows, text), scores, TEXT_KEY).drop(*TEXT_KEY)
+        merged = merge_equal_texts(rows, text, totals=[F.expr(f"count(*) AS {_COPIES}")])
+        scores = self.score_by_key(merged, text, [*TEXT_KEY, _COPIES], featureless)
+        return join_tallied(with_text_key(rows, text), scores, merged, TEXT_KEY, _COPIES).drop(*TEXT_KEY)
 
     def _store_weights(self) -> DataFrame:
         """``feature_idx, block, weights, is_first``, the last marking one block of each feature."""

@@ -81,6 +81,16 @@ def _salt_counts(facts: DataFrame, keys: Sequence[str]) -> Column:
     return salt_count
 
 
+def _draw_salt(facts: DataFrame, salt_count: Column) -> Column:
+    """A salt that a retried task assigns alike, and that also splits identical rows."""
+    hashable = [
+        facts[position]
+        for position, field in enumerate(facts.schema)
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), salt_count)
+
+
 class Salting:
     """Spreads the rows of the most frequent keys of ``facts`` over many tasks.
 
@@ -98,13 +108,8 @@ class Salting:
         self._salt_count = _salt_counts(facts, keys)
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Add a salt that a retried task assigns alike, and that also splits identical rows."""
-        hashable = [
-            facts[position]
-            for position, field in enumerate(facts.schema)
-            if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-        ]
-        return facts.withColumn(self.salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salt_count))
+        """Give each fact one of the salts of its key."""
+        return facts.withColumn(self.salt, _draw_salt(facts, self._salt_count))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each lookup row once for every salt of its key."""
@@ -117,3 +122,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     # Judging by compressed sizes, Spark might otherwise broadcast the facts and undo the spreading.
     replicas = salting.replicate(lookup).hint("merge")
     return salting.spread(facts).join(replicas, salting.join_keys, how).drop(salting.salt)
+
+
+def join_tallied(facts: DataFrame, lookup: DataFrame, tallies: DataFrame, keys: Sequence[str], tally: str) -> DataFrame:
+    """An inner ``salted_join`` on keys that are counted anyway, so that ``facts`` need not be sampled.
+
+    The column ``tally`` holds each key's number of facts, both in ``lookup`` and in the cheaper table
+    ``tallies``. The most frequent keys are broadcast, ``_PARTS_PER_TASK`` for each shuffle task. The
+    facts of any other take salt 0, which every lookup row has.
+    """
+    spark, salt, salts = facts.sparkSession, f"{keys[0]}_salt", f"{keys[0]}_salts"
+    parts = _PARTS_PER_TASK * SHUFFLE_TASKS.value(spark)
+    salt_count = F.expr(f"int(least(ceil({tally} / {ROWS_PER_SALT.value(spark)}), {parts}))")
+    hot = tallies.select(*keys, salt_count.alias(salts)).where(f"{salts} > 1").orderBy(F.desc(salts), *keys)
+    facts = facts.join(F.broadcast(hot.limit(parts)), list(keys), "left")
+    spread = facts.withColumn(salt, _draw_salt(facts, F.coalesce(salts, F.lit(1)))).drop(salts)
+    replicas = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))).drop(tally)
+    return spread.join(replicas.hint("merge"), [*keys, salt]).drop(salt)
