@@ -36,10 +36,11 @@ def tricky_menus() -> dict[int, set[str]]:
     return dict(enumerate(menus, -10))
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_families_match_a_comparison_of_all_pairs(spark, configure, salted):
-    if salted:
+@pytest.mark.parametrize("salted_and_chunked", [False, True])
+def test_families_match_a_comparison_of_all_pairs(spark, configure, monkeypatch, salted_and_chunked):
+    if salted_and_chunked:
         configure(ROWS_PER_SALT.key, 10)
+        monkeypatch.setattr(families, "_CHUNK_TRAILS", 3)
     menus = tricky_menus()
     rows = [(store, trail) for store, menu in menus.items() for trail in [*menu, min(menu), "", None]]
     rows += [(None, f"copy {n}") for n in range(15)]

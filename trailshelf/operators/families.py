@@ -11,6 +11,8 @@ family is a connected component of links. The result is exact, but few pairs are
 4. Where unrelated stores crowd a trail, they are split by the next trail that they have in common,
    and again for as long as that pays, so the candidates follow the rows and not their square.
 5. The remaining candidates are compared only if their stores are still in different families.
+
+A comparison intersects two arrays of trail hashes. A huge menu is compared chunk by chunk.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.operators.components import connected_components
-from trailshelf.operators.joins import salted_join
+from trailshelf.operators.joins import Salting, salted_join
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, drop_empty_text
 from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring, release
@@ -37,6 +39,8 @@ _IS_CROWDED = "pairs > 2000"
 _STALLED_SHARE = 0.9
 # Stores meet only within a band of menu sizes, so that one huge menu cannot make a split too costly.
 _SIZE_BAND = "floor(log(16, {} / 4))"
+# A chunk of a menu holds at most about this many trails.
+_CHUNK_TRAILS = 1024
 
 
 def store_families(rows: DataFrame, min_trails: int = 10, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -86,20 +90,31 @@ def _shared_entries(entries: DataFrame, stores: DataFrame) -> DataFrame:
 def _link_originals(shared: DataFrame, similarity: Fraction) -> DataFrame:
     """``node, parent``: every linked original with the smallest store of its family."""
     families = empty_table(shared.sparkSession, "node bigint, parent bigint")
-    entries = _with_reach(shared)
+    entries, menus = _with_reach(shared), _menu_chunks(shared)
     members, crowded_before = _prefixes(entries, similarity), math.inf
     for attempt in itertools.count():
         venues, crowded = materialize_measuring(_venues(members), "venues", f"sum(if({_IS_CROWDED}, pairs, 0))")
         if not crowded or crowded > _STALLED_SHARE * crowded_before:
             break
-        links = _links(_hub_meetings(members, venues, attempt), shared, similarity)
+        links = _links(_hub_meetings(members, venues, attempt), menus, similarity)
         families, crowded_before = connected_components(families.union(links)), crowded
         united = salted_join(members, families.toDF("family", "parent"), ["family"], "left")
         united = materialize(united.withColumn("family", F.coalesce("parent", "family")).drop("parent"), "members")
         release(members, venues)
         members = united
     meetings = _remaining_meetings(members, venues, entries)
-    return connected_components(families.union(_links(meetings, shared, similarity)))
+    return connected_components(families.union(_links(meetings, menus, similarity)))
+
+
+def _chunk_count(trails: str) -> str:
+    """SQL for a power of two, so that each chunk of a menu lies within one chunk of any smaller menu."""
+    return f"shiftleft(1L, int(ceil(log2(ceil({trails} / {_CHUNK_TRAILS})))))"
+
+
+def _menu_chunks(shared: DataFrame) -> DataFrame:
+    """``store_id, chunk, hashes``: half of each trail's key picks its chunk, and the other half stands for it."""
+    chunks = shared.groupBy("store_id", F.expr(f"pmod({_LOW}, {_chunk_count('trails')}) AS chunk"))
+    return materialize(chunks.agg(F.expr(f"collect_list({_HIGH}) AS hashes")), "menu-chunks")
 
 
 def _with_reach(shared: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def _meetings_across(members: DataFrame, venues: DataFrame) -> DataFrame:
     return meetings.select("store", "other")
 
 
-def _links(meetings: DataFrame, shared: DataFrame, similarity: Fraction) -> DataFrame:
+def _links(meetings: DataFrame, menus: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs of ``store`` and ``other`` whose menus are similar enough, as two store ids.
 
     Each trail flips one of a menu's 64 parity bits, so two menus differ in at least as many trails
@@ -225,14 +240,23 @@ def _links(meetings: DataFrame, shared: DataFrame, similarity: Fraction) -> Data
             "if(is_smaller, store.store_id, other.store_id) AS store_id",
             "if(is_smaller, other.store_id, store.store_id) AS larger_id",
             "both_sizes",
+            f"{_chunk_count('least(store.trails, other.trails)')} AS chunks",
+            f"{_chunk_count('greatest(store.trails, other.trails)')} AS larger_chunks",
         )
         .distinct()
     )
+    return _count_common(candidates, menus).where(suffices("common")).select("store_id", "larger_id")
+
+
+def _count_common(candidates: DataFrame, menus: DataFrame) -> DataFrame:
+    """``store_id, larger_id, both_sizes`` and the number of trails that the two have in ``common``."""
+    pair, smaller, larger = ["store_id", "larger_id", "both_sizes"], ["store_id", "chunk"], ["larger_id", "part"]
+    parts = candidates.selectExpr("*", "explode(sequence(0, larger_chunks - 1)) AS part")
+    parts = materialize(parts.selectExpr(*pair, "part", "part % chunks AS chunk"), "candidates")
+    salting = Salting(parts, larger)
     return (
-        salted_join(shared.select("store_id", *TEXT_KEY), candidates, STORE)
-        .join(shared.selectExpr("store_id AS larger_id", *TEXT_KEY), ["larger_id", *TEXT_KEY])
-        .groupBy("store_id", "larger_id", "both_sizes")
-        .count()
-        .where(suffices("count"))
-        .select("store_id", "larger_id")
+        salting.spread(salted_join(parts, menus, smaller))
+        .join(salting.replicate(menus.toDF(*larger, "larger_hashes")).hint("merge"), salting.join_keys)
+        .groupBy(*pair)
+        .agg(F.expr("sum(size(array_intersect(hashes, larger_hashes))) AS common"))
     )
