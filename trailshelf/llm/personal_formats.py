@@ -6,6 +6,7 @@ and ``mixed``, the permuted digit values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from trailshelf.llm.expressions import let
@@ -110,34 +111,67 @@ _FIRST_DAY, _DAY_RADICES = "DATE '1900-01-01'", (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 
 
+def _date_parts(layout: str) -> list[str]:
+    return [f"substr(found, {layout.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd")]
+
+
+def _spelled_date(layout: str, date: str) -> str:
+    template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$d")
+    return let(f"format_string('{template}', year(moved), month(moved), day(moved))", moved=date)
+
+
 def _date_format(layout: str) -> Format:
     """A date written as ``layout``, which is made of ``yyyy``, ``MM``, ``dd`` and separators."""
-    year, month, day = (f"substr(found, {layout.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd"))
-    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
+    date = f"try_cast(concat_ws('-', {', '.join(_date_parts(layout))}) AS date)"
     high, low = _DAY_RADICES
     pattern = layout.replace(".", r"\.").replace("dd", r"\d\d").replace("MM", r"\d\d").replace("yyyy", _YEAR)
-    template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$d")
     return Format(
         "date",
         pattern,
         f"{date} IS NOT NULL",
         let(f"array({digit(f'n DIV {low}', high)}, {digit(f'n % {low}', low)})", n=f"datediff({date}, {_FIRST_DAY})"),
-        let(
-            f"format_string('{template}', year(moved), month(moved), day(moved))",
-            moved=f"date_add({_FIRST_DAY}, int(mixed[0] * {low} + mixed[1]))",
-        ),
+        _spelled_date(layout, f"date_add({_FIRST_DAY}, int(mixed[0] * {low} + mixed[1]))"),
+    )
+
+
+# The days of a common year that cannot be mistaken for months, as 100 x month + day. There are 221.
+_LATE_DAYS = let(
+    "transform(filter(days, each -> day(each) > 12), each -> 100 * month(each) + day(each))",
+    days="sequence(DATE '2001-01-01', DATE '2001-12-31')",
+)
+
+
+def _swapped_date_format(layout: str) -> Format:
+    """A date in the rarer order of day and month, which shows only because its day is past the 12th.
+
+    It moves among such dates, so that its pseudonym is read in the same order. A leap day moves
+    among the 7 x 7 leap days from 1904 to 2096.
+    """
+    year, month, day = (f"int({part})" for part in _date_parts(layout))
+    leap_day = f"array({digit(f'({year} - 1904) DIV 28', 7)}, {digit(f'({year} - 1904) DIV 4 % 7', 7)})"
+    late_day = f"array({digit(f'{year} - 1900', 200)}, {digit('position - 1', 221)})"
+    moved = let(
+        f"if({month} = 2 AND {day} = 29, make_date(int(1904 + 28 * mixed[0] + 4 * mixed[1]), 2, 29), "
+        "make_date(int(1900 + mixed[0]), int(late DIV 100), late % 100))",
+        late=f"{_LATE_DAYS}[int(mixed[1])]",
+    )
+    position = f"array_position({_LATE_DAYS}, 100 * {month} + {day})"
+    return _date_format(layout)._replace(
+        digits=let(f"if(position = 0, {leap_day}, {late_day})", position=position),
+        spelling=_spelled_date(layout, moved),
     )
 
 
 # The first and last characters of the digits, and of the basic Latin, accented Latin, Greek and Cyrillic letters.
 _ALPHABET_RANGES = ("09", "az", "AZ", "ßö", "øÿ", "ÀÖ", "ØÞ", "αω", "ая", "АЯ")
-_ALPHABETS = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _ALPHABET_RANGES]
+_HEXADECIMAL_RANGES = ("09", "af", "AF")
 
 
-def _name_format(kind: str, pattern: str, private_part: str) -> Format:
+def _name_format(kind: str, pattern: str, private_part: str, ranges: Sequence[str] = _ALPHABET_RANGES) -> Format:
     """A value in whose ``private_part`` each character stays within its alphabet. One without an alphabet stays."""
     head, private, tail = (f"regexp_extract(found, r'^(.*?)({private_part})(.*)$', {group})" for group in (1, 2, 3))
-    alphabet = f"filter(array({', '.join(map(repr, _ALPHABETS))}, symbol), letters -> contains(letters, symbol))[0]"
+    alphabets = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in ranges]
+    alphabet = f"filter(array({', '.join(map(repr, alphabets))}, symbol), letters -> contains(letters, symbol))[0]"
     as_digit = digit(f"instr({alphabet}, symbol) - 1", f"length({alphabet})")
     respelled = f"substr({alphabet}, int(mixed[place]) + 1, 1)"
     return Format(
@@ -162,9 +196,18 @@ ASSIGNED_SECRET = _name_format(
     r"(?<=[=: \x22\x27])[A-Za-z0-9].*",
 )
 
+# The first group says whether an address is global or local, and stays. There are eight, or fewer and one "::".
+_IPV6_PATTERN = r"(?<!\p{XDigit}{4}:)[23fF]\p{XDigit}{3}(?:::?\p{XDigit}{1,4}){2,7}+(?![:.]\p{XDigit})"
+IPV6_ADDRESS = _name_format("ip", _IPV6_PATTERN, ":.+", _HEXADECIMAL_RANGES)._replace(
+    is_valid="regexp_count(found, '::') = if(regexp_count(found, '[^:]+') = 8, 0, 1)"
+)
+
 NAME_FORMATS = (EMAIL, ACCESS_KEY, ASSIGNED_SECRET)
-DATE_FORMATS = tuple(map(_date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")))
-NUMBER_FORMATS = (IBAN, CARD, SOCIAL_SECURITY, *DATE_FORMATS, IP_ADDRESS, PHONE)
+DATE_FORMATS = (
+    *map(_date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy")),
+    *map(_swapped_date_format, ("MM-dd-yyyy", "dd/MM/yyyy")),
+)
+NUMBER_FORMATS = (IBAN, CARD, SOCIAL_SECURITY, *DATE_FORMATS, IP_ADDRESS, IPV6_ADDRESS, PHONE)
 FORMATS = (*NAME_FORMATS, *NUMBER_FORMATS)
 
 # Every format holds one of these, and they are far cheaper to look for.

@@ -17,8 +17,9 @@ from trailshelf.llm.personal_formats import FORMATS, TELLTALE
 
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 
+_PATTERNS = dict.fromkeys(form.pattern for form in FORMATS)
 # A value is not part of a longer word or number, though a date may run into the T of a time.
-_ANY_VALUE = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in FORMATS)})(?=T\d\d:|[^A-Za-z0-9]|$)"
+_ANY_VALUE = rf"(?<![A-Za-z0-9])(?:{'|'.join(_PATTERNS)})(?=T\d\d:|[^A-Za-z0-9]|$)"
 
 
 def _by_format(part: str) -> str:
