@@ -167,7 +167,9 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
     assert last.chosen and not alone.chosen and last.validation_accuracy >= alone.validation_accuracy
     assert (final.learned_from, final.validation_rows, final.accuracy) == ("all labels and guesses", 0, 1)
     successor = read_model(spark, str(tmp_path / "models" / "generation-2"))
-    assert [feature for feature, _ in rows_of(successor.vocabulary)] == [
-        *["book", "book_novel", "kitchen", "kitchen_skillet", "novel", "skillet"]
+    assert [feature for _, feature in rows_of(successor.vocabulary, "feature_idx", "feature")] == [
+        *[*MODEL["vocabulary"], "book_novel", "kitchen_skillet", "novel", "skillet"]
     ]
+    weights = {(class_idx, feature_idx): weight for class_idx, feature_idx, weight in rows_of(successor.coefficients)}
+    assert (weights[0, MODEL["vocabulary"]["art"]], weights[1, MODEL["vocabulary"]["knife"]]) == (1.5, 1.0)
     assert [category.category_id for category in successor.classes] == [BOOKS, KITCHEN]

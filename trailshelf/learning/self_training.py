@@ -13,11 +13,13 @@ from trailshelf.learning.training import train_models
 from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import join_lookup
 from trailshelf.operators.trails import TRAIL, drop_empty_text
-from trailshelf.sources.model_files import write_model
+from trailshelf.sources.model_files import Model, write_model
 from trailshelf.sources.scratch import materialize, materialize_measuring, release
 
 # A strongly penalised student is less confident than its teacher, and soon has nothing to teach.
 _LOSS_WEIGHT = 10
+# One that starts from its teacher's weights is confident already, and should not stray far for a noisy label.
+_EXTENDING_LOSS_WEIGHT = 3
 _VALIDATES = "pmod(xxhash64(label_id), 5) = 0"
 
 _REPORT_SCHEMA = (
@@ -59,7 +61,8 @@ def self_train(
     Generation 0 is ``teacher``, and generation 1 learns from the labels alone, as the bar to beat.
     Each later one also learns from the distinct unlabelled trails of ``rows`` on which the teacher
     or the previous generation is confident, unless they disagree. In each class those guesses
-    together weigh as much as its labels. Stems and pairs are learned anew; category ids stay.
+    together weigh as much as its labels. These generations extend the teacher: they add stems and pairs
+    to its vocabulary, and keep its weights where the lessons say nothing. Category ids stay.
 
     A fifth of ``training`` is set aside for validation. Self-training stops when a generation gains
     no more than ``min_gain`` there, and the best, or of equals the latest, is ``chosen``. Unless that
@@ -73,7 +76,7 @@ def self_train(
     validation = training.where(_VALIDATES).selectExpr(TRAIL, "label", "1d AS weight")
     labels = training.where(f"NOT {_VALIDATES}").selectExpr(TRAIL, "label", "1d AS weight")
     reports: list[_Report] = []
-    lessons: dict[int, DataFrame] = {}
+    lessons: dict[int, tuple[DataFrame, Model | None]] = {}
 
     def examine(classifier: Classifier, learned_from: str, unseen: DataFrame) -> DataFrame:
         model = classifier.model
@@ -88,27 +91,29 @@ def self_train(
         reports.append(_Report(len(reports), learned_from, *figures))
         return guesses
 
-    def teach(examples: DataFrame, learned_from: str, unseen: DataFrame) -> DataFrame | None:
+    def teach(examples: DataFrame, base: Model | None, learned_from: str, unseen: DataFrame) -> DataFrame | None:
         """Train, write and examine the next generation. Returns its guesses, or None if there is nothing to learn."""
-        trained = train_models(examples, teacher.lexicon, [_LOSS_WEIGHT], known_classes=teacher.model.classes)
+        loss_weight = _LOSS_WEIGHT if base is None else _EXTENDING_LOSS_WEIGHT
+        trained = train_models(examples, teacher.lexicon, [loss_weight], teacher.model.classes, base=base)
         if not trained:
             return None
-        lessons[len(reports)] = examples
+        lessons[len(reports)] = examples, base
         write_model(trained[0], f"{folder}/generation-{len(reports)}")
         return examine(Classifier(trained[0], teacher.lexicon), learned_from, unseen)
 
     teacher_guesses = examine(teacher, "teacher", validation)
-    guesses = teach(labels, "labels", validation)
+    guesses = teach(labels, None, "labels", validation)
     while guesses is not None:
         examples = materialize(labels.unionByName(_balanced(teacher_guesses.union(guesses), labels)), "lessons")
         release(guesses)
-        guesses = teach(examples, "labels and guesses", validation)
+        guesses = teach(examples, teacher.model, "labels and guesses", validation)
         if reports[-1].merit <= reports[-2].merit + min_gain:
             break
 
     best = max(reports, key=lambda report: (report.merit, report.generation))
     if best.generation:
-        teach(lessons[best.generation].unionByName(validation), f"all {best.learned_from}", validation.limit(0))
+        examples, base = lessons[best.generation]
+        teach(examples.unionByName(validation), base, f"all {best.learned_from}", validation.limit(0))
     table = spark.createDataFrame(list(map(tuple, reports)), _REPORT_SCHEMA)
     return table.withColumn("chosen", F.col("generation") == best.generation)
 
