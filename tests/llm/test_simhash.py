@@ -12,7 +12,8 @@ from tests.comparing import rows_of
 from tests.examples import frame
 from tests.llm.texts import documents, odd_documents, prose
 from tests.test_families import smallest_connected
-from trailshelf.llm import simhash
+from trailshelf.llm import hamming_shards, simhash
+from trailshelf.llm.hamming_shards import deal_into_shards
 from trailshelf.llm.simhash import close_pairs, fingerprint, link_fingerprints, near_duplicate_groups
 
 ALL_BITS = 2**64 - 1
@@ -53,6 +54,30 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, monkeypatch, radius
     assert smallest_connected(signed, links) == groups_by_all_pairs(dict(zip(signed, signed)), radius)
 
 
+def crowd(size: int, unsure_bits: range) -> list[int]:
+    """Distinct fingerprints that differ only in the given bits, as those of near copies do."""
+    codes = random.Random(size).sample(range(2 ** len(unsure_bits)), size)
+    return [0xC0FFEE ^ sum((code >> place & 1) << bit for place, bit in enumerate(unsure_bits)) for code in codes]
+
+
+@pytest.mark.parametrize("further_deals", [0, 4])
+def test_a_crowd_loses_no_link_however_often_it_is_dealt(spark, monkeypatch, further_deals):
+    monkeypatch.setattr(hamming_shards, "_MAX_FURTHER_DEALS", further_deals)
+    prints = [*crowd(1200, range(0, 54, 3)), *(~value for value in crowd(300, range(1, 49, 3)))]
+    links = link_fingerprints(frame(spark, zip(prints), "fingerprint bigint"), 2, 16).collect()
+    groups = smallest_connected(prints, links)
+    assert groups == groups_by_all_pairs(dict(zip(prints, prints)), 2)
+    assert 300 < len(set(groups.values())) < 1300
+
+
+def test_a_larger_crowd_costs_about_the_same_per_fingerprint(spark):
+    def copies(size: int) -> float:
+        dealt = deal_into_shards(frame(spark, zip(crowd(size, range(0, 63, 3))), "fingerprint bigint"), 2, 64)
+        return dealt.groupBy().sum("parts").first()[0] / size
+
+    assert copies(16_000) < 1.5 * copies(2_000) < 12
+
+
 def test_most_pairs_of_tiles_are_skipped():
     prints = np.random.default_rng(1).integers(0, ALL_BITS, 40 * simhash.TILE_ROWS, np.uint64)
     prints, everything = prints[np.argsort(np.bitwise_count(prints))], np.arange(len(prints))

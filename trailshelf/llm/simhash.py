@@ -3,14 +3,12 @@
 Distinct fingerprints are compared tile against tile, by exclusive-or and bit counts. Tiles are
 cut in order of population count, and two are skipped if their counts differ beyond the radius.
 
-That alone would leave a fixed share of all pairs. So fingerprints are first dealt into shards by
-each of ``radius + 1`` separate groups of bits. Two within the radius agree in at least one group,
-and therefore meet. The groups widen with the corpus, which keeps the work per fingerprint level.
+That alone would leave a fixed share of all pairs. So fingerprints are first dealt into shards of
+bounded size in which any two within the radius meet, which keeps the work per fingerprint level.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from itertools import batched, islice, repeat
 
@@ -20,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from trailshelf.llm.hamming_shards import deal_into_shards
 from trailshelf.llm.workers import per_text
 from trailshelf.operators.components import connected_components
-from trailshelf.operators.joins import join_lookup, salted_join
+from trailshelf.operators.joins import salted_join
 from trailshelf.settings import SHUFFLE_TASKS
-from trailshelf.sources.scratch import materialize, materialize_measuring
+from trailshelf.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -32,8 +31,6 @@ HASH_SEED = 42
 
 TILE_ROWS = 256
 SHARD_ROWS = 4096
-# A shard beyond this many times the usual size is split, as a crowd of near copies makes it.
-_CROWDED = 4
 _SHINGLES_AT_ONCE = 65_535
 _TILE_PAIRS_AT_ONCE = 32
 
@@ -111,23 +108,13 @@ def _compare(meeting: pa.Table, radius: int) -> pa.Table:
 def link_fingerprints(prints: DataFrame, radius: int = RADIUS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links ``one, other`` that connect the same values of ``fingerprint`` as all pairs within ``radius`` do.
 
-    A crowded shard is split into parts, and every two parts meet in a task of their own.
+    A shard that stays crowded is split into parts, and every two parts meet in a task of their own.
     """
     if not 0 <= radius < 64:
         raise ValueError(f"radius must be from 0 to 63, not {radius}")
-    distinct, count = materialize_measuring(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    band_bits = 64 // (radius + 1)
-    shard_bits = min(band_bits, math.ceil(math.log2(max(2, count / shard_rows))))
-    shards = ", ".join(
-        f"{band << shard_bits}L + (shiftrightunsigned(fingerprint, {band * band_bits}) & {(1 << shard_bits) - 1}L)"
-        for band in range(radius + 1)
-    )
-    dealt = distinct.selectExpr("fingerprint", f"explode(array({shards})) AS shard")
-    sizes = dealt.groupBy("shard").agg(F.expr(f"int(ceil(count(*) / {_CROWDED * shard_rows})) AS parts"))
     meeting = ("shard", "low_part", "high_part")
     return (
-        join_lookup(dealt, sizes.where("parts > 1"), ["shard"], "left")
-        .fillna({"parts": 1})
+        deal_into_shards(prints, radius, shard_rows)
         .selectExpr("*", "pmod(hash(fingerprint), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
         .select(*meeting, "part", "fingerprint")
