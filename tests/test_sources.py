@@ -133,11 +133,12 @@ def test_a_strict_read_fails_on_an_invalid_line(spark, tmp_path):
         read_breadcrumbs(spark, folder, strict=True).count()
 
 
-def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.json": [GOOD]})
-    with pytest.raises(FileExistsError, match="a.json"):
+@pytest.mark.parametrize("name", ["a.json", "part-00000.snappy.parquet", "part-00000.csv.gz"])
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path, name):
+    folder = write_files(tmp_path, {name: [GOOD]})
+    with pytest.raises(FileExistsError, match=name):
         write_json_gzip(spark.range(1), folder)
-    assert (tmp_path / "a.json").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_each_model_gets_the_first_verdict_that_applies(spark):

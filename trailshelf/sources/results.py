@@ -16,6 +16,8 @@ PREDICTIONS_SCHEMA = (
     "no_items BIGINT, probability DOUBLE, sparsity DOUBLE"
 )
 
+_JSON_PART = re.compile(r"part-.*\.json(\.gz)?")
+
 
 def field_name(column: str) -> str:
     """A column's name in a file: ``store_id`` becomes ``storeId``, and ``p_31450`` stays."""
@@ -32,9 +34,9 @@ def require_separate(*paths: str) -> None:
 def write_json_gzip(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` in their order as gzip JSON lines, replacing earlier output.
 
-    A folder that holds anything but part files is not earlier output, and is left alone.
+    A folder that holds anything but JSON part files is not earlier output, and is left alone.
     """
-    strangers = [name for name in list_names(rows.sparkSession, folder) if not name.startswith("part-")]
+    strangers = [name for name in list_names(rows.sparkSession, folder) if not _JSON_PART.fullmatch(name)]
     if strangers:
         raise FileExistsError(f"Refusing to replace {folder}, which holds {strangers[0]}")
     renamed = rows.toDF(*map(field_name, rows.columns))
