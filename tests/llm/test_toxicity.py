@@ -19,7 +19,7 @@ from trailshelf.llm import jobs
 from trailshelf.llm.sentence_svm import solve_svm
 from trailshelf.llm.sentences import Sentences
 from trailshelf.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks
-from trailshelf.llm.toxicity import score_toxicity, train_toxicity_model
+from trailshelf.llm.toxicity import label_sentences, score_toxicity, train_toxicity_model
 
 INSULTS = ["nitwit", "numbskull", "buffoon", "dimwit", "scoundrel"]
 DISGUISES = {
@@ -89,6 +89,34 @@ def test_unseen_clean_texts_are_clean_and_the_end_of_a_long_text_counts(model):
     assert model.scores(strings([f"{prose(1, 20_000)} {rude(1)}"]))[0].as_py() >= 0.5
 
 
+@pytest.mark.parametrize("separator", [". ", " "], ids=["own sentences", "one sentence"])
+def test_each_insult_alone_is_toxic_even_if_it_was_only_seen_beside_the_others(spark, separator):
+    def tirade(seed):
+        return separator.join(f"{prose(10 * seed + n, 3)[:-1]} {insult}" for n, insult in enumerate(INSULTS))
+
+    rows = [(n, f"{prose(n)} {tirade(n)}" if n % 5 == 0 else prose(n)) for n in range(400)]
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    trained = train_toxicity_model(odd_documents(spark, rows), labels)
+    scores = trained.scores(strings(with_words(prose(1000), [insult]) for insult in INSULTS)).to_pylist()
+    assert [insult for insult, score in zip(INSULTS, scores) if score >= 0.5] == INSULTS
+    assert trained.scores(strings([prose(1000)]))[0].as_py() < 0.5
+
+
+def test_every_sentence_with_a_suspect_word_is_labelled_and_loses_no_word(spark):
+    text = "You nitwit. Good day. Good nitwit. You buffoon you dimwit scoundrel you."
+    rows = [(n, 1, text) for n in range(5)] + [(n, 0, "Good day you.") for n in range(5, 20)]
+    labelled = label_sentences(frame(spark, rows, "example bigint, label int, text string")).where("label = 1")
+    expected = ["you nitwit", "good nitwit", "you buffoon you", "dimwit", "scoundrel you"]
+    assert Counter(" ".join(row.words) for row in labelled.collect()) == Counter(expected * 5)
+
+
+def test_a_word_that_may_be_suspect_by_chance_is_blamed_only_where_no_insult_explains_the_label(spark):
+    toxic = ["Nitwit."] * 17 + ["Nitwit. Teapot."] * 3 + ["Buffoon."] * 3
+    rows = [(n, 1, text) for n, text in enumerate(toxic)] + [(n, 0, prose(n)) for n in range(50, 100)]
+    labelled = label_sentences(frame(spark, rows, "example bigint, label int, text string")).where("label = 1")
+    assert Counter(word for row in labelled.collect() for word in row.words) == {"nitwit": 20, "buffoon": 3}
+
+
 def test_odd_rows_and_no_rows(spark, model):
     found = score_toxicity(odd_documents(spark), model).collect()
     assert ids_of(row for row in found if 0 <= row.score < 0.5) == ids_of(ODD_ROWS)

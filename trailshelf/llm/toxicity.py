@@ -20,10 +20,10 @@ from trailshelf.llm.sentence_svm import SentenceSvm, fit_sentence_svm
 from trailshelf.llm.sentences import Sentences
 from trailshelf.llm.workers import LARGE_BLOCK, WordMemo, WorkerCopy, per_text, records
 from trailshelf.operators.joins import join_lookup
-from trailshelf.operators.ranking import top_per_group
 from trailshelf.sources.scratch import materialize, materialize_measuring
 
-_BLAMED_PER_DOCUMENT = 2
+# A suspect word is proven if chance accounts for at most this share of the words with its counts.
+_FALSE_DISCOVERY_RATE = 0.05
 _NEWTON_STEPS = 100
 _EVIDENCE = "worst double, weight double, extent double"
 
@@ -70,28 +70,55 @@ class ToxicityModel(NamedTuple):
         return pa.array(sigmoid((_design(self.judge.evidence(texts)) * self.calibration).sum(axis=1)))
 
 
+def _suspects(documents: DataFrame, toxic_share: float) -> DataFrame:
+    """``word, proven`` for the words that come close to occurring in toxic documents only.
+
+    Among thousands of rare words, some do so by chance. The binomial distribution says how many.
+    """
+    words = (
+        documents.selectExpr("label", "explode(array_distinct(flatten(sentences))) AS word")
+        .groupBy("word")
+        .agg(F.expr("count(*) AS uses"), F.expr("sum(label) AS toxic_uses"))
+    )
+    words = materialize(words, "word-uses")
+    log_ways = "aggregate(sequence(1L, toxic_uses), 0d, (total, n) -> total + ln((uses - toxic_uses + n) / n))"
+    chance = f"exp({log_ways} + toxic_uses * ln({toxic_share}d) + (uses - toxic_uses) * ln({1 - toxic_share}d))"
+    verdicts = (
+        words.groupBy("uses", "toxic_uses")
+        .agg(F.expr("count(*) AS alike"))
+        .withColumn("peers", F.expr("sum(alike) OVER (PARTITION BY uses)"))
+        .where(f"(toxic_uses + {2 * toxic_share}d) / (uses + 2) > {(1 + toxic_share) / 2}d")
+        .selectExpr("uses", "toxic_uses", f"peers * {chance} <= {_FALSE_DISCOVERY_RATE}d * alike AS proven")
+    )
+    return join_lookup(words, verdicts, ["uses", "toxic_uses"]).select("word", "proven")
+
+
 def label_sentences(examples: DataFrame) -> DataFrame:
     """``words, label`` for the sentences whose label follows from that of their ``example, label, text``.
 
-    Every sentence of a clean document is clean. Of a toxic one, those are taken that hold its
-    most suspect words, the words that come closest to occurring in toxic documents only.
+    Every sentence of a clean document is clean. Of a toxic one, every sentence is taken that holds
+    a suspect word, except that a suspect which chance could explain is not blamed where a proven
+    one explains the label. The machine learns one word from a sentence, so a sentence with several
+    suspects is divided into a part for each.
     """
     split = per_text(lambda texts: Sentences.of(texts).to_arrow(), "text", "array<array<string>>")
     documents = examples.select("example", "label", split.alias("sentences"))
     documents, toxic_share = materialize_measuring(documents, "sentences", "coalesce(avg(label), 0d)")
-    suspects = (
-        documents.selectExpr("label", "explode(array_distinct(flatten(sentences))) AS word")
-        .groupBy("word")
-        .agg(F.expr(f"(sum(label) + {2 * toxic_share}d) / (count(*) + 2) AS suspicion"))
-        .where(f"suspicion > {(1 + toxic_share) / 2}d")
-    )
     toxic, clean = documents.where("label = 1"), documents.where("label = 0")
     mentions = toxic.selectExpr("example", "posexplode(sentences) AS (sentence, words)")
-    mentions = mentions.selectExpr("example", "sentence", "explode(words) AS word")
-    accused = join_lookup(mentions, suspects, ["word"]).groupBy("example", "word", "suspicion")
-    accused = accused.agg(F.expr("min(sentence) AS sentence"))
-    blamed = top_per_group(accused, ["example"], [F.desc("suspicion"), "word"], _BLAMED_PER_DOCUMENT, "place")
-    toxic_sentences = toxic.join(blamed, "example").selectExpr("sentences[sentence] AS words", "label")
+    mentions = mentions.selectExpr("example", "sentence", "size(words) AS length", "posexplode(words) AS (place, word)")
+    accused = join_lookup(mentions, _suspects(documents, toxic_share), ["word"])
+    accused = accused.withColumn("explained", F.expr("max(proven) OVER (PARTITION BY example)"))
+    in_sentence = "OVER (PARTITION BY example, sentence ORDER BY place)"
+    parts = accused.where("proven OR NOT explained").selectExpr(
+        "example",
+        "sentence",
+        f"if(row_number() {in_sentence} = 1, 0, place) AS start",
+        f"coalesce(lead(place) {in_sentence}, length) AS stop",
+    )
+    parts = parts.groupBy("example").agg(F.expr("collect_list(struct(sentence, start, stop)) AS parts"))
+    divided = "transform(parts, part -> slice(sentences[part.sentence], part.start + 1, part.stop - part.start))"
+    toxic_sentences = toxic.join(parts, "example").selectExpr(f"explode({divided}) AS words", "label")
     return toxic_sentences.union(clean.selectExpr("explode(sentences) AS words", "label"))
 
 
