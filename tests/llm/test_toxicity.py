@@ -8,15 +8,17 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.examples import frame
 from tests.llm.texts import LABELS, ODD_ROWS, ids_of, odd_documents, prose, strings, with_words
 from trailshelf.llm import jobs
-from trailshelf.llm.sentence_svm import solve_svm
+from trailshelf.llm.sentence_svm import fit_sentence_svm, solve_svm
 from trailshelf.llm.sentences import Sentences
 from trailshelf.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks
 from trailshelf.llm.toxicity import label_sentences, score_toxicity, train_toxicity_model
@@ -71,6 +73,15 @@ def test_the_solver_reaches_the_optimum():
     assert weights == pytest.approx(features.T @ (costs * signs * shortfalls), abs=1e-6)
 
 
+def test_a_large_vocabulary_of_insults_is_learned_whole():
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(600)]
+    clean = Sentences.of(strings(map(prose, range(100)))).to_arrow().flatten()
+    sentences = pa.array([[insult] for insult in insults] + clean.to_pylist())
+    svm = fit_sentence_svm(sentences, np.repeat([1, 0], [len(insults), len(clean)]))
+    assert min(svm.word_margins(strings(insults)).to_pylist()) > 0 > max(svm.word_margins(clean.flatten()).to_pylist())
+
+
 def test_sentences_are_split_and_disguises_fall_away():
     texts = ["", "12 !", "One, two. Three\nfour", "You N.I.T-W*I1T! A b c", "ä ö", "語" * 30]
     assert Sentences.of(strings(texts)).to_arrow().to_pylist() == [

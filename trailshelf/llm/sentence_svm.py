@@ -2,7 +2,7 @@
 
 A sentence is as toxic as its worst word, but its label does not say which word that is. Training
 therefore alternates (Andrews, Tsochantaridis and Hofmann, 2002): it finds the worst word of every
-sentence, picks landmarks among those, and solves the convex problem that this leaves.
+sentence, makes landmarks of those blamed, and solves the convex problem that this leaves.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.
     raise RuntimeError(f"The support vector machine did not converge in {_NEWTON_STEPS} steps.")
 
 
-def _most(values: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` candidates with the greatest values."""
+def _most(values: np.ndarray, candidates: np.ndarray, count: int | None = None) -> np.ndarray:
+    """The ``count`` candidates with the greatest values, or all of them, greatest first."""
     return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
@@ -70,7 +70,11 @@ def _with_insertions(words: list[str], random: np.random.Generator) -> list[str]
 def fit_sentence_svm(
     sentences: pa.ListArray, labels: np.ndarray, landmark_count: int = 512, cost: float = 10.0
 ) -> SentenceSvm:
-    """Fit to non-empty lists of words, labelled 1 for toxic and 0 for clean. ``cost`` weighs errors against margin."""
+    """Fit to non-empty lists of words, labelled 1 for toxic and 0 for clean. ``cost`` weighs errors against margin.
+
+    Every blamed word is fitted and is a landmark, since a word that is like no landmark cannot be learned.
+    Clean words fill the landmarks up to ``landmark_count``, and always get at least half that many places.
+    """
     if not labels.any():
         return SentenceSvm(Landmarks([]), np.zeros(0))
     encoded = sentences.flatten().dictionary_encode()
@@ -86,9 +90,8 @@ def fit_sentence_svm(
     for _ in range(_ALTERNATIONS):
         worst_words = word_ids[np.lexsort((-margins[word_ids], sentence_of))[bounds[:-1]]]
         blamed = np.bincount(worst_words[labels == 1], minlength=len(vocabulary))
-        toxic = _most(blamed, np.flatnonzero(blamed), landmark_count)
-        chosen = toxic[: landmark_count // 2]
-        chosen = np.union1d(chosen, _most(closeness, clean, landmark_count - len(chosen)))
+        toxic = _most(blamed, np.flatnonzero(blamed))
+        chosen = np.union1d(toxic, _most(closeness, clean, max(landmark_count - len(toxic), landmark_count // 2)))
         landmarks = Landmarks(vocabulary.take(chosen).to_pylist())
 
         insults = vocabulary.take(toxic).to_pylist()
