@@ -68,6 +68,21 @@ def test_a_pruned_tree_fits_its_bound_and_is_still_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_code_lengths_of_the_kept_n_grams_exact(spark):
+    examples = frame(spark, [(0, "ab " * 50 + "ac ad ae af ag ah ", "aa")], DOCUMENTS)
+    whole, pruned = (train_language_model(examples, 1, max_nodes).trees["aa"] for max_nodes in (1000, 6))
+    kept = np.array([int.from_bytes(gram) for gram in (b"ab", b"b ", b" a")])
+    assert pruned.node_count == 6 < whole.node_count
+    assert pruned.code_lengths(kept) == pytest.approx(whole.code_lengths(kept))
+
+
+def test_rare_languages_leave_their_unused_nodes_to_the_others(spark):
+    examples = frame(spark, EXAMPLES + [(n, "x", f"rare{n}") for n in range(30)], DOCUMENTS)
+    sizes = {lang: tree.node_count for lang, tree in train_language_model(examples, ORDER).trees.items()}
+    tight = train_language_model(examples, ORDER, max_nodes=sum(sizes.values()))
+    assert {lang: tree.node_count for lang, tree in tight.trees.items()} == sizes
+
+
 def test_the_whole_text_decides(spark, model):
     texts = [prose(100, 12, lang) for lang in SYLLABLES] + [prose(1, 3000, "aa") + prose(2, 9000, "cc")]
     assert rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred") == list(

@@ -43,42 +43,58 @@ class _Level(NamedTuple):
     grams: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
+    # What was counted in each context, and how much of it pruning took and left.
     totals: np.ndarray
     symbols: np.ndarray
-    # How often a context's symbols follow the next shorter context, where an escape rules them out.
+    pruned_totals: np.ndarray
+    kept_symbols: np.ndarray
+    # How often a context's kept symbols follow the next shorter context, where an escape rules them out.
     shorter_totals: np.ndarray
 
 
 class ContextTree:
     """The byte counts of one language in contexts of every length up to ``order``.
 
-    It takes parallel arrays of context lengths, n-grams and counts. Contexts may be pruned to any
-    depth, provided that each n-gram comes with its shorter forms.
+    It takes parallel arrays of context lengths, n-grams, counts, and the total count and number of
+    symbols of each n-gram's context before pruning. Contexts may be pruned to any depth, provided
+    that each n-gram comes with its shorter forms.
     """
 
-    def __init__(self, order: int, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self,
+        order: int,
+        orders: np.ndarray,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        symbols: np.ndarray,
+    ):
         self.node_count = len(grams)
         self._levels: list[_Level] = []
         for length in range(order + 1):
             members = np.flatnonzero(orders == length)
             members = members[np.argsort(grams[members])]
-            self._add_level(grams[members], counts[members])
+            self._add_level(grams[members], counts[members], totals[members], symbols[members])
 
-    def _add_level(self, grams: np.ndarray, counts: np.ndarray) -> None:
+    def _add_level(self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, symbols: np.ndarray) -> None:
         shorter_counts = np.zeros_like(counts)
         if self._levels:
             shorter = self._levels[-1]
             shorter_counts = shorter.counts[np.searchsorted(shorter.grams, grams & order_mask(len(self._levels) - 1))]
         bounds = run_bounds(grams >> 8)
-        totals, shorter_totals = (reduce_each(np.add, values, bounds) for values in (counts, shorter_counts))
-        self._levels.append(_Level(grams, counts, grams[bounds[:-1]] >> 8, totals, np.diff(bounds), shorter_totals))
+        kept_totals, shorter_totals = (reduce_each(np.add, values, bounds) for values in (counts, shorter_counts))
+        contexts, totals, symbols = (values[bounds[:-1]] for values in (grams >> 8, totals, symbols))
+        self._levels.append(
+            _Level(grams, counts, contexts, totals, symbols, totals - kept_totals, np.diff(bounds), shorter_totals)
+        )
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each n-gram's symbol costs in its context, all escapes included.
 
         A context that has not seen the symbol escapes to the next shorter one, with a weight of one
         per symbol that it offered. Those symbols are excluded from then on. After the empty context,
-        the remaining byte values are equally likely.
+        the remaining byte values are equally likely. The counts of pruned symbols go to the escape,
+        so pruning does not make the others likelier.
         """
         bits = np.zeros(len(grams))
         excluded_total, excluded_symbols = np.zeros((2, len(grams)), np.int64)
@@ -89,11 +105,12 @@ class ContextTree:
             tried = uncoded[in_context]
             weights = level.symbols[context] - excluded_symbols[tried]
             totals = level.totals[context] - excluded_total[tried] + weights
+            weights += level.pruned_totals[context]
             seen, gram = look_up(level.grams, shortened[in_context])
             weights[seen] = level.counts[gram]
             # A context with nothing left to offer has no weight at all, and escapes for free.
             bits[tried] += np.log2(np.maximum(totals, 1) / np.maximum(weights, 1))
-            excluded_total[tried], excluded_symbols[tried] = level.shorter_totals[context], level.symbols[context]
+            excluded_total[tried], excluded_symbols[tried] = level.shorter_totals[context], level.kept_symbols[context]
             uncoded = np.delete(uncoded, in_context[seen])
         bits[uncoded] += np.log2(256 - excluded_symbols[uncoded])
         return bits

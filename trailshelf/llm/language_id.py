@@ -85,21 +85,25 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
 
 
 def _prune(counts: DataFrame, max_nodes: int) -> DataFrame:
-    """Keep the n-grams whose count reaches the lowest power of two that fits their language's share of nodes.
+    """Each language's most frequent n-grams, with the ``total`` and ``symbols`` of their contexts before pruning.
 
-    A shorter context never has the lower count, so the deep and rare branches are those that go.
+    The trees grow evenly until ``max_nodes`` is spent, so what a small language leaves goes to the
+    larger ones. Equal counts stay or go together, and a shorter context never has the lower count,
+    so the deep and rare branches are those that go.
     """
-    share = max_nodes // max(1, counts.select("lang").distinct().count())
-    sized = counts.withColumn("magnitude", F.expr("length(bin(count))"))
     floors = (
-        sized.groupBy("lang", "magnitude")
+        counts.groupBy("lang", "count")
         .agg(F.expr("count(*) AS nodes"))
-        .withColumn("nodes", F.expr("sum(nodes) OVER (PARTITION BY lang ORDER BY magnitude DESC)"))
-        .where(f"nodes <= {share}")
+        .withColumn("tree_size", F.expr("sum(nodes) OVER (PARTITION BY lang ORDER BY count DESC)"))
+        .where(f"tree_size <= {max_nodes}")
+        .withColumn("spent", F.expr("sum(nodes) OVER (ORDER BY tree_size, lang)"))
+        .where(f"spent <= {max_nodes}")
         .groupBy("lang")
-        .agg(F.expr("min(magnitude) AS lowest"))
+        .agg(F.expr("min(count) AS lowest"))
     )
-    return join_lookup(sized, floors, ["lang"]).where("magnitude >= lowest").select(counts.columns)
+    in_context = "OVER (PARTITION BY lang, context_length, shiftright(gram, 8))"
+    totalled = counts.selectExpr("*", f"sum(count) {in_context} AS total", f"int(count(*) {in_context}) AS symbols")
+    return join_lookup(totalled, floors, ["lang"]).where("count >= lowest").select(totalled.columns)
 
 
 def train_language_model(examples: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
@@ -114,7 +118,8 @@ def train_language_model(examples: DataFrame, order: int = 4, max_nodes: int = 1
     trees = {}
     for lang in sorted(nodes["lang"].unique().to_pylist()):
         own = nodes.filter(pc.equal(nodes["lang"], lang))
-        trees[lang] = ContextTree(order, *(own[name].to_numpy() for name in ("context_length", "gram", "count")))
+        columns = (own[name].to_numpy() for name in ("context_length", "gram", "count", "total", "symbols"))
+        trees[lang] = ContextTree(order, *columns)
     return LanguageModel(order, trees)
 
 
