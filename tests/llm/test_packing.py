@@ -61,6 +61,13 @@ def test_islands_beat_best_fit_decreasing_however_the_rows_are_partitioned(spark
     assert rows_of(pack_pieces(pieces.repartition(5), 1000, Search(children_per_epoch=100))) == sorted(packed)
 
 
+def test_the_default_search_reworks_a_full_shard(spark):
+    bins = Search().shard_pieces // 3
+    pieces = frame(spark, enumerate(triplets(bins)), "doc_id bigint, length bigint")
+    packed = pack_pieces(pieces, 1000).collect()
+    assert len(packed) == 3 * bins and sequence_count(packed, 1000) <= 1.02 * bins
+
+
 def test_documents_come_back_whole_from_the_sequences_of_several_shards(spark):
     texts = [prose(seed, seed % 50) for seed in range(150)] + ["a " * 31, "a " * 32, "a " * 63]
     pieces = cut_pieces(documents(spark, texts), Encoder(vocabulary_path(WORDS)), capacity=32)

@@ -44,16 +44,19 @@ class Island:
         return [self._best_fit(nothing, np.argsort(-lengths, kind="stable")) for lengths in blurred]
 
     def evolve(self, packings: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """The best ``size`` packings, best first, after breeding ``children`` or reaching ``fewest_bins``."""
+        """The best ``size`` packings, best first, at ``fewest_bins`` or once ``children`` in a row bring no gain."""
         population = {self.cost(packing): packing for packing in packings}
-        for _ in range(children):
+        fruitless = 0
+        while fruitless < children:
             ranked = sorted(population)[:size]
             if ranked[0][0] <= self.fewest_bins:
                 break
             population = {cost: population[cost] for cost in ranked}
             first, second, third = self._random.integers(len(ranked), size=3)
             child = self.mutate(self.crossover(population[ranked[min(first, second)]], population[ranked[third]]))
-            population.setdefault(self.cost(child), child)
+            child_cost = self.cost(child)
+            population.setdefault(child_cost, child)
+            fruitless = 0 if child_cost < ranked[0] else fruitless + 1
         return [population[cost] for cost in sorted(population)[:size]]
 
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:

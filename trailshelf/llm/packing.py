@@ -32,7 +32,10 @@ _POPULATION_SCHEMA = "shard bigint, island int, lengths array<int>, packing arra
 
 
 class Search(NamedTuple):
-    """How hard to search. A shard wastes half a sequence on average even if it is solved perfectly."""
+    """How hard to search. A shard wastes half a sequence on average even if it is solved perfectly.
+
+    An island's epoch lasts until ``children_per_epoch`` children in a row fail to beat its best packing.
+    """
 
     shard_pieces: int = 8192
     islands: int = 4
