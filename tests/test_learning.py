@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests import brute_force
 from tests.comparing import rows_of
 from tests.examples import BOOKS, DICTIONARY, KITCHEN, MODEL, dictionary_rows, frame, moment, write_warehouse
 from trailshelf import Classifier, read_model
-from trailshelf.learning import logistic
+from trailshelf.learning import logistic, self_training
 from trailshelf.learning.lbfgs import Evaluation, minimize_together
 from trailshelf.learning.training import train_models
 from trailshelf.plans.catalog import JOBS
@@ -173,3 +174,22 @@ def test_self_training_learns_words_that_no_label_has(spark, tmp_path):
     weights = {(class_idx, feature_idx): weight for class_idx, feature_idx, weight in rows_of(successor.coefficients)}
     assert (weights[0, MODEL["vocabulary"]["art"]], weights[1, MODEL["vocabulary"]["knife"]]) == (1.5, 1.0)
     assert [category.category_id for category in successor.classes] == [BOOKS, KITCHEN]
+
+
+def test_self_training_runs_one_scoring_job_at_a_time(spark, classifier, monkeypatch, tmp_path):
+    events = []
+
+    def scoring(result):
+        def score(*_):
+            events.append("start")
+            time.sleep(0.3)
+            events.append("end")
+            return result
+
+        return score
+
+    monkeypatch.setattr(self_training, "_guess", scoring((None, (0, 0, 0))))
+    monkeypatch.setattr(self_training, "_accuracy", scoring((0, None)))
+    labelled = frame(spark, [(1, "books", "Books")], "label_id bigint, bread_crumbs string, label string")
+    self_training.self_train(labelled, labelled, labelled, classifier, str(tmp_path))
+    assert events == ["start", "end"] * 3
