@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import tracemalloc
 
 import numpy as np
 import pytest
 
+from tests.comparing import rows_of
+from tests.examples import MODEL
 from trailshelf.learning import logistic
 from trailshelf.learning.lbfgs import Evaluation, minimize_together
+from trailshelf.sources import model_files
+from trailshelf.sources.model_files import InvalidModelError, read_model, write_model
 
 
 def test_the_optimiser_keeps_its_history_out_of_memory():
@@ -41,3 +46,25 @@ def test_sums_by_ranges_of_features_give_the_same_fit(spark, monkeypatch):
     monkeypatch.setattr(logistic, "_WEIGHTS_PER_RANGE", 40)
     (in_ranges,) = logistic.fit_logistic(examples, 60, problems)
     assert np.array(in_ranges) == pytest.approx(np.array(whole), abs=1e-3)
+
+
+def test_a_written_model_is_read_class_by_class_and_still_checked(spark, classifier, tmp_path, monkeypatch):
+    write_model(classifier.model, str(tmp_path / "model"))
+    (file,) = (tmp_path / "model").glob("part-*")
+    assert json.loads(file.read_text()) == MODEL
+
+    parsed_whole = []
+
+    def record_and_load(files, name, load=model_files.load_model):
+        parsed_whole.append(json.loads(files.first().model_json))
+        return load(files, name)
+
+    monkeypatch.setattr(model_files, "load_model", record_and_load)
+    assert rows_of(read_model(spark, str(file)).coefficients) == rows_of(classifier.model.coefficients)
+    (outline,) = parsed_whole
+    assert not any(block["class_coefficients"] for block in outline["coefficients"].values())
+
+    # Damage made up for the test: a weight for a feature that the model lacks.
+    (tmp_path / "damaged.json").write_text(file.read_text().replace('"9":0.25', '"10":0.25'))
+    with pytest.raises(InvalidModelError, match="bad_index"):
+        read_model(spark, str(tmp_path / "damaged.json"))
