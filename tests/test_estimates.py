@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.awkward import trail_rows
 from tests.comparing import close_to, rows_of
 from tests.examples import BOOKS, DICTIONARY, KITCHEN, MODEL, TOOLS, dictionary_rows, frame, moment, write_warehouse
 from trailshelf.learning.subcategories import REMAINDER_NAME, discover_subcategories
-from trailshelf.operators import neighbours
+from trailshelf.operators import alignment, neighbours
 from trailshelf.operators.alignment import align_menus
 from trailshelf.operators.market import category_reach, confidence_quantiles
 from trailshelf.operators.reestimation import reestimate_mixes
@@ -151,6 +153,32 @@ def test_menus_are_aligned_within_the_tolerance_of_the_best_shelf(spark, classif
             assert (matched, similarity) == (None, None)
 
 
+def test_menus_are_aligned_across_tiles_without_shuffling_pairs(spark, classifier, monkeypatch, capsys):
+    def explain_and_write(writer, *args, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(alignment, "SEEKERS_PER_TILE", 30)
+    monkeypatch.setattr(alignment, "SHELVES_PER_TILE", 40)
+    chance, words = random.Random(3), "books arts art knives home".split()
+    texts = sorted({" ".join(["books", *chance.choices(words, k=chance.randint(1, 9))]) for _ in range(400)})
+    shelves, seekers = [text for place, text in enumerate(texts) if place % 3], texts[::3]
+    rows = [(1, "largest", text, 1) for text in shelves] + [(2, "shop", text, 1) for text in seekers]
+    aligned = align_menus(frame(spark, rows, "breadcrumbs"), classifier, tolerance=0)
+    aligned.explain()
+    assert not re.search(r"hashpartitioning\(shape#\d+, shelf#", capsys.readouterr().out)
+
+    vectors = {text: brute_force.unit_vector(text, DICTIONARY, MODEL["vocabulary"]) for text in texts}
+    classes = {text: probabilities(text).argmax() for text in texts}
+    found = dict(rows_of(aligned, "bread_crumbs", "similarity"))
+    assert list(found) == seekers
+    for text in seekers:
+        rivals = (vectors[shelf] for shelf in shelves if classes[shelf] == classes[text])
+        best = max((sum(x * rival.get(idx, 0) for idx, x in vectors[text].items()) for rival in rivals), default=0)
+        assert found[text] == (pytest.approx(best) if best > 0.5 + 1e-9 else None)
+
+
 def test_segments_that_do_not_settle_are_refused(spark):
     mixes = mixes_table(spark, np.random.default_rng(2).dirichlet([0.2] * 12, 400))
     with pytest.raises(RuntimeError, match="did not settle"):

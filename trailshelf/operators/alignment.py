@@ -1,35 +1,29 @@
 """Mapping every store's trails onto the menu of one store, so that assortments compare shelf by shelf.
 
-The *shelves* of that store are indexed by class and feature, the heaviest first. A trail tries the
-first few shelves under each of its features. What is left unread bounds how similar any other shelf
-can be (Fagin, Lotem and Naor, 2001), and only trails that could still gain read further. Rare
-features are soon read to the end, so a common one rarely has to be.
+That store's trails are the *shelves*, and all others the *seekers*. Each class's seekers and shelves
+are dealt into parts of bounded size, and every part of the one meets every part of the other in a
+*tile*. Only vectors go into a tile and only each seeker's best match comes out, so the pairs that are
+tried, which far outnumber both, are never shuffled or stored.
 """
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trailshelf.functions.text import TEXT_KEY
 from trailshelf.functions.vectors import TIE_TOLERANCE
 from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.features import merge_equal_texts
-from trailshelf.operators.joins import join_lookup, salted_join
+from trailshelf.operators.joins import join_lookup, lookup_table, salted_join
+from trailshelf.operators.shelf_search import match_tile
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, sums, usable_rows
-from trailshelf.sources.scratch import materialize, materialize_measuring
-
-# Each pass reads this many times as far into the index as the one before.
-_DEEPENING = 16
-# Weights are ordered by this many bands, so that no feature's shelves have to be sorted in one task.
-_BANDS = 256
+from trailshelf.sources.scratch import materialize, release
 
-_ENTRY = ["class_idx", "feature_idx"]
-_FEATURES = "explode(vector) AS (feature_idx, weight)"
+# A tile has up to about this many distinct vectors of each kind.
+SEEKERS_PER_TILE = 100_000
+SHELVES_PER_TILE = 200_000
 
 
 def align_menus(
@@ -41,15 +35,16 @@ def align_menus(
     left out itself. A match has the same best class and a cosine above ``min_similarity``, at most
     ``tolerance`` below the best there is. It is null only if no trail of the menu qualifies.
     """
-    listings = materialize(merge_equal_texts(usable_rows(rows), TRAIL, STORE, sums("no_items")), "listings")
-    trails = materialize(_vectors(listings, classifier), "trail-vectors")
-    listings = materialize(salted_join(listings, trails.drop("vector"), TEXT_KEY), "kept-listings")
+    usable = materialize(merge_equal_texts(usable_rows(rows), TRAIL, STORE, sums("no_items")), "listings")
+    trails = materialize(_vectors(usable, classifier), "trail-vectors")
+    listings = materialize(salted_join(usable, trails.drop("vector"), TEXT_KEY).drop(*TEXT_KEY), "kept-listings")
     largest = listings.groupBy("store_id").count().orderBy(F.desc("count"), "store_id").first()
     is_shelf = F.col("store_id") == (largest and largest.store_id)
 
     vectors = trails.select("shape", "class_idx", "vector").dropDuplicates(["shape"])
     names = listings.where(is_shelf).groupBy("shape").agg(F.min(TRAIL).alias("matched_trail"))
     vectors = materialize(vectors.join(names, "shape", "left"), "distinct-vectors")
+    release(usable, trails)
     shelves = vectors.where("matched_trail IS NOT NULL").withColumnRenamed("shape", "shelf")
     matches = _search(vectors.where("matched_trail IS NULL").drop("matched_trail"), shelves, min_similarity, tolerance)
     matches = join_lookup(matches, shelves.select("shelf", "matched_trail"), ["shelf"]).drop("shelf")
@@ -81,46 +76,24 @@ def _vectors(listings: DataFrame, classifier: Classifier) -> DataFrame:
 
 def _search(seekers: DataFrame, shelves: DataFrame, min_similarity: float, tolerance: float) -> DataFrame:
     """``shape, shelf, similarity`` for the seekers that have a match."""
-    postings = shelves.selectExpr("shelf", "class_idx", _FEATURES).withColumn("band", F.ceil(F.col("weight") * _BANDS))
-    reached = "sum(shelves) OVER (PARTITION BY class_idx, feature_idx ORDER BY band DESC)"
-    bands = postings.groupBy(*_ENTRY, "band").agg(F.expr("count(*) AS shelves"), F.expr("max(weight) AS heaviest"))
-    bands = materialize(bands.selectExpr("*", f"int(log({_DEEPENING}, {reached})) AS depth"), "bands")
-
-    floor, settled = min_similarity + TIE_TOLERANCE, []
-    seekers = seekers.selectExpr("*", f"struct({floor}d AS similarity, '' AS shelf) AS best")
-    for depth in itertools.count():
-        layer = postings.join(bands.where(f"depth = {depth}"), [*_ENTRY, "band"], "left_semi").select(*_ENTRY, "shelf")
-        unread = bands.where(f"depth > {depth}").groupBy(*_ENTRY).agg(F.expr("max(heaviest) AS heaviest"))
-        outcome = _try_shelves(seekers, layer.unionByName(unread, allowMissingColumns=True), shelves)
-        could_gain = F.expr(f"coalesce(bound > best.similarity + if(best.shelf = '', 0, {tolerance}d), false)")
-        outcome = outcome.withColumn("is_open", could_gain).drop("bound")
-        outcome, still_open = materialize_measuring(outcome, "alignment", "count_if(is_open)")
-        settled.append(outcome.where(f"NOT is_open AND best.similarity > {floor}d").select("shape", "best.*"))
-        if not still_open:
-            return reduce(DataFrame.union, settled)
-        seekers = outcome.where("is_open").drop("is_open")
-
-
-def _try_shelves(seekers: DataFrame, index: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The seekers with their ``best`` match so far, and a ``bound`` on any shelf that they have not met.
+    seeker_parts = seekers.groupBy("class_idx").agg(F.expr(f"ceil(count(*) / {SEEKERS_PER_TILE}) AS shape_parts"))
+    shelf_parts = shelves.groupBy("class_idx").agg(F.expr(f"ceil(count(*) / {SHELVES_PER_TILE}) AS shelf_parts"))
+    parts = lookup_table(seeker_parts.join(shelf_parts, "class_idx"), "tiles")
+
+    def in_tiles(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = vectors.join(parts, "class_idx").selectExpr(
+            "class_idx AS tile_class",
+            f"pmod(xxhash64({own}), {own}_parts) AS {own}_part",
+            f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
+            own,
+            "map_keys(vector) AS features",
+            "map_values(vector) AS weights",
+        )
+        return dealt.groupBy("tile_class", "shape_part", "shelf_part")
 
-    A row of ``index`` holds either a ``shelf`` to try or the ``heaviest`` weight of a feature's unread shelves.
-    """
-    met = join_lookup(seekers.selectExpr("shape", "class_idx", _FEATURES), index, _ENTRY)
-    bound = F.expr("least(sum(weight * heaviest), sqrt(sum(weight * weight))) AS bound")
-    bounds = met.where("shelf IS NULL").groupBy("shape").agg(bound)
-    candidates = met.where("shelf IS NOT NULL").select("shape", "shelf").distinct()
-    cosine = """aggregate(map_values(map_zip_with(vector, other, (feature, one, two) -> coalesce(one * two, 0d))),
-                          0d, (total, product) -> total + product)"""
-    rivals = (
-        join_lookup(candidates, shelves.selectExpr("shelf", "vector AS other"), ["shelf"])
-        .join(seekers, "shape")
-        .groupBy("shape")
-        .agg(F.expr(f"max(struct(least({cosine}, 1d) AS similarity, shelf)) AS rival"))
-    )
-    return (
-        seekers.join(rivals, "shape", "left")
-        .join(bounds, "shape", "left")
-        .withColumn("best", F.greatest("best", "rival"))
-        .drop("rival")
+    floor = min_similarity + TIE_TOLERANCE
+    tiles = in_tiles(seekers, "shape", "shelf").cogroup(in_tiles(shelves, "shelf", "shape"))
+    matches = tiles.applyInArrow(
+        lambda left, right: match_tile(left, right, floor, tolerance), "shape string, shelf string, similarity double"
     )
+    return matches.groupBy("shape").agg(F.expr("max(struct(similarity, shelf)) AS best")).select("shape", "best.*")
