@@ -246,3 +246,28 @@ def test_a_second_checkpoint_adds_to_the_output_and_quarantine_names_the_real_fi
         jobs.classify_exports(stream, classifier, predictions, quarantine, f"{tmp_path}/{number}").awaitTermination()
     assert rows_of(read_predictions(spark, predictions), "no_items") == [(1,), (2,)]
     assert rows_of(read_json_gzip(spark, quarantine, "file_name string")) == [("a b/c=d%20.json",), ("export-1.json",)]
+
+
+def test_live_trails_merge_without_a_lookup_and_a_late_older_row_loses(spark, classifier, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    trails = LiveTrails(str(tmp_path), classifier)
+    batches = [
+        ([("home", 1, 5), ("books", 2, 5)], [("books", 2), ("home", 1)]),
+        ([("home", 0, 7), ("books", 3, 4)], [("books", 2)]),
+        ([("books", 4, 6), ("tools", 5, 1)], [("books", 4), ("tools", 5)]),
+        ([("home", 6, 6), ("books", 7, 5)], [("books", 4), ("tools", 5)]),
+    ]
+    for number, (observations, expected) in enumerate(batches):
+        summary = frame(spark, observations, "bread_crumbs string, no_items bigint, second bigint").selectExpr(
+            "*",
+            "1L AS store_id",
+            "'shop' AS store_name",
+            "timestamp_seconds(second) AS crawled_at",
+            f"timestamp_seconds({number}) AS received_at",
+            f"{BOOKS}L AS category_id",
+            "1d AS confidence",
+        )
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "read", lambda *_: pytest.fail("The batch read the stored rows"))
+            trails.merge(f"batch{number}", summary.select(trails.table.columns))
+        assert rows_of(trails.read(), "bread_crumbs", "no_items") == expected

@@ -28,12 +28,15 @@ class MaintainedTable(ABC):
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ()
+    version: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, path: str, classifier: Classifier):
         self.classifier = classifier
         self.model = classifier.model
         self.folder = f"{path}/{classifier.fingerprint}-{LAYOUT}"
-        self.table = StoredTable(self.model.spark, f"{self.folder}/table", self.schema, self.key, self.cluster_by())
+        self.table = StoredTable(
+            self.model.spark, f"{self.folder}/table", self.schema, self.key, self.cluster_by(), version=self.version
+        )
 
     def cluster_by(self) -> list[Column]:
         """What the rows that one batch touches tend to share, if that is not just the first column."""

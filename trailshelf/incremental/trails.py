@@ -49,21 +49,17 @@ class LiveTrails(MaintainedTable):
         "category_id bigint, confidence double, received_at timestamp"
     )
     key = ("store_id", TRAIL)
-
-    @staticmethod
-    def _latest(observations: DataFrame, by: tuple[str, ...]) -> DataFrame:
-        newest_first = [F.desc(name) for name in ("crawled_at", "received_at", "no_items", "store_name")]
-        return top_per_group(observations, by, newest_first, 1, "age").drop("age")
+    version = ("crawled_at", "received_at", "no_items", "store_name")
 
     def summarize(self, rows: DataFrame, apart: tuple[str, ...]) -> DataFrame:
         complete = drop_empty_text(rows.where(f"{IS_COMPLETE} AND crawled_at IS NOT NULL AND received_at IS NOT NULL"))
         scored = self.classifier.score_rows(complete, TRAIL).select("*", self.model.category_id())
         verdicts = {name: F.expr(f"if(density > 0, {name}, NULL)") for name in ("category_id", "confidence")}
-        return self._latest(scored.withColumns(verdicts).select(*apart, *self.table.columns), (*apart, *self.key))
+        observations = scored.withColumns(verdicts).select(*apart, *self.table.columns)
+        return top_per_group(observations, (*apart, *self.key), list(map(F.desc, self.version)), 1, "age").drop("age")
 
     def merge(self, batch: str, summary: DataFrame) -> None:
-        rivals = self.table.read(summary.select(*self.key)).unionByName(summary)
-        self.table.commit(batch, self._latest(rivals, self.key))
+        self.table.commit(batch, summary)
 
     def read(self) -> DataFrame:
         return self.table.read().where("no_items > 0").drop("received_at")

@@ -50,6 +50,9 @@ class StoredTable:
 
     Lookups must give what ``cluster_by`` is computed from, by default the first column. ``retain``
     can leave rows that are no longer needed out of a merge.
+
+    With ``version`` columns, an upsert replaces a key's row only if it is at least as great in them,
+    so a writer need not look the row up first. Such a table takes no deletes.
     """
 
     def __init__(
@@ -60,11 +63,13 @@ class StoredTable:
         key: Sequence[str] = (),
         cluster_by: Sequence[Column] = (),
         retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        version: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._retain = retain
+        self._version = list(version)
         self._known_commits: list[_Commit] = []
         self._empty_log = empty_table(spark, f"{schema}, is_live boolean, commit_no int, slot int")
         self.columns = self._empty_log.columns[:-3]
@@ -96,6 +101,8 @@ class StoredTable:
         """Delete the keys in ``deletes`` and then write ``upserts``, unless ``batch`` is committed."""
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
+        if deletes is not None and self._version:
+            raise ValueError("A delete has no version; upsert a row that marks the key as gone")
         if batch in self.batches():
             return
         changes = upserts.selectExpr(*self.columns, "true AS is_live")
@@ -110,7 +117,8 @@ class StoredTable:
     def _latest(self, log: DataFrame) -> DataFrame:
         if not self._key:
             return log
-        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY commit_no DESC, is_live DESC)"
+        newest_first = ", ".join(f"{name} DESC" for name in (*self._version, "commit_no", "is_live"))
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY {newest_first})"
         return log.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
 
     def _append(self, tier: int, batch: str, rows: DataFrame) -> None:
