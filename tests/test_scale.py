@@ -56,6 +56,24 @@ def test_branches_of_a_plan_share_one_scan(spark, awkward_warehouse, plan_of, co
     assert len(re.findall(r"FileScan.*bread_crumbs", plan_of(JOBS[name](spark, awkward_warehouse)))) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_summary",
+        "feature_usage",
+        "misfiled_trails",
+        "sampled_store_distribution",
+        "store_distribution",
+        "store_distribution_with_prior",
+        "store_focus",
+    ],
+)
+def test_scoring_keeps_no_table_of_every_feature_of_every_text(spark, awkward_warehouse, plan_of, name):
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(JOBS[name](spark, awkward_warehouse)))
+    by_text = [keys for keys in groupings if "text_key" in keys]
+    assert by_text and not any("feature_idx" in keys for keys in by_text)
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_warehouse, plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(JOBS["store_distribution"](spark, awkward_warehouse))
