@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from trailshelf.functions.vectors import weighted_mean
 from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.ranking import top_per_group
+from trailshelf.operators.spreading import spread_texts
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, sums, usable_rows
 
+# A store's rows compete in so many heats first, so that no task gets all of a large store.
+_HEATS = 1_024
+
 
 def sample_by_items(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows per store, each with the ``weight`` of items that it stands for.
@@ -19,6 +23,8 @@ def sample_by_items(rows: DataFrame, size: int) -> DataFrame:
     a uniform draw; the highest priorities are taken, and weigh at least as much as the first one
     left out. The error does not grow with uneven counts, and small stores are taken as they are.
     Draws come from a hash, so they repeat; identical rows get evenly spaced ones.
+
+    The result is partitioned by store, into tasks that are small enough to score it.
     """
     draw = "(shiftrightunsigned(xxhash64(store_id, bread_crumbs, no_items), 12) + 0.5d) / pow(2, 52)"
     candidates = (
@@ -27,9 +33,12 @@ def sample_by_items(rows: DataFrame, size: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, least(copies - 1, {size}))) AS copy")
         .selectExpr("store_id", TRAIL, "no_items", f"no_items / ((copy + {draw}) / copies) AS priority")
     )
+    order, heat = [F.desc("priority"), TRAIL], [*STORE, "heat"]
+    heats = spread_texts(candidates.withColumn("heat", F.pmod(F.hash(TRAIL, "priority"), F.lit(_HEATS))), heat, "hash")
+    finalists = spread_texts(top_per_group(heats, heat, order, size + 1, "place").drop("heat", "place"), STORE, "hash")
     first_left_out = f"max(if(place > {size}, priority, 0)) OVER (PARTITION BY store_id)"
     return (
-        top_per_group(candidates, STORE, [F.desc("priority"), TRAIL], size + 1, "place")
+        top_per_group(finalists, STORE, order, size + 1, "place")
         .selectExpr("store_id", TRAIL, "place", f"greatest(no_items, {first_left_out}) AS weight")
         .where(f"place <= {size}")
         .drop("place")
@@ -41,7 +50,7 @@ def sampled_distribution(rows: DataFrame, classifier: Classifier, sample_size: i
     model, usable = classifier.model, usable_rows(rows)
     totals = [F.expr("count(*) AS rows_used"), *sums("weight")]
     estimates = (
-        classifier.score_totals(sample_by_items(usable, sample_size), TRAIL, STORE, totals, featureless="prior")
+        classifier.score_totals(sample_by_items(usable, sample_size), TRAIL, STORE, totals, "prior", spread=None)
         .groupBy("store_id")
         .agg(*sums("rows_used"), weighted_mean("probabilities", model.class_count, "weight").alias("mix"))
     )
