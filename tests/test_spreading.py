@@ -15,6 +15,7 @@ from trailshelf.settings import SCORING_BYTES_PER_TASK, SHUFFLE_TASKS
 
 SCORING_JOBS = [
     "sampled_store_distribution",
+    "trail_score_cache",
 ]
 
 # What Spark reckons for each row of a range.
@@ -56,7 +57,7 @@ def test_a_job_scores_in_as_many_tasks_as_its_input_needs(spark, awkward_warehou
 
 
 @pytest.mark.parametrize("count", [4_500, 18_000])
-@pytest.mark.parametrize("method", ["score_totals"])
+@pytest.mark.parametrize("method", ["score_totals", "score_distinct"])
 def test_a_task_scores_no_more_texts_as_the_input_grows(spark, classifier, scored_tables, configure, method, count):
     configure(SHUFFLE_TASKS.key, 2)
     configure(SCORING_BYTES_PER_TASK.key, 500 * ROW_BYTES)

@@ -56,10 +56,10 @@ def align_menus(
 
 def _vectors(listings: DataFrame, classifier: Classifier) -> DataFrame:
     """``TEXT_KEY, class_idx``, the unit ``vector`` as a map, and its digest ``shape``, for each kept trail."""
-    trails = merge_equal_texts(listings, TRAIL)
-    classes = classifier.score_by_key(trails, TRAIL, TEXT_KEY, featureless="drop").select(*TEXT_KEY, "class_idx")
+    trails = merge_equal_texts(listings, TRAIL, spread="hash")
+    classes = classifier.score_by_key(trails, TRAIL, TEXT_KEY, "drop", spread=None).select(*TEXT_KEY, "class_idx")
     return (
-        classifier.term_frequencies(trails, TRAIL, TEXT_KEY)
+        classifier.term_frequencies(trails, TRAIL, TEXT_KEY, spread=None)
         .groupBy(*TEXT_KEY)
         .agg(
             F.expr("sort_array(collect_list(struct(feature_idx, occurrences))) AS counts"),

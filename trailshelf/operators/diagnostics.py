@@ -21,10 +21,10 @@ from trailshelf.sources.scratch import materialize_measuring
 
 def explain_predictions(rows: DataFrame, classifier: Classifier, count: int = 3) -> DataFrame:
     """The ``count`` features that add most to the best class's margin, for each distinct kept trail."""
-    trails = merge_equal_texts(usable_rows(rows), TRAIL)
-    best = classifier.score_by_key(trails, TRAIL, TEXT_KEY, featureless="drop").select(*TEXT_KEY, "class_idx")
+    trails = merge_equal_texts(usable_rows(rows), TRAIL, spread="hash")
+    best = classifier.score_by_key(trails, TRAIL, TEXT_KEY, "drop", spread=None).select(*TEXT_KEY, "class_idx")
     contributions = (
-        l2_normalize(classifier.term_frequencies(trails, TRAIL, TEXT_KEY), TEXT_KEY)
+        l2_normalize(classifier.term_frequencies(trails, TRAIL, TEXT_KEY, spread=None), TEXT_KEY)
         .join(best.hint("merge"), list(TEXT_KEY))
         .transform(classifier.with_weight)
         .selectExpr(*TEXT_KEY, "class_idx", "feature_idx", "unit_value * weight AS contribution")
@@ -109,8 +109,8 @@ def frequent_missing_pairs(
 
     Rare stems are ruled out before any pair is formed, which makes exact counts affordable.
     """
-    trails = merge_equal_texts(usable_rows(rows), TRAIL, totals=row_totals())
-    known = classifier.term_frequencies(trails, TRAIL, TEXT_KEY)
+    trails = merge_equal_texts(usable_rows(rows), TRAIL, totals=row_totals(), spread="hash")
+    known = classifier.term_frequencies(trails, TRAIL, TEXT_KEY, spread=None)
     kept = trails.join(known.hint("merge"), list(TEXT_KEY), "left_semi").drop("no_items")
     kept, kept_rows = materialize_measuring(kept, "kept-trails", "sum(row_count)")
     min_rows = math.ceil(min_share * (kept_rows or 1))
