@@ -16,6 +16,7 @@ from trailshelf.settings import SCORING_BYTES_PER_TASK, SHUFFLE_TASKS
 SCORING_JOBS = [
     "sampled_store_distribution",
     "trail_score_cache",
+    "feature_usage",
 ]
 
 # What Spark reckons for each row of a range.

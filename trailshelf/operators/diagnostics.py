@@ -88,9 +88,9 @@ def unknown_words(rows: DataFrame, classifier: Classifier) -> DataFrame:
 
 def feature_usage(rows: DataFrame, classifier: Classifier) -> DataFrame:
     """Every feature of the model with the kept rows, items and stores in which it fires."""
-    listings = merge_equal_texts(usable_rows(rows), TRAIL, STORE, row_totals())
+    listings = merge_equal_texts(usable_rows(rows), TRAIL, STORE, row_totals(), spread="range")
     usage = (
-        classifier.term_frequencies(listings, TRAIL, listings.drop(TRAIL).columns)
+        classifier.term_frequencies(listings, TRAIL, listings.drop(TRAIL).columns, spread=None)
         .groupBy("feature_idx")
         .agg(
             *sums("row_count"),
