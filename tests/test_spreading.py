@@ -17,6 +17,7 @@ SCORING_JOBS = [
     "sampled_store_distribution",
     "trail_score_cache",
     "feature_usage",
+    "propagate_unknown_trails",
 ]
 
 # What Spark reckons for each row of a range.
