@@ -19,6 +19,7 @@ SCORING_JOBS = [
     "feature_usage",
     "propagate_unknown_trails",
     "store_distribution_with_prior",
+    "store_mix_reestimation",
 ]
 
 # What Spark reckons for each row of a range.
