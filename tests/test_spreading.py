@@ -21,6 +21,7 @@ SCORING_JOBS = [
     "store_distribution_with_prior",
     "store_mix_reestimation",
     "store_probabilities",
+    "category_top_stores",
 ]
 
 # What Spark reckons for each row of a range.
