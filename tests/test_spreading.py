@@ -22,6 +22,7 @@ SCORING_JOBS = [
     "store_mix_reestimation",
     "store_probabilities",
     "category_top_stores",
+    "store_focus",
 ]
 
 # What Spark reckons for each row of a range.
