@@ -23,6 +23,7 @@ SCORING_JOBS = [
     "store_probabilities",
     "category_top_stores",
     "store_focus",
+    "store_segments",
 ]
 
 # What Spark reckons for each row of a range.
