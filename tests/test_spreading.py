@@ -24,6 +24,7 @@ SCORING_JOBS = [
     "category_top_stores",
     "store_focus",
     "store_segments",
+    "store_totals",
 ]
 
 # What Spark reckons for each row of a range.
