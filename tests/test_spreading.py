@@ -25,6 +25,7 @@ SCORING_JOBS = [
     "store_focus",
     "store_segments",
     "store_totals",
+    "similar_stores",
 ]
 
 # What Spark reckons for each row of a range.
