@@ -28,6 +28,7 @@ SCORING_JOBS = [
     "similar_stores",
     "store_distribution",
     "category_summary",
+    "misfiled_trails",
 ]
 
 # What Spark reckons for each row of a range.

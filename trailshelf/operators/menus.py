@@ -59,7 +59,8 @@ def misfiled_trails(rows: DataFrame, classifier: Classifier) -> DataFrame:
     never needs scoring.
     """
     totals = [*sums("no_items"), F.expr("count(DISTINCT store_id) AS stores")]
-    trails = merge_equal_texts(usable_rows(rows).where("contains(bread_crumbs, '>')"), TRAIL, totals=totals)
+    nested = usable_rows(rows).where("contains(bread_crumbs, '>')")
+    trails = merge_equal_texts(nested, TRAIL, totals=totals, spread="hash")
     parts = (
         trails.selectExpr(*TEXT_KEY, TRAIL, "substring_index(bread_crumbs, '>', -1) AS leaf")
         .selectExpr("*", "left(bread_crumbs, length(bread_crumbs) - length(leaf) - 1) AS path")
@@ -71,7 +72,7 @@ def misfiled_trails(rows: DataFrame, classifier: Classifier) -> DataFrame:
         for source, name in (("category_id", "category_id"), ("confidence", "probability"))
     ]
     conflicts = (
-        classifier.score_by_key(parts, "part", [*TEXT_KEY, "part_idx"])
+        classifier.score_by_key(parts, "part", [*TEXT_KEY, "part_idx"], spread=None)
         .select("*", classifier.model.category_id())
         .groupBy(*TEXT_KEY)
         .agg(*verdicts)
