@@ -29,6 +29,7 @@ SCORING_JOBS = [
     "store_distribution",
     "category_summary",
     "misfiled_trails",
+    "model_swap_store_changes",
 ]
 
 # What Spark reckons for each row of a range.
