@@ -30,6 +30,7 @@ SCORING_JOBS = [
     "category_summary",
     "misfiled_trails",
     "model_swap_store_changes",
+    "off_profile_products",
 ]
 
 # What Spark reckons for each row of a range.
