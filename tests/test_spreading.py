@@ -31,6 +31,7 @@ SCORING_JOBS = [
     "misfiled_trails",
     "model_swap_store_changes",
     "off_profile_products",
+    "category_cooccurrence",
 ]
 
 # What Spark reckons for each row of a range.
