@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
+from trailshelf.operators.features import merge_equal_texts
 from trailshelf.operators.lexicon import Lexicon
+from trailshelf.operators.propagation import propagate_to_unknown_trails
 from trailshelf.operators.sampling import sample_by_items
 from trailshelf.operators.spreading import spread_texts
+from trailshelf.operators.trails import row_totals
 from trailshelf.plans.catalog import JOBS
 from trailshelf.plans.statements import sql_statement
 from trailshelf.settings import SCORING_BYTES_PER_TASK, SHUFFLE_TASKS
@@ -34,6 +39,10 @@ SCORING_JOBS = [
     "category_cooccurrence",
 ]
 
+MERGING_JOBS = [
+    "propagate_unknown_trails",
+]
+
 # What Spark reckons for each row of a range.
 ROW_BYTES = 8
 
@@ -51,6 +60,16 @@ def scored_tables(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def plans_of(capsys):
+    def explain(*tables):
+        for table in tables:
+            table.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def listings(spark, count):
     """Distinct trails, of which one store has half and every other store five."""
     columns = ("if(id % 2 = 0, -1, id div 10) AS store_id", "'Books > ' || id AS bread_crumbs", "id + 1 AS no_items")
@@ -111,3 +130,46 @@ def test_a_sample_is_the_same_in_many_tasks(spark, configure):
     sample = sample_by_items(rows, 3)
     assert len(task_loads(sample)) == 20
     assert_same_table(sample.toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", MERGING_JOBS)
+def test_a_job_deals_out_rows_before_merging(spark, awkward_warehouse, scored_tables, configure, plans_of, name):
+    configure(SHUFFLE_TASKS.key, 1)
+    configure(SCORING_BYTES_PER_TASK.key, 2_000)
+    JOBS[name](spark, awkward_warehouse)
+    plans = [plans_of(texts) for texts in scored_tables if "bread_crumbs" in texts.columns]
+    assert plans
+    for plan in plans:
+        merging, _, reading = plan.partition("Exchange rangepartitioning")
+        assert "Aggregate" in merging and "Exchange" not in merging
+        assert "FileScan" in reading and not re.search("Sort|Aggregate|Exchange", reading)
+
+
+@pytest.mark.parametrize(("store", "trail"), [("7", "'Home'"), ("NULL", "NULL")])
+def test_the_copies_of_a_crowded_trail_collapse_before_any_shuffle(spark, configure, plans_of, store, trail):
+    rows = spark.range(20_000).selectExpr(
+        f"if(id % 2 = 0, {store}, id div 100) AS store_id",
+        f"if(id % 2 = 0, {trail}, 'Books > ' || id div 4) AS bread_crumbs",
+        "id AS no_items",
+    )
+    expected = rows.groupBy("store_id", "bread_crumbs").agg(*row_totals())
+    configure(SHUFFLE_TASKS.key, 2)
+    configure(SCORING_BYTES_PER_TASK.key, 2_000 * ROW_BYTES)
+    merged = merge_equal_texts(rows, "bread_crumbs", ["store_id"], row_totals(), spread="range")
+    assert re.search(r"partial_count.*\n.*Sort .*\n(.*Project .*\n)*.*Filter \(xxhash64", plans_of(merged))
+    loads = task_loads(merged)
+    assert sum(loads) == 5_001 and max(loads) < 750
+    assert_same_table(merged.select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def test_propagation_lists_distinct_trails_in_as_many_tasks_as_they_need(spark, classifier, configure, plans_of):
+    trail = F.expr("if(no_items % 3 = 0, 'Acme ' || no_items % 50, bread_crumbs)")
+    rows = listings(spark, 2_000).withColumns({"store_name": F.lit("shop"), "bread_crumbs": trail})
+    expected = propagate_to_unknown_trails(rows, classifier, iterations=1).toArrow()
+    configure(SHUFFLE_TASKS.key, 1)
+    configure(SCORING_BYTES_PER_TASK.key, 500 * ROW_BYTES)
+    inferred = propagate_to_unknown_trails(rows, classifier, iterations=1)
+    reading = plans_of(inferred).partition("Range (")[0].rpartition("Exchange ")[2]
+    assert ", 4), REPARTITION_BY_NUM" in reading and "Aggregate" not in reading
+    assert expected.num_rows == 50
+    assert_same_table(inferred.toArrow(), expected)

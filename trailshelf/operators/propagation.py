@@ -9,6 +9,7 @@ from trailshelf.functions.text import TEXT_KEY, with_text_key
 from trailshelf.functions.vectors import divided, index_near_max, vector_sum
 from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import salted_join
+from trailshelf.operators.spreading import spread_groups
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import TRAIL, kept_trails, sums, usable_rows
 from trailshelf.sources.scratch import materialize, release
@@ -57,7 +58,7 @@ def propagate_to_unknown_trails(rows: DataFrame, classifier: Classifier, iterati
         release(before)
 
     return (
-        with_text_key(usable_rows(rows).select(TRAIL).distinct(), TRAIL)
+        spread_groups(with_text_key(usable_rows(rows), TRAIL), TEXT_KEY, [F.first(TRAIL).alias(TRAIL)], "hash")
         .join(links.select(*TEXT_KEY).distinct(), list(TEXT_KEY), "left_semi")
         .join(trails.withColumn("class_idx", index_near_max("mix")), list(TEXT_KEY), "left")
         .select(TRAIL, classifier.model.category_id(), F.expr("mix[class_idx] AS probability"), "steps")
