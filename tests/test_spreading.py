@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
+from trailshelf.operators import reestimation
 from trailshelf.operators.features import merge_equal_texts
 from trailshelf.operators.lexicon import Lexicon
 from trailshelf.operators.propagation import propagate_to_unknown_trails
@@ -42,6 +43,7 @@ SCORING_JOBS = [
 MERGING_JOBS = [
     "propagate_unknown_trails",
     "store_distribution_with_prior",
+    "store_mix_reestimation",
 ]
 
 # What Spark reckons for each row of a range.
@@ -174,3 +176,28 @@ def test_propagation_lists_distinct_trails_in_as_many_tasks_as_they_need(spark,
     assert ", 4), REPARTITION_BY_NUM" in reading and "Aggregate" not in reading
     assert expected.num_rows == 50
     assert_same_table(inferred.toArrow(), expected)
+
+
+def tables_stored_by(module, monkeypatch):
+    """A list that gets every table that ``module`` stores, as planned before storing."""
+    tables, materialize = [], module.materialize
+
+    def record(rows, purpose):
+        tables.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return tables
+
+
+def test_reestimation_packs_trails_in_as_many_tasks_as_they_need(spark, classifier, configure, monkeypatch, plans_of):
+    rows = listings(spark, 2_000).withColumn("store_name", F.lit("shop"))
+    expected = reestimation.reestimate_mixes(rows, classifier, iterations=1, trails_per_chunk=100).toArrow()
+    configure(SHUFFLE_TASKS.key, 1)
+    configure(SCORING_BYTES_PER_TASK.key, 10_000)
+    stored = tables_stored_by(reestimation, monkeypatch)
+    mixes = reestimation.reestimate_mixes(rows, classifier, iterations=1, trails_per_chunk=100)
+    packing = r"(?s)\[collect_list\(struct\(no_items.*?Exchange hashpartitioning\([^)]*, (\d+)\)"
+    tasks = re.findall(packing, plans_of(*stored, mixes))
+    assert len(tasks) == 2 and min(map(int, tasks)) > 2
+    assert_same_table(mixes.toArrow(), expected)

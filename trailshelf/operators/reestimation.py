@@ -19,6 +19,7 @@ from trailshelf.functions.text import TEXT_KEY
 from trailshelf.functions.vectors import as_shares, vector_literal, vector_sum
 from trailshelf.operators.classifier import Classifier
 from trailshelf.operators.joins import lookup_table
+from trailshelf.operators.spreading import spread_texts
 from trailshelf.operators.stores import STORE
 from trailshelf.operators.trails import kept_trails
 from trailshelf.sources.scratch import materialize
@@ -39,13 +40,12 @@ def reestimate_mixes(
     overall = [items or 0.0 for items in stores.select(vector_sum("plain", width)).first()[0]]
     large_stores = lookup_table(stores.where("chunks > 1").drop("plain"), "large-stores")
 
-    packed = F.expr("collect_list(struct(no_items, probabilities)) AS listings")
-    small = listings.join(large_stores, "store_id", "left_anti").groupBy("store_id").agg(packed)
+    small = _pack(listings.join(large_stores, "store_id", "left_anti"), "store_id")
     adjusted = small.withColumn("mix", vector_literal(overall)).select("store_id", _steps(overall, iterations))
 
     if not large_stores.isEmpty():
-        chunk = F.expr(f"pmod({TEXT_KEY[0]}, chunks) AS chunk")
-        chunks = materialize(listings.join(large_stores, "store_id").groupBy("store_id", chunk).agg(packed), "chunks")
+        large = listings.join(large_stores, "store_id").withColumn("chunk", F.expr(f"pmod({TEXT_KEY[0]}, chunks)"))
+        chunks = materialize(_pack(large, "store_id", "chunk"), "chunks")
         mixes = large_stores.select("store_id", vector_literal(overall).alias("mix"))
         for _ in range(iterations):
             stepped = chunks.join(mixes, "store_id").select("store_id", _steps(overall, 1))
@@ -60,6 +60,12 @@ def reestimate_mixes(
     )
 
 
+def _pack(listings: DataFrame, *chunk: str) -> DataFrame:
+    """The ``listings`` of each chunk in one row. Packing shrinks nothing, so it gets tasks by their size."""
+    packed = F.expr("collect_list(struct(no_items, probabilities)) AS listings")
+    return spread_texts(listings, chunk, "hash").groupBy(*chunk).agg(packed)
+
+
 def _steps(overall: list[float], count: int) -> Column:
     """A chunk's expected items per class after ``count`` steps from its ``mix``, whose scale is free."""
     divisor = np.array([items or np.inf for items in overall])
