@@ -46,6 +46,7 @@ MERGING_JOBS = [
     "store_mix_reestimation",
     "store_probabilities",
     "category_top_stores",
+    "store_focus",
 ]
 
 # What Spark reckons for each row of a range.
