@@ -47,6 +47,7 @@ MERGING_JOBS = [
     "store_probabilities",
     "category_top_stores",
     "store_focus",
+    "store_segments",
 ]
 
 # What Spark reckons for each row of a range.
