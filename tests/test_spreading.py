@@ -48,6 +48,7 @@ MERGING_JOBS = [
     "category_top_stores",
     "store_focus",
     "store_segments",
+    "store_totals",
 ]
 
 # What Spark reckons for each row of a range.
