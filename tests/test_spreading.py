@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
-from trailshelf.operators import reestimation
+from trailshelf.operators import neighbours, reestimation
 from trailshelf.operators.features import merge_equal_texts
 from trailshelf.operators.lexicon import Lexicon
 from trailshelf.operators.propagation import propagate_to_unknown_trails
+from trailshelf.operators.ranking import with_position
 from trailshelf.operators.sampling import sample_by_items
 from trailshelf.operators.spreading import spread_texts
 from trailshelf.operators.trails import row_totals
@@ -49,6 +50,7 @@ MERGING_JOBS = [
     "store_focus",
     "store_segments",
     "store_totals",
+    "similar_stores",
 ]
 
 # What Spark reckons for each row of a range.
@@ -206,3 +208,23 @@ def test_reestimation_packs_trails_in_as_many_tasks_as_they_need(spark, classifi
     tasks = re.findall(packing, plans_of(*stored, mixes))
     assert len(tasks) == 2 and min(map(int, tasks)) > 2
     assert_same_table(mixes.toArrow(), expected)
+
+
+def test_neighbours_are_compared_and_ranked_in_as_many_tasks_as_they_need(spark, configure, monkeypatch, plans_of):
+    mixes = spark.range(300).selectExpr("id AS store_id", "array(1d, sqrt(id), 2 + sin(id)) AS mix")
+    expected = neighbours.similar_stores(mixes, tile_size=64).toArrow()
+    configure(SHUFFLE_TASKS.key, 1)
+    configure(SCORING_BYTES_PER_TASK.key, 10_000)
+    stored = tables_stored_by(neighbours, monkeypatch)
+    found = neighbours.similar_stores(mixes, tile_size=64)
+    shuffles = re.findall(r"Exchange .*", plans_of(stored[-1]))
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+    assert_same_table(found.toArrow(), expected)
+
+
+def test_rows_are_numbered_in_as_many_ranges_as_they_need(spark, configure):
+    configure(SHUFFLE_TASKS.key, 1)
+    configure(SCORING_BYTES_PER_TASK.key, 4_000)
+    numbered = with_position(spark.range(5_000), [F.desc("id")], "position")
+    assert len(numbered.inputFiles()) > 4
+    assert sorted(numbered.collect()) == [(number, 4_999 - number) for number in range(5_000)]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailshelf.operators.ranking import top_per_group, with_position
+from trailshelf.operators.spreading import spread_texts
 from trailshelf.operators.stores import STORE
 from trailshelf.sources.scratch import empty_table, materialize, materialize_measuring, release
 
@@ -33,6 +34,7 @@ MAX_PASSES = 50
 
 # An order sorts by the nearest of so many random stores, then by the nearest of as many others, and so on.
 _ANCHORS, _LEVELS = 8, 16
+_TILE = ("order", "tile")
 _MATCH_SCHEMA = "store_id bigint, neighbour_id bigint, similarity double"
 
 
@@ -59,7 +61,7 @@ def similar_stores(
     random = np.random.default_rng(0)
     for _ in range(MAX_PASSES):
         anchors = random.choice(_directions(probes), (ORDERS_PER_PASS, _LEVELS, _ANCHORS))
-        tiles = tile_stores(stores, store_count, anchors, tile_size).groupBy("order", "tile")
+        tiles = spread_texts(tile_stores(stores, store_count, anchors, tile_size), _TILE, "hash").groupBy(*_TILE)
         matches = tiles.applyInArrow(lambda tile: _best_matches(tile, tile, count), _MATCH_SCHEMA)
         earlier, found = found, materialize(_ranked(matches.union(found.drop("neighbour_rank")), count), "neighbours")
         release(earlier)
@@ -98,7 +100,7 @@ def _search_exhaustively(probes: pa.Table, stores: DataFrame, count: int) -> Dat
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
-    distinct = matches.repartition("store_id").dropDuplicates(["store_id", "neighbour_id"])
+    distinct = spread_texts(matches.repartition(*STORE), STORE, "hash").dropDuplicates(["store_id", "neighbour_id"])
     best = top_per_group(distinct, STORE, [F.desc("similarity"), "neighbour_id"], count, "neighbour_rank")
     return best.select("store_id", "neighbour_rank", "neighbour_id", "similarity")
 
