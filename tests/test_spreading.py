@@ -52,6 +52,7 @@ MERGING_JOBS = [
     "store_totals",
     "similar_stores",
     "store_distribution",
+    "category_summary",
 ]
 
 # What Spark reckons for each row of a range.
